@@ -19,7 +19,7 @@ def mbps(bytes_in: ColumnOrName, bytes_out: ColumnOrName, seconds: int = COUNTER
     """Mebibits per second in both directions together; null if either count is."""
 
     def one_way(count: ColumnOrName) -> Column:
-        return column(count) / seconds / (BITS_PER_MEBIBIT // 8)
+        return column(count) / seconds / 1024 / 1024 * 8
 
     return one_way(bytes_in) + one_way(bytes_out)
 

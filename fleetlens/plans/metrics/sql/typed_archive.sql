@@ -32,5 +32,5 @@ SELECT * EXCLUDE (path, dates, in_form),
        az[:-2] AS region_code,
        cpuutilization AS cpu,
        diskreadops / 60 + diskwriteops / 60 AS iops,
-       networkin / 60 / 131072 + networkout / 60 / 131072 AS mbps
+       networkin / 60 / 1024 / 1024 * 8 + networkout / 60 / 1024 / 1024 * 8 AS mbps
 FROM dated

@@ -7,9 +7,10 @@ WITH positions AS (
 )
 SELECT column_name, count(DISTINCT file_id) AS n_files,
        min(place)::INT AS min_position, max(place)::INT AS max_position, count(text) AS n_values,
-       count(*) FILTER (text ~ ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *') AS n_numbers,
+       count(*) FILTER (regexp_full_match(text, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *'))
+           AS n_numbers,
        max(length(text))::INT AS max_length,
-       CASE WHEN bool_and(text ~ '-?\d{1,18}') THEN 'bigint'
+       CASE WHEN bool_and(regexp_full_match(text, '-?\d{1,18}')) THEN 'bigint'
             WHEN n_values > 0 AND n_numbers = n_values THEN 'double'
             ELSE 'string' END AS inferred_type
 FROM cells

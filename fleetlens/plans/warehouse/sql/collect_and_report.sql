@@ -1,7 +1,7 @@
 WITH machines AS (
     SELECT az, instancetype, instanceid, instancetags, max(cpuutilization) AS maxcpu,
            max(diskreadops / 60 + diskwriteops / 60) AS maxiops,
-           max(networkin / 60 / 131072 + networkout / 60 / 131072) AS maxnetwork
+           max(networkin / 60 / 1024 / 1024 * 8 + networkout / 60 / 1024 / 1024 * 8) AS maxnetwork
     FROM collect_metrics
     GROUP BY ALL
     HAVING maxcpu < 60
