@@ -47,6 +47,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each job, described by its docstring and its parameters."""
     parser = argparse.ArgumentParser("fleetlens", description="Run a fleet analytics job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
@@ -72,6 +73,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
     result = all_jobs()[name](build_session(), **arguments)

@@ -1,6 +1,6 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is wanted."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Like `withColumn`, for an expression that must not be computed twice for a row.
+
+    Spark copies a plain expression into every later filter on it, but not a generator's output.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

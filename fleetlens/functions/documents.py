@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions import with_column_once
 from fleetlens.functions.numbers import finite
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column `name`: the parsed `text`, or null unless it is one whole object.
 
-    Of equal member names the last counts, which Spark offers only as a session setting.
+    Of equal member names the last counts. Spark offers that only as a session setting, which this
+    turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. Parsing '[text, hash of text]' exposes trailing
     # text, because the hash is then not the second element.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     is_object = F.col(text).rlike(r"^\s*\{")
-    # Passing through a generator stops later filters from each parsing the text anew.
-    return rows.withColumn(name, F.explode(F.array(sealed))).withColumn(
+    return with_column_once(rows, name, F.try_parse_json(sealed)).withColumn(
         name, F.when(is_whole & is_object, F.try_variant_get(name, "$[0]", "variant"))
     )
 

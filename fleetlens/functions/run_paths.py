@@ -4,7 +4,6 @@ A path reads 'metrics/<statistic>/<yyyy>/<MM>/<dd>/<region>-[<from date>]-[<to d
 Within one statistic, a later run has the greater path.
 """
 
-import re
 from datetime import date
 
 from pyspark.sql import Column
@@ -19,16 +18,24 @@ def run_folder(statistic: str, run_date: date) -> str:
     return f"metrics/{statistic}/{run_date.isoformat().replace('-', '/')}/"
 
 
-def run_file_name(region: ColumnOrName, from_date: date, to_date: date) -> Column:
-    """The last part of the path."""
-    return F.concat(region, F.lit(f"-[{from_date}]-[{to_date}].parquet"))
+def run_path(
+    statistic: ColumnOrName,
+    run_date: ColumnOrName,
+    region: ColumnOrName,
+    from_date: ColumnOrName,
+    to_date: ColumnOrName,
+) -> Column:
+    """The path of a run's file for a region."""
+    date_folders = F.translate(column(run_date).cast("string"), "-", "/")
+    lookback = F.concat_ws("]-[", column(from_date).cast("string"), column(to_date).cast("string"))
+    file_name = F.concat(region, F.lit("-["), lookback, F.lit("].parquet"))
+    return F.concat_ws("/", F.lit("metrics"), statistic, date_folders, file_name)
 
 
-def is_run_path(path: ColumnOrName, statistic: str | None = None) -> Column:
-    """Whether the path has the form, with dates that exist, and the statistic if one is given."""
-    wanted = re.escape(statistic) if statistic else "[^/]+"
+def is_run_path(path: ColumnOrName) -> Column:
+    """Whether the path has the form, with dates that exist."""
     lookback = rf"-\[{date_pattern()}\]" * 2
-    return column(path).rlike(rf"^metrics/{wanted}/{date_pattern('/')}/[^/]*?{lookback}\.parquet\z")
+    return column(path).rlike(rf"^metrics/[^/]+/{date_pattern('/')}/[^/]*?{lookback}\.parquet\z")
 
 
 def run_path_parts(path: ColumnOrName) -> dict[str, Column]:

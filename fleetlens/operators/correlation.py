@@ -20,7 +20,7 @@ _PAIRS_PER_STEP = 2_000
 
 
 def correlated_pairs(
-    points: DataFrame,
+    series: DataFrame,
     keys: Sequence[str],
     min_common: int,
     min_correlation: float,
@@ -28,16 +28,12 @@ def correlated_pairs(
 ) -> DataFrame:
     """From (keys, name, time, value) to (keys, name_a, name_b, n_common, correlation).
 
-    Keys and names are text; a series has at most one value per time, which is a whole number. A
-    pair passes if name_a < name_b and their Pearson correlation over at least `min_common` common
-    times, over which neither is constant, reaches `min_correlation`.
+    Keys and names are text. `time` lists a series' distinct times as whole numbers, and `value`
+    its values at them. A pair passes if name_a < name_b and their Pearson correlation over at least
+    `min_common` common times, over which neither is constant, reaches `min_correlation`.
     """
-    series = materialize(
-        points.groupBy(*keys, "name")
-        .agg(F.collect_list(F.struct("time", "value")).alias("points"))
-        .select(*keys, "name", "points.time", "points.value")
-        .where(f"size(time) >= {min_common} AND array_min(value) < array_max(value)")
-    )
+    can_pass = f"size(time) >= {min_common} AND array_min(value) < array_max(value)"
+    series = materialize(series.select(*keys, "name", "time", "value").where(can_pass))
     groups = series.groupBy(*keys).count().where("count > 1")
     tiled = (
         series.join(groups, list(keys))

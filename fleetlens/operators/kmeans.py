@@ -53,7 +53,8 @@ def kmeans(
             centres, earlier = [*means, points.agg(farthest[vector]).first()[0]], None
 
     distance = F.sqrt(F.element_at(_squared_distances(vector, centres), F.col("cluster_no")))
-    return points.withColumn("cluster_no", _nearest(vector, earlier)).withColumn("distance", distance)
+    assigned = points.withColumn("cluster_no", _nearest(vector, earlier))
+    return assigned.withColumn("distance", distance)
 
 
 def _squared_distances(vector: str, centres: Centres) -> Column:

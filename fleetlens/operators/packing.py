@@ -47,7 +47,8 @@ def pack(
                 *keys, "item", "size", F.coalesce("new_bin", "bin").alias("bin")
             )
         )
-    numbers = running_total(placed.where("item = bin").select(*keys, "bin"), keys, ["bin"], F.lit(1))
+    used_bins = placed.where("item = bin").select(*keys, "bin")
+    numbers = running_total(used_bins, keys, ["bin"], F.lit(1))
     return placed.join(numbers, [*keys, "bin"]).select(
         *keys,
         F.col("item").alias(name),

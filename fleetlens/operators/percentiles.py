@@ -11,16 +11,16 @@ from fleetlens.operators.sequences import running_total
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *others: Column
 ) -> DataFrame:
-    """Per key with a value, one column for each of `percents`: the value at rank ceil(p * n / 100).
+    """Per key, a column for each of `percents`: the value at rank ceil(p * n / 100) of n non-nulls.
 
     Equal values are counted before the shuffle, and the counts are ranked across tasks, so no task
-    holds a whole group. `others` are more aggregates over the distinct values and their `weight`.
+    holds a whole group. `others` are more aggregates over the distinct values, null among them, and
+    the number of rows with each, its `weight`.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("weight"))
-    )
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
+    counted = F.when(F.col(value).isNotNull(), F.col("weight")).otherwise(0)
     picks = (
         F.min(F.when(F.expr(f"running * 100 >= total * {percent}"), F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return running_total(histogram, keys, [value], "weight").groupBy(*keys).agg(*picks, *others)
+    return running_total(histogram, keys, [value], counted).groupBy(*keys).agg(*picks, *others)

@@ -1,4 +1,4 @@
-"""Picking, matching and repeating rows."""
+"""Picking and repeating rows."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import ColumnOrName
-from fleetlens.functions.clock import MICROS
+from fleetlens.operators.partitioning import deal_out
 
 COPIES_PER_CHUNK = 10_000
 
@@ -28,36 +28,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which null keys match each other, as they do when grouping."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def join_on_spans(
-    events: DataFrame, spans: DataFrame, key: str, time: str, block_seconds: int, how: str = "inner"
-) -> DataFrame:
-    """Join each event to the spans of its key that hold its time.
-
-    A span runs from `span_start` up to `span_end`, both in microseconds since 1970. It is copied to
-    each block of time that it touches, and the block joins the key. So an event is tested against a
-    few spans only, and a key with very many events is spread over its blocks.
-    """
-    width, moment = block_seconds * MICROS, F.unix_micros(time)
-    blocks = F.expr(f"explode(sequence(span_start DIV {width}, span_end DIV {width}))")
-    copies = spans.withColumnRenamed(key, "_key").withColumn("_block", blocks)
-    matches = [
-        F.col(key) == F.col("_key"),
-        F.expr(f"unix_micros({time}) DIV {width} = _block"),
-        moment >= F.col("span_start"),
-        moment < F.col("span_end"),
-    ]
-    return events.join(copies, matches, how).drop("_key", "_block", "span_start", "span_end")
-
-
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Undo a count: each row as often as its column `count` says, spread over tasks in chunks."""
     chunks = (
@@ -66,7 +36,4 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> D
         .drop(count)
     )
     copies = F.array_repeat(F.lit(True), F.least("_left", F.lit(chunk)).cast("int"))
-    # A fixed number of tasks, because the chunks are tiny until they are expanded.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(tasks, *chunks.columns)
-    return spread.withColumn("_left", F.explode(copies)).drop("_left")
+    return deal_out(chunks, chunks.columns).withColumn("_left", F.explode(copies)).drop("_left")

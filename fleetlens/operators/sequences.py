@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import ColumnOrName, column
-from fleetlens.operators.rows import join_on_keys
+from fleetlens.operators.joins import join_on_keys
 from fleetlens.sources.scratch import materialize
 
 

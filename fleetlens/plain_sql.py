@@ -12,6 +12,7 @@ _TABLE_NAMES = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def has_sql(name: str) -> bool:
+    """Whether a file of this name exists."""
     return name in _FILES
 
 

@@ -8,39 +8,53 @@ from fleetlens.plans.inputs import (
     read_list_offers,
     read_period_rows,
     read_prices_and_regions,
+    read_running_machines,
 )
-from fleetlens.plans.inventory.listings import running_machines
 from fleetlens.plans.prices.offers import list_offers, reserved_prices
-from fleetlens.sources.tables import read_table
 
 
 def fleet_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total running hours, on-demand cost and CPU by account, region and type, with subtotals."""
+    """Show where the money goes: hours, list cost and mean CPU by account, region and type.
+
+    `depth` runs from 0 for the grand total to 3 for the finest rows. Time on types without a price
+    is shown as `unpriced_hours` and adds no cost.
+    """
     return spend.cost_rollup(read_period_rows(spark, data_dir), read_list_offers(spark, data_dir))
 
 
 def cost_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge running hours and cost back to every tag key and value."""
+    """Total hours and list cost per tag key and value, to charge them to teams and applications.
+
+    A machine counts in full under each of its tags, so add up within one key only. Untagged time
+    stands under a null key.
+    """
     return spend.cost_by_tag(read_period_rows(spark, data_dir), read_list_offers(spark, data_dir))
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per account how the newest downloaded prices change its hourly cost."""
-    return spend.price_change_impact(
-        running_machines(read_table(spark, data_dir, "instance_listings")),
-        read_list_offers(spark, data_dir),
-        read_downloads(spark, data_dir).rates(),
-    )
+    """Price each account's running machines twice: by the loaded list and by the newest download.
+
+    It shows what a new edition will do to the hourly bill before that edition is merged.
+    """
+    running, offers = read_running_machines(spark, data_dir), read_list_offers(spark, data_dir)
+    return spend.price_change_impact(running, offers, read_downloads(spark, data_dir).rates())
 
 
 def regional_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what running machines would save if each type ran in its cheapest region."""
-    running = running_machines(read_table(spark, data_dir, "instance_listings"))
-    return spend.regional_gaps(running, read_list_offers(spark, data_dir))
+    """For each type and region in use, name the type's cheapest region and the monthly difference.
+
+    It is the most that moving could save; `fleet_migration_plan` tells what the limits allow.
+    """
+    running, offers = read_running_machines(spark, data_dir), read_list_offers(spark, data_dir)
+    return spend.regional_gaps(running, offers)
 
 
 def reservation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many machines of each type an account should have reserved."""
+    """Find the number of one-year reservations that would have been cheapest in hindsight.
+
+    One row per account, region and type. A reservation is paid whether it is used or not, and
+    machines beyond the reserved number run at the list price.
+    """
     tables = read_prices_and_regions(spark, data_dir)
     periods = read_period_rows(spark, data_dir)
     return reservations.reservation_plan(periods, list_offers(*tables), reserved_prices(*tables))

@@ -14,14 +14,18 @@ from fleetlens.sources.scratch import materialize
 _EXACT = "decimal(24, 12)"
 
 
-def count_half_hours(periods: DataFrame) -> int:
-    """The number of half hours from the earliest `period_time` to the latest, both included."""
-    number = period_number("period_time", HALF_HOUR)
-    return periods.agg(F.max(number) - F.min(number) + 1).first()[0] or 0
+def count_running(half_hours: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """From a row per machine and `half_hour` to the number `running` per pool and half hour."""
+    return half_hours.groupBy(*pool, "half_hour").agg(F.count("*").alias("running"))
+
+
+def span_of(half_hours: DataFrame) -> int:
+    """The number of half hours from the earliest `half_hour` to the latest, both included."""
+    return half_hours.selectExpr("max(half_hour) - min(half_hour) + 1").first()[0] or 0
 
 
 def size_reservations(
-    periods: DataFrame, prices: DataFrame, pool: Sequence[str], priced_by: Sequence[str], span: int
+    running: DataFrame, prices: DataFrame, pool: Sequence[str], priced_by: Sequence[str], span: int
 ) -> DataFrame:
     """Per pool, the least `reserve_count` with the lowest cost over `span` half hours.
 
@@ -29,12 +33,7 @@ def size_reservations(
     pays off if r machines or more run in a greater share of the span than the ratio of the two
     prices, so the best count can be read from a histogram of the number running.
     """
-    histogram = (
-        periods.groupBy(*pool, period_number("period_time", HALF_HOUR))
-        .agg(F.count("*").alias("running"))
-        .groupBy(*pool, "running")
-        .agg(F.count("*").alias("n"))
-    )
+    histogram = running.groupBy(*pool, "running").agg(F.count("*").alias("n"))
     busiest_first = Window.partitionBy(*pool).orderBy(F.desc("running"))
     saved = F.col("price").try_cast(_EXACT) * F.col("n_at_least")
     paid = F.col("reserved_price").try_cast(_EXACT) * span
@@ -67,7 +66,8 @@ def size_reservations(
 def reservation_plan(periods: DataFrame, offers: DataFrame, reserved: DataFrame) -> DataFrame:
     """The best number of reservations per account, region and type that can be reserved."""
     pool = ["accountid", "region_code", "instancetype"]
-    running = materialize(periods.select(*pool, "period_time"))
+    half_hours = periods.withColumn("half_hour", period_number("period_time", HALF_HOUR))
+    running = materialize(count_running(half_hours, pool))
     prices = offers.join(reserved, OFFER_KEY)
-    sized = size_reservations(running, prices, pool, OFFER_KEY, count_half_hours(running))
+    sized = size_reservations(running, prices, pool, OFFER_KEY, span_of(running))
     return sized.drop("machine_hours")

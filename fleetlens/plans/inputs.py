@@ -2,12 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.plans.inventory.listings import running_machines
+from fleetlens.plans.limits.readings import limit_readings
 from fleetlens.plans.metrics.archive import current_rows, period_rows
 from fleetlens.plans.prices.downloads import Downloads
 from fleetlens.plans.prices.offers import list_offers
 from fleetlens.sources.tables import read_table
 
 
+def read_samples_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw samples, and the inventory listings that say whose they are."""
+    samples = read_table(spark, data_dir, "metric_samples")
+    return samples, read_table(spark, data_dir, "instance_listings")
+
+
+def read_running_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest listing of each machine that was last seen running."""
+    return running_machines(read_table(spark, data_dir, "instance_listings"))
+
+
+def read_limit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and usage of each service limit at each check."""
+    return limit_readings(read_table(spark, data_dir, "limit_checks"))
+
+
 def read_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive reduced to one row per machine and half hour."""
     return period_rows(read_table(spark, data_dir, "metric_archive"))

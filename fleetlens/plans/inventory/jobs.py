@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.plans.inputs import read_samples_and_listings
 from fleetlens.plans.inventory import lineage, listings, responses
 from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME, STANDARD
 from fleetlens.sources.tables import read_table
@@ -13,38 +14,52 @@ from fleetlens.sources.warehouse import Warehouse
 def flatten_inventory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read raw responses into a row per running machine; broken ones go to a quarantine table."""
+    """Turn the raw JSON pages of the inventory call into one flat row per running machine.
+
+    A machine on several pages is taken from the one fetched last. Pages that are cut off or hold
+    an error go to `quarantined_responses`, so that they can be fetched again.
+    """
     pages = read_table(spark, data_dir, "inventory_responses")
-    warehouse = Warehouse.for_job(spark, "flatten_inventory", output_dir)
-    warehouse.table("quarantined_responses").write(responses.broken_responses(pages))
+    quarantine = Warehouse.for_job(spark, output_dir).table("quarantined_responses")
+    quarantine.write(responses.broken_responses(pages))
     return responses.running_instances(pages)
 
 
 def instance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense daily listings into versions of each machine, with their validity ranges."""
+    """Reduce the nightly listings to a row per machine and change of type, state, zone or tags.
+
+    Each version is valid until the next begins, so it tells what a machine was on any past day.
+    """
     return listings.versions(read_table(spark, data_dir, "instance_listings"))
 
 
 def reconcile_inventory(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Find running machines that send no samples, and senders that are not listed as running."""
-    return listings.reconcile(
-        read_table(spark, data_dir, "metric_samples"),
-        read_table(spark, data_dir, "instance_listings"),
-        *STANDARD.lookback(run_time),
-    )
+    """List the machines on which samples and listings disagree; no report ever shows them.
+
+    Within the lookback of a run, a machine is 'silent' if it runs but sends nothing. A sender is
+    'not_running' if it is listed only in other states, and 'never_listed' if it is unknown.
+    """
+    inputs = read_samples_and_listings(spark, data_dir)
+    return listings.reconcile(*inputs, *STANDARD.lookback(run_time))
 
 
 def tag_coverage(
     spark: SparkSession, data_dir: str, required_keys: str = "app,env,team"
 ) -> DataFrame:
-    """Show per account how many running machines carry the tags, given as a comma list."""
-    return listings.tag_coverage(
-        read_table(spark, data_dir, "instance_listings"), required_keys.split(",")
-    )
+    """Count per account the running machines that have, misspell or lack each required tag.
+
+    Advice on a machine needs an owner to go to. `required_keys` is a comma list, and a key in the
+    wrong case is counted apart because it is easily mended.
+    """
+    keys = [key.strip() for key in required_keys.split(",")]
+    return listings.tag_coverage(read_table(spark, data_dir, "instance_listings"), keys)
 
 
 def volume_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group machines that are linked by volumes passed between them."""
+    """Give each machine a `lineage_id` that it shares with all that it passed volumes to or from.
+
+    A replaced machine gets a new id but keeps its disks, so a lineage is one workload over time.
+    """
     return lineage.volume_lineages(read_table(spark, data_dir, "instance_listings"))

@@ -22,16 +22,18 @@ def volume_lineages(listings: DataFrame) -> DataFrame:
     links = holders.join(volumes, "volume_id").select("instance_id", "least_holder")
     roots = connected_components(links).toDF("instance_id", "root")
 
+    # Counting a volume only for its least holder counts it once in its lineage.
+    owned = volumes.groupBy("least_holder").count().toDF("instance_id", "n_owned")
     machines = materialize(
         listings.groupBy("instance_id")
         .agg(F.min("launch_time").alias("launch_time"))
-        .join(volumes.groupBy(F.col("least_holder").alias("instance_id")).count(), "instance_id", "left")
+        .join(owned, "instance_id", "left")
         .join(roots, "instance_id", "left")
         .withColumn("lineage_id", F.coalesce("root", "instance_id"))
     )
     lineages = machines.groupBy("lineage_id").agg(
         F.count("*").alias("n_machines"),
-        F.expr("coalesce(sum(count), 0) AS n_volumes"),
+        F.expr("coalesce(sum(n_owned), 0) AS n_volumes"),
         F.min("launch_time").alias("first_launch"),
     )
     return machines.join(lineages, "lineage_id").select("instance_id", *lineages.columns)

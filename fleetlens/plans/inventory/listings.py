@@ -34,19 +34,20 @@ def versions(listings: DataFrame) -> DataFrame:
         .distinct()
     )
     state = F.struct(*tracked)
+    machine, validity = ["instance_id"], ["valid_from", "valid_to", "last_seen"]
     numbered = number_streaks(
-        states, ["instance_id"], "listed_at", lambda previous: state == previous(state), "version_no"
+        states, machine, "listed_at", lambda previous: state == previous(state), "version_no"
     )
-    next_start = F.lead("valid_from").over(Window.partitionBy("instance_id").orderBy("version_no"))
+    next_start = F.lead("valid_from").over(Window.partitionBy(*machine).orderBy("version_no"))
     return (
-        numbered.groupBy("instance_id", "version_no", *tracked)
+        numbered.groupBy(*machine, "version_no", *tracked)
         .agg(
             F.min("listed_at").alias("valid_from"),
             F.max("listed_at").alias("last_seen"),
             F.count("*").cast("int").alias("n_listings"),
         )
         .withColumn("valid_to", next_start)
-        .select("instance_id", "version_no", "valid_from", "valid_to", "last_seen", *tracked, "n_listings")
+        .select(*machine, "version_no", *validity, *tracked, "n_listings")
     )
 
 
@@ -79,7 +80,7 @@ def reconcile(samples: DataFrame, listings: DataFrame, start: datetime, end: dat
 
 
 def tag_coverage(listings: DataFrame, required_keys: Sequence[str]) -> DataFrame:
-    """Per account and key, the running machines that have it, have it in another case, or lack it."""
+    """Per account and key, the running machines that have it, miscase it, or lack it."""
 
     def fold_case(text: Column) -> Column:
         return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -99,6 +100,8 @@ def tag_coverage(listings: DataFrame, required_keys: Sequence[str]) -> DataFrame
         .groupBy("account_id", "required_key")
         .agg(
             F.count("*").alias("n_machines"),
-            *(F.expr(f"count_if(finding = '{f}') AS n_{f}") for f in ("tagged", "miscased", "missing")),
+            F.expr("count_if(finding = 'tagged') AS n_tagged"),
+            F.expr("count_if(finding = 'miscased') AS n_miscased"),
+            F.expr("count_if(finding = 'missing') AS n_missing"),
         )
     )

@@ -6,26 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_date
+from fleetlens.operators.partitioning import deal_out
 from fleetlens.plans.limits.readings import IS_REFRESHED, METADATA, flagged_items
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import FAITHFUL_CSV, Layout
 from fleetlens.sources.warehouse import StoredTable, Warehouse
 
 # The header of the export, in the order of METADATA.
 HEADER = ["region", "serviceName", "checkName", "limit", "usage", "status"]
 
-_FULLY_QUOTED = {
-    "header": "true",
-    "quoteAll": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def export_table(warehouse: Warehouse) -> StoredTable:
-    """One folder of CSV per account, named with the date on which its checks were fetched."""
-    return warehouse.table("limits", Layout(["account_id", "created_date"], "csv", _FULLY_QUOTED))
+    """One CSV file per account, in a folder named with the date of its checks."""
+    layout = Layout(["account_id", "created_date"], "csv", {**FAITHFUL_CSV, "quoteAll": "true"})
+    return warehouse.table("limits", layout)
 
 
 def latest_finished_items(checks: DataFrame, check_ids: Sequence[str]) -> DataFrame:
@@ -50,6 +43,7 @@ def latest_finished_items(checks: DataFrame, check_ids: Sequence[str]) -> DataFr
 def write_export(warehouse: Warehouse, items: DataFrame) -> None:
     """Replace the previous export with these items."""
     columns = (F.col(name).alias(heading) for name, heading in zip(METADATA, HEADER))
-    table = export_table(warehouse)
-    table.write(items.select(*columns, "account_id", "created_date"))
-    table.register()
+    ordered = deal_out(items, ["account_id"]).sortWithinPartitions(
+        "account_id", "created_date", "check_id", "item_no"
+    )
+    export_table(warehouse).write(ordered.select(*columns, "account_id", "created_date"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.plans.inputs import read_limit_readings
 from fleetlens.plans.limits import export, readings
 from fleetlens.sources.scratch import materialize
 from fleetlens.sources.tables import read_table
@@ -14,23 +15,30 @@ def export_service_limits(
     output_dir: str | None = None,
     check_ids: str = ",".join(readings.SERVICE_LIMIT_CHECKS),
 ) -> DataFrame:
-    """Export each account's latest finished checks, given as a comma list, as quoted CSV."""
+    """Write each account's service limits and their usage as one fully quoted CSV file.
+
+    `check_ids` is a comma list. An account is exported from its latest run in which all these
+    checks had finished refreshing, so the file never mixes old and new figures. The export
+    replaces the previous one in the table `limits`. Returns the exported items.
+    """
     checks = read_table(spark, data_dir, "limit_checks")
     wanted = [check_id.strip() for check_id in check_ids.split(",")]
     items = materialize(export.latest_finished_items(checks, wanted))
-    export.write_export(Warehouse.for_job(spark, "export_service_limits", output_dir), items)
+    export.write_export(Warehouse.for_job(spark, output_dir), items)
     return items
 
 
 def limit_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the limits that stand at 80 percent or more, and since when."""
-    return readings.tight_limits(_read_readings(spark, data_dir))
+    """List the limits that are at least 80 percent used, with what is left and since when.
 
+    A replacement machine runs beside the old one for a while, so these should be raised first.
+    """
+    return readings.tight_limits(read_limit_readings(spark, data_dir))
 
-def limit_exhaustion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a usage trend to every limit, and estimate the days until growing ones are reached."""
-    return readings.exhaustion_forecast(_read_readings(spark, data_dir))
 
+def limit_exhaustion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate in how many days each growing limit is used up, in time to ask for more.
 
-def _read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.limit_readings(read_table(spark, data_dir, "limit_checks"))
+    Growth is the slope of a straight line through a limit's readings, of which it needs three.
+    """
+    return readings.exhaustion_forecast(read_limit_readings(spark, data_dir))

@@ -8,7 +8,7 @@ had in the files, which is what makes windows over one machine safe at any fleet
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import is_time_text, parse_time_text
+from fleetlens.functions.clock import is_time_text, parse_time_text, time_of_text
 from fleetlens.functions.machines import region_of
 from fleetlens.functions.numbers import decimal_number, finite
 from fleetlens.functions.rates import COUNTER_SECONDS, iops, mbps
@@ -20,11 +20,13 @@ HOURS_PER_PERIOD = 0.5
 
 
 def with_readings(metrics: DataFrame) -> DataFrame:
-    """Turn the metric columns, text or numbers, into finite doubles; 'nan' and the like are null."""
+    """Turn the metric columns, text or numbers, into finite doubles, with null for 'nan'."""
     types = dict(metrics.dtypes)
-    return metrics.withColumns(
-        {name: decimal_number(name) if types[name] == "string" else finite(name) for name in METRIC_COLUMNS}
-    )
+
+    def reading(name: str) -> Column:
+        return decimal_number(name) if types[name] == "string" else finite(name)
+
+    return metrics.withColumns({name: reading(name) for name in METRIC_COLUMNS})
 
 
 def with_load(metrics: DataFrame, counter_seconds: int = COUNTER_SECONDS) -> DataFrame:
@@ -40,6 +42,7 @@ def with_load(metrics: DataFrame, counter_seconds: int = COUNTER_SECONDS) -> Dat
 
 def typed_archive(archive: DataFrame) -> DataFrame:
     """Every archive row with proper types, and with what its path says in columns."""
+    ebs_backed = F.expr("CASE lower(ebsbacked) WHEN 'true' THEN true WHEN 'false' THEN false END")
     return with_readings(archive).select(
         "instanceid",
         "accountid",
@@ -47,7 +50,7 @@ def typed_archive(archive: DataFrame) -> DataFrame:
         "instancetype",
         "instancetags",
         "volumeids",
-        F.expr("CASE lower(ebsbacked) WHEN 'true' THEN true WHEN 'false' THEN false END AS ebsbacked"),
+        ebs_backed.alias("ebsbacked"),
         parse_time_text("instancelaunchtime").alias("instancelaunchtime"),
         parse_time_text("period_time").alias("period_time"),
         *METRIC_COLUMNS,
@@ -56,18 +59,28 @@ def typed_archive(archive: DataFrame) -> DataFrame:
     )
 
 
-def well_formed(archive: DataFrame, statistic: str | None = None) -> DataFrame:
+def well_formed(archive: DataFrame) -> DataFrame:
     """The rows, still as text, whose path and period can be read."""
-    return archive.where(is_run_path("file_path", statistic) & is_time_text("period_time"))
+    return archive.where(is_run_path("file_path") & is_time_text("period_time"))
+
+
+def of_statistic(archive: DataFrame, statistic: str) -> DataFrame:
+    """The rows in the folder of one statistic, by a filter that reaches the scan."""
+    return archive.where(F.col("file_path").startswith(f"metrics/{statistic}/"))
+
+
+def latest_versions(archive: DataFrame) -> DataFrame:
+    """Of the rows that name an account, the latest run's for each machine and period."""
+    accounted = archive.where("accountid IS NOT NULL")
+    return first_per_key(accounted, ["instanceid", "period_time"], F.desc("file_path"))
 
 
 def period_rows(archive: DataFrame) -> DataFrame:
     """One row per machine and half hour: the latest run's maxima, if it names an account."""
-    maxima = well_formed(archive.where("accountid IS NOT NULL"), "Maximum")
-    latest = first_per_key(maxima, ["instanceid", "period_time"], F.desc("file_path"))
+    latest = latest_versions(well_formed(of_statistic(archive, "Maximum")))
     return with_load(latest).select(
         "instanceid",
-        parse_time_text("period_time").alias("period_time"),
+        time_of_text("period_time").alias("period_time"),
         "accountid",
         "az",
         region_of("az").alias("region_code"),
@@ -82,7 +95,7 @@ def period_rows(archive: DataFrame) -> DataFrame:
 
 
 def with_latest_attributes(periods: DataFrame) -> DataFrame:
-    """Give each period row the account, zone and tags of its machine's latest, and `latest_type`."""
+    """Give each row its machine's latest account, zone and tags, and add `latest_type`."""
     newest_first = Window.partitionBy("instanceid").orderBy(F.desc("period_time"))
 
     def latest(name: str) -> Column:

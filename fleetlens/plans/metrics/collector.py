@@ -7,11 +7,11 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import as_utc, midnight, utc_date, within
+from fleetlens.functions.clock import HOUR, as_utc, midnight, utc_date, within
 from fleetlens.functions.machines import region_of, tag_text, volume_text
 from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.metrics.samples import wide_periods
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import Selection, StoredTable, Warehouse
 
@@ -48,8 +48,8 @@ class Collection:
 
     def lookback(self, run_time: datetime) -> tuple[datetime, datetime]:
         """The start and the excluded end of what a run at this time reads."""
-        run_time = as_utc(run_time)
-        return run_time - timedelta(hours=self.start_hours), run_time - timedelta(hours=self.end_hours)
+        run_time, hour = as_utc(run_time), timedelta(hours=1)
+        return run_time - self.start_hours * hour, run_time - self.end_hours * hour
 
     def partitions(self, *run_dates: date) -> Selection:
         """The partitions of the metrics table that runs on these dates own."""
@@ -82,15 +82,17 @@ def collect_run(
     collection: Collection = STANDARD,
     keep_incomplete: bool = False,
 ) -> DataFrame:
-    """One run: a row per running machine and period, with the partition columns of the table.
+    """One run: a row per running machine and period, labelled with the run's statistic and dates.
 
     A period that lacks one of its machine's metrics is left out unless `keep_incomplete` is set.
     """
     run = F.lit(as_utc(run_time))
-    periods = _periods(samples, collection, *collection.lookback(run_time)).withColumn("run_time", run)
+    periods = _periods(samples, collection, *collection.lookback(run_time))
     if not keep_incomplete:
         periods = with_completeness(periods).where("complete")
-    return _attach_machines(periods, listings.withColumn("run_time", run), collection)
+    return _attach_machines(
+        periods.withColumn("run_time", run), listings.withColumn("run_time", run), collection
+    )
 
 
 def collect_daily_runs(
@@ -100,9 +102,13 @@ def collect_daily_runs(
     run_times = [midnight(run_date) for run_date in sorted(run_dates)]
     lookbacks = {run_time: collection.lookback(run_time) for run_time in run_times}
     covering = [F.when(within("period_time", *span), F.lit(at)) for at, span in lookbacks.items()]
-    periods = _periods(
-        samples, collection, lookbacks[run_times[0]][0], lookbacks[run_times[-1]][1]
-    ).withColumn("run_time", F.explode(F.array_compact(F.array(*covering))))
+    start, end = lookbacks[run_times[0]][0], lookbacks[run_times[-1]][1]
+    # A period is copied to the runs that cover it only after the shuffle.
+    periods = (
+        _periods(samples, collection, start, end)
+        .repartition("instance_id")
+        .withColumn("run_time", F.explode(F.array_compact(F.array(*covering))))
+    )
     return _attach_machines(
         with_completeness(periods, "run_time").where("complete"),
         listings.withColumn("run_time", F.explode(F.lit(run_times))),
@@ -129,11 +135,11 @@ def store_run(
     account, and nothing else.
     """
     table, own = metrics_table(warehouse), collection.partitions(as_utc(run_time).date())
-    rows, in_account = collect_run(samples, listings, run_time, collection), _in_account(collection)
+    rows = collect_run(samples, listings, run_time, collection)
+    in_account = _in_account(collection)
     if collection.account is not None:
         rows = rows.unionByName(table.read(own, rows.schema).where(~in_account))
-    table.write(rows, replacing=own)
-    table.register()
+    table.write(rows.hint("rebalance", "region"), replacing=own)
     return table.read(own).where(in_account).select(*COLLECTED_COLUMNS)
 
 
@@ -158,12 +164,14 @@ def backfill(
     pending = [run_date for run_date in run_dates if note(run_date) not in finished]
     for start in range(0, len(pending), runs_per_step):
         step = pending[start : start + runs_per_step]
+        rows = collect_daily_runs(samples, listings, step, STANDARD)
         table.write(
-            collect_daily_runs(samples, listings, step, STANDARD),
+            rows.hint("rebalance", "run_date", "region"),
             replacing=STANDARD.partitions(*step),
             notes={note(run_date): True for run_date in step},
         )
-    table.register()
+    if not pending:
+        table.register()
     return (
         table.read(STANDARD.partitions(*run_dates))
         .groupBy("run_date", region_of("az").alias("region_code"))
@@ -177,7 +185,9 @@ def backfill(
     )
 
 
-def _periods(samples: DataFrame, collection: Collection, start: datetime, end: datetime) -> DataFrame:
+def _periods(
+    samples: DataFrame, collection: Collection, start: datetime, end: datetime
+) -> DataFrame:
     recent = samples.where(within("sampled_at", start, end))
     return wide_periods(recent, collection.statistic, collection.period_minutes)
 
@@ -204,11 +214,17 @@ def _attach_machines(periods: DataFrame, listings: DataFrame, collection: Collec
     machines = machines.where(_in_account(collection))
     if collection.region is not None:
         machines = machines.where(F.col("region") == collection.region)
+
+    def date_before_run(hours: int) -> Column:
+        return utc_date(F.timestamp_seconds(F.unix_seconds("run_time") - hours * HOUR))
+
     return (
         periods.join(machines, keys)
         .withColumnRenamed("instance_id", "instanceid")
         .select(
             *COLLECTED_COLUMNS,
+            date_before_run(collection.start_hours).alias("from_date"),
+            date_before_run(collection.end_hours).alias("to_date"),
             F.lit(collection.statistic).alias("statistic"),
             utc_date("run_time").alias("run_date"),
             "region",

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import utc_date
+from fleetlens.functions.clock import parse_date, utc_date
 from fleetlens.functions.numbers import nearest_rank
 from fleetlens.functions.run_paths import run_folder, run_path_parts
-from fleetlens.plans.metrics.archive import period_rows, typed_archive, well_formed
-from fleetlens.sources.catalog import Layout
+from fleetlens.operators.partitioning import on_all_cores
+from fleetlens.plans.metrics.archive import of_statistic, period_rows, typed_archive, well_formed
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import StoredTable, Warehouse
 
@@ -20,8 +21,7 @@ _VERSION_COLUMNS = ["run_date", "accountid", "az", "instancetype", "instancetags
 def store_typed(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Write the typed archive by statistic and run date; returns it as stored."""
     table = warehouse.table("typed_metrics", Layout(["statistic", "run_date"]))
-    table.write(typed_archive(archive).drop("file_path"))
-    table.register()
+    table.write(typed_archive(on_all_cores(archive)).drop("file_path"))
     return table.read()
 
 
@@ -30,25 +30,39 @@ def history_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("metrics_history", Layout(["statistic", "period_date"]))
 
 
-def runs_in(archive: DataFrame) -> list[tuple[date, str]]:
-    """The (run date, statistic) of every run in the archive, oldest first."""
-    parts = run_path_parts("file_path")
-    runs = archive.select("file_path").distinct().select(parts["run_date"], parts["statistic"])
-    return sorted(tuple(run) for run in runs.distinct().collect() if None not in run)
-
-
-def rows_of_run(archive: DataFrame, run_date: date, statistic: str) -> DataFrame:
-    """The archive rows of one run, by a filter that reaches the scan."""
-    return archive.where(F.col("file_path").startswith(run_folder(statistic, run_date)))
+def run_sizes(archive: DataFrame) -> dict[str, int]:
+    """The folder and row count of every run in the archive, oldest first."""
+    path = run_path_parts("file_path")
+    runs = (
+        archive.groupBy("file_path")
+        .count()
+        .groupBy(path["run_date"].alias("run_date"), path["statistic"].alias("statistic"))
+        .agg(F.sum("count").alias("n_rows"))
+    )
+    dated = sorted(run for run in runs.collect() if run.run_date)
+    return {run_folder(run.statistic, run.run_date): run.n_rows for run in dated}
+
+
+def merge_new_runs(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Merge, one by one, the runs that are new or have gained rows; returns the whole history."""
+    table = history_table(warehouse)
+    merged = table.notes()
+    pending = {run: size for run, size in run_sizes(archive).items() if merged.get(run) != size}
+    for run, size in pending.items():
+        merge_run(table, archive.where(F.col("file_path").startswith(run)), notes={run: size})
+    if not pending:
+        merge_run(table, archive.limit(0))
+    n_versions = F.size("file_paths").alias("n_versions")
+    return table.read().select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
 
 
-def merge_run(table: StoredTable, run: DataFrame) -> None:
+def merge_run(table: StoredTable, run: DataFrame, notes: dict[str, int] | None = None) -> None:
     """Merge archive rows into the history, rewriting only the days that they touch.
 
     Each period keeps the paths of the files that it was seen in, one per overlapping run, and the
     values of the greatest. So neither the order of merges nor a repeated merge changes the result.
     """
-    versions = typed_archive(well_formed(run)).select(
+    versions = typed_archive(on_all_cores(well_formed(run))).select(
         *_PERIOD_KEY,
         utc_date("period_time").alias("period_date"),
         *_VERSION_COLUMNS,
@@ -65,18 +79,14 @@ def merge_run(table: StoredTable, run: DataFrame) -> None:
             .select(*_PERIOD_KEY, "period_date", "latest.*", "file_paths")
         )
 
-    table.merge(versions, keep_latest)
-
-
-def read_history(table: StoredTable) -> DataFrame:
-    """The stored history, with the number of versions that each period has had."""
-    n_versions = F.size("file_paths").alias("n_versions")
-    return table.read().select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
+    table.merge(versions, keep_latest, notes)
 
 
 def daily_usage(periods: DataFrame) -> DataFrame:
     """CPU, disk and network figures per machine and day."""
-    return periods.groupBy("instanceid", utc_date("period_time").alias("usage_date")).agg(
+    # Shuffling first is cheaper: before it, each row would become a percentile buffer of its own.
+    by_machine = periods.repartition("instanceid")
+    return by_machine.groupBy("instanceid", utc_date("period_time").alias("usage_date")).agg(
         F.max_by("instancetype", "period_time").alias("instancetype"),
         F.count("*").cast("int").alias("n_periods"),
         F.count("cpu").cast("int").alias("n_cpu"),
@@ -91,22 +101,28 @@ def daily_usage(periods: DataFrame) -> DataFrame:
 def refresh_daily_usage(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Bring the stored daily usage up to date with the archive; returns all of it.
 
-    The table notes each day's row count and latest file in the archive. Only days on which these
-    have changed are computed again; days that have left the archive stay as they are.
+    The table notes each day's row count and files in the archive. Only days on which these have
+    changed are computed again; days that have left the archive stay as they are.
     """
     table = warehouse.table("daily_usage", Layout(["usage_date"]))
     day = F.substring("period_time", 1, len("yyyy-MM-dd")).alias("day")
-    per_file = well_formed(archive, "Maximum").groupBy(day, "file_path").count()
-    per_day = per_file.groupBy("day").agg(F.concat_ws(" ", F.sum("count"), F.max("file_path")))
-    states = dict(per_day.collect())
+    per_day = (
+        of_statistic(archive, "Maximum")
+        .groupBy(day, "file_path")
+        .count()
+        .groupBy(parse_date("day").cast("string"))
+        .agg(F.concat_ws(" ", F.sum("count"), F.bit_xor(F.xxhash64("file_path"))))
+    )
+    states = {text: state for text, state in per_day.collect() if text}
 
-    changed = sorted(day for day, _ in states.items() - table.notes().items())
+    changed = sorted(text for text, _ in states.items() - table.notes().items())
     if changed or not table.exists():
         # The lower bound lets the scan skip the files of older runs.
         touched = (F.col("period_time") >= min(changed, default="")) & day.isin(changed)
-        usage = daily_usage(period_rows(archive.where(touched)))
+        usage = daily_usage(period_rows(archive.where(touched))).hint("rebalance", "usage_date")
         table.write(usage, replacing={"usage_date": changed}, notes=states)
-    table.register()
+    else:
+        table.register()
     return table.read()
 
 

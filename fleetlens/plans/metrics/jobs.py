@@ -3,13 +3,13 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import as_utc, midnight
+from fleetlens.functions.clock import as_utc
+from fleetlens.functions.run_paths import run_folder
+from fleetlens.plans.inputs import read_samples_and_listings
 from fleetlens.plans.metrics import collector, history, quality, samples, sketches, text_export
 from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME, STANDARD, Collection
 from fleetlens.plans.thresholds import UNDERUSED_CPU
-from fleetlens.sources.catalog import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.warehouse import Warehouse
@@ -27,21 +27,29 @@ def collect_metrics(
     start_hours: int = STANDARD.start_hours,
     end_hours: int = STANDARD.end_hours,
 ) -> DataFrame:
-    """Collect one statistic per period for all running machines into the `metrics` table."""
-    warehouse = Warehouse.for_job(spark, "collect_metrics", output_dir)
+    """Run the collector: reduce raw samples to the table `metrics`, which the reports read.
+
+    Each machine that is running at `run_time` gets a row per period between `start_hours` and
+    `end_hours` earlier, with the statistic of each metric and the machine's attributes. A period
+    that lacks one of the machine's own metrics is left out. A rerun for the same date replaces
+    only its own rows. Returns the run as stored.
+    """
     collection = Collection(statistic, period_minutes, start_hours, end_hours, region, account)
-    return collector.store_run(warehouse, *_samples_and_listings(spark, data_dir), run_time, collection)
+    inputs = read_samples_and_listings(spark, data_dir)
+    return collector.store_run(Warehouse.for_job(spark, output_dir), *inputs, run_time, collection)
 
 
 def collect_metrics_zero_filled(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Collect a run that keeps incomplete periods, with zero for the metrics that they lack."""
-    inputs = _samples_and_listings(spark, data_dir)
+    """Collect a run that loses no period: a metric without a sample in it reads 0.
+
+    It is for readers that cannot take nulls. `n_filled` tells how many of a row's zeros are such.
+    """
+    inputs = read_samples_and_listings(spark, data_dir)
     collected = collector.collect_run(*inputs, run_time, keep_incomplete=True)
-    return collector.fill_with_zero(
-        collected.select("instanceid", "period_time", "accountid", "az", "instancetype", *METRIC_COLUMNS)
-    )
+    labels = ["instanceid", "period_time", "accountid", "az", "instancetype"]
+    return collector.fill_with_zero(collected.select(*labels, *METRIC_COLUMNS))
 
 
 def backfill_metrics(
@@ -52,12 +60,16 @@ def backfill_metrics(
     last_date: date = date(2025, 3, 31),
     runs_per_step: int = 3,
 ) -> DataFrame:
-    """Catch up on missed daily runs; a restart skips those that are finished."""
+    """Make up the midnight collector runs of a range of dates, after an outage.
+
+    The runs of a step share one pass over the samples and become visible together. A restart on
+    the same `output_dir` skips finished runs. Returns a summary per run date and region.
+    """
     if first_date > last_date:
         raise ValueError("first_date lies after last_date")
-    warehouse = Warehouse.for_job(spark, "backfill_metrics", output_dir)
     run_dates = [first_date + timedelta(n) for n in range((last_date - first_date).days + 1)]
-    inputs = _samples_and_listings(spark, data_dir)
+    warehouse = Warehouse.for_job(spark, output_dir)
+    inputs = read_samples_and_listings(spark, data_dir)
     return collector.backfill(warehouse, *inputs, run_dates, runs_per_step)
 
 
@@ -67,34 +79,44 @@ def export_metrics_as_text(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Write a run in the all-text form and dated layout of the existing metrics files."""
-    root = Warehouse.for_job(spark, "export_metrics_as_text", output_dir).location
-    collected = collector.collect_run(*_samples_and_listings(spark, data_dir), run_time)
-    return text_export.export_run(root, collected, run_time, STANDARD)
+    """Publish a collector run for readers that still expect the archive's all-text files.
+
+    Files go to 'metrics/<statistic>/<yyyy>/<MM>/<dd>/' below `output_dir`, one name per region,
+    with 'nan' for a missing metric. Returns the rows as they read back.
+    """
+    root = Warehouse.for_job(spark, output_dir).location
+    target = root / run_folder(STANDARD.statistic, as_utc(run_time).date())
+    collected = collector.collect_run(*read_samples_and_listings(spark, data_dir), run_time)
+    return text_export.export_run(collected, target)
 
 
 def period_statistics(spark: SparkSession, data_dir: str, period_minutes: int = 60) -> DataFrame:
-    """Compute minimum, maximum, average, sum and count per machine, metric and period."""
+    """Give minimum, maximum, average, sum and count per machine, metric and period.
+
+    A collector run keeps only one of the five; this shows them side by side, for all machines and
+    all times. A sample that was delivered twice counts once.
+    """
     return samples.period_statistics(read_table(spark, data_dir, "metric_samples"), period_minutes)
 
 
 def retype_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Convert the all-text metrics files into the typed table `typed_metrics`."""
-    warehouse = Warehouse.for_job(spark, "retype_metrics", output_dir)
+    """Copy the all-text archive into `typed_metrics`, where SQL can do arithmetic on it.
+
+    Every row is kept. Text that is no number or time becomes null, and the statistic, region and
+    dates in a file's path become columns.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return history.store_typed(warehouse, read_table(spark, data_dir, "metric_archive"))
 
 
-def upsert_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = date.min
-) -> DataFrame:
-    """Merge the runs dated `since` or later into `metrics_history`; the latest run wins a period."""
-    table = history.history_table(Warehouse.for_job(spark, "upsert_metrics", output_dir))
-    archive = read_table(spark, data_dir, "metric_archive")
-    runs = [history.rows_of_run(archive, *run) for run in history.runs_in(archive) if run[0] >= since]
-    for run in runs or [archive.limit(0)]:
-        history.merge_run(table, run)
-    table.register()
-    return history.read_history(table)
+def upsert_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold overlapping runs into `metrics_history`, which holds each period once.
+
+    The latest run's version of a period wins, in whatever order runs arrive. Runs are merged one
+    after another, and a restart skips those that are in the table and have not grown since.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
+    return history.merge_new_runs(warehouse, read_table(spark, data_dir, "metric_archive"))
 
 
 def append_run_to_history(
@@ -104,60 +126,87 @@ def append_run_to_history(
     run_time: datetime = DEFAULT_RUN_TIME,
     cpu_threshold: float = UNDERUSED_CPU,
 ) -> DataFrame:
-    """Store a new run beside the earlier ones, and show how it changes the underused list."""
-    warehouse = Warehouse.for_job(spark, "append_run_to_history", output_dir)
-    collector.store_run(warehouse, *_samples_and_listings(spark, data_dir), run_time)
-    everything = history.whole_history(
-        read_table(spark, data_dir, "metric_archive"),
-        collector.metrics_table(warehouse).read(),
-        STANDARD.statistic,
-        as_utc(run_time).date(),
-    )
+    """Store a new run beside the earlier ones, and tell what it changes in the peak report.
+
+    One row per machine with its peak CPU before, in and after the run, and an `outcome`: it
+    'joins', 'leaves' or 'stays' on the list of underused machines, or was 'never' on it.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
+    archive = read_table(spark, data_dir, "metric_archive")
+    collector.store_run(warehouse, *read_samples_and_listings(spark, data_dir), run_time)
+    stored, run_date = collector.metrics_table(warehouse).read(), as_utc(run_time).date()
+    everything = history.whole_history(archive, stored, STANDARD.statistic, run_date)
     return history.underuse_changes(everything, cpu_threshold)
 
 
 def daily_usage_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep `daily_usage` right as new runs revise earlier days, rewriting only those days."""
-    warehouse = Warehouse.for_job(spark, "daily_usage_rollup", output_dir)
+    """Keep `daily_usage`, a row of CPU, disk and network figures per machine and day.
+
+    Dashboards read it instead of the archive. A new run revises the days that it looks back on,
+    and only those days are computed and written again.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return history.refresh_daily_usage(warehouse, read_table(spark, data_dir, "metric_archive"))
 
 
 def validate_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Sort samples into `accepted_samples` and `quarantined_samples`, and count each verdict."""
-    warehouse = Warehouse.for_job(spark, "validate_samples", output_dir)
+    """Split raw samples into `accepted_samples` and `quarantined_samples`, losing none.
+
+    A sample is refused for its namespace, metric, unit or value, or as a repeat of one received
+    earlier. Returns the rows and machines per metric and verdict, to watch the feed's health.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return quality.validate_samples(warehouse, read_table(spark, data_dir, "metric_samples"))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, longer_than_minutes: int = 60) -> DataFrame:
-    """Find stretches in which a machine reported no CPU, since peaks may hide there."""
-    return quality.reporting_gaps(read_table(spark, data_dir, "metric_samples"), longer_than_minutes)
+    """List long silences between a machine's CPU samples; its true peak may lie in one.
+
+    One row per gap, with the CPU on either side of it.
+    """
+    raw = read_table(spark, data_dir, "metric_samples")
+    return quality.reporting_gaps(raw, longer_than_minutes)
 
 
 def dropped_period_audit(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Show the periods and CPU peaks that a run loses by keeping only complete periods."""
-    lookback = STANDARD.lookback(run_time)
-    return quality.dropped_periods(read_table(spark, data_dir, "metric_samples"), *lookback)
+    """Count the periods that a collector run leaves out for lacking one of a machine's metrics.
+
+    One row per affected machine, with the metric most to blame. Where the dropped peak is above
+    the kept one, the reports understate the machine's load.
+    """
+    raw = read_table(spark, data_dir, "metric_samples")
+    return quality.dropped_periods(raw, *STANDARD.lookback(run_time))
 
 
 def run_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find periods on whose CPU value or machine type overlapping runs disagree."""
+    """List periods for which two runs recorded a different CPU value or machine type.
+
+    Late samples cause the first, resizes the second. A row shows the earliest and latest version.
+    """
     return quality.overlap_conflicts(read_table(spark, data_dir, "metric_archive"))
 
 
 def sample_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late samples arrive, to choose how far runs must look back."""
+    """Describe the delay from sampling to arrival, per day and metric.
+
+    The exact median, p99 and maximum tell how long runs must overlap to catch late samples.
+    """
     return quality.lateness(read_table(spark, data_dir, "metric_samples"))
 
 
 def fleet_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, p95 and p99 of every metric per machine type."""
-    return sketches.fleet_percentiles(*_samples_and_listings(spark, data_dir))
+    """Estimate median, p95 and p99 of each metric per machine type, over all raw samples.
+
+    It shows what load is usual for a type. Counts and maxima are exact, and a percentile is off by
+    well under one percent of rank.
+    """
+    return sketches.fleet_percentiles(*read_samples_and_listings(spark, data_dir))
 
 
 def rolling_p95_approx(
@@ -167,31 +216,29 @@ def rolling_p95_approx(
     since: date | None = None,
     days: int = 5,
 ) -> DataFrame:
-    """Track p95 CPU over a moving span of days, from summaries stored in `daily_cpu_summaries`.
+    """Follow each machine's p95 CPU over the last `days` days, for every day that it reported.
 
-    With `since`, only samples from that date on are read; earlier days keep their summaries.
+    Samples are first reduced to a sketch per machine and day in `daily_cpu_summaries`, and the
+    answer comes from these alone. With `since`, only samples from that date on are read again.
     """
-    warehouse = Warehouse.for_job(spark, "rolling_p95_approx", output_dir)
-    table = warehouse.table("daily_cpu_summaries", Layout(["usage_date"]))
-    recent = read_table(spark, data_dir, "metric_samples")
-    if since is not None:
-        recent = recent.where(F.col("sampled_at") >= midnight(since))
-    table.write(sketches.daily_cpu_summaries(recent), replacing=None)
-    return sketches.rolling_p95(table.read(), days)
+    raw = read_table(spark, data_dir, "metric_samples")
+    summaries = sketches.store_daily_cpu_summaries(Warehouse.for_job(spark, output_dir), raw, since)
+    return sketches.rolling_p95(summaries, days)
 
 
 def active_machines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many machines report per hour, per day and overall."""
-    return sketches.active_machines(read_table(spark, data_dir, "metric_samples"))
+    """Estimate the number of machines that send samples, per hour, per day and overall.
 
+    Machines that live for a few hours never appear in a nightly listing, but do appear here.
+    """
+    return sketches.active_machines(read_table(spark, data_dir, "metric_samples"))
 
-def heavy_reporters_approx(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Find ids that send a large share of all samples, such as clones reporting under one id."""
-    return sketches.heavy_reporters(read_table(spark, data_dir, "metric_samples"), min_share)
 
+def heavy_reporters_approx(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01
+) -> DataFrame:
+    """Name the ids behind at least `min_share` of all samples, with their estimated row counts.
 
-def _samples_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        read_table(spark, data_dir, "metric_samples"),
-        read_table(spark, data_dir, "instance_listings"),
-    )
+    Such an id is usually many clones of one image, whose merged figures describe no real machine.
+    """
+    return sketches.heavy_reporters(read_table(spark, data_dir, "metric_samples"), min_share)

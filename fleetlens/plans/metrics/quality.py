@@ -11,16 +11,15 @@ from fleetlens.functions.clock import (
     MICROS,
     MINUTE,
     micros_between,
-    parse_time_text,
     period_number,
     seconds_between,
+    time_of_text,
     utc_date,
     within,
 )
-from fleetlens.functions.numbers import decimal_number
 from fleetlens.operators.percentiles import exact_percentiles
 from fleetlens.operators.rows import repeat_rows
-from fleetlens.plans.metrics.archive import well_formed
+from fleetlens.plans.metrics.archive import of_statistic, well_formed, with_readings
 from fleetlens.plans.metrics.collector import with_completeness
 from fleetlens.plans.metrics.samples import (
     CPU,
@@ -29,7 +28,6 @@ from fleetlens.plans.metrics.samples import (
     why_unusable,
     wide_periods,
 )
-from fleetlens.sources.catalog import Layout
 from fleetlens.sources.schemas import METRIC_UNITS
 from fleetlens.sources.warehouse import Warehouse
 
@@ -58,7 +56,7 @@ def validate_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
         .agg((F.count("*") - F.max(is_first)).alias("copies"))
         .fillna({"verdict": "repeat"})
     )
-    quarantine = warehouse.table("quarantined_samples", Layout(["verdict"]))
+    quarantine = warehouse.table("quarantined_samples")
     quarantine.write(repeat_rows(rejected, "copies"))
 
     return (
@@ -134,13 +132,13 @@ def dropped_periods(samples: DataFrame, start: datetime, end: datetime) -> DataF
 
 def overlap_conflicts(archive: DataFrame) -> DataFrame:
     """Periods on whose CPU reading or machine type the runs that cover them disagree."""
-    version = F.struct("file_path", decimal_number("cpuutilization").alias("cpu"), "instancetype")
+    version = F.struct("file_path", F.col("cpuutilization").alias("cpu"), "instancetype")
+    differs = "NOT run.cpu <=> runs[0].cpu OR run.instancetype != runs[0].instancetype"
     return (
-        well_formed(archive, "Maximum")
-        .groupBy("instanceid", "period_time")
+        with_readings(well_formed(of_statistic(archive, "Maximum")))
+        .groupBy("instanceid", time_of_text("period_time").alias("period_time"))
         .agg(F.sort_array(F.collect_set(version)).alias("runs"))
-        .where("exists(runs, r -> NOT r.cpu <=> runs[0].cpu OR r.instancetype != runs[0].instancetype)")
-        .withColumn("period_time", parse_time_text("period_time"))
+        .where(f"exists(runs, run -> {differs})")
         .selectExpr(
             "instanceid",
             "period_time",
@@ -166,6 +164,8 @@ def lateness(samples: DataFrame) -> DataFrame:
         "n_over_period": f"delay > {HALF_HOUR}",
         "n_over_day": f"delay > {DAY}",
     }
-    keys, percents = ["sample_date", "metric_name"], {"p50_delay": 50, "p99_delay": 99, "max_delay": 100}
+    keys = ["sample_date", "metric_name"]
+    percents = {"p50_delay": 50, "p99_delay": 99, "max_delay": 100}
     totals = (F.expr(f"sum(if({test}, weight, 0)) AS {name}") for name, test in counts.items())
-    return exact_percentiles(delays, keys, "delay", percents, *totals).select(*keys, *counts, *percents)
+    figures = exact_percentiles(delays, keys, "delay", percents, *totals)
+    return figures.select(*keys, *counts, *percents)

@@ -1,11 +1,18 @@
-"""Estimates over all raw samples from mergeable sketches, so that no sample is shuffled."""
+"""Estimates over all raw samples from mergeable sketches.
+
+Each task reduces its samples to sketches of bounded size, so a hot key costs no more than another.
+"""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import DAY, HOUR, period_start, utc_date
+from fleetlens.functions.clock import DAY, HOUR, midnight, period_start, utc_date
 from fleetlens.plans.inventory.listings import latest_listings
 from fleetlens.plans.metrics.samples import CPU, usable_samples
+from fleetlens.sources.layout import Layout
+from fleetlens.sources.warehouse import Warehouse
 
 # A KLL sketch of this size holds under 25 KB and misses a rank by about 0.1 percent.
 QUANTILE_SKETCH_SIZE = 1_000
@@ -22,25 +29,36 @@ def fleet_percentiles(samples: DataFrame, listings: DataFrame) -> DataFrame:
     """
     per_machine = _summarise(usable_samples(samples), "instance_id", "metric_name")
     types = latest_listings(listings).select("instance_id", "instance_type")
-    per_type = _merge(per_machine.join(types, "instance_id", "left"), "instance_type", "metric_name")
-    return per_type.withColumns({f"approx_p{p}": _percentile(p) for p in (50, 95, 99)}).drop("sketch")
+    typed = per_machine.join(types, "instance_id", "left")
+    estimates = {f"approx_p{percent}": _percentile(percent) for percent in (50, 95, 99)}
+    return _merge(typed, "instance_type", "metric_name").withColumns(estimates).drop("sketch")
+
 
+def store_daily_cpu_summaries(
+    warehouse: Warehouse, samples: DataFrame, since: date | None = None
+) -> DataFrame:
+    """Store a summary of bounded size per machine and day; returns all stored summaries.
 
-def daily_cpu_summaries(samples: DataFrame) -> DataFrame:
-    """One summary of bounded size per machine and day with CPU samples."""
+    Days before `since`, and days without samples, keep the summaries that they have.
+    """
+    if since is not None:
+        samples = samples.where(F.col("sampled_at") >= midnight(since))
     usage_date = utc_date("sampled_at").alias("usage_date")
-    return _summarise(usable_samples(samples, CPU), "instance_id", usage_date)
+    summaries = _summarise(usable_samples(samples, CPU), "instance_id", usage_date)
+    table = warehouse.table("daily_cpu_summaries", Layout(["usage_date"]))
+    table.write(summaries.hint("rebalance", "usage_date"), replacing=None)
+    return table.read()
 
 
 def rolling_p95(summaries: DataFrame, days: int = 5) -> DataFrame:
     """For each daily summary, CPU figures over the `days` calendar days that end with it."""
-    covering = summaries.withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
-    windows = _merge(
-        covering.withColumn("usage_date", F.date_add("usage_date", "age")),
-        "instance_id",
-        "usage_date",
-        youngest=F.min("age"),
+    # A summary is copied to the windows that cover it only after the shuffle.
+    covering = (
+        summaries.repartition("instance_id")
+        .withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
+        .withColumn("usage_date", F.date_add("usage_date", "age"))
     )
+    windows = _merge(covering, "instance_id", "usage_date", youngest=F.min("age"))
     return windows.where("youngest = 0").select(
         "instance_id",
         "usage_date",

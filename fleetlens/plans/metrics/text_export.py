@@ -1,58 +1,38 @@
 """A collector run in the all-text form and dated layout of the archive, for its present readers."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import as_utc, time_text
-from fleetlens.functions.run_paths import run_file_name, run_folder
-from fleetlens.plans.metrics.collector import Collection
-from fleetlens.sources.catalog import Layout
 from fleetlens.sources.folders import Location
-from fleetlens.sources.landed import read_metric_files
+from fleetlens.sources.landed import as_metric_archive, read_metric_files
+from fleetlens.sources.layout import Layout, partition_values
 from fleetlens.sources.schemas import METRIC_COLUMNS
 
+_BY_FILE_NAME = Layout(["file_name"], options={"compression": "gzip"})
+
 
-def as_text(collected: DataFrame, run_time: datetime, collection: Collection) -> DataFrame:
+def as_text(collected: DataFrame) -> DataFrame:
     """The rows of a run with every column as text, none null, and the path of their file."""
-    start, end = collection.lookback(run_time)
-    folder = run_folder(collection.statistic, as_utc(run_time).date())
-    period, launch = time_text("period_time"), time_text("instancelaunchtime")
-    return collected.select(
-        "instanceid",
-        period.alias("period_time"),
-        F.concat(F.lit(folder), run_file_name("region", start.date(), end.date())).alias("file_path"),
-        period.alias("humanreadabletimestamp"),
-        "accountid",
-        "az",
-        "instancetype",
-        "instancetags",
-        F.expr("if(ebsbacked, 'True', 'false') AS ebsbacked"),
-        "volumeids",
-        launch.alias("instancelaunchtime"),
-        launch.alias("humanreadableinstancelaunchtime"),
-        *(F.expr(f"coalesce(string({name}), 'nan') AS {name}") for name in METRIC_COLUMNS),
+    return as_metric_archive(collected).withColumns(
+        {name: F.coalesce(F.col(name).cast("string"), F.lit("nan")) for name in METRIC_COLUMNS}
     )
 
 
-def export_run(
-    root: Location, collected: DataFrame, run_time: datetime, collection: Collection
-) -> DataFrame:
-    """Write the run below `root`, each region under its `file_path`, and read it back.
+def export_run(collected: DataFrame, target: Location) -> DataFrame:
+    """Write one run into its dated folder, each region under its file name, and read it back.
 
-    A path is a folder of gzip Parquet parts, because a region may be too large for one task.
-    Readers know these paths, so one that already exists is left as it is.
+    A name stands for a folder of gzip Parquet parts, because a region may be too large for one
+    task. It appears whole or not at all. Readers may have loaded a name that exists, so that is
+    left as it is, and a rerun only adds the regions that are missing.
     """
-    rows = as_text(collected, run_time, collection)
-    target = root / run_folder(collection.statistic, as_utc(run_time).date())
-    named = rows.withColumn("name", F.substring_index("file_path", "/", -1)).drop("file_path")
+    rows = as_text(collected)
+    named = rows.withColumn("file_name", F.substring_index("file_path", "/", -1)).drop("file_path")
     with target.staging() as staging:
-        Layout(["name"], options={"compression": "gzip"}).writer(named).save(staging.path)
-        for folder in staging.glob("name=*"):
-            name = folder.removeprefix("name=").replace("%5B", "[").replace("%5D", "]")
-            if not (target / name).exists():
-                (staging / folder).move_to(target / name)
+        _BY_FILE_NAME.writer(named.hint("rebalance", "file_name")).save(staging.path)
+        for folder in staging.glob("file_name=*"):
+            published = target / partition_values(folder)["file_name"]
+            if not published.exists():
+                (staging / folder).move_to(published)
     if not target.exists():
         return rows.limit(0)
-    return read_metric_files(root.spark, target.path).select(*rows.columns)
+    return read_metric_files(target.spark, target.path).select(*rows.columns)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators.json_fields import count_fields
 from fleetlens.plans.inputs import read_current_rows, read_list_offers
 from fleetlens.plans.network import bandwidth, throughput, uploads
+from fleetlens.plans.thresholds import PERCENTILE_ACCURACY
+from fleetlens.sources.landed import as_network_docs
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.warehouse import Warehouse
 
@@ -14,64 +16,113 @@ from fleetlens.sources.warehouse import Warehouse
 def land_network_tests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land raw test output as compact JSON in the table `network`; set unreadable text aside."""
-    warehouse = Warehouse.for_job(spark, "land_network_tests", output_dir)
+    """Store the measuring tool's output in the JSON table `network`, a compact line per test.
+
+    Each account, day and machine type keeps its latest readable upload; text that is not one JSON
+    object goes to `quarantined_tests`. Returns all landed documents.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return uploads.land(warehouse, read_table(spark, data_dir, "speed_tests"))
 
 
+def land_and_report_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land raw test output, then run `network_report` on the landed JSON files.
+
+    It is the whole way from an upload to the report, in which a repeated test replaces the first.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
+    uploads.land(warehouse, read_table(spark, data_dir, "speed_tests"))
+    return throughput.report(as_network_docs(uploads.network_table(warehouse).read()))
+
+
 def speed_test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count unreadable, failed, incomplete and good tests per type, to see what to test again."""
+    """Tell per machine type how its uploads turned out, and so which types to test again.
+
+    An upload is unreadable, failed, incomplete or good; `last_good_at` dates the latest good one.
+    """
     return uploads.outcomes(read_table(spark, data_dir, "speed_tests"))
 
 
 def infer_network_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the nested fields of raw test output, with their types and how often they occur."""
+    """List every path in the raw test output with its JSON type, to notice a change of format.
+
+    A path reads like 'intervals[].sum.bytes'. Each is counted by values and by tests.
+    """
     fields = count_fields(read_table(spark, data_dir, "speed_tests"), "output_json")
     return fields.withColumnRenamed("n_documents", "n_tests")
 
 
-def network_report(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Report minimum, maximum, mean and approximate p95 throughput per region and type."""
+def network_report(
+    spark: SparkSession, data_dir: str, accuracy: int = PERCENTILE_ACCURACY
+) -> DataFrame:
+    """Report the throughput that each machine type reached in each region, in Gbps.
+
+    Minimum, maximum and mean are exact over all intervals of all tests; p95 misses its rank by at
+    most 1 / accuracy. Rows are ordered by region and type.
+    """
     return throughput.report(read_table(spark, data_dir, "network_docs"), accuracy)
 
 
 def network_report_full_runs(
     spark: SparkSession, data_dir: str, n_intervals: int = 60
 ) -> DataFrame:
-    """Report throughput from complete tests only, so that short bursts do not flatter a type."""
+    """Like `network_report`, from only the tests that ran their full length, with an exact p95.
+
+    A short test may end before throttling sets in, which makes a type look faster than it is.
+    """
     return throughput.full_run_report(read_table(spark, data_dir, "network_docs"), n_intervals)
 
 
 def flatten_network_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn nested tests into a flat table with one numbered row per interval."""
+    """Unnest the tests to one row per minute, with its time and Gbps, for charts and plain SQL."""
     return throughput.flat_intervals(read_table(spark, data_dir, "network_docs"))
 
 
 def network_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each machine's peak network rate against the throughput measured for its type."""
+    """Show what share of its type's measured bandwidth each machine uses at its peak.
+
+    A machine near 1 is held back by the network and must not be downsized for low CPU. `basis`
+    tells whether the bandwidth was measured in its region, elsewhere, or not at all.
+    """
     docs = read_table(spark, data_dir, "network_docs")
     return throughput.headroom(read_current_rows(spark, data_dir), docs)
 
 
 def network_price_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank tested types by throughput per unit of price, beside the bandwidth claimed for them."""
+    """Rank each region's tested types by median Gbps for the money, to place network-heavy work.
+
+    `claim_share` is the part of the advertised bandwidth that the tests really reached.
+    """
     docs = read_table(spark, data_dir, "network_docs")
     return throughput.price_performance(docs, read_list_offers(spark, data_dir))
 
 
 def network_throttling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect tests whose throughput drops for good after an opening burst."""
+    """Tell per test whether, and in which minute, an opening burst gave way to a lower rate.
+
+    `sustained_gbps` is what a long transfer can count on. Tests under six values are left out.
+    """
     return throughput.throttling(read_table(spark, data_dir, "network_docs"))
 
 
 def network_stream_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how evenly parallel streams share the bandwidth, and how often packets are resent."""
+    """Look inside the tests at their parallel streams, per region and type.
+
+    Fairness is 1 if all streams get the same share. The fastest stream shows the ceiling for one
+    connection, and retransmits show congestion.
+    """
     return throughput.stream_balance(read_table(spark, data_dir, "network_docs"))
 
 
 def bandwidth_model(
     spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 3, 21, tzinfo=UTC)
 ) -> DataFrame:
-    """Learn peak throughput from price list attributes, to estimate it for untested offers."""
+    """Predict the peak Gbps of every priced type and region, since only a few are ever tested.
+
+    Only tests begun before `train_before` are learnt from; `n_eval` counts the later ones, against
+    which a prediction can be judged.
+    """
     docs = read_table(spark, data_dir, "network_docs")
     return bandwidth.predict_peaks(docs, read_list_offers(spark, data_dir), train_before)

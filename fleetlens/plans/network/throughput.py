@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions import with_column_once
 from fleetlens.functions.clock import MINUTE
 from fleetlens.functions.numbers import finite, is_finite, share
 from fleetlens.functions.rates import BITS_PER_MEBIBIT, gbps
 from fleetlens.functions.sizes import claimed_gbps
 from fleetlens.operators.percentiles import exact_percentiles
 from fleetlens.plans.prices.offers import with_price
+from fleetlens.plans.thresholds import PERCENTILE_ACCURACY
 
 TESTED = ["region_code", "instancetype"]
 
@@ -49,12 +51,17 @@ def flat_intervals(docs: DataFrame) -> DataFrame:
     )
 
 
-def report(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def report(docs: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Minimum, maximum, mean and p95 Gbps per region and type; p95 to a rank of 1 / accuracy."""
     return (
         throughputs(docs)
         .groupBy(F.col("region_code").alias("region"), "instancetype")
-        .agg(*_range_and_mean(), gbps(F.percentile_approx("bps", 0.95, accuracy)).alias("p95"))
+        .agg(
+            gbps(F.min("bps")).alias("min"),
+            gbps(F.max("bps")).alias("max"),
+            gbps(F.avg("bps")).alias("avg"),
+            gbps(F.percentile_approx("bps", 0.95, accuracy)).alias("p95"),
+        )
         .select("min", "max", "avg", "p95", "region", "instancetype")
         .orderBy("region", "instancetype")
     )
@@ -63,18 +70,20 @@ def report(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def full_run_report(docs: DataFrame, n_intervals: int = 60) -> DataFrame:
     """The same figures, with an exact p95, over tests that have exactly `n_intervals` intervals."""
     values = throughputs(docs.where(F.size("intervals.sum.bits_per_second") == n_intervals))
-    return (
-        values.groupBy(*TESTED)
-        .agg(F.expr(f"count(*) DIV {n_intervals} AS n_tests"), *_range_and_mean())
-        .join(exact_percentiles(values, TESTED, "bps", {"p95": 95}), TESTED, "left")
-        .withColumn("p95", gbps("p95"))
-        .withColumnRenamed("region_code", "region")
-        .orderBy("region", "instancetype")
+    figures = exact_percentiles(
+        values,
+        TESTED,
+        "bps",
+        {"p95": 95},
+        F.expr(f"sum(weight) DIV {n_intervals} AS n_tests"),
+        F.min("bps").alias("min"),
+        F.max("bps").alias("max"),
+        F.expr("sum(bps * weight) / sum(weight) FILTER (WHERE bps IS NOT NULL) AS avg"),
     )
-
-
-def _range_and_mean() -> list[Column]:
-    return [gbps(F.expr(f"{name}(bps)")).alias(name) for name in ("min", "max", "avg")]
+    in_gbps = (gbps(name).alias(name) for name in ("min", "max", "avg", "p95"))
+    return figures.select(
+        F.col("region_code").alias("region"), "instancetype", "n_tests", *in_gbps
+    ).orderBy("region", "instancetype")
 
 
 def headroom(current: DataFrame, docs: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def headroom(current: DataFrame, docs: DataFrame) -> DataFrame:
 
 def price_performance(docs: DataFrame, offers: DataFrame) -> DataFrame:
     """The tested types of each region, ranked by median Gbps per unit of hourly price."""
-    medians = exact_percentiles(throughputs(docs), TESTED, "bps", {"bps": 50})
+    medians = exact_percentiles(throughputs(docs).dropna(), TESTED, "bps", {"bps": 50})
     ranking = Window.partitionBy("region_code").orderBy(F.desc("gbps_per_price"), "instancetype")
     return (
         with_price(medians, offers, "network_performance")
@@ -132,7 +141,7 @@ def throttling(docs: DataFrame) -> DataFrame:
     is_low = f"p.bps < {THROTTLED_SHARE}D * opening"
     last_high = f"array_max(transform(points, (p, i) -> if({is_low}, 0, i + 1)))"
     return (
-        docs.select("doc_id", *TESTED, points.alias("points"))
+        with_column_once(docs, "points", points)
         .where("size(points) >= 6")
         .withColumn("opening", F.expr("array_max(slice(points.bps, 1, 3))"))
         .withColumn("tail", F.expr(f"slice(points, {last_high} + 1, size(points))"))
@@ -151,20 +160,19 @@ def throttling(docs: DataFrame) -> DataFrame:
 
 def stream_balance(docs: DataFrame) -> DataFrame:
     """Per region and type, how evenly parallel streams share the bandwidth (Jain's index)."""
-    values = F.col("values")
-    resent = F.expr("aggregate(streams, 0L, (total, s) -> total + coalesce(s.retransmits, 0))")
-    squares = F.transform(values, lambda bps: bps * bps)
+    intervals = docs.select(*TESTED, F.explode("intervals.streams").alias("streams"))
+    intervals = with_column_once(intervals, "rates", F.filter("streams.bits_per_second", is_finite))
+    resent = F.expr("aggregate(streams.retransmits, 0L, (total, n) -> total + coalesce(n, 0))")
+    squares = F.aggregate("rates", F.lit(0.0), lambda total, bps: total + bps * bps)
     return (
-        docs.select(*TESTED, F.explode("intervals.streams").alias("streams"))
-        .withColumn("values", F.filter("streams.bits_per_second", is_finite))
-        .where((F.size(values) >= 2) & F.exists(values, lambda bps: bps != 0))
-        .withColumn("fairness", _total(values) ** 2 / (F.size(values) * _total(squares)))
+        intervals.where("size(rates) >= 2 AND (array_min(rates) != 0 OR array_max(rates) != 0)")
+        .withColumn("fairness", F.try_divide(_total("rates") ** 2, F.size("rates") * squares))
         .groupBy(*TESTED)
         .agg(
             F.count("*").alias("n_intervals"),
             F.avg("fairness").alias("avg_fairness"),
             F.min("fairness").alias("min_fairness"),
-            gbps(F.max(F.array_max(values))).alias("max_stream_gbps"),
+            gbps(F.max(F.array_max("rates"))).alias("max_stream_gbps"),
             F.sum(resent).alias("retransmits"),
         )
     )

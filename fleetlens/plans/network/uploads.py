@@ -2,14 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetlens.functions.clock import utc_date
 from fleetlens.functions.documents import json_number, json_string, with_json_object
+from fleetlens.operators.partitioning import deal_out
 from fleetlens.operators.rows import first_per_key
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import NETWORK_DOCUMENT
-from fleetlens.sources.warehouse import Warehouse
+from fleetlens.sources.warehouse import StoredTable, Warehouse
 
 DOCUMENT_KEY = ["account_id", "upload_date", "instance_type"]
 KEPT_MEMBERS = ["start", "intervals", "end"]
@@ -60,6 +60,12 @@ def documents(tests: DataFrame) -> DataFrame:
     )
 
 
+def network_table(warehouse: Warehouse) -> StoredTable:
+    """The landed documents: a folder, with one line of JSON, per account, date and type."""
+    layout = Layout(DOCUMENT_KEY, "json", document_schema=NETWORK_DOCUMENT)
+    return warehouse.table("network", layout)
+
+
 def land(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
     """Land the latest document of each account, date and type as the JSON table `network`.
 
@@ -79,10 +85,7 @@ def land(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
 
     landed = uploads.read()
     winners = landed.join(tests, ["test_id", "uploaded_at"], "semi").select("doc", *DOCUMENT_KEY)
-    network = warehouse.table("network", Layout(DOCUMENT_KEY, "text"))
-    network.write(winners, replacing=None)
-    schema = StructType([*StructType.fromDDL(NETWORK_DOCUMENT), *winners.drop("doc").schema])
-    network.register(schema, Layout(DOCUMENT_KEY, "json"))
+    network_table(warehouse).write(deal_out(winners, DOCUMENT_KEY), replacing=None)
     return landed.drop("uploaded_at")
 
 

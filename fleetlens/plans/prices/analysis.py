@@ -61,13 +61,14 @@ def unmapped_locations(prices: DataFrame, regions: DataFrame) -> DataFrame:
 def break_even(reserved: DataFrame, offers: DataFrame) -> DataFrame:
     """Each reserved option's cost per hour, and the share of time from which it beats on-demand."""
     option = ["leasecontractlength", "purchaseoption"]
+    lowest_fee = "coalesce(min(priceperunit) FILTER (WHERE unit = '{}'), 0)"
     fees = (
         reserved.where("leasecontractlength IN ('1yr', '3yr') AND purchaseoption IS NOT NULL")
         .where("unit IN ('Hrs', 'Quantity')")
         .groupBy(*OFFER_KEY, *option)
         .agg(
-            F.expr("coalesce(min(priceperunit) FILTER (WHERE unit = 'Hrs'), 0) AS hourly_fee"),
-            F.expr("coalesce(min(priceperunit) FILTER (WHERE unit = 'Quantity'), 0) AS upfront_fee"),
+            F.expr(lowest_fee.format("Hrs")).alias("hourly_fee"),
+            F.expr(lowest_fee.format("Quantity")).alias("upfront_fee"),
             F.expr("every(priceperunit IS NOT NULL) AS fully_priced"),
         )
         .where("fully_priced")

@@ -1,16 +1,18 @@
 """Downloaded price files: CSV with a preamble, whose columns differ from file to file."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.clock import parse_date
-from fleetlens.functions.numbers import decimal_number, whole_number
-from fleetlens.sources.catalog import Layout, quote_name
-from fleetlens.sources.csv_records import read_records, unquote
+from fleetlens.functions.numbers import DECIMAL_NUMBER, decimal_number, whole_number
+from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.sources.catalog import quote_name
+from fleetlens.sources.csv_records import field_text, read_records
+from fleetlens.sources.layout import FAITHFUL_CSV, Layout
 from fleetlens.sources.schemas import PRICE_FILE_NAMES, SCHEMAS
 from fleetlens.sources.scratch import materialize
 from fleetlens.sources.warehouse import Warehouse
@@ -18,25 +20,19 @@ from fleetlens.sources.warehouse import Warehouse
 PREAMBLE_RECORDS = 5
 RECORD_KEY = ["file_id", "record_no"]
 
-# The staged copy: pipes between fields, quotes only where needed, and no text trimmed.
-STAGED = Layout(
-    file_format="csv",
-    options={
-        "sep": "|",
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-)
+# The staged copy has pipes between its fields, and quotes only where they are needed.
+STAGED = Layout(file_format="csv", options={**FAITHFUL_CSV, "sep": "|"})
 
+# The columns that have a type other than text.
 _PARSERS = {
     "effectivedate": parse_date,
     "priceperunit": decimal_number,
     "vcpu": lambda text: whole_number(text, "int"),
 }
 
+# Names that a file's own columns cannot have in the stored tables.
+_RESERVED_NAMES = {"", "fault", "write", *RECORD_KEY}
+
 
 @dataclass(frozen=True)
 class Downloads:
@@ -48,11 +44,13 @@ class Downloads:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Downloads":
         """A column's name is its header text in lower case, with '_' for each blank."""
+
+        def normalised(field: Column) -> Column:
+            return F.translate(F.lower(F.coalesce(field_text(field), F.lit(""))), " ", "_")
+
         headers, records = read_records(lines, PREAMBLE_RECORDS)
-        names = F.transform(
-            "fields", lambda text: F.translate(F.lower(F.concat_ws("", unquote(text))), " ", "_")
-        )
-        return cls(materialize(headers.select("file_id", names.alias("names"))), records)
+        named = headers.select("file_id", F.transform("fields", normalised).alias("names"))
+        return cls(materialize(named), records)
 
     def column_names(self) -> list[str]:
         """The names in any header, in the order in which they tend to stand."""
@@ -60,53 +58,49 @@ class Downloads:
         found = names.groupBy("name").agg(F.min("position").alias("position")).collect()
         return [row.name for row in sorted(found, key=lambda row: (row.position, row.name))]
 
-    def good_fields(self, columns: Mapping[str, str]) -> DataFrame:
-        """The text of the records that fit their header; `columns` maps outputs to file columns.
+    def texts(self, columns: Mapping[str, str]) -> DataFrame:
+        """Every record, with the text of these columns; `columns` maps outputs to file columns.
 
-        Positions are looked up once per file, and a column that a file lacks is null.
+        `fault` is null for a record that fits its header, and else holds the reason and the raw
+        text. Positions are looked up once per file, and a column that a file lacks is null.
         """
         positions = F.transform(
             F.lit(list(columns.values())).cast("array<string>"),
             lambda name: (F.array_position("names", name) - 1).cast("int"),
         )
-        return self._good(positions.alias("positions")).select(
-            *RECORD_KEY,
-            *(
-                unquote(F.expr(f"get(fields, positions[{index}])")).alias(name)
-                for index, name in enumerate(columns)
-            ),
+        headers = self.headers.select(
+            "file_id", F.size("names").alias("width"), positions.alias("positions")
+        )
+        reason = F.expr(
+            "CASE WHEN fields IS NULL THEN 'cut_off' WHEN size(fields) < width THEN 'too_short'"
+            " WHEN size(fields) > width THEN 'too_long' END"
+        )
+        fault = F.when(reason.isNotNull(), F.struct("line_no", "text", reason.alias("reason")))
+        values = (
+            field_text(F.expr(f"get(fields, positions[{index}])")).alias(name)
+            for index, name in enumerate(columns)
+        )
+        return self.records.join(broadcast_if_small(headers), "file_id").select(
+            *RECORD_KEY, fault.alias("fault"), *values
         )
 
     def rates(self) -> DataFrame:
         """The good records that name a rate, a date and a price, with the columns of price_list."""
         names = StructType.fromDDL(SCHEMAS["price_list"]).names
-        typed = _with_types(self.good_fields({n: PRICE_FILE_NAMES.get(n, n) for n in names}))
+        texts = self.texts({name: PRICE_FILE_NAMES.get(name, name) for name in names})
+        typed = _with_types(texts.where("fault IS NULL").drop("fault"))
         return typed.dropna(subset=["ratecode", "effectivedate", "priceperunit"])
 
-    def malformed(self) -> DataFrame:
-        """The records that do not fit their header, with the `reason`."""
-        widths = self.headers.selectExpr("file_id", "size(names) AS width")
-        return (
-            self.records.join(widths, "file_id")
-            .where("fields IS NULL OR size(fields) != width")
-            .selectExpr(
-                *RECORD_KEY,
-                "line_no",
-                "text",
-                "CASE WHEN fields IS NULL THEN 'cut_off' WHEN size(fields) < width THEN 'too_short'"
-                " ELSE 'too_long' END AS reason",
-            )
-        )
-
     def describe_columns(self) -> DataFrame:
         """Per column name: in how many files and where it stands, and what its values look like."""
-        first_positions = F.expr(
+        headers = self.headers.selectExpr(
+            "file_id",
+            "size(names) AS width",
             "transform(array_distinct(names), name -> struct("
-            "name AS column_name, int(array_position(names, name)) AS position)) AS columns"
+            "name AS column_name, int(array_position(names, name)) AS position)) AS columns",
         )
         presence = (
-            self.headers.select(first_positions)
-            .selectExpr("inline(columns)")
+            headers.selectExpr("inline(columns)")
             .groupBy("column_name")
             .agg(
                 F.count("*").alias("n_files"),
@@ -115,13 +109,17 @@ class Downloads:
             )
         )
         contents = (
-            self._good(first_positions)
-            .selectExpr("fields", "inline(columns)")
-            .select("column_name", unquote(F.expr("fields[position - 1]")).alias("value"))
+            self.records.join(broadcast_if_small(headers), "file_id")
+            .where("size(fields) = width")
+            .selectExpr(
+                "inline(transform(columns, c -> struct(c.column_name, fields[c.position - 1])))"
+                " AS (column_name, field)"
+            )
+            .withColumn("value", field_text(F.col("field")))
             .groupBy("column_name")
             .agg(
                 F.count("value").alias("n_values"),
-                F.count(decimal_number("value")).alias("n_numbers"),
+                F.count_if(F.col("value").rlike(DECIMAL_NUMBER)).alias("n_numbers"),
                 F.count_if(F.col("value").rlike(r"^-?[0-9]{1,18}\z")).alias("n_whole"),
                 F.max(F.length("value")).alias("max_length"),
             )
@@ -139,31 +137,32 @@ class Downloads:
             )
         )
 
-    def _good(self, from_header) -> DataFrame:
-        headers = self.headers.select("file_id", F.size("names").alias("width"), from_header)
-        return self.records.join(headers, "file_id").where("size(fields) = width")
-
 
 def ingest(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     """Replace the staged, quarantined and typed price tables; returns the typed one as stored.
 
-    Every column of any file is kept. One whose name is empty or taken gets a leading '_'.
+    Every column of any file is kept, and the files are split into fields once for all three.
     """
-    outputs = {}
-    for name in downloads.column_names():
+    records = materialize(downloads.texts(_stored_names(downloads.column_names())))
+    good = records.where("fault IS NULL").drop("fault")
+    malformed = records.where("fault IS NOT NULL").select(*RECORD_KEY, "fault.*")
+
+    warehouse.table("temp_prices", STAGED).write(good)
+    warehouse.table("quarantined_price_records").write(malformed)
+    prices = warehouse.table("prices")
+    prices.write(_with_types(good))
+    return prices.read()
+
+
+def _stored_names(names: Iterable[str]) -> dict[str, str]:
+    """Stored name to file column. A name that is reserved or taken gets a leading '_'."""
+    stored = {}
+    for name in names:
         output = name
-        while not output or output in outputs or output in (*RECORD_KEY, "write"):
+        while output in stored or output in _RESERVED_NAMES:
             output = f"_{output}"
-        outputs[output] = name
-    texts = materialize(downloads.good_fields(outputs))
-
-    staged, prices = warehouse.table("temp_prices", STAGED), warehouse.table("prices")
-    staged.write(texts)
-    staged.register()
-    warehouse.table("quarantined_price_records").write(downloads.malformed())
-    prices.write(_with_types(texts))
-    prices.register()
-    return prices.read()
+        stored[output] = name
+    return stored
 
 
 def _with_types(texts: DataFrame) -> DataFrame:

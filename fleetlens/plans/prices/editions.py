@@ -15,7 +15,7 @@ def current_prices_table(warehouse: Warehouse) -> StoredTable:
 
 
 def merge_rates(table: StoredTable, price_list: DataFrame, downloaded: DataFrame) -> None:
-    """Merge the loaded list and downloaded rates into the table, and register it.
+    """Merge the loaded list and downloaded rates into the table.
 
     The latest effective date wins; then a download, the later file, the later record. The order is
     total, so loading a file again, or an older one late, changes nothing.
@@ -26,7 +26,6 @@ def merge_rates(table: StoredTable, price_list: DataFrame, downloaded: DataFrame
         loaded.unionByName(downloaded, allowMissingColumns=True),
         lambda rates: first_per_key(rates, ["ratecode"], *precedence),
     )
-    table.register()
 
 
 def changes_since(current: DataFrame, price_list: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def price_versions(price_list: DataFrame, downloaded: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("ratecode").orderBy("version_no")
     return (
         numbered.groupBy("ratecode", "version_no", "price")
-        .agg(F.min("effectivedate").alias("valid_from"), F.count("*").cast("int").alias("n_editions"))
+        .agg(F.min("effectivedate").alias("valid_from"), F.expr("int(count(*)) AS n_editions"))
         .select(
             "ratecode",
             "valid_from",

@@ -13,8 +13,13 @@ from fleetlens.sources.warehouse import Warehouse
 def ingest_price_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn downloaded price files into the typed table `prices`, setting malformed records aside."""
-    warehouse = Warehouse.for_job(spark, "ingest_price_list", output_dir)
+    """Load the downloaded CSV price files into the Parquet table `prices`.
+
+    Columns are matched by header, because every download orders them differently. A pipe-separated
+    copy is staged as `temp_prices`, and records that do not fit their header go to
+    `quarantined_price_records`. Returns the columns that reports use, a row per good record.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     stored = downloads.ingest(warehouse, read_downloads(spark, data_dir))
     return as_price_list(stored, keep=downloads.RECORD_KEY).drop(
         "currency", "leasecontractlength", "purchaseoption", "product_family", "instance_family"
@@ -22,50 +27,85 @@ def ingest_price_list(
 
 
 def infer_price_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the columns of the downloaded price files, with their types and presence."""
+    """Profile the columns of the price downloads, to notice when the publisher changes them.
+
+    One row per column name: how many files have it, where it stands, and the narrowest of bigint,
+    double and string that holds all its values.
+    """
     return read_downloads(spark, data_dir).describe_columns()
 
 
 def upsert_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge newer downloads into `current_prices`, which holds one record per rate."""
-    table = editions.current_prices_table(Warehouse.for_job(spark, "upsert_prices", output_dir))
+    """Bring `current_prices` up to date from the loaded list and the downloads.
+
+    Each rate keeps the record with its latest effective date, so downloads may be loaded in any
+    order and more than once. Returns every rate, marked as inserted, repriced or unchanged in price
+    against the loaded list.
+    """
+    table = editions.current_prices_table(Warehouse.for_job(spark, output_dir))
     price_list = read_table(spark, data_dir, "price_list")
     editions.merge_rates(table, price_list, read_downloads(spark, data_dir).rates())
     return editions.changes_since(table.read(), price_list)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each rate's price history from the loaded list and all downloaded editions."""
+    """Show from when to when each rate had each price, so that past usage can be priced.
+
+    Editions in a row with the same price form one version; the last version is open-ended.
+    """
     price_list = read_table(spark, data_dir, "price_list")
     return editions.price_versions(price_list, read_downloads(spark, data_dir).rates())
 
 
 def ambiguous_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find types and regions whose several offers make a machine appear twice in the reports."""
+    """Explain repeated machines in the reports: types with several offers in one region.
+
+    The reports give a machine a row for each distinct standard offer. This lists the types and
+    regions that have more than one, with their rate codes and range of prices.
+    """
     return analysis.ambiguous_offers(standard_offers(*read_prices_and_regions(spark, data_dir)))
 
 
 def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find price locations that lack a region code, so that they can be added to region_names."""
-    return analysis.unmapped_locations(*read_prices_and_regions(spark, data_dir))
+    """List locations, in the loaded list or any download, that region_names has no code for.
+
+    Machines there can never be priced, so each row is a line to add to that table.
+    """
+    price_list, regions = read_prices_and_regions(spark, data_dir)
+    downloaded = read_downloads(spark, data_dir).rates().select(*price_list.columns)
+    return analysis.unmapped_locations(price_list.union(downloaded), regions)
 
 
 def machine_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the free-text sizes of each type into numbers, with prices per vCPU and per GiB."""
+    """Give each type and region its memory, disk and bandwidth as numbers, with unit prices.
+
+    The price list states sizes in words such as '2 x 720 SSD', which cannot be compared or sorted.
+    """
     return analysis.type_catalog(read_list_offers(spark, data_dir))
 
 
 def reservation_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the share of time that a machine must run for each reserved option to pay off."""
+    """Work out how much of the time a machine must run before a reservation is the cheaper way.
+
+    One row per type, region, term and purchase option. The upfront fee is spread over the term.
+    """
     tables = read_prices_and_regions(spark, data_dir)
     return analysis.break_even(standard_offers(*tables, "Reserved"), list_offers(*tables))
 
 
 def price_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the types that another beats on price, vCPU and memory at once, and name the best."""
+    """Find types that nobody should choose, because another gives as much or more for no more.
+
+    One row per type and region, with the number of offers that beat it on price, vCPU and memory
+    together, and the cheapest of them.
+    """
     return analysis.frontier(read_list_offers(spark, data_dir))
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what a type should cost for its size, to expose overpriced types and bargains."""
+    """Compare each type's price with what its size usually costs in the region.
+
+    A log-linear fit on vCPU, memory and local disk gives `expected_price`. A `price_ratio` well
+    above 1 marks a dear type, and one well below a bargain.
+    """
     return analysis.expected_prices(read_list_offers(spark, data_dir))

@@ -35,7 +35,8 @@ def standard_offers(prices: DataFrame, regions: DataFrame, term: str = "OnDemand
     """The plain rates of a term in known locations, at any price, with their repeats."""
     wanted = " AND ".join(f"{name} = '{value}'" for name, value in PLAIN_MACHINE.items())
     return (
-        prices.where(F.expr(f"{wanted} AND instance_type IS NOT NULL") & (F.col("termtype") == term))
+        prices.where(f"{wanted} AND instance_type IS NOT NULL")
+        .where(F.col("termtype") == term)
         .join(regions, "location_name")
         .withColumnRenamed("instance_type", "instancetype")
         .withColumn("priceperunit", finite("priceperunit"))

@@ -1,21 +1,21 @@
 """Entry points for right-sizing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.rates import COUNTER_SECONDS
-from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.inputs import (
     read_current_rows,
+    read_limit_readings,
     read_list_offers,
     read_period_rows,
     read_prices_and_regions,
 )
-from fleetlens.plans.limits.readings import free_capacity, limit_readings
+from fleetlens.plans.limits.readings import free_capacity
+from fleetlens.plans.metrics.archive import latest_versions, of_statistic
 from fleetlens.plans.network.throughput import type_bandwidths
 from fleetlens.plans.prices.offers import OFFER_KEY, list_offers, reserved_prices, standard_offers
 from fleetlens.plans.sizing import migration, recommendations, reports, waste
-from fleetlens.plans.thresholds import UNDERUSED_CPU
+from fleetlens.plans.thresholds import PERCENTILE_ACCURACY, UNDERUSED_CPU
 from fleetlens.sources.tables import read_table
 
 
@@ -26,7 +26,12 @@ def max_report(
     statistic: str | None = None,
     counter_seconds: int = COUNTER_SECONDS,
 ) -> DataFrame:
-    """List machines whose peak CPU stayed below the threshold, with peak rates, size and price."""
+    """The peak report: machines whose CPU never reached the threshold, and so could be smaller.
+
+    A row shows peak CPU, IOPS and Mbps beside the type's size and hourly price. A machine gets one
+    for each tag text, type and zone that it had, and for each distinct offer of that type. All
+    runs count, of every statistic unless one is named. Machines without a price are left out.
+    """
     metrics, offers = _read_runs(spark, data_dir, statistic), _read_standard_offers(spark, data_dir)
     return reports.max_report(metrics, offers, cpu_threshold, counter_seconds)
 
@@ -36,30 +41,36 @@ def p95_report(
     data_dir: str,
     statistic: str | None = None,
     count_overlaps_once: bool = False,
-    accuracy: int = 10_000,
+    accuracy: int = PERCENTILE_ACCURACY,
     counter_seconds: int = COUNTER_SECONDS,
 ) -> DataFrame:
-    """List every priced machine with its 95th-percentile CPU, disk and network rates.
+    """The percentile report: every priced machine with its p95 CPU, IOPS and Mbps.
 
-    A period that several runs cover weighs once for each, unless `count_overlaps_once` is set.
+    It has the rows and prices of `max_report` without its threshold, and forgives rare spikes. A
+    period that several runs cover weighs once for each, unless `count_overlaps_once` is set.
     """
     metrics, offers = _read_runs(spark, data_dir, statistic), _read_standard_offers(spark, data_dir)
     if count_overlaps_once:
-        accounted = metrics.where("accountid IS NOT NULL")
-        metrics = first_per_key(accounted, ["instanceid", "period_time"], F.desc("file_path"))
+        metrics = latest_versions(metrics)
     return reports.p95_report(metrics, offers, accuracy, counter_seconds)
 
 
 def max_report_latest_run(
     spark: SparkSession, data_dir: str, cpu_threshold: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """List underused machines from only the newest run of maxima in each account and region."""
+    """The peak report from only the newest run of maxima in each account and region.
+
+    A peak long past no longer keeps a machine off the list.
+    """
     archive = read_table(spark, data_dir, "metric_archive")
     return reports.latest_run_report(archive, _read_standard_offers(spark, data_dir), cpu_threshold)
 
 
 def unpriced_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain which machines vanish from the reports for lack of an account or a price."""
+    """List the machines that the reports can never show, each with the `reason` to be mended.
+
+    It lacks an account, or its region, its type, or a standard offer for the two is unknown.
+    """
     archive = read_table(spark, data_dir, "metric_archive")
     return reports.unpriced_machines(archive, *read_prices_and_regions(spark, data_dir))
 
@@ -67,45 +78,69 @@ def unpriced_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 def downsize_recommendations(
     spark: SparkSession, data_dir: str, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """Recommend for each underused machine the cheapest sufficient type of its own family."""
+    """Name a cheaper size of the same family for each underused machine, with the monthly saving.
+
+    It is the cheapest on which the machine's peak, scaled by vCPU, stays below `target_cpu`.
+    Memory use is not measured, so an owner must still check that.
+    """
     return recommendations.downsize(*_usage_and_offers(spark, data_dir), target_cpu)
 
 
 def upsize_recommendations(
     spark: SparkSession, data_dir: str, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """List machines that are short of CPU, with the type of their family that would help."""
+    """Name a larger size for each machine whose p95 CPU is saturated, with the monthly extra cost.
+
+    It is the family's cheapest that brings p95 below `target_cpu`, and null if none does.
+    """
     return recommendations.upsize(*_usage_and_offers(spark, data_dir), target_cpu)
 
 
 def cheapest_fitting_type(
     spark: SparkSession, data_dir: str, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """Find a cheaper type of any family that fits a machine's CPU, memory, disk and network."""
+    """Search all families of a machine's region for a cheaper type that can do its work.
+
+    The type must carry its p95 CPU, keep its memory, have local disks if it uses any, and have
+    shown in throughput tests the bandwidth that it needs.
+    """
     current, offers = _usage_and_offers(spark, data_dir)
     bandwidths = type_bandwidths(read_table(spark, data_dir, "network_docs"))
     return recommendations.cheapest_fitting(current, offers, bandwidths, target_cpu)
 
 
 def idle_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List machines that showed almost no activity, with what switching them off would save."""
+    """List machines that seem forgotten, with what they cost a month.
+
+    In a day's worth of readings or more, they never reached 5 percent CPU, 1 IOPS or 1 Mbps.
+    """
     return waste.idle_machines(*_usage_and_offers(spark, data_dir))
 
 
 def cpu_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many machines, and how much spend, count as underused at each CPU threshold."""
+    """Help to choose the threshold: the machines and monthly spend below 10, 20, ... 100 percent.
+
+    Each threshold is tried on the machines' peaks and on their p95.
+    """
     return waste.threshold_sweep(*_usage_and_offers(spark, data_dir))
 
 
 def top_waste_per_account(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Rank each account's underused machines by the money spent on CPU that they never used."""
+    """Give each account the few underused machines to start with, and its total at stake.
+
+    Machines are ranked by `unused_cost`: their cost times the share of CPU above their peak.
+    """
     return waste.top_waste(*_usage_and_offers(spark, data_dir), limit)
 
 
 def consolidation_plan(
     spark: SparkSession, data_dir: str, host_vcpu: int = 16, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """Pack each account's underused machines in a region onto few shared hosts."""
+    """Assign underused machines to shared hosts of their own account and region.
+
+    A host stays within `target_cpu` even if all its machines peak at once, and no two hosts could
+    be merged. A machine too large for that gets a host of its own.
+    """
     return waste.consolidate(*_usage_and_offers(spark, data_dir), host_vcpu, target_cpu)
 
 
@@ -115,9 +150,10 @@ def fleet_migration_plan(
     target_cpu: float = UNDERUSED_CPU,
     machine_limit: str = "Running machines",
 ) -> DataFrame:
-    """Choose types, regions and reservations for the fleet, within limits and measured bandwidth.
+    """Plan every machine's type, region and reservations together, with cost before and after.
 
-    `machine_limit` names the check that caps the number of machines in a region.
+    A target must meet the needs that `cheapest_fitting_type` checks. Moves into a region are held
+    to what the account's limit there leaves free; `machine_limit` names that check.
     """
     tables = read_prices_and_regions(spark, data_dir)
     bandwidths = type_bandwidths(read_table(spark, data_dir, "network_docs"))
@@ -125,16 +161,14 @@ def fleet_migration_plan(
     return migration.plan_migration(
         read_period_rows(spark, data_dir),
         offers.join(reserved_prices(*tables), OFFER_KEY, "left"),
-        free_capacity(limit_readings(read_table(spark, data_dir, "limit_checks")), machine_limit),
+        free_capacity(read_limit_readings(spark, data_dir), machine_limit),
         target_cpu,
     )
 
 
 def _read_runs(spark: SparkSession, data_dir: str, statistic: str | None) -> DataFrame:
     archive = read_table(spark, data_dir, "metric_archive")
-    if statistic is None:
-        return archive
-    return archive.where(F.col("file_path").startswith(f"metrics/{statistic}/"))
+    return archive if statistic is None else of_statistic(archive, statistic)
 
 
 def _read_standard_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,12 +67,13 @@ def upsize(current: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_
     )
 
 
-def machine_needs(current: DataFrame) -> DataFrame:
+def machine_needs(current: DataFrame, *more_aggregates: Column) -> DataFrame:
     """What each machine asks of a type: its p95 CPU, and its peak network and disk rates."""
     return current.groupBy(*MACHINE).agg(
         nearest_rank("cpu", 95).alias("p95_cpu"),
         F.expr("coalesce(max(mbps), 0) AS peak_mbps"),
         F.expr("coalesce(max(iops), 0) AS peak_iops"),
+        *more_aggregates,
     )
 
 

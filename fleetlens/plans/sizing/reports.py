@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.machines import region_of
 from fleetlens.functions.rates import COUNTER_SECONDS
 from fleetlens.functions.run_paths import is_run_path, run_path_parts
-from fleetlens.plans.metrics.archive import with_load
+from fleetlens.plans.metrics.archive import of_statistic, with_load
 from fleetlens.plans.prices.offers import OFFER_KEY, VARIANT, standard_offers
-from fleetlens.plans.thresholds import UNDERUSED_CPU
+from fleetlens.plans.thresholds import PERCENTILE_ACCURACY, UNDERUSED_CPU
 from fleetlens.sources.scratch import materialize
 
 GROUP = ["instanceid", "instancetags", "instancetype", "az"]
@@ -37,7 +37,7 @@ def latest_run_report(
     archive: DataFrame, standard: DataFrame, cpu_threshold: float = UNDERUSED_CPU
 ) -> DataFrame:
     """The peak report over only the newest run of maxima in each account and region."""
-    load = with_load(archive.where("accountid IS NOT NULL AND file_path LIKE 'metrics/Maximum/%'"))
+    load = with_load(of_statistic(archive, "Maximum").where("accountid IS NOT NULL"))
     per_file = materialize(load.groupBy(*GROUP, "accountid", "file_path").agg(*_peaks()))
     per_run = per_file.where(is_run_path("file_path")).withColumns(
         {"run_date": run_path_parts("file_path")["run_date"], "region_code": region_of("az")}
@@ -50,7 +50,7 @@ def latest_run_report(
 def p95_report(
     metrics: DataFrame,
     standard: DataFrame,
-    accuracy: int = 10_000,
+    accuracy: int = PERCENTILE_ACCURACY,
     counter_seconds: int = COUNTER_SECONDS,
 ) -> DataFrame:
     """The 95th percentiles of every priced machine, with its standard offers.

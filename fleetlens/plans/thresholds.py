@@ -4,5 +4,8 @@
 UNDERUSED_CPU = 60.0
 SATURATED_CPU = 90.0
 
+# An approximate percentile misses its rank by at most one part in this many.
+PERCENTILE_ACCURACY = 10_000
+
 HOURS_PER_MONTH = 730
 HOURS_PER_YEAR = 8_760

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions import with_column_once
 from fleetlens.functions.machines import tag_value
 from fleetlens.operators.correlation import correlated_pairs
-from fleetlens.plans.metrics.archive import with_latest_attributes
-from fleetlens.plans.prices.offers import with_price
+from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.plans.prices.offers import OFFER_KEY
+from fleetlens.sources.scratch import materialize
 
 APP = ["accountid", "app"]
 
@@ -16,9 +18,10 @@ def coincident_peaks(periods: DataFrame, offers: DataFrame) -> DataFrame:
 
     Grouping sets give the figures per machine and per period from one read of the rows.
     """
+    sizes = materialize(offers.select(*OFFER_KEY, "vcpu").where("vcpu > 0"))
     loads = (
-        with_price(_with_app(periods).where("cpu IS NOT NULL"), offers, "vcpu")
-        .where("vcpu > 0")
+        _with_app(periods.where("cpu IS NOT NULL"))
+        .join(broadcast_if_small(sizes), OFFER_KEY)
         .withColumn("load", F.expr("cpu * vcpu / 100"))
     )
     both_ways = loads.groupingSets(
@@ -36,14 +39,20 @@ def correlated_machines(
     periods: DataFrame, min_common: int = 96, min_correlation: float = 0.8
 ) -> DataFrame:
     """Pairs of machines, last seen in the same application, whose CPU moves together."""
-    readings = _with_app(with_latest_attributes(periods)).where("cpu IS NOT NULL")
-    points = readings.selectExpr(
-        *APP, "instanceid AS name", "unix_seconds(period_time) AS time", "cpu AS value"
+    point = "struct(unix_seconds(period_time) AS time, cpu AS value)"
+    machines = (
+        periods.repartition("instanceid")
+        .groupBy("instanceid")
+        .agg(
+            F.max_by(F.struct("accountid", "instancetags"), "period_time").alias("latest"),
+            F.expr(f"collect_list({point}) FILTER (WHERE cpu IS NOT NULL) AS points"),
+        )
+        .selectExpr("latest.*", "instanceid AS name", "points.time", "points.value")
     )
-    return correlated_pairs(points, APP, min_common, min_correlation).selectExpr(
+    return correlated_pairs(_with_app(machines), APP, min_common, min_correlation).selectExpr(
         "name_a AS instance_a", "name_b AS instance_b", *APP, "n_common", "correlation"
     )
 
 
-def _with_app(periods: DataFrame) -> DataFrame:
-    return periods.withColumn("app", tag_value("instancetags", "app")).where("app IS NOT NULL")
+def _with_app(rows: DataFrame) -> DataFrame:
+    return with_column_once(rows, "app", tag_value("instancetags", "app")).where("app IS NOT NULL")

@@ -4,7 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans.inputs import read_current_rows, read_list_offers, read_period_rows
+from fleetlens.plans.inputs import (
+    read_current_rows,
+    read_list_offers,
+    read_period_rows,
+    read_samples_and_listings,
+)
 from fleetlens.plans.thresholds import UNDERUSED_CPU
 from fleetlens.plans.usage import applications, cycles, peaks, resizes, shifts
 from fleetlens.sources.tables import read_table
@@ -13,58 +18,98 @@ from fleetlens.sources.tables import read_table
 def spiky_machines(
     spark: SparkSession, data_dir: str, cpu_threshold: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """Find machines that the peak report rejects only because of rare spikes."""
+    """List machines that reach the CPU threshold in less than a twentieth of their half hours.
+
+    The peak report passes over them, yet they could be smaller if the spike were moved or borne.
+    A row tells how often, on how many days, and when the highest was.
+    """
     return peaks.spiky_machines(read_current_rows(spark, data_dir), cpu_threshold)
 
 
 def cpu_saturation_episodes(spark: SparkSession, data_dir: str, min_periods: int = 4) -> DataFrame:
-    """Find episodes of several half hours in which a machine's CPU stayed saturated."""
+    """List each time that a machine stood at 90 percent CPU for `min_periods` half hours or more.
+
+    These are the times at which its work probably had to wait.
+    """
     return peaks.saturation_episodes(read_period_rows(spark, data_dir), min_periods)
 
 
 def sustained_cpu_peak(spark: SparkSession, data_dir: str, n_periods: int = 6) -> DataFrame:
-    """Measure the highest CPU load that each machine sustained for several half hours."""
+    """Give each machine the highest CPU level that it held through `n_periods` half hours in a row.
+
+    Unlike the single peak, that level is not set by a reboot or a backup.
+    """
     return peaks.sustained_peak(read_current_rows(spark, data_dir), n_periods)
 
 
 def spike_free_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each machine's regular CPU peak by discarding outlying spikes until none is left."""
+    """Give each machine the peak and mean CPU that remain once its outliers are clipped.
+
+    Readings over three standard deviations above the mean go, again and again until none does. So
+    a steady machine keeps its true peak, which a fixed percentile would cut.
+    """
     return peaks.spike_free_peak(read_current_rows(spark, data_dir))
 
 
 def credit_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find burstable machines that run out of credits, whose low CPU means throttling."""
+    """Tell for each burstable machine how often and how long it had no CPU credits left.
+
+    Without credits it is throttled, so it looks underused just when it needs a larger type.
+    """
     return peaks.credit_exhaustion(read_period_rows(spark, data_dir))
 
 
 def off_hours_schedule(spark: SparkSession, data_dir: str, quiet_cpu: float = 10.0) -> DataFrame:
-    """Find the hours in which a busy machine is always quiet, and what stopping it would save."""
+    """Propose the UTC hours, on weekdays and at weekends, in which a machine could be stopped.
+
+    An hour qualifies if its four or more readings all stayed below `quiet_cpu`. Machines that are
+    never busy are left to `idle_machines`.
+    """
     offers = read_list_offers(spark, data_dir)
     return cycles.off_hours(read_current_rows(spark, data_dir), offers, quiet_cpu)
 
 
 def cpu_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag periods in which a machine's CPU lies far from its usual level at that time of day."""
+    """List half hours in which a machine's CPU was far above or below its habit for that hour.
+
+    The habit is a median, so that a nightly job is normal and one incident does not hide the next.
+    """
     return cycles.anomalies(read_period_rows(spark, data_dir))
 
 
 def usage_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Cluster machines by their daily CPU curve, so that one rule can serve each kind."""
+    """Sort machines into `k` kinds by their mean CPU in each hour of the day.
+
+    Kinds such as office hours or nightly batch can then share a policy. `distance` tells how
+    untypical of its kind a machine is.
+    """
     return cycles.clusters(read_period_rows(spark, data_dir), k)
 
 
 def forecast_cpu(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 24)) -> DataFrame:
-    """Forecast each machine's half-hourly CPU for a day, beside what happened if that is known."""
+    """Predict each machine's CPU for the 48 half hours of `day`, from earlier readings only.
+
+    The machine's plain mean and the actual reading, if there is one yet, stand beside the forecast
+    so that it can be judged. A machine needs two days' worth of readings.
+    """
     return cycles.forecast(read_period_rows(spark, data_dir), day)
 
 
 def load_change_points(spark: SparkSession, data_dir: str, min_shift: float = 5.0) -> DataFrame:
-    """Find when each machine's load last shifted for good, and size it by the time since."""
+    """Find when each machine's CPU last moved by `min_shift` points for good, and its load since.
+
+    After a release or a migration, older readings mislead sizing. A row sets the p95 of the present
+    regime beside that of all readings.
+    """
     return shifts.present_regimes(read_period_rows(spark, data_dir), min_shift)
 
 
 def app_coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each application's simultaneous CPU peak with the sum of its machines' peaks."""
+    """Show per application how many vCPU it would free by pooling its machines.
+
+    Sized one by one they need `sum_of_peaks`; together only `peak_of_sum`, the highest load in any
+    one half hour. `peak_vcpu` is what they have.
+    """
     offers = read_list_offers(spark, data_dir)
     return applications.coincident_peaks(read_period_rows(spark, data_dir), offers)
 
@@ -72,18 +117,28 @@ def app_coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_machines(
     spark: SparkSession, data_dir: str, min_common: int = 96, min_correlation: float = 0.8
 ) -> DataFrame:
-    """Find machines of an application whose loads move together and so cannot share a peak."""
+    """List pairs of machines in one application whose CPU rises and falls together.
+
+    Such a pair gains nothing from sharing a host. The Pearson correlation is exact, over the half
+    hours in which both have a reading.
+    """
     periods = read_period_rows(spark, data_dir)
     return applications.correlated_machines(periods, min_common, min_correlation)
 
 
 def resize_effects(spark: SparkSession, data_dir: str, hours: int = 48) -> DataFrame:
-    """Compare CPU before and after each change of type, to see whether past resizes worked."""
+    """Check past resizes: p95 and peak CPU in the `hours` before and after each change of type.
+
+    The time between the two listings is left out, since the type in it is unknown.
+    """
     listings = read_table(spark, data_dir, "instance_listings")
     return resizes.resize_effects(listings, read_table(spark, data_dir, "metric_archive"), hours)
 
 
 def usage_by_type_in_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute CPU samples to the type that a machine had when they were taken."""
-    listings = read_table(spark, data_dir, "instance_listings")
-    return resizes.usage_by_type_in_effect(read_table(spark, data_dir, "metric_samples"), listings)
+    """Sum up raw CPU samples per day, account and the type that the machine had at the time.
+
+    A collector run labels all five days with the type at its end, which is wrong after a resize.
+    Samples with no listing in the two days before them stand under a null account and type.
+    """
+    return resizes.usage_by_type_in_effect(*read_samples_and_listings(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, MICROS, utc_date
 from fleetlens.functions.numbers import nearest_rank
-from fleetlens.operators.rows import join_on_spans
+from fleetlens.operators.joins import join_on_spans
 from fleetlens.plans.metrics.archive import period_rows
 from fleetlens.plans.metrics.samples import CPU, usable_samples
 from fleetlens.sources.scratch import materialize

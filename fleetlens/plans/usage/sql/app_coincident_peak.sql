@@ -1,6 +1,7 @@
 WITH loads AS (
     SELECT accountid, instanceid, period_time, vcpu, cpu * vcpu / 100 AS load,
-           [piece[5:] FOR piece IN string_split(instancetags, ' | ') IF piece LIKE 'app:%'][1] AS app
+           [piece[5:] FOR piece IN string_split(instancetags, ' | ') IF piece LIKE 'app:%'][1]
+               AS app
     FROM priced_periods
     WHERE cpu IS NOT NULL AND vcpu > 0
 ), apart AS (

@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT instanceid, accountid,
-           [piece[5:] FOR piece IN string_split(instancetags, ' | ') IF piece LIKE 'app:%'][1] AS app
+           [piece[5:] FOR piece IN string_split(instancetags, ' | ') IF piece LIKE 'app:%'][1]
+               AS app
     FROM latest_period_rows
 ), readings AS (
     SELECT members.*, period_time, cpu

@@ -13,8 +13,13 @@ from fleetlens.sources.warehouse import Warehouse
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land metrics, tests and prices as plain folders, and keep their tables in step with them."""
-    warehouse = Warehouse.for_job(spark, "refresh_catalog", output_dir)
+    """Make the plain folders `metrics`, `network` and `prices` in `output_dir` queryable by SQL.
+
+    A folder that is missing is first filled from the input tables. Other tools may then add and
+    remove files; each rerun takes over their new columns and partitions and drops those that are
+    gone. Returns the rows and filled columns of every registered partition.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     read = partial(read_table, spark, data_dir)
     landing.land(warehouse, read("metric_archive"), read("network_docs"), read("price_list"))
     landing.refresh(warehouse)
@@ -28,7 +33,11 @@ def collect_and_report(
     run_time: datetime = DEFAULT_RUN_TIME,
     cpu_threshold: float = UNDERUSED_CPU,
 ) -> DataFrame:
-    """Collect metrics, update prices, and list the underused machines at the newest prices."""
-    warehouse = Warehouse.for_job(spark, "collect_and_report", output_dir)
+    """The nightly job: collect metrics, update prices, and run the peak report on both tables.
+
+    If a stage fails, no report is made. A restart on the same `output_dir` and `run_time` keeps
+    the stages that had finished.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     read = partial(read_table, spark, data_dir)
     return chain.collect_and_report(warehouse, read, run_time, cpu_threshold)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_date
 from fleetlens.functions.run_paths import run_path_parts
-from fleetlens.sources.catalog import Layout, quote_name
+from fleetlens.sources.catalog import quote_name
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import Warehouse
 
 LAYOUTS = {

@@ -1,46 +1,23 @@
 """Keep external tables in Spark's catalog in step with the files they describe."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from fleetlens.sources.folders import Location, escape_glob
+from fleetlens.sources.layout import Layout, partition_values
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SOURCE_PROPERTY = "fleetlens.source"
 _PARTITIONS_PER_STATEMENT = 500
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are arranged and encoded."""
-
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that gives a small partition one file and spreads a large one over tasks."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).options(**self.options)
-        return writer.partitionBy(*self.partition_by)
-
-
 def quote_name(name: str) -> str:
     """A column or table name as an identifier, whatever signs it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def partition_values(partition: str) -> dict[str, str | None]:
-    """'day=2025-03-31/region=eu' gives {'day': '2025-03-31', 'region': 'eu'}."""
-    pairs = (folder.split("=", 1) for folder in partition.split("/") if folder)
-    return {name: None if text == _NULL_PARTITION else unquote(text) for name, text in pairs}
-
-
 def create_database(name: str, location: Location) -> None:
     """Create the database unless it exists."""
     folder = _literal(location.uri)
@@ -55,29 +32,30 @@ class CatalogTable:
         self.name = f"{quote_name(database)}.{quote_name(name)}"
 
     def exists(self) -> bool:
+        """Whether the catalog has an entry of this name."""
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
+        """The rows, as any user of the catalog sees them."""
         return self.spark.table(self.name)
 
-    def properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+    def get_property(self, key: str) -> str | None:
+        """One of the entry's properties."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
 
     def set_property(self, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_assignments({key: value})})")
+        """Add or change a property."""
+        self._alter(f"SET TBLPROPERTIES ({_assignments({key: value})})")
 
     def define(self, location: Location, schema: StructType, layout: Layout) -> None:
         """Create the table, or bring it up to date: in place if columns were only added."""
         source = f"{layout.file_format} by {list(layout.partition_by)} in {location.uri}"
         if self.exists():
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table and will not be replaced")
-            known, wanted = _column_types(self.read().schema), _column_types(schema)
-            if self.properties().get(_SOURCE_PROPERTY) == source and known.items() <= wanted.items():
-                if added := [column for column in schema if column.name not in known]:
-                    self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(added)})")
+            if self.get_property(_SOURCE_PROPERTY) == source and self._extend_to(schema):
                 self.spark.catalog.refreshTable(self.name)
                 return
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is not an external table and will not be replaced")
             self.spark.sql(f"DROP TABLE {self.name}")
 
         clauses = [f"CREATE TABLE {self.name} ({_ddl(schema)}) USING {layout.file_format}"]
@@ -90,6 +68,7 @@ class CatalogTable:
         self.spark.sql(" ".join(clauses))
 
     def partitions(self) -> set[str]:
+        """The registered partitions, such as 'statistic=Maximum/run_date=2025-03-31'."""
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def set_partitions(self, folders: Mapping[str, str], moved: Iterable[str] = ()) -> None:
@@ -101,12 +80,11 @@ class CatalogTable:
 
         for group in _in_groups(folders.keys() - known):
             specs = " ".join(f"{spec(new)} LOCATION {_literal(folders[new])}" for new in group)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+            self._alter(f"ADD IF NOT EXISTS {specs}")
         for partition in sorted(known.intersection(moved)):
-            folder = _literal(folders[partition])
-            self.spark.sql(f"ALTER TABLE {self.name} {spec(partition)} SET LOCATION {folder}")
+            self._alter(f"{spec(partition)} SET LOCATION {_literal(folders[partition])}")
         for group in _in_groups(known - folders.keys()):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(spec, group))}")
+            self._alter(f"DROP IF EXISTS {', '.join(map(spec, group))}")
 
     def discover(self, location: Location, layout: Layout) -> None:
         """Make the table describe a plain folder as it is now.
@@ -114,22 +92,38 @@ class CatalogTable:
         The columns are the union over all files, so those that older files lack read as null.
         Partitions are added and dropped as their files come and go.
         """
-        reader = self.spark.read.format(layout.file_format).options(**layout.options)
         partitions = _partitions_with_files(location, layout)
         if partitions:
-            schema = reader.option("mergeSchema", True).load(escape_glob(location.path)).schema
-            self.define(location, schema, layout)
+            files = layout.reader(self.spark).load(escape_glob(location.path), mergeSchema=True)
+            self.define(location, _without_void(files.schema), layout)
         if layout.partition_by and self.exists():
             root = location.uri
             self.set_partitions({partition: f"{root}/{partition}" for partition in partitions})
 
+    def _extend_to(self, schema: StructType) -> bool:
+        """Add the columns that are new; False if others would have to change or go."""
+        known = dict(self.read().dtypes)
+        if not known.items() <= {(c.name, c.dataType.simpleString()) for c in schema}:
+            return False
+        if added := [column for column in schema if column.name not in known]:
+            self._alter(f"ADD COLUMNS ({_ddl(added)})")
+        return True
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
 
 def _partitions_with_files(location: Location, layout: Layout) -> set[str]:
     if not location.exists():
         return set()
-    listing = location.spark.read.format("binaryFile").load(escape_glob(location.path))
-    depth = len(layout.partition_by)
-    return {unquote("/".join(uri.split("/")[-depth - 1 : -1])) for uri in listing.inputFiles()}
+    listing = location.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files, depth = listing.load(escape_glob(location.path)).inputFiles(), len(layout.partition_by)
+    return {unquote("/".join(uri.split("/")[-depth - 1 : -1])) for uri in files}
+
+
+def _without_void(schema: StructType) -> StructType:
+    """A partition column that has only been null so far has no type; text stands in."""
+    return StructType.fromDDL(schema.toDDL().replace(" VOID", " STRING"))
 
 
 def _in_groups(partitions: Iterable[str]) -> Iterator[list[str]]:
@@ -138,11 +132,7 @@ def _in_groups(partitions: Iterable[str]) -> Iterator[list[str]]:
         yield ordered[start : start + _PARTITIONS_PER_STATEMENT]
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _ddl(columns: Iterable) -> str:
+def _ddl(columns: Iterable[StructField]) -> str:
     return StructType(list(columns)).toNullable().toDDL()
 
 

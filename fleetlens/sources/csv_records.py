@@ -2,19 +2,21 @@
 
 Spark's own reader must give such a file to one task, cannot skip records before the header, and
 expects one header for all files. Here files are rows of (file_id, line_no, line_text), and a file
-of any size is spread over tasks in blocks of lines.
+of any size is spread over tasks in blocks of lines. Quotes must be used as in RFC 4180: only around
+a field, and doubled inside it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlens.functions import with_column_once
 from fleetlens.sources.folders import escape_glob
 from fleetlens.sources.scratch import materialize
 
 LINES_PER_BLOCK = 50_000
 
-# One field with the comma after it: quoted stretches, and anything else but a comma.
-_FIELD = r'((?:"[^"]*+"|[^,"]++)*+),'
+# One field and the comma after it. The group is the field without the quotes around it.
+_FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,38 +52,35 @@ def read_records(
     """Split files into their headers and the records after them.
 
     Headers are (file_id, fields). Records are (file_id, record_no, line_no, text, fields), numbered
-    from 1. Fields still carry their quotes; see `unquote`. A record that the end of its file cuts
-    off may be of any length, so it stays one row per line, with null fields.
+    from 1; see `field_text` for their fields. A record that the end of its file cuts off may be of
+    any length, so it stays one row per line, with null fields.
     """
-    numbered = materialize(_number_records(lines, lines_per_block))
-    ordered_lines = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    assembled = (
-        numbered.where("spans_lines AND NOT cut_off")
-        .groupBy("file_id", "record_no", "cut_off")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(ordered_lines["text"], "\n").alias("text"))
+    numbered = _number_records(lines, lines_per_block).withColumn(
+        "record_no", (F.col("record_no") - (preamble + 1)).cast("int")
     )
-    as_they_are = numbered.where("cut_off OR NOT spans_lines").drop("spans_lines")
+    records = _join_lines(materialize(numbered.where("record_no >= 0")))
 
     terminated = F.concat(F.rtrim("text", F.lit("\r")), F.lit(","))
-    records = as_they_are.unionByName(assembled).select(
-        "file_id",
-        (F.col("record_no") - (preamble + 1)).cast("int").alias("record_no"),
-        "line_no",
-        "text",
-        F.when(~F.col("cut_off"), F.regexp_extract_all(terminated, F.lit(_FIELD))).alias("fields"),
-    )
-    headers = records.where("record_no = 0 AND fields IS NOT NULL").select("file_id", "fields")
-    return headers, records.where("record_no > 0")
+    fields = F.when(~F.col("cut_off"), F.regexp_extract_all(terminated, F.lit(_FIELD)))
+    split = with_column_once(records, "fields", fields)
+    headers = split.where("record_no = 0 AND NOT cut_off").select("file_id", "fields")
+    return headers, split.where("record_no > 0").drop("cut_off")
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.endswith('"'), inner)
-        .otherwise(field)
+def field_text(field: Column) -> Column:
+    """The text that an element of `fields` stands for; null if it is empty."""
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
+
+
+def _join_lines(numbered: DataFrame) -> DataFrame:
+    """One row per whole record. Only the few records that span lines are shuffled for it."""
+    ordered_lines = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = (
+        numbered.where("spans_lines AND NOT cut_off")
+        .groupBy("file_id", "record_no", "cut_off")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(ordered_lines, "\n").alias("text"))
     )
+    return numbered.where("cut_off OR NOT spans_lines").drop("spans_lines").unionByName(joined)
 
 
 def _number_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
@@ -91,8 +90,30 @@ def _number_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
     begins inside quotes, so it counts its records both ways; a pass over one summary row per block
     then settles which count holds.
     """
+    counted = _count_within_blocks(lines, lines_per_block)
+    continues = F.col("parity") != F.col("entry_parity")
+    record_no = F.col("records_before") + _records_begun()
+    return (
+        counted.join(_settle_blocks(counted), ["file_id", "block"])
+        .where(F.col("filled") | continues)
+        .select(
+            "file_id",
+            record_no.alias("record_no"),
+            "line_no",
+            "text",
+            (continues | (F.col("flips") == 1)).alias("spans_lines"),
+            record_no.eqNullSafe(F.col("cut_record")).alias("cut_off"),
+        )
+    )
+
+
+def _count_within_blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Per line, the records begun so far in its block `if_outside` or `if_inside` quotes at entry.
+
+    `flips` is 1 for a line with an odd number of quotes; `parity` sums the block's earlier flips.
+    """
     in_block = _up_to_here(["file_id", "block"], "line_no")
-    local = (
+    return (
         lines.selectExpr(
             "file_id",
             f"line_no DIV {lines_per_block} AS block",
@@ -110,11 +131,14 @@ def _number_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
         )
     )
 
+
+def _settle_blocks(counted: DataFrame) -> DataFrame:
+    """Per block: its `entry_parity`, the `records_before` it, and its file's `cut_record`."""
     in_file, whole_file = _up_to_here(["file_id"], "block"), Window.partitionBy("file_id")
-    started = F.expr("if(entry_parity = 0, if_outside, if_inside)")
     ends_inside_quotes = F.sum("flips").over(whole_file) % 2 == 1
-    blocks = (
-        local.groupBy("file_id", "block")
+    begun = _records_begun()
+    return (
+        counted.groupBy("file_id", "block")
         .agg(
             F.sum("flips").alias("flips"),
             F.max("if_outside").alias("if_outside"),
@@ -125,26 +149,15 @@ def _number_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
             "file_id",
             "block",
             "entry_parity",
-            (F.sum(started).over(in_file) - started).alias("records_before"),
-            F.when(ends_inside_quotes, F.sum(started).over(whole_file)).alias("cut_record"),
+            (F.sum(begun).over(in_file) - begun).alias("records_before"),
+            F.when(ends_inside_quotes, F.sum(begun).over(whole_file)).alias("cut_record"),
         )
     )
 
-    continues = F.expr("parity != entry_parity")
-    record_no = F.col("records_before") + started
-    return (
-        local.join(blocks, ["file_id", "block"])
-        .where(F.col("filled") | continues)
-        .select(
-            "file_id",
-            record_no.alias("record_no"),
-            "line_no",
-            "text",
-            (continues | (F.col("flips") == 1)).alias("spans_lines"),
-            record_no.eqNullSafe(F.col("cut_record")).alias("cut_off"),
-        )
-    )
+
+def _records_begun() -> Column:
+    return F.expr("if(entry_parity = 0, if_outside, if_inside)")
 
 
-def _up_to_here(keys: list[str], order: str):
+def _up_to_here(keys: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

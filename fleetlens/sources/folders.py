@@ -39,6 +39,7 @@ class Location:
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._hadoop_path)
 
     def glob(self, pattern: str) -> list[str]:
@@ -49,6 +50,7 @@ class Location:
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def read_text(self) -> str:
+        """The whole text of a small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -1,4 +1,4 @@
-"""Readers for files as collectors leave them, giving the columns of the input tables."""
+"""Files and tables as collectors leave them, presented with the columns of the input tables."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fleetlens.functions.clock import time_text
+from fleetlens.functions.run_paths import run_path
 from fleetlens.sources.catalog import quote_name
 from fleetlens.sources.folders import escape_glob
-from fleetlens.sources.schemas import NETWORK_DOCUMENT, PRICE_FILE_NAMES, REGION_CODES, SCHEMAS
+from fleetlens.sources.schemas import (
+    METRIC_COLUMNS,
+    NETWORK_DOCUMENT,
+    PRICE_FILE_NAMES,
+    REGION_CODES,
+    SCHEMAS,
+)
 
 
 def read_metric_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +39,26 @@ def read_metric_files(spark: SparkSession, folder: str) -> DataFrame:
     ).select(*schema.names)
 
 
+def as_metric_archive(collected: DataFrame) -> DataFrame:
+    """Typed collector runs as metric_archive rows. Only the metric columns stay numbers."""
+    period, launch = time_text("period_time"), time_text("instancelaunchtime")
+    return collected.select(
+        "instanceid",
+        period.alias("period_time"),
+        run_path("statistic", "run_date", "region", "from_date", "to_date").alias("file_path"),
+        period.alias("humanreadabletimestamp"),
+        "accountid",
+        "az",
+        "instancetype",
+        "instancetags",
+        F.when(F.col("ebsbacked"), "True").otherwise("false").alias("ebsbacked"),
+        "volumeids",
+        launch.alias("instancelaunchtime"),
+        launch.alias("humanreadableinstancelaunchtime"),
+        *METRIC_COLUMNS,
+    )
+
+
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parquet copies of price downloads, with whatever columns they have, as price_list rows."""
     files = spark.read.parquet(escape_glob(folder), mergeSchema=True, recursiveFileLookup=True)
@@ -38,12 +66,12 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_price_list(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Columns named as in price files, under the names and types of price_list; null if absent."""
+    """Price records under the column names and types of price_list; null if a column is absent."""
     present = {name.lower() for name in records.columns}
 
     def convert(column: StructField) -> str:
-        name = PRICE_FILE_NAMES.get(column.name, column.name)
-        source = quote_name(name) if name in present else "NULL"
+        names = [PRICE_FILE_NAMES.get(column.name), column.name]
+        source = next((quote_name(name) for name in names if name in present), "NULL")
         return f"try_cast({source} AS {column.dataType.simpleString()}) AS {column.name}"
 
     return records.selectExpr(*keep, *map(convert, StructType.fromDDL(SCHEMAS["price_list"])))
@@ -52,8 +80,13 @@ def as_price_list(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def read_network_files(spark: SparkSession, folder: str) -> DataFrame:
     """Throughput tests, one line of JSON per file, as network_docs rows."""
     files = spark.read.json(escape_glob(folder), NETWORK_DOCUMENT, recursiveFileLookup=True)
+    return as_network_docs(files)
+
+
+def as_network_docs(files: DataFrame) -> DataFrame:
+    """A scan of landed tests as network_docs rows. A test's id is the hash of its file's path."""
     return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS doc_id",
+        "xxhash64(input_file_name()) AS doc_id",
         "region AS region_code",
         "instanceType AS instancetype",
         "struct(start.timestamp.timesecs, start.test_start.num_streams, start.test_start.duration)"

@@ -5,7 +5,6 @@ Nothing is kept on an executor's own disk, so a job survives the loss of any exe
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The path of this name in the shared folder."""
+    return f"{shared_folder(spark)}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Output tables whose partitions are replaced all at once or not at all.
 
 Overwriting a folder in place loses data if the job stops half-way, and cannot merge a table with
-itself. So each write goes to a new folder, and a small index file, created last, names the folder
-that now holds each partition:
+itself. So Spark writes to a new folder each time, and the table's partitions in the catalog are
+then pointed at it. A small index file, created in between, marks the write as finished and names
+the folder of every partition, so the table is also found by a session with an empty catalog:
 
     metrics/write=000001-9f2c41d0/statistic=Maximum/run_date=2025-03-31/region=us-east-1/part-...
     metrics/_index/000001.json
@@ -21,14 +22,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.catalog import (
-    CatalogTable,
-    Layout,
-    create_database,
-    partition_values,
-    quote_name,
-)
+from fleetlens.sources.catalog import CatalogTable, create_database, quote_name
 from fleetlens.sources.folders import Location, escape_glob
+from fleetlens.sources.layout import Layout, partition_text, partition_values
 from fleetlens.sources.scratch import scratch_folder
 
 DATABASE_SETTING = "spark.fleetlens.database"
@@ -42,7 +38,10 @@ EVERYTHING: Selection = {}
 
 @dataclass
 class _Index:
+    """What an index file says. `writes` maps each partition to the folder that holds it."""
+
     version: int = 0
+    layout: dict[str, Any] = field(default_factory=dict)
     columns: list[dict] = field(default_factory=list)
     writes: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -52,7 +51,7 @@ class _Index:
         return StructType.fromJson({"fields": self.columns})
 
     def select(self, selection: Selection) -> list[str]:
-        allowed = {name: set(map(_folder_text, values)) for name, values in selection.items()}
+        allowed = {name: set(map(partition_text, values)) for name, values in selection.items()}
         return [
             partition
             for partition in self.writes
@@ -61,7 +60,7 @@ class _Index:
 
 
 class StoredTable:
-    """One output table of a warehouse."""
+    """One output table of a warehouse. Only writing needs to be told the layout."""
 
     def __init__(self, warehouse: "Warehouse", name: str, layout: Layout):
         self.warehouse = warehouse
@@ -71,7 +70,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
-        return self._index().version > 0
+        return self._latest_version() > 0
 
     def notes(self) -> dict[str, Any]:
         """What writers recorded along with their rows, such as the last batch merged."""
@@ -89,9 +88,9 @@ class StoredTable:
         folders = [f"{index.writes[partition]}/{partition}" for partition in index.select(where)]
         if not folders:
             return spark.createDataFrame([], schema).limit(0)
-        reader = spark.read.format(self.layout.file_format).options(**self.layout.options)
         paths = [escape_glob((self.location / folder).path) for folder in folders]
-        rows = reader.schema(schema).load(paths, basePath=self.location.path)
+        reader = Layout(**index.layout).reader(spark).schema(schema)
+        rows = reader.load(paths, basePath=self.location.path)
         return rows.select(*map(quote_name, schema.names))
 
     def write(
@@ -100,9 +99,10 @@ class StoredTable:
         replacing: Selection | None = EVERYTHING,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Put the rows, and the notes with them, in the place of the partitions in `replacing`.
+        """Put the rows in the place of the partitions in `replacing`, and register the table.
 
         Partitions that the rows fall into are always replaced; with `replacing=None` only those.
+        The notes become visible together with the rows.
         """
         index = self._index()
         index.version += 1
@@ -113,11 +113,13 @@ class StoredTable:
         written = (self.location / folder).glob(pattern) if pattern else [""]
         for partition in [] if replacing is None else index.select(replacing):
             del index.writes[partition]
-        older = [c for c in index.columns if index.writes and c["name"] not in rows.columns]
-        index.columns = rows.schema.jsonValue()["fields"] + older
+        schema = self.layout.schema_on_read(rows.schema)
+        older = [c for c in index.columns if index.writes and c["name"] not in schema.names]
+        index.layout, index.columns = asdict(self.layout), schema.jsonValue()["fields"] + older
         index.writes.update(dict.fromkeys(written, folder))
         index.notes.update(notes or {})
         self._index_file(index.version).create_text(json.dumps(asdict(index)))
+        self.register()
 
     def merge(
         self,
@@ -140,15 +142,15 @@ class StoredTable:
         days = {partition_values(partition)[name] for partition in self._index().writes}
         return {name: [day for day in days if day and day >= first.isoformat()]}
 
-    def register(self, schema: StructType | None = None, layout: Layout | None = None) -> None:
-        """Point the catalog at the current files, read as written unless told otherwise."""
+    def register(self) -> None:
+        """Point the catalog at the current files. A job that had nothing to write calls this."""
         index, entry = self._index(), self.warehouse.catalog_table(self.name)
-        schema, layout = schema or index.schema, layout or self.layout
+        layout = Layout(**index.layout)
         if not layout.partition_by:
-            entry.define(self.location / index.writes[""], schema, layout)
+            entry.define(self.location / index.writes[""], index.schema, layout)
             return
-        entry.define(self.location, schema, layout)
-        registered = self._index(int(entry.properties().get(_VERSION_PROPERTY, 0)))
+        entry.define(self.location, index.schema, layout)
+        registered = self._index(int(entry.get_property(_VERSION_PROPERTY) or 0))
         root = self.location.uri
         entry.set_partitions(
             {partition: f"{root}/{write}/{partition}" for partition, write in index.writes.items()},
@@ -163,11 +165,13 @@ class StoredTable:
         folders = self.location.glob("write=*")
         return [(self.location / f).path for f in folders if f < next_write and f not in in_use]
 
+    def _latest_version(self) -> int:
+        names = (self.location / "_index").glob("*.json")
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
     def _index(self, version: int | None = None) -> _Index:
-        if version is None:
-            names = (self.location / "_index").glob("*.json")
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        return _Index(**json.loads(self._index_file(version).read_text())) if version else _Index()
+        file = self._index_file(self._latest_version() if version is None else version)
+        return _Index(**json.loads(file.read_text())) if file.exists() else _Index()
 
     def _index_file(self, version: int) -> Location:
         return self.location / f"_index/{version:06d}.json"
@@ -176,28 +180,28 @@ class StoredTable:
 class Warehouse:
     """A folder of output tables, and the database in which they are registered."""
 
-    def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
         self.location = Location(spark, folder)
-        self.database = database
+        self.database = database or spark.conf.get(DATABASE_SETTING, DEFAULT_DATABASE)
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> "Warehouse":
-        """The warehouse in `output_dir`; without one, a new one in the shared checkpoint folder."""
-        if output_dir is None:
-            return cls(spark, scratch_folder(spark, job), f"scratch_{job}")
-        return cls(spark, output_dir, spark.conf.get(DATABASE_SETTING, DEFAULT_DATABASE))
+    def for_job(cls, spark: SparkSession, output_dir: str | None) -> "Warehouse":
+        """The warehouse in `output_dir`.
+
+        Without one the job is a trial, and gets a new folder in the shared checkpoint folder and a
+        database of its own, so that it disturbs no other job.
+        """
+        if output_dir is not None:
+            return cls(spark, output_dir)
+        name = f"trial_{uuid.uuid4().hex[:12]}"
+        return cls(spark, scratch_folder(spark, name), database=name)
 
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
+        """The output table of this name, written or not."""
         return StoredTable(self, name, layout or Layout())
 
     def catalog_table(self, name: str) -> CatalogTable:
+        """The catalog entry of this name in the warehouse's database."""
         create_database(self.database, self.location / "_database")
         return CatalogTable(self.spark, self.database, name)
-
-
-def _folder_text(value: Any) -> str | None:
-    """A partition value as Spark spells it in a folder name."""
-    if value is None or value == "":
-        return None
-    return str(value).lower() if isinstance(value, bool) else str(value)

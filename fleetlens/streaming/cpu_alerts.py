@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import MICROS, MINUTE, micros_between, period_number, utc_date
 from fleetlens.plans.metrics.samples import CPU, usable_samples
 from fleetlens.plans.thresholds import SATURATED_CPU
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import Layout
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import batch_note, drain, is_stored
+from fleetlens.streaming.runner import batch_note, is_stored, run_stream
 
 # Hot times this close belong to one spell, and a spell this long raises an alert.
 MAX_GAP_SECONDS = 20 * MINUTE
@@ -26,6 +27,7 @@ def keep_cpu_alerts(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     counted = warehouse.table("hot_times", Layout(["sample_date"]))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         times = batch.drop("sample_value")
         if not is_stored(spells, batch_id):
             touched = counted.partitions_of(times)
@@ -37,7 +39,8 @@ def keep_cpu_alerts(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
         counted.merge(times, lambda rows: rows.distinct())
 
     hot = usable_samples(samples, CPU).where(F.col("sample_value") >= SATURATED_CPU)
-    drain(hot.drop("metric_name").withColumn("sample_date", utc_date("sampled_at")), spells, store)
+    dated = hot.drop("metric_name").withColumn("sample_date", utc_date("sampled_at"))
+    run_stream(dated, spells, store)
     return spells.read().where("is_alert").drop("is_alert", "end_date")
 
 

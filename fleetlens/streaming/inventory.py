@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.machines import tag_text, volume_text
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import drain
+from fleetlens.streaming.runner import run_stream
 
 
 def keep_current_inventory(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
@@ -35,5 +35,5 @@ def keep_current_inventory(warehouse: Warehouse, listings: DataFrame) -> DataFra
         newest = first_per_key(rows, ["instance_id"], F.desc("listed_at"), "first_listed_at")
         return newest.where("state_name != 'terminated'")
 
-    drain(flat, table, lambda changed, _batch_id: table.merge(changed, still_there), "update")
+    run_stream(flat, table, lambda changed, _batch_id: table.merge(changed, still_there), "update")
     return table.read()

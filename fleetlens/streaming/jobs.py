@@ -1,15 +1,14 @@
 """Entry points for streams.
 
 Each takes in the files that have arrived since its last run on the same `output_dir`, and returns
-the table as it then stands.
+the table as it then stands. See `runner.INTERVAL_SETTING` for keeping one running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.plans.inputs import read_list_offers
-from fleetlens.plans.inventory.listings import running_machines
+from fleetlens.plans.inputs import read_list_offers, read_running_machines
 from fleetlens.plans.thresholds import UNDERUSED_CPU
-from fleetlens.sources.tables import read_table, stream_table
+from fleetlens.sources.tables import stream_table
 from fleetlens.sources.warehouse import Warehouse
 from fleetlens.streaming import cpu_alerts, inventory, limits, network, samples
 
@@ -17,16 +16,22 @@ from fleetlens.streaming import cpu_alerts, inventory, limits, network, samples
 def stream_period_maxima(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the wide half-hourly metrics current, revising periods when late samples arrive."""
-    warehouse = Warehouse.for_job(spark, "stream_period_maxima", output_dir)
+    """Keep `period_maxima`: each metric's maximum per machine and half hour, as samples arrive.
+
+    It is fresher than a collector run, and a sample that is days late still revises its period.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return samples.keep_period_maxima(warehouse, stream_table(spark, data_dir, "metric_samples"))
 
 
 def stream_land_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land each usable sample exactly once in a dated table, and set the others aside."""
-    warehouse = Warehouse.for_job(spark, "stream_land_samples", output_dir)
+    """Keep `landed_samples`: every usable sample once, by date, so that sums over it are right.
+
+    A redelivery is dropped however late it comes. Other samples go to `unusable_samples`.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return samples.land_samples(warehouse, stream_table(spark, data_dir, "metric_samples"))
 
 
@@ -36,11 +41,14 @@ def stream_low_cpu_watchlist(
     output_dir: str | None = None,
     cpu_threshold: float = UNDERUSED_CPU,
 ) -> DataFrame:
-    """Keep a list of running machines whose CPU has never reached the threshold, with prices."""
+    """Keep `low_cpu_watchlist`: the priced, running machines still worth downsizing right now.
+
+    The first sample at the threshold or above takes a machine off the list for good.
+    """
     return samples.keep_low_cpu_watchlist(
-        Warehouse.for_job(spark, "stream_low_cpu_watchlist", output_dir),
+        Warehouse.for_job(spark, output_dir),
         stream_table(spark, data_dir, "metric_samples"),
-        running_machines(read_table(spark, data_dir, "instance_listings")),
+        read_running_machines(spark, data_dir),
         read_list_offers(spark, data_dir),
         cpu_threshold,
     )
@@ -49,39 +57,54 @@ def stream_low_cpu_watchlist(
 def stream_cpu_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise one alert for each spell of an hour or more in which a machine's CPU is saturated."""
-    warehouse = Warehouse.for_job(spark, "stream_cpu_alerts", output_dir)
+    """Keep `cpu_spells`, and return as alerts those in which CPU stayed saturated for an hour.
+
+    A spell gives one alert however long it lasts. Late samples may lengthen it or unite two.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return cpu_alerts.keep_cpu_alerts(warehouse, stream_table(spark, data_dir, "metric_samples"))
 
 
 def stream_network_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pair inbound and outbound byte counts into a network rate per machine and moment."""
-    warehouse = Warehouse.for_job(spark, "stream_network_rates", output_dir)
+    """Keep `network_rates`: Mbps per machine and moment, once both directions have arrived.
+
+    Inbound and outbound bytes are separate samples, which may come days apart.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return samples.keep_network_rates(warehouse, stream_table(spark, data_dir, "metric_samples"))
 
 
 def stream_current_inventory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of each machine's current state, removing terminated machines."""
-    warehouse = Warehouse.for_job(spark, "stream_current_inventory", output_dir)
+    """Keep `current_inventory`: each machine as it was last listed, and when it was first seen.
+
+    A terminated machine is deleted, and an older listing that arrives late does not bring it back.
+    """
     listings = stream_table(spark, data_dir, "instance_listings")
-    return inventory.keep_current_inventory(warehouse, listings)
+    return inventory.keep_current_inventory(Warehouse.for_job(spark, output_dir), listings)
 
 
 def stream_network_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update throughput statistics per region and type as raw test output arrives."""
-    warehouse = Warehouse.for_job(spark, "stream_network_report", output_dir)
+    """Keep `network_statistics`: lowest, highest and mean Gbps per region and type, as tests end.
+
+    Every readable upload counts once; the others go to `unreadable_tests`.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return network.keep_network_statistics(warehouse, stream_table(spark, data_dir, "speed_tests"))
 
 
 def stream_limit_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Record an alert whenever a service limit moves between ample, tight and reached."""
-    warehouse = Warehouse.for_job(spark, "stream_limit_alerts", output_dir)
+    """Keep `limit_alerts`: a row each time that a limit becomes ample, tight or reached.
+
+    Only changes are recorded, so a limit that stays tight is reported once. Checks count in the
+    order of their times, not of their arrival.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
     return limits.keep_limit_alerts(warehouse, stream_table(spark, data_dir, "limit_checks"))

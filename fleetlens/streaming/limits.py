@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import utc_date
 from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.limits.readings import LIMIT_KEY, level_changes, limit_readings, worst_per_run
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import drain
+from fleetlens.streaming.runner import run_stream
 
 
 def keep_limit_alerts(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
@@ -34,5 +34,5 @@ def keep_limit_alerts(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
         changes = dated(level_changes(known.where(is_affected).union(last_before)))
         alerts.write(changes.where(is_affected), alerts.partitions_since("check_date", earliest))
 
-    drain(checks, alerts, store)
+    run_stream(checks, alerts, store)
     return alerts.read().drop("check_date")

@@ -4,29 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rates import gbps
-from fleetlens.plans.network.uploads import parse_tests, unreadable_tests
+from fleetlens.plans.network.uploads import parse_tests
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import append_batch, batch_note, batched_table, drain, is_stored
+from fleetlens.streaming import runner
 
 
 def keep_network_statistics(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
     """Keep `network_statistics` per region and type, and put unreadable output aside."""
     table = warehouse.table("network_statistics")
-    quarantine = batched_table(warehouse, "unreadable_tests")
+    quarantine = runner.batched_table(warehouse, "unreadable_tests")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if not is_stored(table, batch_id):
-            append_batch(quarantine, unreadable_tests(batch), batch_id)
-            table.merge(_per_test(batch), _add_up, batch_note(batch_id))
+        if not runner.is_stored(table, batch_id):
+            unreadable = batch.where("NOT readable").select(*tests.columns)
+            runner.append_batch(quarantine, unreadable, batch_id)
+            table.merge(_per_test(batch), _add_up, runner.batch_note(batch_id))
 
-    drain(tests, table, store)
+    parsed = parse_tests(tests).selectExpr(*tests.columns, "bps", "output IS NOT NULL AS readable")
+    runner.run_stream(parsed, table, store)
     return table.read().drop("sum_gbps")
 
 
-def _per_test(tests: DataFrame) -> DataFrame:
+def _per_test(parsed: DataFrame) -> DataFrame:
     return (
-        parse_tests(tests)
-        .withColumn("gbps", F.transform(F.array_compact("bps"), gbps))
+        parsed.withColumn("gbps", F.transform(F.array_compact("bps"), gbps))
         .where("size(gbps) > 0")
         .selectExpr(
             "region_code",

@@ -4,27 +4,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import StoredTable, Warehouse
 
+# Set to a time such as '5 minutes', a job keeps running and looks for new files that often.
+INTERVAL_SETTING = "spark.fleetlens.stream.interval"
+
 _LAST_BATCH = "last_batch"
+_BEFORE_FIRST_BATCH = -1
 
 
-def drain(
+def run_stream(
     stream: DataFrame,
     table: StoredTable,
     store_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Hand all input that has arrived to `store_batch`, a batch at a time, and stop.
+    """Hand all input that has arrived to `store_batch`, a batch at a time, which writes `table`.
 
-    Progress is kept in the table's own folder, so the next call goes on where this one ended.
+    Progress is kept in the table's own folder, so the next call goes on where this one ended. A
+    batch that was under way at a stop is handed over again.
     """
+    spark = stream.sparkSession
+    interval = spark.conf.get(INTERVAL_SETTING, None)
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(store_batch)
         .option("checkpointLocation", (table.location / "_stream").path)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
     try:
@@ -32,10 +39,15 @@ def drain(
     finally:
         query.stop()
 
+    if table.exists():
+        table.register()
+    else:
+        store_batch(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+
 
 def is_stored(table: StoredTable, batch_id: int) -> bool:
     """Whether a table whose merges add up already holds this batch; see `batch_note`."""
-    return table.notes().get(_LAST_BATCH, -1) >= batch_id
+    return table.notes().get(_LAST_BATCH) == batch_id
 
 
 def batch_note(batch_id: int) -> dict[str, int]:

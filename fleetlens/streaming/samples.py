@@ -10,10 +10,10 @@ from fleetlens.functions.rates import mbps
 from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.metrics.samples import CPU, SAMPLE_KEY, is_usable, why_unusable, wide_periods
 from fleetlens.plans.prices.offers import with_price
-from fleetlens.sources.catalog import Layout
+from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import append_batch, batched_table, drain
+from fleetlens.streaming.runner import append_batch, batched_table, run_stream
 
 
 def keep_period_maxima(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def keep_period_maxima(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     def store(batch: DataFrame, _batch_id: int) -> None:
         table.merge(wide_periods(batch).withColumn("period_date", utc_date("period_time")), highest)
 
-    drain(samples.where(is_usable()).drop("received_at"), table, store)
+    run_stream(samples.where(is_usable()).drop("received_at"), table, store)
     return table.read().drop("period_date")
 
 
@@ -46,7 +46,7 @@ def keep_network_rates(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     def pair(rows: DataFrame) -> DataFrame:
         return highest(rows).withColumn("mbps", mbps("networkin", "networkout"))
 
-    drain(counts, table, lambda batch, _batch_id: table.merge(batch, pair))
+    run_stream(counts, table, lambda batch, _batch_id: table.merge(batch, pair))
     return table.read().where("mbps IS NOT NULL").drop("sample_date")
 
 
@@ -68,7 +68,7 @@ def land_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
         append_batch(table, fresh, batch_id)
 
     judged = samples.withColumns({"sample_date": utc_date("sampled_at"), "verdict": why_unusable()})
-    drain(judged, table, store)
+    run_stream(judged, table, store)
     return table.read().drop("batch_id")
 
 
@@ -99,7 +99,7 @@ def keep_low_cpu_watchlist(
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.merge(machines.join(changed, "instance_id"), still_low)
 
-    drain(peaks, table, store, "update")
+    run_stream(peaks, table, store, "update")
     return table.read()
 
 
