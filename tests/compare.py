@@ -1,32 +1,44 @@
-"""Compare results with expected rows, in any order and up to float error."""
+"""Read results and inputs as plain Python, and compare rows in any order and up to float error."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 
 from fleetlens.plain_sql import sql_for
 from fleetlens.sources.schemas import SCHEMAS
 
 
 def records(frame: DataFrame) -> list[dict]:
-    """The rows as dictionaries, with times on the UTC clock and without a zone."""
+    """The rows as dictionaries, with times in UTC."""
+    return [_in_utc(row) for row in frame.toArrow().to_pylist()]
 
-    def plain(value):
-        return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    return [{k: plain(v) for k, v in row.items()} for row in frame.toArrow().to_pylist()]
-
-
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def tuples(frame: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows, or these columns of them, as sorted tuples."""
     rows = records(frame.select(*columns) if columns else frame)
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+def input_records(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return [_in_utc(row) for row in pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()]
+
+
 def sql_records(data_dir: str, name: str) -> list[dict]:
     """The rows of the library's SQL file of this name, over the tables in a folder."""
     with duckdb.connect() as database:
@@ -37,12 +49,16 @@ def sql_records(data_dir: str, name: str) -> list[dict]:
                 database.read_parquet(str(files)).create_view(table)
         result = database.execute(sql_for(name))
         names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return [_in_utc(dict(zip(names, row))) for row in result.fetchall()]
 
 
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """The same columns in the same order, and the same rows equally often."""
-    actual, expected = (sorted(rows, key=lambda r: _sort_key(r.values())) for rows in (actual, expected))
+
+    def in_order(rows: Iterable[dict]) -> list[dict]:
+        return sorted(rows, key=lambda row: _sort_key(row.values()))
+
+    actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
         assert all(map(_same, got.values(), wanted.values())), f"\n{got}, expected\n{wanted}"
@@ -53,12 +69,26 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(records(frame), sql_records(data_dir, name))
 
 
+def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
 def percentile(values: Iterable[float], percent: int) -> float:
     """The value at rank ceil(percent * n / 100)."""
     ordered = sorted(values)
     return ordered[-(-percent * len(ordered) // 100) - 1]
 
 
+def _in_utc(row: dict) -> dict:
+    def convert(time: datetime) -> datetime:
+        return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+    return {k: convert(v) if isinstance(v, datetime) else v for k, v in row.items()}
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
