@@ -6,7 +6,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.costs import jobs as cost_jobs
 from fleetlens.plans.inventory import jobs as inventory_jobs
@@ -76,7 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
-    result = all_jobs()[name](build_session(), **arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    result = all_jobs()[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -32,8 +32,10 @@ class DataFolder:
             folder = Path(self.path, f"{name}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
             schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-            file = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
-            pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+            # A running stream must not see the file before it is whole.
+            hidden = folder / "_unfinished"
+            pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+            hidden.rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
         return self.path
 
 

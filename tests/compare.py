@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -27,6 +28,11 @@ def tuples(frame: DataFrame, *columns: Column | str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
+def files_of(frame: DataFrame) -> list[Path]:
+    """The files that a result is read from."""
+    return sorted(Path(unquote(urlparse(uri).path)) for uri in frame.inputFiles())
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:
