@@ -49,14 +49,13 @@ def tag_pairs(text: ColumnOrName) -> Column:
         value = F.coalesce(F.get(halves, 1), F.lit(""))
         return F.struct(F.get(halves, 0).alias("tag_key"), value.alias("tag_value"))
 
-    return F.when(F.length(text) > 0, F.array_distinct(F.transform(_pieces(text), pair)))
+    pieces = F.split(text, re.escape(SEPARATOR))
+    return F.when(F.length(text) > 0, F.array_distinct(F.transform(pieces, pair)))
 
 
 def tag_value(text: ColumnOrName, key: str) -> Column:
     """The value of the first tag with this key in a tag text; null if absent or empty."""
-    matches = F.filter(_pieces(text), lambda piece: piece.startswith(f"{key}:"))
-    return F.nullif(F.substr(F.get(matches, 0), F.lit(len(key) + 2)), F.lit(""))
-
-
-def _pieces(text: ColumnOrName) -> Column:
-    return F.split(text, re.escape(SEPARATOR))
+    start, separator = re.escape(f"{key}:"), re.escape(SEPARATOR)
+    other_tags = rf"(?:(?!{start})(?>.*?{separator}))*+"
+    value = F.regexp_extract(text, rf"(?s)^{other_tags}{start}(.*?)(?:{separator}|\z)", 1)
+    return F.nullif(value, F.lit(""))

@@ -40,6 +40,11 @@ def share(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.when(divisor > 0, column(amount) / divisor)
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array of doubles without nulls; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def nearest_rank(name: str, percent: int) -> Column:
     """Aggregate: the value at rank ceil(percent * n / 100) of the column's n non-null values.
 

@@ -1,8 +1,12 @@
 """The all-text files of earlier collector runs, and the typed views that reports read.
 
-Runs overlap, so a machine's half hour is in several files. `period_rows` keeps the latest version
-and drops copies before the shuffle. After it a machine has at most 48 rows a day, however many it
-had in the files, which is what makes windows over one machine safe at any fleet size.
+Runs overlap, so a machine's half hour is in several files, and `period_rows` keeps the latest
+version. After it a machine has at most 48 rows a day, however many it had in the files, which is
+what makes windows over one machine safe at any fleet size.
+
+Usually one shuffle by machine serves both that step and all that follow. If a machine is hot, say
+from a file loaded very many times, its copies are dropped before a first shuffle by machine and
+period instead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +17,7 @@ from fleetlens.functions.machines import region_of
 from fleetlens.functions.numbers import decimal_number, finite
 from fleetlens.functions.rates import COUNTER_SECONDS, iops, mbps
 from fleetlens.functions.run_paths import is_run_path, run_path_parts
+from fleetlens.operators.partitioning import spreads_evenly
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.schemas import METRIC_COLUMNS
 
@@ -69,18 +74,26 @@ def of_statistic(archive: DataFrame, statistic: str) -> DataFrame:
     return archive.where(F.col("file_path").startswith(f"metrics/{statistic}/"))
 
 
-def latest_versions(archive: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, any_hot_machine: bool = True) -> DataFrame:
     """Of the rows that name an account, the latest run's for each machine and period."""
-    accounted = archive.where("accountid IS NOT NULL")
-    return first_per_key(accounted, ["instanceid", "period_time"], F.desc("file_path"))
+    accounted = versions.where("accountid IS NOT NULL")
+    if any_hot_machine:
+        return first_per_key(accounted, ["instanceid", "period_time"], F.desc("file_path"))
+    in_order = Window.partitionBy("instanceid").orderBy("period_time", "file_path")
+    is_replaced = F.lead("period_time").over(in_order).eqNullSafe(F.col("period_time"))
+    return accounted.withColumn("replaced", is_replaced).where("NOT replaced").drop("replaced")
 
 
 def period_rows(archive: DataFrame) -> DataFrame:
     """One row per machine and half hour: the latest run's maxima, if it names an account."""
-    latest = latest_versions(well_formed(of_statistic(archive, "Maximum")))
+    maxima = well_formed(of_statistic(archive, "Maximum"))
+    latest = latest_versions(
+        maxima.withColumn("period_time", time_of_text("period_time")),
+        any_hot_machine=not spreads_evenly(archive, "instanceid"),
+    )
     return with_load(latest).select(
         "instanceid",
-        time_of_text("period_time").alias("period_time"),
+        "period_time",
         "accountid",
         "az",
         region_of("az").alias("region_code"),
@@ -96,10 +109,11 @@ def period_rows(archive: DataFrame) -> DataFrame:
 
 def with_latest_attributes(periods: DataFrame) -> DataFrame:
     """Give each row its machine's latest account, zone and tags, and add `latest_type`."""
-    newest_first = Window.partitionBy("instanceid").orderBy(F.desc("period_time"))
+    in_order = Window.partitionBy("instanceid").orderBy("period_time")
+    whole_machine = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def latest(name: str) -> Column:
-        return F.first(name).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+        return F.last(name).over(whole_machine)
 
     attributes = {name: latest(name) for name in ("accountid", "az", "region_code", "instancetags")}
     return periods.withColumns({**attributes, "latest_type": latest("instancetype")})

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import parse_date, utc_date
@@ -30,56 +30,72 @@ def history_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("metrics_history", Layout(["statistic", "period_date"]))
 
 
-def run_sizes(archive: DataFrame) -> dict[str, int]:
-    """The folder and row count of every run in the archive, oldest first."""
-    path = run_path_parts("file_path")
-    runs = (
-        archive.groupBy("file_path")
-        .count()
-        .groupBy(path["run_date"].alias("run_date"), path["statistic"].alias("statistic"))
-        .agg(F.sum("count").alias("n_rows"))
-    )
-    dated = sorted(run for run in runs.collect() if run.run_date)
-    return {run_folder(run.statistic, run.run_date): run.n_rows for run in dated}
-
-
 def merge_new_runs(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
-    """Merge, one by one, the runs that are new or have gained rows; returns the whole history."""
+    """Merge, oldest first, the runs that are new or have gained rows; returns the whole history.
+
+    Each merge rewrites only the days that its run touches, and notes the run as done.
+    """
     table = history_table(warehouse)
     merged = table.notes()
-    pending = {run: size for run, size in run_sizes(archive).items() if merged.get(run) != size}
-    for run, size in pending.items():
-        merge_run(table, archive.where(F.col("file_path").startswith(run)), notes={run: size})
-    if not pending:
-        merge_run(table, archive.limit(0))
+    for run in _runs_in(archive):
+        folder = run_folder(run.statistic, run.run_date)
+        if merged.get(folder) != run.n_rows:
+            versions = _versions(on_all_cores(archive.where(F.col("file_path").startswith(folder))))
+            touched = {"statistic": [run.statistic], "period_date": run.days}
+            both = table.read(touched, versions.schema).unionByName(versions)
+            table.write(_keep_latest(both), touched, notes={folder: run.n_rows})
+    if table.exists():
+        table.register()
+    else:
+        table.write(_versions(archive.limit(0)))
     n_versions = F.size("file_paths").alias("n_versions")
     return table.read().select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
 
 
-def merge_run(table: StoredTable, run: DataFrame, notes: dict[str, int] | None = None) -> None:
-    """Merge archive rows into the history, rewriting only the days that they touch.
+def _rows_per_file_and_day(archive: DataFrame) -> DataFrame:
+    """The `count` per `file_path` and `day`, which is null if the period names no date."""
+    counts = archive.groupBy("file_path", _day_text().alias("day")).count()
+    return counts.withColumn("day", parse_date("day"))
 
-    Each period keeps the paths of the files that it was seen in, one per overlapping run, and the
-    values of the greatest. So neither the order of merges nor a repeated merge changes the result.
-    """
-    versions = typed_archive(on_all_cores(well_formed(run))).select(
+
+def _day_text() -> Column:
+    return F.substring("period_time", 1, len("yyyy-MM-dd"))
+
+
+def _runs_in(archive: DataFrame) -> list[Row]:
+    """Each run's `run_date`, `statistic`, `n_rows` and the `days` that it covers, oldest first."""
+    path = run_path_parts("file_path")
+    runs = (
+        _rows_per_file_and_day(archive)
+        .groupBy(path["run_date"].alias("run_date"), path["statistic"].alias("statistic"))
+        .agg(F.sum("count").alias("n_rows"), F.collect_set("day").alias("days"))
+    )
+    return sorted(run for run in runs.collect() if run.run_date)
+
+
+def _versions(archive: DataFrame) -> DataFrame:
+    """Archive rows in the form of the history, where their path and period can be read."""
+    return typed_archive(well_formed(archive)).select(
         *_PERIOD_KEY,
         utc_date("period_time").alias("period_date"),
         *_VERSION_COLUMNS,
         F.array("file_path").alias("file_paths"),
     )
 
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*_PERIOD_KEY, "period_date")
-            .agg(
-                F.max_by(F.struct(*_VERSION_COLUMNS), F.array_max("file_paths")).alias("latest"),
-                F.array_distinct(F.flatten(F.collect_set("file_paths"))).alias("file_paths"),
-            )
-            .select(*_PERIOD_KEY, "period_date", "latest.*", "file_paths")
-        )
 
-    table.merge(versions, keep_latest, notes)
+def _keep_latest(versions: DataFrame) -> DataFrame:
+    """Per period: the paths of the files that it was seen in, and the values of the greatest.
+
+    So neither the order of merges nor a repeated merge changes the result.
+    """
+    return (
+        versions.groupBy(*_PERIOD_KEY, "period_date")
+        .agg(
+            F.max_by(F.struct(*_VERSION_COLUMNS), F.array_max("file_paths")).alias("latest"),
+            F.array_distinct(F.flatten(F.collect_set("file_paths"))).alias("file_paths"),
+        )
+        .select(*_PERIOD_KEY, "period_date", "latest.*", "file_paths")
+    )
 
 
 def daily_usage(periods: DataFrame) -> DataFrame:
@@ -105,20 +121,17 @@ def refresh_daily_usage(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     changed are computed again; days that have left the archive stay as they are.
     """
     table = warehouse.table("daily_usage", Layout(["usage_date"]))
-    day = F.substring("period_time", 1, len("yyyy-MM-dd")).alias("day")
     per_day = (
-        of_statistic(archive, "Maximum")
-        .groupBy(day, "file_path")
-        .count()
-        .groupBy(parse_date("day").cast("string"))
+        _rows_per_file_and_day(of_statistic(archive, "Maximum"))
+        .groupBy("day")
         .agg(F.concat_ws(" ", F.sum("count"), F.bit_xor(F.xxhash64("file_path"))))
     )
-    states = {text: state for text, state in per_day.collect() if text}
+    states = {day.isoformat(): state for day, state in per_day.collect() if day}
 
-    changed = sorted(text for text, _ in states.items() - table.notes().items())
+    changed = sorted(day for day, _ in states.items() - table.notes().items())
     if changed or not table.exists():
         # The lower bound lets the scan skip the files of older runs.
-        touched = (F.col("period_time") >= min(changed, default="")) & day.isin(changed)
+        touched = (F.col("period_time") >= min(changed, default="")) & _day_text().isin(changed)
         usage = daily_usage(period_rows(archive.where(touched))).hint("rebalance", "usage_date")
         table.write(usage, replacing={"usage_date": changed}, notes=states)
     else:

@@ -24,11 +24,12 @@ from fleetlens.plans.metrics.collector import with_completeness
 from fleetlens.plans.metrics.samples import (
     CPU,
     SAMPLE_KEY,
+    own_unit,
     usable_samples,
     why_unusable,
     wide_periods,
 )
-from fleetlens.sources.schemas import METRIC_UNITS
+from fleetlens.sources.schemas import METRIC_NAMESPACE, METRIC_UNITS
 from fleetlens.sources.warehouse import Warehouse
 
 
@@ -42,8 +43,9 @@ def validate_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     accepted = warehouse.table("accepted_samples")
     accepted.write(
         judged.where("verdict IS NULL")
-        .groupBy(*SAMPLE_KEY, "metric_namespace", "unit")
+        .groupBy(*SAMPLE_KEY)
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("n_deliveries"))
+        .withColumns({"metric_namespace": F.lit(METRIC_NAMESPACE), "unit": own_unit()})
     )
 
     repeated = accepted.read().where("n_deliveries > 1")

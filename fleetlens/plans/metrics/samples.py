@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE, period_start
 from fleetlens.functions.numbers import is_finite
+from fleetlens.operators.partitioning import spreads_evenly
 from fleetlens.sources.schemas import METRIC_NAMESPACE, METRIC_UNITS
 
 CPU = "CPUUtilization"
@@ -21,20 +22,23 @@ STATISTICS = {
 SAMPLE_KEY = ["instance_id", "metric_name", "sampled_at", "sample_value"]
 
 
-def has_own_unit(*metrics: str) -> Column:
-    """Whether a sample is of one of these metrics, by default all seven, and in its unit."""
-    return F.expr(
-        " OR ".join(
-            f"(metric_name = '{metric}' AND unit = '{METRIC_UNITS[metric]}')"
-            for metric in metrics or METRIC_UNITS
-        )
-    )
+def own_unit() -> Column:
+    """The unit that a sample's metric must have; null for a metric that is not collected."""
+    units = F.create_map(*(F.lit(text) for pair in METRIC_UNITS.items() for text in pair))
+    return units[F.col("metric_name")]
 
 
 def is_usable(*metrics: str) -> Column:
-    """Whether a sample has the right namespace, metric and unit, and a finite value."""
+    """Whether a sample has the right namespace and unit, a finite value, and one of these metrics.
+
+    By default all seven count. The test is spelt out in equalities so that it reaches the scan.
+    """
+    in_own_unit = " OR ".join(
+        f"(metric_name = '{metric}' AND unit = '{METRIC_UNITS[metric]}')"
+        for metric in metrics or METRIC_UNITS
+    )
     in_namespace = F.col("metric_namespace") == METRIC_NAMESPACE
-    return in_namespace & has_own_unit(*metrics) & is_finite("sample_value")
+    return in_namespace & F.expr(in_own_unit) & is_finite("sample_value")
 
 
 def why_unusable() -> Column:
@@ -42,7 +46,7 @@ def why_unusable() -> Column:
     return (
         F.when(F.col("metric_namespace") != METRIC_NAMESPACE, "foreign_namespace")
         .when(~F.col("metric_name").isin(*METRIC_UNITS), "unknown_metric")
-        .when(~has_own_unit().eqNullSafe(True), "wrong_unit")
+        .when(~own_unit().eqNullSafe(F.col("unit")), "wrong_unit")
         .when(~is_finite("sample_value").eqNullSafe(True), "no_value")
     )
 
@@ -54,10 +58,13 @@ def usable_samples(samples: DataFrame, *metrics: str) -> DataFrame:
 
 def period_statistics(samples: DataFrame, period_minutes: int = 60) -> DataFrame:
     """All five statistics per machine, metric and period. A redelivered sample counts once."""
+    keys, period = ["instance_id", "metric_name", "period_time"], _period(period_minutes)
+    usable = usable_samples(samples).select("*", period)
+    if spreads_evenly(samples, "instance_id", period):
+        usable = usable.repartition("instance_id", "period_time")
     return (
-        usable_samples(samples)
-        .distinct()
-        .groupBy("instance_id", "metric_name", _period(period_minutes))
+        usable.distinct()
+        .groupBy(*keys)
         .agg(
             F.min("sample_value").alias("minimum"),
             F.max("sample_value").alias("maximum"),

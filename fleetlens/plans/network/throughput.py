@@ -1,11 +1,11 @@
 """Reports on landed throughput tests, each a document with one interval per minute."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import with_column_once
 from fleetlens.functions.clock import MINUTE
-from fleetlens.functions.numbers import finite, is_finite, share
+from fleetlens.functions.numbers import array_sum, finite, is_finite, share
 from fleetlens.functions.rates import BITS_PER_MEBIBIT, gbps
 from fleetlens.functions.sizes import claimed_gbps
 from fleetlens.operators.percentiles import exact_percentiles
@@ -153,7 +153,7 @@ def throttling(docs: DataFrame) -> DataFrame:
             gbps("opening").alias("opening_gbps"),
             "throttled",
             F.expr("if(throttled, get(tail, 0).minute, NULL) AS throttle_minute"),
-            gbps(_total("steady") / F.size("steady")).alias("sustained_gbps"),
+            gbps(array_sum("steady") / F.size("steady")).alias("sustained_gbps"),
         )
     )
 
@@ -166,7 +166,7 @@ def stream_balance(docs: DataFrame) -> DataFrame:
     squares = F.aggregate("rates", F.lit(0.0), lambda total, bps: total + bps * bps)
     return (
         intervals.where("size(rates) >= 2 AND (array_min(rates) != 0 OR array_max(rates) != 0)")
-        .withColumn("fairness", F.try_divide(_total("rates") ** 2, F.size("rates") * squares))
+        .withColumn("fairness", F.try_divide(array_sum("rates") ** 2, F.size("rates") * squares))
         .groupBy(*TESTED)
         .agg(
             F.count("*").alias("n_intervals"),
@@ -176,7 +176,3 @@ def stream_balance(docs: DataFrame) -> DataFrame:
             F.sum(resent).alias("retransmits"),
         )
     )
-
-
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

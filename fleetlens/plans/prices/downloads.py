@@ -11,7 +11,7 @@ from fleetlens.functions.clock import parse_date
 from fleetlens.functions.numbers import DECIMAL_NUMBER, decimal_number, whole_number
 from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.sources.catalog import quote_name
-from fleetlens.sources.csv_records import field_text, read_records
+from fleetlens.sources.csv_records import read_records
 from fleetlens.sources.layout import FAITHFUL_CSV, Layout
 from fleetlens.sources.schemas import PRICE_FILE_NAMES, SCHEMAS
 from fleetlens.sources.scratch import materialize
@@ -46,7 +46,7 @@ class Downloads:
         """A column's name is its header text in lower case, with '_' for each blank."""
 
         def normalised(field: Column) -> Column:
-            return F.translate(F.lower(F.coalesce(field_text(field), F.lit(""))), " ", "_")
+            return F.translate(F.lower(F.coalesce(field, F.lit(""))), " ", "_")
 
         headers, records = read_records(lines, PREAMBLE_RECORDS)
         named = headers.select("file_id", F.transform("fields", normalised).alias("names"))
@@ -77,7 +77,7 @@ class Downloads:
         )
         fault = F.when(reason.isNotNull(), F.struct("line_no", "text", reason.alias("reason")))
         values = (
-            field_text(F.expr(f"get(fields, positions[{index}])")).alias(name)
+            F.expr(f"get(fields, positions[{index}])").alias(name)
             for index, name in enumerate(columns)
         )
         return self.records.join(broadcast_if_small(headers), "file_id").select(
@@ -93,6 +93,11 @@ class Downloads:
 
     def describe_columns(self) -> DataFrame:
         """Per column name: in how many files and where it stands, and what its values look like."""
+
+        def count_numbers(pattern: str) -> Column:
+            # Text that begins with a letter, which is most of it, is spared the pattern.
+            return F.count_if((F.col("value") < "A") & F.col("value").rlike(pattern))
+
         headers = self.headers.selectExpr(
             "file_id",
             "size(names) AS width",
@@ -111,16 +116,13 @@ class Downloads:
         contents = (
             self.records.join(broadcast_if_small(headers), "file_id")
             .where("size(fields) = width")
-            .selectExpr(
-                "inline(transform(columns, c -> struct(c.column_name, fields[c.position - 1])))"
-                " AS (column_name, field)"
-            )
-            .withColumn("value", field_text(F.col("field")))
+            .selectExpr("fields", "inline(columns)")
+            .selectExpr("column_name", "fields[position - 1] AS value")
             .groupBy("column_name")
             .agg(
                 F.count("value").alias("n_values"),
-                F.count_if(F.col("value").rlike(DECIMAL_NUMBER)).alias("n_numbers"),
-                F.count_if(F.col("value").rlike(r"^-?[0-9]{1,18}\z")).alias("n_whole"),
+                count_numbers(DECIMAL_NUMBER).alias("n_numbers"),
+                count_numbers(r"^-?[0-9]{1,18}\z").alias("n_whole"),
                 F.max(F.length("value")).alias("max_length"),
             )
         )

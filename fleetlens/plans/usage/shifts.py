@@ -1,102 +1,57 @@
-"""Lasting shifts in a machine's load, told apart from its cycles and spikes.
+"""The present regime of each machine: the time since its load last shifted for good."""
 
-Spikes are flattened by a moving median. Then, for every possible time, the model 'the usual level
-of the slot, plus a step at that time' is fitted by least squares; running sums give all these fits
-from one sort. The best step counts if it is large, lasts, and explains most of what the cycles
-leave over. The search is repeated on what follows it, until the present regime holds no shift.
-"""
-
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import nearest_rank
-from fleetlens.plans.usage.cycles import PERIODS_PER_DAY, SLOT, slotted_readings
-from fleetlens.sources.scratch import materialize
-
-# A shift needs this many readings on either side, and must explain this share of the variance.
-MIN_READINGS = PERIODS_PER_DAY
-MIN_EXPLAINED = 0.5
+from fleetlens.functions.numbers import array_sum
+from fleetlens.operators.change_points import last_shift
+from fleetlens.plans.usage.cycles import HOURS_PER_DAY, PERIODS_PER_DAY, slotted_readings
 
 
 def present_regimes(periods: DataFrame, min_shift: float = 5.0) -> DataFrame:
     """One row per machine with a reading: when its present regime began, and its CPU since.
 
-    `change_kind` is 'step' for a sudden shift, 'drift' if a steady trend fits better than the step,
-    and 'none' if the load never shifted by `min_shift` points; the regime is then all its readings.
+    `change_kind` is 'step' for a sudden shift, 'drift' for a steady one, and 'none' if the load
+    never moved by `min_shift` points for a day or more; the regime is then all its readings.
     """
-    nearby = Window.partitionBy("instanceid").orderBy("period_time").rowsBetween(-2, 2)
-    readings = materialize(
+    point = F.struct(
+        F.unix_seconds("period_time").alias("time"),
+        F.expr(f"hour + if(weekend, {HOURS_PER_DAY}, 0) AS slot"),
+        "cpu",
+    )
+    series = (
         slotted_readings(periods)
-        .withColumn("nearby", F.sort_array(F.collect_list("cpu").over(nearby)))
-        .selectExpr(*SLOT, "period_time", "cpu", "nearby[int((size(nearby) - 1) / 2)] AS level")
+        .repartition("instanceid")
+        .groupBy("instanceid")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select("instanceid", "points.time", "points.slot", "points.cpu")
     )
-
-    found, remaining = [], readings
-    while not found or not found[-1].isEmpty():
-        found.append(materialize(_best_shifts(remaining, min_shift)))
-        starts = found[-1].select("instanceid", "change_time")
-        remaining = readings.join(starts, "instanceid").where("period_time >= change_time")
-
-    changes = reduce(lambda earlier, later: earlier.union(later), found)
-    latest = changes.groupBy("instanceid").agg(
-        F.count("*").alias("n_changes"),
-        F.max(F.struct("change_time", "change_kind", "shift_cpu")).alias("change"),
+    shift = last_shift(F.col("time"), F.col("slot"), F.col("cpu"), min_shift, PERIODS_PER_DAY)
+    regimes = series.withColumn("shift", shift).selectExpr(
+        "*",
+        "timestamp_seconds(time[shift.start]) AS regime_start",
+        "slice(cpu, 1, shift.start) AS earlier",
+        "slice(cpu, shift.start + 1, size(cpu)) AS present",
     )
-    return (
-        readings.join(latest.select("instanceid", "n_changes", "change.*"), "instanceid", "left")
-        .fillna({"n_changes": 0, "change_kind": "none"})
-        .withColumn("present", F.expr("if(period_time < change_time, NULL, cpu)"))
-        .groupBy("instanceid", "n_changes", "change_kind", "change_time", "shift_cpu")
-        .agg(
-            F.expr("min(period_time) FILTER (WHERE present IS NOT NULL) AS regime_start"),
-            F.count("present").alias("regime_periods"),
-            F.avg("present").alias("regime_avg_cpu"),
-            nearest_rank("present", 95).alias("regime_p95_cpu"),
-            F.max("present").alias("regime_peak_cpu"),
-            F.expr("avg(cpu) FILTER (WHERE present IS NULL) AS earlier_avg_cpu"),
-            nearest_rank("cpu", 95).alias("overall_p95_cpu"),
-        )
+    return regimes.select(
+        "instanceid",
+        F.col("shift.n_shifts").alias("n_changes"),
+        F.col("shift.kind").alias("change_kind"),
+        F.expr("if(shift.n_shifts > 0, regime_start, NULL) AS change_time"),
+        F.col("shift.size").alias("shift_cpu"),
+        "regime_start",
+        F.size("present").cast("bigint").alias("regime_periods"),
+        _mean("present").alias("regime_avg_cpu"),
+        _p95("present").alias("regime_p95_cpu"),
+        F.array_max("present").alias("regime_peak_cpu"),
+        _mean("earlier").alias("earlier_avg_cpu"),
+        _p95("cpu").alias("overall_p95_cpu"),
     )
 
 
-def _best_shifts(readings: DataFrame, min_shift: float) -> DataFrame:
-    """For each machine whose best step counts: its `change_time`, `change_kind` and `shift_cpu`."""
-    slot, machine = Window.partitionBy(*SLOT), Window.partitionBy("instanceid")
-    from_here_on = machine.orderBy(F.desc("period_time")).rowsBetween(Window.unboundedPreceding, 0)
-    second = F.unix_seconds("period_time")
-    n, k = F.count("*").over(slot), F.row_number().over(slot.orderBy(F.desc("period_time")))
-    # With k of a slot's n readings after the step, the slot lends the fit a weight of k(n - k) / n.
-    centred = readings.repartition("instanceid").select(
-        "instanceid",
-        "period_time",
-        (F.col("level") - F.avg("level").over(slot)).alias("residual"),
-        (second - F.avg(second).over(slot)).alias("time"),
-        ((n - 2 * k + 1) / n).alias("added_weight"),
-    )
-    steps = centred.withColumns(
-        {
-            "n_after": F.count("*").over(from_here_on),
-            "n_all": F.count("*").over(machine),
-            "excess": F.sum("residual").over(from_here_on),
-            "weight": F.sum("added_weight").over(from_here_on),
-        }
-    )
-    lasts = f"least(n_after, n_all - n_after) >= {MIN_READINGS} AND weight >= {MIN_READINGS / 4}"
-    step = "struct(excess * excess / weight AS explained, period_time, excess / weight AS shift)"
-    return (
-        steps.groupBy("instanceid")
-        .agg(
-            F.expr(f"max(if({lasts}, {step}, NULL)) AS best"),
-            F.expr("sum(residual * residual) AS variation"),
-            F.expr("try_divide(pow(sum(residual * time), 2), sum(time * time)) AS by_trend"),
-        )
-        .where(f"best.explained >= {MIN_EXPLAINED} * variation AND abs(best.shift) >= {min_shift}")
-        .selectExpr(
-            "instanceid",
-            "best.period_time AS change_time",
-            "if(by_trend > best.explained, 'drift', 'step') AS change_kind",
-            "best.shift AS shift_cpu",
-        )
-    )
+def _mean(values: str) -> Column:
+    return F.try_divide(array_sum(values), F.size(values))
+
+
+def _p95(values: str) -> Column:
+    return F.expr(f"element_at(sort_array({values}), int((size({values}) * 95 + 99) DIV 100))")

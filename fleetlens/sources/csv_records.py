@@ -52,24 +52,25 @@ def read_records(
     """Split files into their headers and the records after them.
 
     Headers are (file_id, fields). Records are (file_id, record_no, line_no, text, fields), numbered
-    from 1; see `field_text` for their fields. A record that the end of its file cuts off may be of
-    any length, so it stays one row per line, with null fields.
+    from 1. An empty field is null. A record that the end of its file cuts off may be of any length,
+    so it stays one row per line, without fields.
     """
     numbered = _number_records(lines, lines_per_block).withColumn(
         "record_no", (F.col("record_no") - (preamble + 1)).cast("int")
     )
     records = _join_lines(materialize(numbered.where("record_no >= 0")))
 
-    terminated = F.concat(F.rtrim("text", F.lit("\r")), F.lit(","))
-    fields = F.when(~F.col("cut_off"), F.regexp_extract_all(terminated, F.lit(_FIELD)))
-    split = with_column_once(records, "fields", fields)
+    split = with_column_once(records, "fields", F.when(~F.col("cut_off"), _fields("text")))
     headers = split.where("record_no = 0 AND NOT cut_off").select("file_id", "fields")
     return headers, split.where("record_no > 0").drop("cut_off")
 
 
-def field_text(field: Column) -> Column:
-    """The text that an element of `fields` stands for; null if it is empty."""
-    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
+def _fields(text: str) -> Column:
+    def unescaped(field: Column) -> Column:
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+    terminated = F.concat(F.rtrim(text, F.lit("\r")), F.lit(","))
+    return F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), unescaped)
 
 
 def _join_lines(numbered: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.sources.csv_records import field_text, read_lines, read_records
+from fleetlens.sources.csv_records import read_lines, read_records
 from fleetlens.sources.tables import read_table
 from tests.builders import csv_text, lines_of
 from tests.compare import tuples
@@ -22,7 +22,7 @@ def random_records(random: Random, n: int) -> list[list[str]]:
 
 
 def texts(rows, *keys: str) -> list[tuple]:
-    fields = F.transform("fields", lambda field: F.coalesce(field_text(field), F.lit("")))
+    fields = F.transform("fields", lambda field: F.coalesce(field, F.lit("")))
     return tuples(rows, *keys, fields)
 
 

@@ -9,7 +9,9 @@ from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.network import jobs as network
 from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
-from tests.compare import plan_of
+from tests.awkward import awkward_tables
+from tests.builders import archived, at, sample
+from tests.compare import assert_matches_sql, plan_of
 
 
 @pytest.fixture
@@ -50,13 +52,6 @@ def test_the_collector_filters_in_the_scan_and_pivots_in_one_aggregate(plan):
     assert len(shuffles(text)) == 3 and "partial_max(sample_value" in text
 
 
-def test_copies_in_the_archive_are_dropped_before_the_shuffle(plan):
-    text = plan(read_period_rows)
-    assert "row_number(), 1, Partial" in text
-    assert "StringStartsWith(file_path,metrics/Maximum/)" in text
-    assert shuffles(text) == ["instanceid, period_time"]
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -70,4 +65,22 @@ def test_copies_in_the_archive_are_dropped_before_the_shuffle(plan):
     ],
 )
 def test_all_windows_and_aggregates_of_a_machine_share_one_shuffle(plan, job):
-    assert shuffles(plan(job)) == ["instanceid, period_time", "instanceid"]
+    assert shuffles(plan(job)) == ["instanceid"]
+
+
+def test_the_copies_of_a_hot_machine_are_dropped_before_any_shuffle(spark, data):
+    archive = awkward_tables()["metric_archive"]
+    data.add(metric_archive=archive + [archived("i-1", at(10), 5)] * (len(archive) // 2 + 10_000))
+    text = plan_of(read_period_rows(spark, data.path), "formatted")
+    assert "row_number(), 1, Partial" in text and shuffles(text) == ["instanceid, period_time"]
+    assert "StringStartsWith(file_path,metrics/Maximum/)" in text
+    daily = metrics.daily_usage_rollup(spark, data.path)
+    assert_matches_sql(daily, data.path, "daily_usage_rollup")
+
+
+def test_period_statistics_take_a_second_shuffle_only_for_a_hot_period(spark, data, plan):
+    assert shuffles(plan(metrics.period_statistics)) == ["instance_id, period_time"]
+    data.add(metric_samples=[sample("clone", at(26), n % 1_000) for n in range(20_000)])
+    statistics = metrics.period_statistics(spark, data.path)
+    assert "sample_value" in shuffles(plan_of(statistics, "formatted"))[0]
+    assert_matches_sql(statistics, data.path, "period_statistics")
