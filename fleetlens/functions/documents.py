@@ -25,6 +25,12 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
+def is_json_container(value: Column) -> Column:
+    """Whether a JSON value is an object or an array."""
+    as_array, as_object = value.try_cast("array<variant>"), value.try_cast("map<string, variant>")
+    return as_array.isNotNull() | as_object.isNotNull()
+
+
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for any other JSON value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

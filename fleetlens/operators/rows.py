@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import ColumnOrName
 from fleetlens.operators.partitioning import deal_out
 
-COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK = 100_000
 
 
 def top_per_key(

@@ -13,7 +13,8 @@ from fleetlens.sources.schemas import RESERVATIONS
 def broken_responses(responses: DataFrame) -> DataFrame:
     """The responses that are no JSON object with a list of reservations, and the `reason`."""
     reason = F.expr("if(document IS NULL, 'unreadable', 'no_reservations') AS reason")
-    return _parse(responses).where("reservations IS NULL").select(*responses.columns, reason)
+    broken = _parse(responses, "array<variant>").where("reservations IS NULL")
+    return broken.select(*responses.columns, reason)
 
 
 def running_instances(responses: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def running_instances(responses: DataFrame) -> DataFrame:
         return F.when(tag.isNotNull(), F.struct(key.alias("tag_key"), value.alias("tag_value")))
 
     entries = (
-        _parse(responses)
+        _parse(responses, RESERVATIONS)
         .select("*", F.posexplode_outer("reservations").alias("reservation_no", "reservation"))
         .select("*", F.posexplode("reservation.Instances").alias("instance_no", "instance"))
         .select(
@@ -58,7 +59,7 @@ def running_instances(responses: DataFrame) -> DataFrame:
     )
 
 
-def _parse(responses: DataFrame) -> DataFrame:
+def _parse(responses: DataFrame, schema: str) -> DataFrame:
     return with_json_object(responses, "response_json", "document").withColumn(
-        "reservations", F.try_variant_get("document", "$.Reservations", RESERVATIONS)
+        "reservations", F.try_variant_get("document", "$.Reservations", schema)
     )

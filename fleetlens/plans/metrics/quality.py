@@ -133,7 +133,10 @@ def dropped_periods(samples: DataFrame, start: datetime, end: datetime) -> DataF
 
 
 def overlap_conflicts(archive: DataFrame) -> DataFrame:
-    """Periods on whose CPU reading or machine type the runs that cover them disagree."""
+    """Periods on whose CPU reading or machine type the runs that cover them disagree.
+
+    Copies collapse before the shuffle, which leaves a period one version per run in its lookback.
+    """
     version = F.struct("file_path", F.col("cpuutilization").alias("cpu"), "instancetype")
     differs = "NOT run.cpu <=> runs[0].cpu OR run.instancetype != runs[0].instancetype"
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_date
-from fleetlens.functions.documents import json_number, json_string, with_json_object
+from fleetlens.functions.documents import is_json_container, json_number, with_json_object
 from fleetlens.operators.partitioning import deal_out
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.layout import Layout
@@ -35,11 +35,11 @@ def documents(tests: DataFrame) -> DataFrame:
     """Each readable test as `doc`: one compact line of the kept members, its type and region."""
 
     def member(name: str) -> Column:
-        # The member's own text keeps the order inside it, which a variant would sort. But that
-        # text shows a string without its quotes, so strings come from the variant.
+        # An object or array is taken as text, which keeps the order that a variant would sort. That
+        # text shows a string without its quotes, so other values come from the variant.
         value = F.try_variant_get("output", f"$.{name}", "variant")
-        quoted = F.when(json_string(value).isNotNull(), F.to_json(value))
-        return F.concat(F.lit(f'"{name}":'), F.coalesce(quoted, F.col(name), F.lit("null")))
+        text = F.when(is_json_container(value), F.col(name)).otherwise(F.to_json(value))
+        return F.concat(F.lit(f'"{name}":'), F.coalesce(text, F.lit("null")))
 
     labels = F.to_json(F.expr("struct(instance_type AS instanceType, region_code AS region)"))
     members = F.concat_ws(",", *map(member, KEPT_MEMBERS), F.substr(labels, F.lit(2)))

@@ -1,19 +1,25 @@
-"""Plain folders of metrics, tests and prices, and the catalog entries that follow them."""
+"""Plain folders of metrics, tests and prices, and the catalog entries that follow them.
+
+Partitions are found by the depth of their folders, so 'metrics/Maximum/2025/03/31' as collectors
+write it is the same partition as 'metrics/statistic=Maximum/year=2025/month=03/day=31'.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_date
 from fleetlens.functions.run_paths import run_path_parts
+from fleetlens.operators.partitioning import on_all_cores
 from fleetlens.sources.catalog import quote_name
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import Warehouse
 
+_DATE_PARTS = ["year", "month", "day"]
 LAYOUTS = {
-    "metrics": Layout(["statistic", "run_date"]),
-    "network": Layout(["test_date"]),
+    "metrics": Layout(["statistic", *_DATE_PARTS]),
+    "network": Layout(_DATE_PARTS),
     "prices": Layout(),
 }
 
@@ -21,9 +27,10 @@ LAYOUTS = {
 def land(warehouse: Warehouse, archive: DataFrame, docs: DataFrame, prices: DataFrame) -> None:
     """Write the three tables into their folders. A folder that exists is left to its owners."""
     path, started = run_path_parts("file_path"), F.timestamp_seconds("test_start.timesecs")
+    run_folders = {"statistic": path["statistic"], **_date_folders(path["run_date"])}
     tables = {
-        "metrics": archive.withColumns({name: path[name] for name in ("statistic", "run_date")}),
-        "network": docs.withColumn("test_date", utc_date(started)),
+        "metrics": on_all_cores(archive).withColumns(run_folders),
+        "network": docs.withColumns(_date_folders(utc_date(started))),
         "prices": prices,
     }
     for name, rows in tables.items():
@@ -35,7 +42,7 @@ def land(warehouse: Warehouse, archive: DataFrame, docs: DataFrame, prices: Data
 def refresh(warehouse: Warehouse) -> None:
     """Bring the columns and partitions of the three tables in step with their files."""
     for name, layout in LAYOUTS.items():
-        warehouse.catalog_table(name).discover(warehouse.location / name, layout)
+        warehouse.catalog_table(name).discover(warehouse.location / name, layout.partition_by)
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
@@ -45,10 +52,14 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return reduce(lambda first, second: first.union(second), parts)
 
 
+def _date_folders(day: Column) -> dict[str, Column]:
+    pieces = F.split(day.cast("string"), "-")
+    return {name: pieces[index] for index, name in enumerate(_DATE_PARTS)}
+
+
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     keys = LAYOUTS[name].partition_by
-    folders = [f"replace(string({key}), '-', '/')" if key.endswith("date") else key for key in keys]
-    partition = " || '/' || ".join(folders) or "'all'"
+    partition = " || '/' || ".join(keys) or "'all'"
     filled = [
         F.when(F.count(quote_name(column)) > 0, column)
         for column in sorted(rows.columns)

@@ -1,13 +1,13 @@
 """Keep external tables in Spark's catalog in step with the files they describe."""
 
-from collections.abc import Iterable, Iterator, Mapping
-from urllib.parse import unquote
+import posixpath
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.sources.folders import Location, escape_glob
-from fleetlens.sources.layout import Layout, partition_values
+from fleetlens.sources.layout import Layout, as_partition, partition_values
 
 _SOURCE_PROPERTY = "fleetlens.source"
 _PARTITIONS_PER_STATEMENT = 500
@@ -86,19 +86,22 @@ class CatalogTable:
         for group in _in_groups(known - folders.keys()):
             self._alter(f"DROP IF EXISTS {', '.join(map(spec, group))}")
 
-    def discover(self, location: Location, layout: Layout) -> None:
-        """Make the table describe a plain folder as it is now.
+    def discover(self, location: Location, partition_by: Sequence[str]) -> None:
+        """Make the table describe a plain folder of Parquet or JSON files as it is now.
 
         The columns are the union over all files, so those that older files lack read as null.
-        Partitions are added and dropped as their files come and go.
+        Partitions, whose values are texts, are added and dropped as their files come and go.
         """
-        partitions = _partitions_with_files(location, layout)
-        if partitions:
-            files = layout.reader(self.spark).load(escape_glob(location.path), mergeSchema=True)
-            self.define(location, _without_void(files.schema), layout)
-        if layout.partition_by and self.exists():
-            root = location.uri
-            self.set_partitions({partition: f"{root}/{partition}" for partition in partitions})
+        files = location.data_files()
+        if files:
+            layout = Layout(partition_by, "json" if files[0].endswith(".json") else "parquet")
+            reader = layout.reader(self.spark).options(mergeSchema=True, recursiveFileLookup=True)
+            columns = reader.load(escape_glob(location.path)).schema
+            keys = [StructField(name, StringType()) for name in partition_by]
+            self.define(location, StructType([*columns, *keys]), layout)
+        if partition_by and self.exists():
+            root, folders = location.uri, {posixpath.dirname(file) for file in files}
+            self.set_partitions({as_partition(f, partition_by): f"{root}/{f}" for f in folders})
 
     def _extend_to(self, schema: StructType) -> bool:
         """Add the columns that are new; False if others would have to change or go."""
@@ -113,19 +116,6 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
-def _partitions_with_files(location: Location, layout: Layout) -> set[str]:
-    if not location.exists():
-        return set()
-    listing = location.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files, depth = listing.load(escape_glob(location.path)).inputFiles(), len(layout.partition_by)
-    return {unquote("/".join(uri.split("/")[-depth - 1 : -1])) for uri in files}
-
-
-def _without_void(schema: StructType) -> StructType:
-    """A partition column that has only been null so far has no type; text stands in."""
-    return StructType.fromDDL(schema.toDDL().replace(" VOID", " STRING"))
-
-
 def _in_groups(partitions: Iterable[str]) -> Iterator[list[str]]:
     ordered = sorted(partitions)
     for start in range(0, len(ordered), _PARTITIONS_PER_STATEMENT):

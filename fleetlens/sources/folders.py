@@ -1,11 +1,13 @@
 """Folders on whatever file system Spark can reach."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -49,6 +51,15 @@ class Location:
         found = self._file_system.globStatus(wanted._hadoop_path) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def data_files(self) -> list[str]:
+        """The files at any depth below this folder that Spark would read, relative to it."""
+        if not self.exists():
+            return []
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        uris = reader.load(escape_glob(self.path)).inputFiles()
+        root = self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+        return sorted(posixpath.relpath(unquote(urlparse(uri).path), root) for uri in uris)
+
     def read_text(self) -> str:
         """The whole text of a small file."""
         stream = self._file_system.open(self._hadoop_path)

@@ -52,6 +52,14 @@ class Layout:
         return StructType([*StructType.fromDDL(self.document_schema), *partition_columns])
 
 
+def as_partition(folder: str, names: Sequence[str]) -> str:
+    """With the names year and month, both '2025/03' and 'year=2025/month=03' give the latter."""
+    levels = folder.split("/")
+    if len(levels) != len(names):
+        raise ValueError(f"the files in {folder!r} do not lie in folders by {', '.join(names)}")
+    return "/".join(f"{name}={text.removeprefix(f'{name}=')}" for name, text in zip(names, levels))
+
+
 def partition_values(partition: str) -> dict[str, str | None]:
     """'day=2025-03-31/region=eu' gives {'day': '2025-03-31', 'region': 'eu'}."""
     pairs = (folder.split("=", 1) for folder in partition.split("/") if folder)

@@ -26,7 +26,7 @@ def landed(spark, data, output_dir) -> Path:
 
 
 def test_a_refresh_adds_new_partitions_and_columns(spark, data, landed):
-    folder = landed / "metrics/statistic=Average/run_date=2025-03-28"
+    folder = landed / "metrics/Average/2025/03/28"
     folder.mkdir(parents=True)
     pq.write_table(pa.table({"instanceid": ["b"], "gpu": ["7"]}), folder / "part-0.parquet")
     described = tuples(jobs.refresh_catalog(spark, data.path, str(landed)))
@@ -39,7 +39,7 @@ def test_a_refresh_adds_new_partitions_and_columns(spark, data, landed):
 
 
 def test_a_refresh_drops_partitions_whose_files_are_gone(spark, data, landed):
-    for file in (landed / "metrics/statistic=Maximum/run_date=2025-03-22").iterdir():
+    for file in (landed / "metrics/statistic=Maximum/year=2025/month=03/day=22").iterdir():
         file.unlink()
     described = jobs.refresh_catalog(spark, data.path, str(landed))
     assert tuples(described, "table_name", "partition_name", "n_rows") == [

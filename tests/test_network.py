@@ -5,6 +5,8 @@ import math
 from collections import Counter
 from statistics import fmean
 
+import pytest
+
 from fleetlens.plans.network import jobs
 from tests.builders import at, network_doc, rate, tool_output, upload
 from tests.compare import files_of, grouped, input_records, percentile, records, sql_records, tuples
@@ -85,8 +87,9 @@ def test_only_a_drop_that_lasts_to_the_end_is_throttling(spark, data):
     ]
 
 
-def test_predicted_bandwidth_beats_the_median_on_later_tests(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_predicted_bandwidth_beats_the_median_on_later_tests(spark, data_root, scale):
+    data_dir = str(data_root / scale)
     rows = records(jobs.bandwidth_model(spark, data_dir))
     predicted = {(row["instance_type"], row["region_code"]): row["predicted_gbps"] for row in rows}
     assert len(predicted) == len(sql_records(data_dir, "list_offers"))

@@ -10,6 +10,8 @@ from fleetlens.plans.metrics.jobs import collect_metrics, retype_metrics
 from fleetlens.plans.network import jobs as network
 from fleetlens.plans.prices.jobs import ingest_price_list
 from fleetlens.plans.sizing import jobs as sizing
+from fleetlens.plans.warehouse.jobs import refresh_catalog
+from fleetlens.plans.warehouse.views import create_views
 from tests import builders as make
 from tests.builders import archived, at, rate
 from tests.compare import percentile, records, tuples
@@ -164,7 +166,10 @@ def test_reports_run_on_the_tables_that_the_collecting_jobs_wrote(spark, data, o
     assert tuples(network.network_report(spark, output_dir), "min", "max") == [(1, 3)]
 
 
-def test_reports_run_on_folders_of_existing_collector_files(spark, tmp_path):
+@pytest.fixture
+def collector_files(tmp_path) -> str:
+    """A folder as single-machine collectors leave it: dated paths, and columns that vary."""
+
     def create(path: str):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         return tmp_path / path
@@ -180,8 +185,11 @@ def test_reports_run_on_folders_of_existing_collector_files(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([offer]), create("prices/part-0.parquet"))
     doc = json.loads(make.tool_output(2, 4, instanceType="m5.large", region="us-east-1"))
     create("network/2025/03/21/m5.large.json").write_text(json.dumps(doc) + "\n")
+    return str(tmp_path)
+
 
-    folder = str(tmp_path)
+def test_reports_run_on_folders_of_existing_collector_files(spark, collector_files):
+    folder = collector_files
     assert tuples(sizing.max_report(spark, folder), "maxcpu", "maxiops", "maxnetwork") == [
         (9.5, 2.0, None)
     ]
@@ -190,3 +198,28 @@ def test_reports_run_on_folders_of_existing_collector_files(spark, tmp_path):
         (at(24), at(25).date(), "us-east-1"),
     ]
     assert tuples(network.network_report(spark, folder)) == [(2, 4, 3, 4, "us-east-1", "m5.large")]
+
+
+def test_folders_of_existing_collector_files_can_be_registered(spark, collector_files):
+    described = refresh_catalog(spark, collector_files, collector_files)
+    assert tuples(described, "table_name", "partition_name") == [
+        ("metrics", "Maximum/2025/03/22"),
+        ("metrics", "Maximum/2025/03/25"),
+        ("network", "2025/03/21"),
+        ("prices", "all"),
+    ]
+    nested = spark.sql("SELECT intervals.sum.bits_per_second FROM fleet.network WHERE day = '21'")
+    assert tuples(nested) == [([2e9, 4e9],)]
+
+
+def test_own_questions_can_be_asked_in_sql(spark, collector_files):
+    create_views(spark, collector_files)
+    question = """
+        SELECT max(CPUUtilization) / 2, min(priceperunit), max(size(intervals))
+        FROM metrics
+        JOIN network USING (instanceType)
+        JOIN region_names ON region_code = region
+        JOIN prices ON instance_type = instanceType AND location = location_name
+        WHERE `pre_installed_s/w` = 'NA'
+    """
+    assert tuples(spark.sql(question)) == [(4.75, 0.096, 2)]
