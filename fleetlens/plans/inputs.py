@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.inventory.listings import running_machines
 from fleetlens.plans.limits.readings import limit_readings
-from fleetlens.plans.metrics.archive import current_rows, period_rows
+from fleetlens.plans.metrics.archive import current_rows, machine_usage, period_rows
 from fleetlens.plans.prices.downloads import Downloads
 from fleetlens.plans.prices.offers import list_offers
 from fleetlens.sources.tables import read_table
@@ -36,6 +36,11 @@ def read_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_period_rows(spark, data_dir))
 
 
+def read_machine_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's hours, peaks and p95 CPU under its latest type."""
+    return machine_usage(read_current_rows(spark, data_dir))
+
+
 def read_prices_and_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The price list, and the table that gives the regions of its locations."""
     return read_table(spark, data_dir, "price_list"), read_table(spark, data_dir, "region_names")

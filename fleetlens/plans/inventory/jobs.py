@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans.inputs import read_samples_and_listings
-from fleetlens.plans.inventory import lineage, listings, responses
+from fleetlens.plans.inventory import coverage, lineage, listings, responses
 from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME, STANDARD
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.warehouse import Warehouse
@@ -42,7 +42,17 @@ def reconcile_inventory(
     'not_running' if it is listed only in other states, and 'never_listed' if it is unknown.
     """
     inputs = read_samples_and_listings(spark, data_dir)
-    return listings.reconcile(*inputs, *STANDARD.lookback(run_time))
+    return coverage.reconcile(*inputs, *STANDARD.lookback(run_time))
+
+
+def collector_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each archived run of maxima against the inventory, per account and region.
+
+    A collector that fails for some machines still writes a file. `n_missing` counts the machines
+    that were listed as running that night but are not in it, and `n_unexpected` the reverse.
+    """
+    archive = read_table(spark, data_dir, "metric_archive")
+    return coverage.run_coverage(archive, read_table(spark, data_dir, "instance_listings"))
 
 
 def tag_coverage(

@@ -1,17 +1,17 @@
-"""Daily inventory listings: the latest state of each machine, its versions, and gaps in them."""
+"""Daily inventory listings: the latest state of each machine, its versions, and its tags."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import within
+from fleetlens.functions.clock import HOUR, MICROS
 from fleetlens.functions.machines import region_of, tag_text
 from fleetlens.operators.rows import first_per_key
 from fleetlens.operators.sequences import number_streaks
-from fleetlens.plans.metrics.samples import usable_samples
+
+MAX_LISTING_AGE_HOURS = 48
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
@@ -25,6 +25,21 @@ def running_machines(listings: DataFrame) -> DataFrame:
     return running.withColumn("region_code", region_of("az"))
 
 
+def in_effect(listings: DataFrame, *attributes: str) -> DataFrame:
+    """These attributes of each listing, valid from `span_start` up to `span_end` in microseconds.
+
+    A listing holds until the machine's next one, or until it is too old to be trusted.
+    """
+    listed = F.unix_micros("listed_at")
+    replaced = F.lead(listed).over(Window.partitionBy("instance_id").orderBy("listed_at"))
+    too_old = listed + (MAX_LISTING_AGE_HOURS * HOUR * MICROS + 1)
+    return (
+        listings.select("instance_id", "listed_at", *attributes)
+        .distinct()
+        .withColumns({"span_start": listed, "span_end": F.least(replaced, too_old)})
+    )
+
+
 def versions(listings: DataFrame) -> DataFrame:
     """One row per stretch of listings in which a machine kept its type, state, zone and tags."""
     tracked = ["instance_type", "state_name", "az", "instancetags"]
@@ -51,34 +66,6 @@ def versions(listings: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(samples: DataFrame, listings: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Machines that, in the span, are either listed as running or send samples, but not both."""
-    senders = (
-        usable_samples(samples)
-        .where(within("sampled_at", start, end))
-        .groupBy("instance_id")
-        .agg(F.max("sampled_at").alias("last_sample"))
-    )
-    seen_running = (F.col("state_name") == "running") & within("listed_at", start, end)
-    known = listings.groupBy("instance_id").agg(
-        F.bool_or(seen_running).alias("listed"),
-        F.max_by("account_id", "listed_at").alias("account_id"),
-        F.max_by("instance_type", "listed_at").alias("instance_type"),
-    )
-    return (
-        known.join(senders, "instance_id", "full")
-        .where("(listed IS TRUE) != (last_sample IS NOT NULL)")
-        .selectExpr(
-            "instance_id",
-            "CASE WHEN listed THEN 'silent' WHEN listed IS NULL THEN 'never_listed'"
-            " ELSE 'not_running' END AS finding",
-            "account_id",
-            "instance_type",
-            "last_sample",
-        )
-    )
-
-
 def tag_coverage(listings: DataFrame, required_keys: Sequence[str]) -> DataFrame:
     """Per account and key, the running machines that have it, miscase it, or lack it."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import is_time_text, parse_time_text, time_of_text
 from fleetlens.functions.machines import region_of
-from fleetlens.functions.numbers import decimal_number, finite
+from fleetlens.functions.numbers import decimal_number, finite, nearest_rank
 from fleetlens.functions.rates import COUNTER_SECONDS, iops, mbps
 from fleetlens.functions.run_paths import is_run_path, run_path_parts
 from fleetlens.operators.partitioning import spreads_evenly
@@ -22,6 +22,7 @@ from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.schemas import METRIC_COLUMNS
 
 HOURS_PER_PERIOD = 0.5
+MACHINE = ["instanceid", "accountid", "region_code", "instancetype"]
 
 
 def with_readings(metrics: DataFrame) -> DataFrame:
@@ -125,3 +126,21 @@ def current_rows(periods: DataFrame) -> DataFrame:
     Percent of CPU means something else after a resize, so sizing ignores the rows before it.
     """
     return with_latest_attributes(periods).where("instancetype = latest_type").drop("latest_type")
+
+
+def machine_usage(current: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """One row per machine with the figures that sizing goes by; Spark computes only those used.
+
+    `hours` counts all its current rows, and `n_periods` those with a CPU reading.
+    """
+    return current.groupBy(*MACHINE).agg(
+        F.any_value("az").alias("az"),
+        F.any_value("instancetags").alias("instancetags"),
+        (F.count("*") * HOURS_PER_PERIOD).alias("hours"),
+        F.count("cpu").alias("n_periods"),
+        F.max("cpu").alias("peak_cpu"),
+        nearest_rank("cpu", 95).alias("p95_cpu"),
+        F.max("iops").alias("peak_iops"),
+        F.max("mbps").alias("peak_mbps"),
+        *more_aggregates,
+    )

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.json_fields import count_fields
-from fleetlens.plans.inputs import read_current_rows, read_list_offers
+from fleetlens.plans.inputs import read_list_offers, read_machine_usage
 from fleetlens.plans.network import bandwidth, throughput, uploads
 from fleetlens.plans.thresholds import PERCENTILE_ACCURACY
 from fleetlens.sources.landed import as_network_docs
@@ -87,7 +87,7 @@ def network_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     tells whether the bandwidth was measured in its region, elsewhere, or not at all.
     """
     docs = read_table(spark, data_dir, "network_docs")
-    return throughput.headroom(read_current_rows(spark, data_dir), docs)
+    return throughput.headroom(read_machine_usage(spark, data_dir), docs)
 
 
 def network_price_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def full_run_report(docs: DataFrame, n_intervals: int = 60) -> DataFrame:
     ).orderBy("region", "instancetype")
 
 
-def headroom(current: DataFrame, docs: DataFrame) -> DataFrame:
+def headroom(usage: DataFrame, docs: DataFrame) -> DataFrame:
     """Each machine's peak rate against the median for its type, in its region if tested there."""
     # Each value counts once for its region, and once under a null region for its type anywhere.
     scope = F.expr("explode(array(region_code, NULL))")
@@ -95,9 +95,7 @@ def headroom(current: DataFrame, docs: DataFrame) -> DataFrame:
     in_region = medians.withColumnRenamed("bps", "in_region")
     anywhere = medians.where("region_code IS NULL").selectExpr("instancetype", "bps AS anywhere")
     return (
-        current.groupBy("instanceid", "instancetype", "region_code")
-        .agg(F.max("mbps").alias("peak_mbps"))
-        .where("peak_mbps IS NOT NULL")
+        usage.where("peak_mbps IS NOT NULL")
         .join(in_region, TESTED, "left")
         .join(anywhere, "instancetype", "left")
         .selectExpr(

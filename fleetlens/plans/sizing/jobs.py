@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.rates import COUNTER_SECONDS
 from fleetlens.plans.inputs import (
-    read_current_rows,
     read_limit_readings,
     read_list_offers,
+    read_machine_usage,
     read_period_rows,
     read_prices_and_regions,
 )
@@ -104,9 +104,9 @@ def cheapest_fitting_type(
     The type must carry its p95 CPU, keep its memory, have local disks if it uses any, and have
     shown in throughput tests the bandwidth that it needs.
     """
-    current, offers = _usage_and_offers(spark, data_dir)
+    usage, offers = _usage_and_offers(spark, data_dir)
     bandwidths = type_bandwidths(read_table(spark, data_dir, "network_docs"))
-    return recommendations.cheapest_fitting(current, offers, bandwidths, target_cpu)
+    return recommendations.cheapest_fitting(usage, offers, bandwidths, target_cpu)
 
 
 def idle_machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +133,19 @@ def top_waste_per_account(spark: SparkSession, data_dir: str, limit: int = 10) -
     return waste.top_waste(*_usage_and_offers(spark, data_dir), limit)
 
 
+def savings_by_account(
+    spark: SparkSession, data_dir: str, target_cpu: float = UNDERUSED_CPU
+) -> DataFrame:
+    """Total what each account can save a month by switching off, downsizing or changing type.
+
+    The three lists of advice overlap, so their savings cannot be added. Here a machine counts once,
+    under the `action` that saves most.
+    """
+    usage, offers = _usage_and_offers(spark, data_dir)
+    bandwidths = type_bandwidths(read_table(spark, data_dir, "network_docs"))
+    return waste.best_savings(usage, offers, bandwidths, target_cpu)
+
+
 def consolidation_plan(
     spark: SparkSession, data_dir: str, host_vcpu: int = 16, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
@@ -176,4 +189,4 @@ def _read_standard_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usage_and_offers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_current_rows(spark, data_dir), read_list_offers(spark, data_dir)
+    return read_machine_usage(spark, data_dir), read_list_offers(spark, data_dir)

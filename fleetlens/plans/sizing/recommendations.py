@@ -1,4 +1,4 @@
-"""Which type a machine should move to.
+"""Which type a machine should move to, given its row of `machine_usage`.
 
 Machines are not joined to their candidates, which would multiply the fleet by the number of types.
 Each is joined to one row, a shelf, that lists the offers open to it, and picks from that list. A
@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.machines import family_of
-from fleetlens.functions.numbers import nearest_rank
 from fleetlens.functions.rates import BITS_PER_MEBIBIT
 from fleetlens.functions.sizes import has_local_disk, memory_gib
+from fleetlens.plans.metrics.archive import MACHINE
 from fleetlens.plans.prices.offers import with_price
 from fleetlens.plans.thresholds import HOURS_PER_MONTH, SATURATED_CPU, UNDERUSED_CPU
 
-MACHINE = ["instanceid", "accountid", "region_code", "instancetype"]
 ABILITIES = ["vcpu", "gib", "has_disk", "bandwidth"]
 
 
@@ -27,16 +26,15 @@ def shelves(offers: DataFrame, keys: Sequence[str], *attributes: str) -> DataFra
     return offers.groupBy(*keys).agg(F.sort_array(F.collect_list(offer)).alias("shelf"))
 
 
-def downsize(current: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_CPU) -> DataFrame:
+def downsize(usage: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_CPU) -> DataFrame:
     """For underused machines, the cheapest type of the family that keeps the peak below target."""
-    peaks = current.groupBy(*MACHINE).agg(F.max("cpu").alias("peak_cpu"))
 
     def suits(offer: Column) -> Column:
         is_cheaper = offer["price"] < F.col("price")
         return is_cheaper & (offer["vcpu"] > 0) & _has_cpu_for(offer, "peak_cpu", target_cpu)
 
     return (
-        _with_family_shelf(peaks.where(F.col("peak_cpu") < target_cpu), offers)
+        _with_family_shelf(usage.where(F.col("peak_cpu") < target_cpu), offers)
         .withColumn("target", F.explode(F.slice(F.filter("shelf", suits), 1, 1)))
         .selectExpr(
             *MACHINE,
@@ -50,12 +48,11 @@ def downsize(current: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSE
     )
 
 
-def upsize(current: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_CPU) -> DataFrame:
+def upsize(usage: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_CPU) -> DataFrame:
     """Machines with a saturated p95, and the cheapest type of their family, if any, that helps."""
-    loads = current.groupBy(*MACHINE).agg(nearest_rank("cpu", 95).alias("p95_cpu"))
     relieving = F.filter("shelf", lambda offer: _has_cpu_for(offer, "p95_cpu", target_cpu))
     return (
-        _with_family_shelf(loads.where(F.col("p95_cpu") >= SATURATED_CPU), offers)
+        _with_family_shelf(usage.where(F.col("p95_cpu") >= SATURATED_CPU), offers)
         .withColumn("target", F.get(relieving, 0))
         .selectExpr(
             *MACHINE,
@@ -67,14 +64,9 @@ def upsize(current: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_
     )
 
 
-def machine_needs(current: DataFrame, *more_aggregates: Column) -> DataFrame:
-    """What each machine asks of a type: its p95 CPU, and its peak network and disk rates."""
-    return current.groupBy(*MACHINE).agg(
-        nearest_rank("cpu", 95).alias("p95_cpu"),
-        F.expr("coalesce(max(mbps), 0) AS peak_mbps"),
-        F.expr("coalesce(max(iops), 0) AS peak_iops"),
-        *more_aggregates,
-    )
+def machine_needs(usage: DataFrame) -> DataFrame:
+    """What each machine asks of a type. Without readings it needs no network or disk."""
+    return usage.fillna(0.0, ["peak_mbps", "peak_iops"])
 
 
 def with_abilities(offers: DataFrame, bandwidths: DataFrame) -> DataFrame:
@@ -95,7 +87,7 @@ def meets_needs(offer: Column, target_cpu: float) -> Column:
 
 
 def cheapest_fitting(
-    current: DataFrame, offers: DataFrame, bandwidths: DataFrame, target_cpu: float = UNDERUSED_CPU
+    usage: DataFrame, offers: DataFrame, bandwidths: DataFrame, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
     """For each machine that has one, the cheapest cheaper type of any family to meet its needs."""
     sized = offers.withColumn("gib", memory_gib("memory"))
@@ -104,7 +96,7 @@ def cheapest_fitting(
         "shelf", lambda offer: (offer["price"] < F.col("price")) & meets_needs(offer, target_cpu)
     )
     return (
-        with_price(machine_needs(current), sized, "vcpu", "gib")
+        with_price(machine_needs(usage), sized, "vcpu", "gib")
         .join(regional, "region_code")
         .withColumn("candidates", candidates)
         .withColumn("target", F.explode(F.slice("candidates", 1, 1)))

@@ -1,16 +1,15 @@
-"""How much of the fleet, and of its cost, is unused."""
+"""How much of the fleet, and of its cost, is unused. All start from `machine_usage`."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import nearest_rank
 from fleetlens.operators.packing import pack
-from fleetlens.operators.rows import top_per_key
-from fleetlens.plans.metrics.archive import HOURS_PER_PERIOD
-from fleetlens.plans.prices.offers import OFFER_KEY, with_price
-from fleetlens.plans.sizing.recommendations import MACHINE
+from fleetlens.operators.rows import first_per_key, top_per_key
+from fleetlens.plans.prices.offers import with_price
+from fleetlens.plans.sizing.recommendations import cheapest_fitting, downsize
 from fleetlens.plans.thresholds import HOURS_PER_MONTH, UNDERUSED_CPU
 from fleetlens.sources.scratch import materialize
 
@@ -20,36 +19,31 @@ IS_IDLE = """
 """
 
 
-def idle_machines(current: DataFrame, offers: DataFrame) -> DataFrame:
+def idle_machines(usage: DataFrame, offers: DataFrame) -> DataFrame:
     """Machines with almost no CPU, disk or network activity, and their monthly cost if priced."""
-    described = ["instanceid", "accountid", "az", "instancetype", "instancetags"]
-    peaks = current.groupBy(*described, "region_code").agg(
-        F.count("cpu").alias("n_periods"),
-        *(F.max(name).alias(f"peak_{name}") for name in ("cpu", "iops", "mbps")),
-    )
-    return with_price(peaks.where(IS_IDLE), offers, how="left").selectExpr(
-        *peaks.drop("region_code").columns, f"{HOURS_PER_MONTH} * price AS monthly_cost"
+    labels = ["instanceid", "accountid", "az", "instancetype", "instancetags"]
+    figures = ["n_periods", "peak_cpu", "peak_iops", "peak_mbps"]
+    return with_price(usage.where(IS_IDLE), offers, how="left").selectExpr(
+        *labels, *figures, f"{HOURS_PER_MONTH} * price AS monthly_cost"
     )
 
 
 def threshold_sweep(
-    current: DataFrame, offers: DataFrame, thresholds: Sequence[int] = range(10, 101, 10)
+    usage: DataFrame, offers: DataFrame, thresholds: Sequence[int] = range(10, 101, 10)
 ) -> DataFrame:
     """How many machines, and how much spend, lie below each threshold, by peak and by p95.
 
     A machine is counted once, at the lowest threshold above it; a running sum does the rest.
     """
     steps = F.lit(list(thresholds))
-    loads = current.groupBy("instanceid", *OFFER_KEY).agg(
-        F.max("cpu").alias("peak"), nearest_rank("cpu", 95).alias("p95")
-    )
+    measures = [F.col("peak_cpu").alias("peak"), F.col("p95_cpu").alias("p95")]
     machines = (
-        with_price(loads, offers, how="left")
-        .unpivot(["instanceid", "price"], ["peak", "p95"], "measure", "load")
+        with_price(usage, offers, how="left")
+        .unpivot(["instanceid", "price"], measures, "measure", "load")
         .withColumn("threshold", F.array_min(F.filter(steps, lambda step: step > F.col("load"))))
     )
     every_step = (
-        current.sparkSession.range(1)
+        usage.sparkSession.range(1)
         .selectExpr("explode(array('peak', 'p95')) AS measure")
         .withColumn("threshold", F.explode(steps))
     )
@@ -68,41 +62,60 @@ def threshold_sweep(
 
 
 def top_waste(
-    current: DataFrame, offers: DataFrame, limit: int = 10, cpu_threshold: float = UNDERUSED_CPU
+    usage: DataFrame, offers: DataFrame, limit: int = 10, cpu_threshold: float = UNDERUSED_CPU
 ) -> DataFrame:
     """Each account's underused machines with the most money spent on CPU above their peak."""
-    usage = current.groupBy(*MACHINE).agg(
-        F.max("cpu").alias("peak_cpu"), (F.count("*") * HOURS_PER_PERIOD).alias("hours")
-    )
+    shown = ["instanceid", "instancetype", "peak_cpu", "hours", "unused_cost"]
     waste = materialize(
-        with_price(usage.where(F.col("peak_cpu") < cpu_threshold), offers).selectExpr(
-            "accountid",
-            "instanceid",
-            "instancetype",
-            "peak_cpu",
-            "hours",
-            "price * hours * (1 - peak_cpu / 100) AS unused_cost",
-        )
+        with_price(usage.where(F.col("peak_cpu") < cpu_threshold), offers)
+        .withColumn("unused_cost", F.expr("price * hours * (1 - peak_cpu / 100)"))
+        .select("accountid", *shown)
     )
     totals = waste.groupBy("accountid").agg(F.sum("unused_cost").alias("account_unused_cost"))
     worst_first = [F.desc("unused_cost"), "instanceid"]
     return (
         top_per_key(waste, ["accountid"], worst_first, limit, "position")
         .join(totals, "accountid")
-        .select("accountid", "position", *waste.drop("accountid").columns, "account_unused_cost")
+        .select("accountid", "position", *shown, "account_unused_cost")
+    )
+
+
+def best_savings(
+    usage: DataFrame, offers: DataFrame, bandwidths: DataFrame, target_cpu: float = UNDERUSED_CPU
+) -> DataFrame:
+    """Per account and action, the machines for which it saves most, and their monthly saving.
+
+    Of two actions that save the same, the one that changes less about the machine is taken.
+    """
+    usage, offers = materialize(usage), materialize(offers)
+    idle = idle_machines(usage, offers).withColumnRenamed("monthly_cost", "monthly_saving")
+    advice = {
+        "downsize": downsize(usage, offers, target_cpu),
+        "change_type": cheapest_fitting(usage, offers, bandwidths, target_cpu),
+        "switch_off": idle,
+    }
+    lists = (
+        rows.selectExpr("instanceid", "monthly_saving", f"'{action}' AS action", f"{n} AS effort")
+        for n, (action, rows) in enumerate(advice.items())
+    )
+    options = reduce(lambda first, second: first.union(second), lists)
+    return (
+        first_per_key(options, ["instanceid"], F.desc("monthly_saving"), "effort")
+        .join(usage.select("instanceid", "accountid"), "instanceid")
+        .groupBy("accountid", "action")
+        .agg(F.count("*").alias("n_machines"), F.sum("monthly_saving").alias("monthly_saving"))
     )
 
 
 def consolidate(
-    current: DataFrame, offers: DataFrame, host_vcpu: int = 16, target_cpu: float = UNDERUSED_CPU
+    usage: DataFrame, offers: DataFrame, host_vcpu: int = 16, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
     """Pack each account's underused machines in a region onto hosts loaded up to the target."""
     keys = ["accountid", "region_code"]
-    peaks = current.groupBy(*MACHINE).agg(F.max("cpu").alias("peak"))
     demands = (
-        with_price(peaks.where(F.col("peak") < target_cpu), offers, "vcpu")
-        .where("peak >= 0 AND vcpu > 0")
-        .withColumn("demand", F.expr("peak * vcpu / 100"))
+        with_price(usage.where(F.col("peak_cpu") < target_cpu), offers, "vcpu")
+        .where("peak_cpu >= 0 AND vcpu > 0")
+        .withColumn("demand", F.expr("peak_cpu * vcpu / 100"))
     )
     packed = pack(demands, keys, "instanceid", "demand", capacity=host_vcpu * target_cpu / 100)
     return packed.select("instanceid", *keys, "demand", F.col("bin_no").alias("host_no"))

@@ -1,11 +1,12 @@
 """CPU set against the type that the inventory showed for a machine at the time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, MICROS, utc_date
 from fleetlens.functions.numbers import nearest_rank
 from fleetlens.operators.joins import join_on_spans
+from fleetlens.plans.inventory.listings import in_effect
 from fleetlens.plans.metrics.archive import period_rows
 from fleetlens.plans.metrics.samples import CPU, usable_samples
 from fleetlens.sources.scratch import materialize
@@ -16,14 +17,15 @@ _BLOCK_SECONDS = 6 * HOUR
 def resize_effects(listings: DataFrame, archive: DataFrame, hours: int = 48) -> DataFrame:
     """Each change of type, with CPU in the hours before the old type was last seen and after."""
     change = ["instance_id", "changed_by"]
+    in_order = Window.partitionBy("instance_id").orderBy("listed_at")
     changes = materialize(
         listings.select("instance_id", "listed_at", "instance_type")
         .distinct()
         .select(
             "instance_id",
             F.col("listed_at").alias("changed_by"),
-            _neighbour(F.lag("listed_at")).alias("last_old_at"),
-            _neighbour(F.lag("instance_type")).alias("old_type"),
+            F.lag("listed_at").over(in_order).alias("last_old_at"),
+            F.lag("instance_type").over(in_order).alias("old_type"),
             F.col("instance_type").alias("new_type"),
         )
         .where("old_type != new_type")
@@ -51,17 +53,9 @@ def resize_effects(listings: DataFrame, archive: DataFrame, hours: int = 48) ->
     return changes.join(figures, change, "left").fillna(0, ["n_before", "n_after"])
 
 
-def usage_by_type_in_effect(
-    samples: DataFrame, listings: DataFrame, max_age_hours: int = 48
-) -> DataFrame:
-    """CPU per day, account and type, by each sample's latest listing that is not too old."""
-    listed = F.unix_micros("listed_at")
-    replaced, too_old = _neighbour(F.lead(listed)), listed + (max_age_hours * HOUR * MICROS + 1)
-    spans = (
-        listings.select("instance_id", "listed_at", "account_id", "instance_type")
-        .distinct()
-        .withColumns({"span_start": listed, "span_end": F.least(replaced, too_old)})
-    )
+def usage_by_type_in_effect(samples: DataFrame, listings: DataFrame) -> DataFrame:
+    """CPU per day, account and type, by the listing in effect when each sample was taken."""
+    spans = in_effect(listings, "account_id", "instance_type")
     cpu = usable_samples(samples, CPU).drop("metric_name").distinct()
     return (
         join_on_spans(cpu, spans, "instance_id", "sampled_at", _BLOCK_SECONDS, "left")
@@ -73,7 +67,3 @@ def usage_by_type_in_effect(
             F.max("sample_value").alias("max_cpu"),
         )
     )
-
-
-def _neighbour(value: Column) -> Column:
-    return value.over(Window.partitionBy("instance_id").orderBy("listed_at"))
