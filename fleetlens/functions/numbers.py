@@ -24,8 +24,9 @@ def finite(value: ColumnOrName) -> Column:
 def decimal_number(text: ColumnOrName) -> Column:
     """The finite double that a text such as '12.5' or '1e-05' spells, else null."""
     text = column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    # The remainder is the number itself, or NaN after an overflow. `finite` would parse twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def whole_number(text: ColumnOrName, data_type: str, max_digits: int | None = None) -> Column:

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Telemetry compresses to about five bytes a row, so even a small file holds a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # For the same reason, file sizes alone would make large tables look fit for a broadcast.
     "spark.sql.sources.fileCompressionFactor": "20",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
