@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -76,6 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fleetlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = all_jobs()[name](spark, **arguments)
     if save:

@@ -84,10 +84,9 @@ def export_metrics_as_text(
     Files go to 'metrics/<statistic>/<yyyy>/<MM>/<dd>/' below `output_dir`, one name per region,
     with 'nan' for a missing metric. Returns the rows as they read back.
     """
-    root = Warehouse.for_job(spark, output_dir).location
-    target = root / run_folder(STANDARD.statistic, as_utc(run_time).date())
     collected = collector.collect_run(*read_samples_and_listings(spark, data_dir), run_time)
-    return text_export.export_run(collected, target)
+    folder = run_folder(STANDARD.statistic, as_utc(run_time).date())
+    return text_export.export_run(Warehouse.for_job(spark, output_dir), collected, folder)
 
 
 def period_statistics(spark: SparkSession, data_dir: str, period_minutes: int = 60) -> DataFrame:

@@ -1,12 +1,16 @@
 """A collector run in the all-text form and dated layout of the archive, for its present readers."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.sources.folders import Location
 from fleetlens.sources.landed import as_metric_archive, read_metric_files
 from fleetlens.sources.layout import Layout, partition_values
 from fleetlens.sources.schemas import METRIC_COLUMNS
+from fleetlens.sources.warehouse import Warehouse
+
+_log = logging.getLogger(__name__)
 
 _BY_FILE_NAME = Layout(["file_name"], options={"compression": "gzip"})
 
@@ -18,21 +22,24 @@ def as_text(collected: DataFrame) -> DataFrame:
     )
 
 
-def export_run(collected: DataFrame, target: Location) -> DataFrame:
+def export_run(warehouse: Warehouse, collected: DataFrame, run_folder: str) -> DataFrame:
     """Write one run into its dated folder, each region under its file name, and read it back.
 
     A name stands for a folder of gzip Parquet parts, because a region may be too large for one
     task. It appears whole or not at all. Readers may have loaded a name that exists, so that is
     left as it is, and a rerun only adds the regions that are missing.
     """
+    target = warehouse.plain_folder("metrics") / run_folder.removeprefix("metrics/")
     rows = as_text(collected)
     named = rows.withColumn("file_name", F.substring_index("file_path", "/", -1)).drop("file_path")
     with target.staging() as staging:
         _BY_FILE_NAME.writer(named.hint("rebalance", "file_name")).save(staging.path)
         for folder in staging.glob("file_name=*"):
             published = target / partition_values(folder)["file_name"]
-            if not published.exists():
+            if published.exists():
+                _log.warning("%s was exported before and is left as it is", published.path)
+            else:
                 (staging / folder).move_to(published)
     if not target.exists():
         return rows.limit(0)
-    return read_metric_files(target.spark, target.path).select(*rows.columns)
+    return read_metric_files(warehouse.spark, target.path).select(*rows.columns)

@@ -34,9 +34,7 @@ def land(warehouse: Warehouse, archive: DataFrame, docs: DataFrame, prices: Data
         "prices": prices,
     }
     for name, rows in tables.items():
-        if warehouse.table(name).exists():
-            raise FileExistsError(f"{name} in {warehouse.location.path} is kept by another job")
-        (warehouse.location / name).write_once(LAYOUTS[name].writer(rows))
+        warehouse.plain_folder(name).write_once(LAYOUTS[name].writer(rows))
 
 
 def refresh(warehouse: Warehouse) -> None:

@@ -7,11 +7,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be known when the application starts.
+AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the caller or spark-submit gives another value.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # A hot account or machine is worth splitting even at the price of one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are a few kilobytes each, so a task can hold thousands before it has to sort.
@@ -21,9 +28,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # For the same reason, file sizes alone would make large tables look fit for a broadcast.
     "spark.sql.sources.fileCompressionFactor": "20",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression takes longer than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,5 +35,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("fleetlens").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    given = {**AT_START, **(settings or {})}
+    builder = SparkSession.builder.appName("fleetlens").config(map=given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if key not in given and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

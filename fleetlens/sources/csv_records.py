@@ -60,16 +60,17 @@ def read_records(
     )
     records = _join_lines(materialize(numbered.where("record_no >= 0")))
 
-    split = with_column_once(records, "fields", F.when(~F.col("cut_off"), _fields("text")))
+    split = with_column_once(records, "fields", F.when(~F.col("cut_off"), _fields(F.col("text"))))
     headers = split.where("record_no = 0 AND NOT cut_off").select("file_id", "fields")
     return headers, split.where("record_no > 0").drop("cut_off")
 
 
-def _fields(text: str) -> Column:
+def _fields(text: Column) -> Column:
     def unescaped(field: Column) -> Column:
         return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
-    terminated = F.concat(F.rtrim(text, F.lit("\r")), F.lit(","))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    terminated = F.concat(without_return, F.lit(","))
     return F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), unescaped)
 
 

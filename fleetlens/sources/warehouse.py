@@ -13,6 +13,7 @@ Replaced files leave the table but stay on disk, so running readers are not dist
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from fleetlens.sources.folders import Location, escape_glob
 from fleetlens.sources.layout import Layout, partition_text, partition_values
 from fleetlens.sources.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 DATABASE_SETTING = "spark.fleetlens.database"
 DEFAULT_DATABASE = "fleet"
 _VERSION_PROPERTY = "fleetlens.version"
@@ -105,6 +108,8 @@ class StoredTable:
         The notes become visible together with the rows.
         """
         index = self._index()
+        if not index.version:
+            self._refuse_foreign_files()
         index.version += 1
         folder = f"write={index.version:06d}-{uuid.uuid4().hex[:8]}"
         self.layout.writer(rows).save((self.location / folder).path)
@@ -119,6 +124,7 @@ class StoredTable:
         index.writes.update(dict.fromkeys(written, folder))
         index.notes.update(notes or {})
         self._index_file(index.version).create_text(json.dumps(asdict(index)))
+        _log.info("wrote %d partitions of %s to %s", len(written), self.location.path, folder)
         self.register()
 
     def merge(
@@ -165,6 +171,11 @@ class StoredTable:
         folders = self.location.glob("write=*")
         return [(self.location / f).path for f in folders if f < next_write and f not in in_use]
 
+    def _refuse_foreign_files(self) -> None:
+        """Readers would take a new table for the whole folder, and miss the files already there."""
+        if not all(name.startswith(("_", ".", "write=")) for name in self.location.glob("*")):
+            raise FileExistsError(f"{self.location.path} already holds plain files")
+
     def _latest_version(self) -> int:
         names = (self.location / "_index").glob("*.json")
         return max((int(name.removesuffix(".json")) for name in names), default=0)
@@ -201,6 +212,12 @@ class Warehouse:
         """The output table of this name, written or not."""
         return StoredTable(self, name, layout or Layout())
 
+    def plain_folder(self, name: str) -> Location:
+        """A folder for files that other tools read directly. It must not be an output table's."""
+        if self.table(name).exists():
+            raise FileExistsError(f"{name} in {self.location.path} is already an output table")
+        return self.location / name
+
     def catalog_table(self, name: str) -> CatalogTable:
         """The catalog entry of this name in the warehouse's database."""
         create_database(self.database, self.location / "_database")

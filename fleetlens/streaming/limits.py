@@ -17,7 +17,7 @@ def keep_limit_alerts(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
     """Keep `limit_alerts`, every move between levels, and the `limit_readings` behind them.
 
     A late run can create or undo alerts after it, so these are worked out again from the batch's
-    earliest date on. Of the time before, only each limit's last reading is needed.
+    earliest date on. The level before that date is the one of each limit's last earlier alert.
     """
     readings, alerts = (
         warehouse.table(name, Layout(["check_date"])) for name in ("limit_readings", "limit_alerts")
@@ -29,9 +29,11 @@ def keep_limit_alerts(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
     def store(batch: DataFrame, _batch_id: int) -> None:
         readings.merge(dated(limit_readings(batch)), worst_per_run)
         earliest = dated(batch).agg(F.min("check_date")).first()[0] or date.max
-        is_affected, known = F.col("check_date") >= earliest, readings.read()
-        last_before = first_per_key(known.where(~is_affected), LIMIT_KEY, F.desc("checked_at"))
-        changes = dated(level_changes(known.where(is_affected).union(last_before)))
+        is_affected = F.col("check_date") >= earliest
+        known = readings.read().where(is_affected)
+        earlier_alerts = alerts.read(schema=known.schema).where(~is_affected)
+        last_alerts = first_per_key(earlier_alerts, LIMIT_KEY, F.desc("checked_at"))
+        changes = dated(level_changes(known.union(last_alerts)))
         alerts.write(changes.where(is_affected), alerts.partitions_since("check_date", earliest))
 
     run_stream(checks, alerts, store)

@@ -25,6 +25,11 @@ def test_options_get_the_types_of_the_parameters():
     assert parse(["p95_report", "in", "--count-overlaps-once"]).count_overlaps_once
 
 
+def test_given_settings_win_over_the_defaults(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "512k"
+
+
 def test_a_result_is_printed(spark, data, capsys):
     data.add(metric_archive=[archived("i-1", at(21), 70)], price_list=[rate("a", "m5.large", 1.0)])
     main(["max_report", data.path, "--cpu-threshold", "75"])
