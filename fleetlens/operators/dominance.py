@@ -1,9 +1,10 @@
 """Count the rows that beat each row on a cost and several merits, without pairing rows.
 
-Each merit becomes a rank. Of two different ranks, the lower has a 0 and the higher a 1 in the first
-bit where they differ, so every pair 'at least as good as' meets in exactly one cell: a bit position
-with the bits above it. A row joins a logarithmic number of cells per merit, and a running count
-over the cost inside each cell does the rest.
+The distinct values of a merit are ranked from 0, the best first, so 'at least as good' is a range
+of ranks that starts at 0. Such a range is the union of a few aligned blocks, here called cells: the
+first 6 ranks are the cells 0-3 and 4-5. Each row asks in the cells of its range and offers itself
+in the cells that hold its own rank, so it meets every row that is as good in exactly one cell. That
+is a logarithmic number of cells per merit, and a running count over the cost in each does the rest.
 """
 
 from collections.abc import Sequence
@@ -22,9 +23,8 @@ def find_better(
     greatest merits in turn, then the least name), or null.
     """
     columns = [group, name, cost, *merits]
-    ranked = rows.select(*columns).withColumn(
-        "_equals", F.count("*").over(Window.partitionBy(group, cost, *merits))
-    )
+    n_equal = F.count("*").over(Window.partitionBy(group, cost, *merits))
+    ranked = rows.select(*columns, n_equal.alias("_n_equal"))
     for merit in merits:
         ranked = ranked.join(_cells(rows, group, merit), [group, merit])
 
@@ -35,35 +35,39 @@ def find_better(
 
     no_dearer = Window.partitionBy(group, *(f"_cell_{merit}" for merit in merits)).orderBy(cost)
     offer = F.when(~F.col("_asks"), F.struct(cost, *(-F.col(merit) for merit in merits), name))
-    n_better = F.sum("_count") - F.col("_equals")
+    answers = entries.withColumns(
+        {"_n_as_good": F.count(offer).over(no_dearer), "_best": F.min(offer).over(no_dearer)}
+    )
+    n_better = F.sum("_n_as_good") - F.col("_n_equal")
     return (
-        entries.withColumns(
-            {"_count": F.count(offer).over(no_dearer), "_best": F.min(offer).over(no_dearer)}
-        )
-        .where("_asks")
-        .groupBy(*columns, "_equals")
+        answers.where("_asks")
+        .groupBy(*columns, "_n_equal")
         .agg(n_better.alias("n_better"), F.when(n_better > 0, F.min("_best")).alias("best"))
-        .drop("_equals")
+        .drop("_n_equal")
     )
 
 
 def _cells(rows: DataFrame, group: str, merit: str) -> DataFrame:
-    """For each distinct value of a merit, the cells where it offers itself and where it asks."""
+    """For each distinct value of a merit, the cells where it offers itself and where it asks.
+
+    A cell is (level, n): the first half of the n-th block of 2 ** (level + 1) ranks. A range has a
+    cell for each 1 bit of its length, and a rank lies in a cell for each of its 0 bits.
+    """
 
-    def cells_with_bit(rank: str, bit: int) -> Column:
-        levels = f"filter(sequence(0, length(bin(n)) - 1), level -> getbit({rank}, level) = {bit})"
-        return F.expr(f"transform({levels}, level -> struct(level, shiftright({rank}, level + 1)))")
+    def cells_with_bit(number: str, bit: int) -> Column:
+        levels = f"filter(sequence(0, length(bin(n_values)) - 1), l -> getbit({number}, l) = {bit})"
+        return F.expr(f"transform({levels}, l -> struct(l, shiftright({number}, l + 1)))")
 
     values = rows.select(group, merit).distinct()
     ranked = values.withColumns(
         {
-            "rank": F.row_number().over(Window.partitionBy(group).orderBy(F.desc(merit))),
-            "n": F.count("*").over(Window.partitionBy(group)),
+            "rank": F.row_number().over(Window.partitionBy(group).orderBy(F.desc(merit))) - 1,
+            "n_values": F.count("*").over(Window.partitionBy(group)),
         }
     )
     return ranked.select(
         group,
         merit,
-        cells_with_bit("rank - 1", 0).alias(f"_offers_{merit}"),
-        cells_with_bit("rank", 1).alias(f"_asks_{merit}"),
+        cells_with_bit("rank", 0).alias(f"_offers_{merit}"),
+        cells_with_bit("rank + 1", 1).alias(f"_asks_{merit}"),
     )

@@ -5,15 +5,14 @@ from equal bands of the points ordered by their mean, so the result is repeatabl
 than that simple split. Each step is one aggregate that returns k rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numbers import array_sum
 from fleetlens.operators.sequences import running_total
 from fleetlens.sources.scratch import materialize
 
-Centres = Sequence[Sequence[float]]
+Centres = list[list[float]]
 
 
 def kmeans(
@@ -31,30 +30,44 @@ def kmeans(
     if not n_points:
         return points.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
     k = min(k, n_distinct)
-    mean = F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))})").alias("mean")
-
-    level = F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x)")
-    ranked = running_total(points.withColumn("_level", level), [], ["_level", name], F.lit(1))
-    bands = ranked.groupBy(F.expr(f"(running - 1) * {k} DIV total")).agg(mean).collect()
-    centres, earlier = [band.mean for band in sorted(bands)], None
 
+    # `centres` are the means of the clusters that the `earlier` centres drew.
+    centres, earlier = _band_means(points, name, vector, width, k), None
     while True:
-        cluster = _nearest(vector, centres)
-        moved = cluster != _nearest(vector, earlier) if earlier else F.lit(True)
-        step = points.select(vector, cluster.alias("cluster_no"), moved.alias("moved"))
-        found = sorted(step.groupBy("cluster_no").agg(mean, F.count_if("moved")).collect())
-        if earlier and sum(n_moved for _, _, n_moved in found) <= unsettled_share * n_points:
+        assigned = points.withColumn("cluster_no", _nearest(vector, centres))
+        moved = F.col("cluster_no") != _nearest(vector, earlier) if earlier else F.lit(True)
+        means, n_moved = _cluster_means(assigned, vector, width, moved)
+        if earlier and n_moved <= unsettled_share * n_points:
             break
-        means = [row.mean for row in found]
         if len(means) == k:
             centres, earlier = means, centres
         else:
-            farthest = F.max(F.struct(F.array_min(_squared_distances(vector, means)), vector))
-            centres, earlier = [*means, points.agg(farthest[vector]).first()[0]], None
+            centres, earlier = [*means, _farthest_point(points, vector, means)], None
 
     distance = F.sqrt(F.element_at(_squared_distances(vector, centres), F.col("cluster_no")))
-    assigned = points.withColumn("cluster_no", _nearest(vector, earlier))
-    return assigned.withColumn("distance", distance)
+    settled = points.withColumn("cluster_no", _nearest(vector, earlier))
+    return settled.withColumn("distance", distance)
+
+
+def _band_means(points: DataFrame, name: str, vector: str, width: int, k: int) -> Centres:
+    levelled = points.withColumn("_level", array_sum(vector))
+    ranked = running_total(levelled, [], ["_level", name], F.lit(1))
+    banded = ranked.withColumn("cluster_no", F.expr(f"(running - 1) * {k} DIV total"))
+    return _cluster_means(banded, vector, width, F.lit(False))[0]
+
+
+def _cluster_means(
+    assigned: DataFrame, vector: str, width: int, counted: Column
+) -> tuple[Centres, int]:
+    """The means of the clusters that have points, and the number of points that are `counted`."""
+    mean = F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))}) AS mean")
+    found = assigned.groupBy("cluster_no").agg(mean, F.count_if(counted).alias("n")).collect()
+    return [cluster.mean for cluster in sorted(found)], sum(cluster.n for cluster in found)
+
+
+def _farthest_point(points: DataFrame, vector: str, centres: Centres) -> list[float]:
+    gap = F.array_min(_squared_distances(vector, centres))
+    return points.agg(F.max(F.struct(gap, vector))[vector]).first()[0]
 
 
 def _squared_distances(vector: str, centres: Centres) -> Column:

@@ -1,13 +1,14 @@
 """One least-squares fit per group, from a single aggregate."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A feature counts as explained by earlier ones if less than this share of its variance is left.
-_COLLINEAR = 1e-11
+# A mix of features with less variance than this is constant but for float error.
+_NEGLIGIBLE_VARIANCE = 1e-11
 
 
 def with_fitted_values(
@@ -15,34 +16,31 @@ def with_fitted_values(
 ) -> DataFrame:
     """Add the column `name`: the least-squares fit of `target` on a constant and the features.
 
-    The normal equations are solved by elimination on each group's covariances. A feature that adds
-    nothing to the earlier ones gets the coefficient 0, which leaves the fitted values as they are.
+    A group of any size is reduced to its means and covariances, and only those small normal
+    equations are solved in Python. Features, which should be of modest size, may be constant or
+    depend on each other: the slopes are then not unique, but the fitted values are.
     """
-    variables, last = [*features, target], len(features)
-    pairs = list(combinations_with_replacement(range(last + 1), 2))
-    model = rows.groupBy(*keys).agg(
-        *(F.avg(variable).alias(f"_mean{i}") for i, variable in enumerate(variables)),
-        *(F.var_pop(feature).alias(f"var{i}") for i, feature in enumerate(features)),
-        *(F.covar_pop(variables[i], variables[j]).alias(f"c{i}_{j}") for i, j in pairs),
+
+    @F.pandas_udf("array<double>")
+    def solve(left_sides: pd.Series, right_sides: pd.Series) -> pd.Series:
+        return pd.Series(map(_slopes, left_sides, right_sides))
+
+    moments = rows.groupBy(*keys).agg(
+        F.avg(target).alias("_target_mean"),
+        F.array(*map(F.avg, features)).alias("_means"),
+        F.array(*(F.covar_pop(a, b) for a in features for b in features)).alias("among"),
+        F.array(*(F.covar_pop(feature, target) for feature in features)).alias("with_target"),
     )
+    models = moments.select(
+        *keys, "_target_mean", "_means", solve("among", "with_target").alias("_slopes")
+    )
+    terms = (F.col("_slopes")[i] * (x - F.col("_means")[i]) for i, x in enumerate(features))
+    fitted = sum(terms, start=F.col("_target_mean"))
+    return rows.join(models, list(keys)).select(*rows.columns, fitted.alias(name))
+
 
-    def over_pivot(amount: str, p: int) -> str:
-        return f"if(c{p}_{p} > {_COLLINEAR} * var{p}, ({amount}) / c{p}_{p}, 0)"
-
-    for p in range(last):
-        model = model.withColumns(
-            {
-                f"c{i}_{j}": F.expr(f"c{i}_{j} - {over_pivot(f'c{p}_{i} * c{p}_{j}', p)}")
-                for i, j in pairs
-                if i > p
-            }
-        )
-    for p in reversed(range(last)):
-        rest = "".join(f" - c{p}_{j} * _slope{j}" for j in range(p + 1, last))
-        model = model.withColumn(f"_slope{p}", F.expr(over_pivot(f"c{p}_{last}{rest}", p)))
-
-    fitted = F.col(f"_mean{last}")
-    for i, feature in enumerate(features):
-        fitted += F.col(f"_slope{i}") * (feature - F.col(f"_mean{i}"))
-    terms = [column for column in model.columns if column.startswith(("_mean", "_slope"))]
-    return rows.join(model.select(*keys, *terms), list(keys)).withColumn(name, fitted).drop(*terms)
+def _slopes(among: np.ndarray, with_target: np.ndarray) -> np.ndarray:
+    """Solve the normal equations in the directions in which the features vary."""
+    variances, directions = np.linalg.eigh(among.reshape(len(with_target), -1))
+    varies = variances > _NEGLIGIBLE_VARIANCE
+    return directions[:, varies] @ (with_target @ directions[:, varies] / variances[varies])

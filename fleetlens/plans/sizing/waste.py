@@ -83,7 +83,7 @@ def top_waste(
 def best_savings(
     usage: DataFrame, offers: DataFrame, bandwidths: DataFrame, target_cpu: float = UNDERUSED_CPU
 ) -> DataFrame:
-    """Per account and action, the machines for which it saves most, and their monthly saving.
+    """Per account and action, the priced machines for which it saves most, and their saving.
 
     Of two actions that save the same, the one that changes less about the machine is taken.
     """
@@ -92,7 +92,7 @@ def best_savings(
     advice = {
         "downsize": downsize(usage, offers, target_cpu),
         "change_type": cheapest_fitting(usage, offers, bandwidths, target_cpu),
-        "switch_off": idle,
+        "switch_off": idle.where("monthly_saving IS NOT NULL"),
     }
     lists = (
         rows.selectExpr("instanceid", "monthly_saving", f"'{action}' AS action", f"{n} AS effort")

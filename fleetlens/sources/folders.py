@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -47,9 +47,13 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match the pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1
-        wanted = Location(self.spark, escape_glob(self.path)) / pattern
-        found = self._file_system.globStatus(wanted._hadoop_path) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches the pattern, if any does."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def data_files(self) -> list[str]:
         """The files at any depth below this folder that Spark would read, relative to it."""
@@ -102,6 +106,10 @@ class Location:
         finally:
             self._file_system.delete(draft._hadoop_path, True)
 
+    def _matches(self, pattern: str) -> Sequence:
+        wanted = Location(self.spark, escape_glob(self.path)) / pattern
+        return self._file_system.globStatus(wanted._hadoop_path) or []
+
     def _draft(self) -> "Location":
         parent = Location(self.spark, self.uri.rsplit("/", 1)[0])
         return parent / f"_draft-{uuid.uuid4().hex}"

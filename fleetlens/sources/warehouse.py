@@ -5,8 +5,8 @@ itself. So Spark writes to a new folder each time, and the table's partitions in
 then pointed at it. A small index file, created in between, marks the write as finished and names
 the folder of every partition, so the table is also found by a session with an empty catalog:
 
-    metrics/write=000001-9f2c41d0/statistic=Maximum/run_date=2025-03-31/region=us-east-1/part-...
-    metrics/_index/000001.json
+    metrics/write=000000001-9f2c41d0/statistic=Maximum/run_date=2025-03-31/region=us-east-1/
+    metrics/_index/000000001.json
 
 Replaced files leave the table but stay on disk, so running readers are not disturbed;
 `StoredTable.retired_folders` lists them for a retention job. A table has one writer at a time.
@@ -111,7 +111,7 @@ class StoredTable:
         if not index.version:
             self._refuse_foreign_files()
         index.version += 1
-        folder = f"write={index.version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"write={index.version:09d}-{uuid.uuid4().hex[:8]}"
         self.layout.writer(rows).save((self.location / folder).path)
 
         pattern = "/".join(f"{name}=*" for name in self.layout.partition_by)
@@ -167,7 +167,7 @@ class StoredTable:
     def retired_folders(self) -> list[str]:
         """The folders of earlier writes, finished or not, that hold no current partition."""
         index = self._index()
-        in_use, next_write = set(index.writes.values()), f"write={index.version + 1:06d}"
+        in_use, next_write = set(index.writes.values()), f"write={index.version + 1:09d}"
         folders = self.location.glob("write=*")
         return [(self.location / f).path for f in folders if f < next_write and f not in in_use]
 
@@ -177,15 +177,15 @@ class StoredTable:
             raise FileExistsError(f"{self.location.path} already holds plain files")
 
     def _latest_version(self) -> int:
-        names = (self.location / "_index").glob("*.json")
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        name = (self.location / "_index").last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _index(self, version: int | None = None) -> _Index:
         file = self._index_file(self._latest_version() if version is None else version)
         return _Index(**json.loads(file.read_text())) if file.exists() else _Index()
 
     def _index_file(self, version: int) -> Location:
-        return self.location / f"_index/{version:06d}.json"
+        return self.location / f"_index/{version:09d}.json"
 
 
 class Warehouse:

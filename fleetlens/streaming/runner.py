@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import StoredTable, Warehouse
@@ -10,6 +11,8 @@ from fleetlens.sources.warehouse import StoredTable, Warehouse
 # Set to a time such as '5 minutes', a job keeps running and looks for new files that often.
 INTERVAL_SETTING = "spark.fleetlens.stream.interval"
 
+BATCHES_PER_BLOCK = 100
+
 _LAST_BATCH = "last_batch"
 _BEFORE_FIRST_BATCH = -1
 
@@ -61,6 +64,16 @@ def batched_table(warehouse: Warehouse, name: str, *partition_by: str) -> Stored
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a batched table. A replay takes the place of the first attempt."""
-    numbered = rows.selectExpr("*", f"{batch_id}L AS batch_id")
-    table.write(numbered, replacing={"batch_id": [batch_id]})
+    """Add a batch's rows to a batched table. A replay takes the place of the first attempt.
+
+    To keep files few, each full block of earlier batches is rewritten once under its first id.
+    """
+
+    def write(rows: DataFrame, batch_ids: range) -> None:
+        numbered = rows.withColumn("batch_id", F.lit(batch_ids.start).cast("bigint"))
+        table.write(numbered, replacing={"batch_id": batch_ids})
+
+    write(rows, range(batch_id, batch_id + 1))
+    if batch_id > 0 and batch_id % BATCHES_PER_BLOCK == 0:
+        block = range(batch_id - BATCHES_PER_BLOCK, batch_id)
+        write(table.read({"batch_id": block}), block)

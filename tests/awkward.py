@@ -42,9 +42,9 @@ TAG_TEXTS = [
 ODD_READINGS = ["nan", "None", "", None, "inf", "1e999", "0x10", "1d", " 2.5 ", "+3", "-2", "1e-05"]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All tables, each shuffled, and with copies of some rows where rows may repeat."""
-    random = Random(7)
+    random = Random(seed)
     tables = {
         "metric_samples": _with_copies(_samples(random), random),
         "metric_archive": _with_copies(_archive(random), random),

@@ -144,8 +144,10 @@ def test_fitted_values_equal_least_squares_even_with_redundant_features(spark, r
         "constant": [(random.random(), 0.1, random.random()) for _ in range(9)],
         "collinear": [(x, 3 * x + 1, random.random()) for x in (0.1, 0.5, 0.7, 2.0)],
         "single": [(1.0, 2.0, 3.0)],
+        **{f"alike-{n}": [(0.1 * n, 0.7, random.random()) for _ in range(45)] for n in range(9)},
     }
     rows = [(key, *point) for key, points in groups.items() for point in points]
+    random.shuffle(rows)
     points = frame(spark, rows, "key string, a double, b double, y double")
     fitted = with_fitted_values(points, ["key"], [F.col("a"), F.col("b")], F.col("y"), "fit")
     for of_key in grouped(records(fitted), lambda row: row["key"]).values():

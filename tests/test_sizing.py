@@ -38,6 +38,17 @@ def test_upsizing_may_find_no_type(spark, data):
     assert tuples(advice, "instanceid", "target_type") == [("m5.2", "m5.4"), ("m5.8", None)]
 
 
+def test_savings_count_each_priced_machine_once(spark, data):
+    machines = {"idle": (1, "m5.8"), "underused": (14, "m5.8"), "unpriced": (1, "t9.none")}
+    for name, (cpu, size) in machines.items():
+        data.add(metric_archive=archived_series(name, at(21), [cpu] * 48, instancetype=size))
+    data.add(price_list=SIZES, network_docs=[make.network_doc(1, [5], instancetype="m5.2")])
+    assert tuples(jobs.savings_by_account(spark, data.path)) == [
+        ("1", "downsize", 1, 547.5),
+        ("1", "switch_off", 1, 730),
+    ]
+
+
 def test_a_reservation_that_only_breaks_even_is_not_bought(spark, data):
     half_hours = {"always": 10, "mostly": 4, "break-even": 3}
     for name, count in half_hours.items():

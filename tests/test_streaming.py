@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from fleetlens.streaming import jobs
+from fleetlens.streaming.runner import append_batch, batched_table
 from tests.awkward import awkward_tables
 from tests.builders import at, listing, sample, upload
 from tests.compare import assert_matches_sql, sql_records, tuples
@@ -49,6 +50,19 @@ def test_a_stream_survives_a_stop_after_each_of_its_writes(
     assert_matches_sql(result, data.path, job.__name__)
 
 
+def test_old_batches_are_folded_together_even_on_a_replay(spark, warehouse):
+    table = batched_table(warehouse, "events", "parity")
+    for batch_id in (0, 1, 2, 99, 100, 100, 101):
+        rows = spark.range(batch_id, batch_id + 1).selectExpr("id", "id % 2 AS parity")
+        append_batch(table, rows, batch_id)
+    assert dict(tuples(spark.table("fleet.events"), "id", "batch_id")) == {
+        **dict.fromkeys([0, 1, 2, 99], 0),
+        100: 100,
+        101: 101,
+    }
+    assert table.read().count() == 6
+
+
 def test_unusable_samples_are_set_aside_once(spark, data_dirs, output_dir, stop_at_write):
     with stop_at_write(2):
         jobs.stream_land_samples(spark, data_dirs["awkward"], output_dir)
