@@ -1,5 +1,6 @@
 """Stored tables that follow the archive as overlapping runs revise it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,7 +16,8 @@ from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import StoredTable, Warehouse
 
 _PERIOD_KEY = ["statistic", "instanceid", "period_time"]
-_VERSION_COLUMNS = ["run_date", "accountid", "az", "instancetype", "instancetags", *METRIC_COLUMNS]
+_LABELS = ["accountid", "az", "instancetype", "instancetags"]
+_VERSION_COLUMNS = ["run_date", *_LABELS, *METRIC_COLUMNS]
 
 
 def store_typed(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
@@ -31,19 +33,19 @@ def history_table(warehouse: Warehouse) -> StoredTable:
 
 
 def merge_new_runs(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
-    """Merge, oldest first, the runs that are new or have gained rows; returns the whole history.
+    """Merge, oldest first, the runs that are new or have changed; returns the whole history.
 
-    Each merge rewrites only the days that its run touches, and notes the run as done.
+    Each merge rewrites only the days that its run touches, and notes the run's fingerprint.
     """
     table = history_table(warehouse)
     merged = table.notes()
     for run in _runs_in(archive):
         folder = run_folder(run.statistic, run.run_date)
-        if merged.get(folder) != run.n_rows:
-            versions = _versions(on_all_cores(archive.where(F.col("file_path").startswith(folder))))
+        if merged.get(folder) != run.fingerprint:
+            incoming = _versions(on_all_cores(archive.where(F.col("file_path").startswith(folder))))
             touched = {"statistic": [run.statistic], "period_date": run.days}
-            both = table.read(touched, versions.schema).unionByName(versions)
-            table.write(_keep_latest(both), touched, notes={folder: run.n_rows})
+            rows = _keep_latest(table.read(touched, incoming.schema), incoming)
+            table.write(rows, touched, notes={folder: run.fingerprint})
     if table.exists():
         table.register()
     else:
@@ -52,10 +54,21 @@ def merge_new_runs(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     return table.read().select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
 
 
-def _rows_per_file_and_day(archive: DataFrame) -> DataFrame:
-    """The `count` per `file_path` and `day`, which is null if the period names no date."""
-    counts = archive.groupBy("file_path", _day_text().alias("day")).count()
-    return counts.withColumn("day", parse_date("day"))
+def _checksums(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `file_path` and `day`, the `n_rows` and a `checksum` of their keys and these columns."""
+    return (
+        archive.groupBy("file_path", _day_text().alias("day"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.hash("instanceid", "period_time", "file_path", *columns)).alias("checksum"),
+        )
+        .withColumn("day", parse_date("day"))
+    )
+
+
+def _fingerprint() -> Column:
+    """Aggregate of `_checksums`: a text that changes when the rows do, but not with their order."""
+    return F.concat_ws(" ", F.sum("n_rows"), F.sum("checksum")).alias("fingerprint")
 
 
 def _day_text() -> Column:
@@ -63,12 +76,12 @@ def _day_text() -> Column:
 
 
 def _runs_in(archive: DataFrame) -> list[Row]:
-    """Each run's `run_date`, `statistic`, `n_rows` and the `days` that it covers, oldest first."""
+    """Each run's `run_date`, `statistic`, `fingerprint` and `days`, oldest first."""
     path = run_path_parts("file_path")
     runs = (
-        _rows_per_file_and_day(archive)
+        _checksums(archive, [*_LABELS, *METRIC_COLUMNS])
         .groupBy(path["run_date"].alias("run_date"), path["statistic"].alias("statistic"))
-        .agg(F.sum("count").alias("n_rows"), F.collect_set("day").alias("days"))
+        .agg(_fingerprint(), F.collect_set("day").alias("days"))
     )
     return sorted(run for run in runs.collect() if run.run_date)
 
@@ -83,15 +96,18 @@ def _versions(archive: DataFrame) -> DataFrame:
     )
 
 
-def _keep_latest(versions: DataFrame) -> DataFrame:
+def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per period: the paths of the files that it was seen in, and the values of the greatest.
 
-    So neither the order of merges nor a repeated merge changes the result.
+    So neither the order of merges nor a repeated merge changes the result. A file that has been
+    rewritten under its path replaces its own earlier values.
     """
+    versions = stored.selectExpr("*", "0 AS arrival").union(incoming.selectExpr("*", "1"))
+    precedence = F.struct(F.array_max("file_paths"), "arrival")
     return (
         versions.groupBy(*_PERIOD_KEY, "period_date")
         .agg(
-            F.max_by(F.struct(*_VERSION_COLUMNS), F.array_max("file_paths")).alias("latest"),
+            F.max_by(F.struct(*_VERSION_COLUMNS), precedence).alias("latest"),
             F.array_distinct(F.flatten(F.collect_set("file_paths"))).alias("file_paths"),
         )
         .select(*_PERIOD_KEY, "period_date", "latest.*", "file_paths")
@@ -114,19 +130,20 @@ def daily_usage(periods: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_usage(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+def refresh_daily_usage(
+    warehouse: Warehouse, archive: DataFrame, since: date | None = None
+) -> DataFrame:
     """Bring the stored daily usage up to date with the archive; returns all of it.
 
-    The table notes each day's row count and files in the archive. Only days on which these have
-    changed are computed again; days that have left the archive stay as they are.
+    The table notes a fingerprint of each day's archive rows, and only days on which it has changed
+    are computed again. Days before `since`, and days that have left the archive, stay as they are.
     """
     table = warehouse.table("daily_usage", Layout(["usage_date"]))
-    per_day = (
-        _rows_per_file_and_day(of_statistic(archive, "Maximum"))
-        .groupBy("day")
-        .agg(F.concat_ws(" ", F.sum("count"), F.bit_xor(F.xxhash64("file_path"))))
-    )
-    states = {day.isoformat(): state for day, state in per_day.collect() if day}
+    if since is not None:
+        archive = archive.where(F.col("period_time") >= since.isoformat())
+    used = ["accountid", "instancetype", *(m for m in METRIC_COLUMNS if "credit" not in m)]
+    per_day = _checksums(of_statistic(archive, "Maximum"), used).groupBy("day").agg(_fingerprint())
+    states = {day.isoformat(): fingerprint for day, fingerprint in per_day.collect() if day}
 
     changed = sorted(day for day, _ in states.items() - table.notes().items())
     if changed or not table.exists():

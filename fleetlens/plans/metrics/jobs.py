@@ -112,7 +112,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fold overlapping runs into `metrics_history`, which holds each period once.
 
     The latest run's version of a period wins, in whatever order runs arrive. Runs are merged one
-    after another, and a restart skips those that are in the table and have not grown since.
+    after another, and a restart skips those that are in the table and have not changed since.
     """
     warehouse = Warehouse.for_job(spark, output_dir)
     return history.merge_new_runs(warehouse, read_table(spark, data_dir, "metric_archive"))
@@ -139,15 +139,15 @@ def append_run_to_history(
 
 
 def daily_usage_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Keep `daily_usage`, a row of CPU, disk and network figures per machine and day.
 
     Dashboards read it instead of the archive. A new run revises the days that it looks back on,
-    and only those days are computed and written again.
+    and only those days are computed and written again. With `since`, earlier days are not read.
     """
-    warehouse = Warehouse.for_job(spark, output_dir)
-    return history.refresh_daily_usage(warehouse, read_table(spark, data_dir, "metric_archive"))
+    archive = read_table(spark, data_dir, "metric_archive")
+    return history.refresh_daily_usage(Warehouse.for_job(spark, output_dir), archive, since)
 
 
 def validate_samples(

@@ -101,7 +101,10 @@ class CatalogTable:
             self.define(location, StructType([*columns, *keys]), layout)
         if partition_by and self.exists():
             root, folders = location.uri, {posixpath.dirname(file) for file in files}
-            self.set_partitions({as_partition(f, partition_by): f"{root}/{f}" for f in folders})
+            partitions = {as_partition(f, partition_by): f"{root}/{f}" for f in folders}
+            if len(partitions) < len(folders):
+                raise ValueError(f"{location.path} has two folders for one partition")
+            self.set_partitions(partitions)
 
     def _extend_to(self, schema: StructType) -> bool:
         """Add the columns that are new; False if others would have to change or go."""

@@ -12,6 +12,7 @@ from fleetlens.plans.metrics.samples import CPU, SAMPLE_KEY, is_usable, why_unus
 from fleetlens.plans.prices.offers import with_price
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.warehouse import Warehouse
 from fleetlens.streaming.runner import append_batch, batched_table, run_stream
 
@@ -82,6 +83,7 @@ def keep_low_cpu_watchlist(
     """Keep `low_cpu_watchlist`: the priced running machines that never reached the threshold.
 
     The state store remembers every machine's peak, so one that has left the list stays off it.
+    Each batch draws the list anew from these peaks, so it also follows the inventory and prices.
     """
     table = warehouse.table("low_cpu_watchlist")
     priced = with_price(running.withColumn("instancetype", F.col("instance_type")), offers)
@@ -92,14 +94,12 @@ def keep_low_cpu_watchlist(
         .agg(F.max("sample_value").alias("peak_cpu"), F.max("sampled_at").alias("last_sample"))
     )
 
-    def still_low(rows: DataFrame) -> DataFrame:
-        newest = first_per_key(rows, ["instance_id"], F.desc("peak_cpu"), F.desc("last_sample"))
-        return newest.where(F.col("peak_cpu") < cpu_threshold)
+    def store(all_peaks: DataFrame, _batch_id: int) -> None:
+        # The state is saved only as the batch is read, which a join with no machines would skip.
+        low = materialize(all_peaks.where(F.col("peak_cpu") < cpu_threshold))
+        table.write(machines.join(low, "instance_id"))
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        table.merge(machines.join(changed, "instance_id"), still_low)
-
-    run_stream(peaks, table, store, "update")
+    run_stream(peaks, table, store, "complete")
     return table.read()
 
 

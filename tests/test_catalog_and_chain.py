@@ -50,6 +50,14 @@ def test_a_refresh_drops_partitions_whose_files_are_gone(spark, data, landed):
     assert spark.sql("SHOW PARTITIONS fleet.metrics").count() == 1
 
 
+def test_two_folders_for_one_partition_are_refused(spark, data, landed):
+    folder = landed / "metrics/Maximum/2025/03/22"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"instanceid": ["b"]}), folder / "part-0.parquet")
+    with pytest.raises(ValueError, match="two folders"):
+        jobs.refresh_catalog(spark, data.path, str(landed))
+
+
 def test_a_restarted_chain_keeps_its_finished_stages(spark, data, warehouse, output_dir):
     data.add(
         metric_samples=[make.sample("a", at(30), 10)],

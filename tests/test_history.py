@@ -6,7 +6,7 @@ import pytest
 
 from fleetlens.plans.metrics import history, jobs
 from fleetlens.sources.tables import read_table
-from tests.builders import archived, at, sample
+from tests.builders import DataFolder, archived, at, sample
 from tests.compare import assert_matches_sql, files_of, tuples
 
 OLDER_RUN = [archived("a", at(18), 1, run_day=22), archived("a", at(21), 2, run_day=22)]
@@ -45,6 +45,21 @@ def test_a_new_run_rewrites_only_the_days_that_it_touches(spark, data, output_di
     assert files_of(jobs.daily_usage_rollup(spark, data.path, output_dir)) == files_of(usage)
 
 
+@pytest.mark.parametrize(
+    "job, column", [(jobs.upsert_metrics, "cpuutilization"), (jobs.daily_usage_rollup, "max_cpu")]
+)
+def test_a_run_that_was_collected_again_is_taken_in_again(spark, tmp_path, output_dir, job, column):
+    for cpu in (10, 20):
+        archive = DataFolder(tmp_path / str(cpu)).add(metric_archive=[archived("a", at(21), cpu)])
+        assert tuples(job(spark, archive, output_dir), column) == [(cpu,)]
+
+
+def test_the_rollup_can_leave_early_days_unread(spark, data, output_dir):
+    data.add(metric_archive=OLDER_RUN)
+    usage = jobs.daily_usage_rollup(spark, data.path, output_dir, since=date(2025, 3, 21))
+    assert tuples(usage, "usage_date") == [(date(2025, 3, 21),)]
+
+
 def test_the_typed_archive_is_stored_by_statistic_and_run_date(spark, data, output_dir):
     data.add(metric_archive=[*OLDER_RUN, archived("a", at(21), 5, file_path="elsewhere")])
     jobs.retype_metrics(spark, data.path, output_dir)

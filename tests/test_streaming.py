@@ -9,7 +9,7 @@ import pytest
 from fleetlens.streaming import jobs
 from fleetlens.streaming.runner import append_batch, batched_table
 from tests.awkward import awkward_tables
-from tests.builders import at, listing, sample, upload
+from tests.builders import at, listing, rate, sample, upload
 from tests.compare import assert_matches_sql, sql_records, tuples
 
 # Job: (the table that it streams, the number of tables that it writes in a batch).
@@ -94,6 +94,15 @@ def test_a_late_listing_does_not_revive_a_terminated_machine(spark, data, output
         assert jobs.stream_current_inventory(spark, data.path, output_dir).count() == n_left
 
 
+def test_the_watchlist_follows_the_inventory_between_restarts(spark, data, output_dir):
+    data.add(price_list=[rate("r1", "m5.large", 1.0)], metric_samples=[sample("a", at(25), 10)])
+    for day, state, expected in [(26, "pending", []), (27, "running", ["a"]), (28, "stopped", [])]:
+        data.add(instance_listings=[listing("a", at(day), state_name=state)])
+        data.add(metric_samples=[sample("other", at(day), 10)])
+        watchlist = jobs.stream_low_cpu_watchlist(spark, data.path, output_dir)
+        assert [name for (name,) in tuples(watchlist, "instance_id")] == expected
+
+
 def test_a_stream_may_start_before_its_first_file(spark, data, output_dir):
     Path(data.path, "metric_samples.parquet").mkdir(parents=True)
     assert jobs.stream_land_samples(spark, data.path, output_dir).count() == 0
