@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_date
 from fleetlens.functions.rates import mbps
-from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.metrics.samples import CPU, SAMPLE_KEY, is_usable, why_unusable, wide_periods
 from fleetlens.plans.prices.offers import with_price
 from fleetlens.sources.layout import Layout

@@ -46,6 +46,7 @@ def test_records_survive_a_cut_into_blocks_anywhere(spark, data, lines_per_block
 
 
 def test_a_record_that_is_cut_off_stays_in_lines(spark, data):
+    # Both files are made up for the test, and end inside quotes.
     data.add(price_lines=lines_of(1, 'a,b\n1,2\n3,"never\n\nclosed') + lines_of(2, 'a,"b'))
     headers, records = read_records(read_table(spark, data.path, "price_lines"), 0, 2)
     assert tuples(headers) == [(1, ["a", "b"])]

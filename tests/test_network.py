@@ -39,6 +39,7 @@ def test_landed_documents_hold_the_tools_values_unchanged(spark, data_dir, outpu
 
 
 def test_only_a_later_upload_replaces_the_stored_document(spark, data, warehouse, output_dir):
+    # The unreadable uploads are made up for the test.
     deliveries = [
         [upload(1, tool_output(1), at(26, 8)), upload(2, tool_output(2), at(27)), upload(3, "{")],
         [upload(4, tool_output(4), at(26, 9)), upload(5, "", at(26, 10))],
@@ -66,6 +67,7 @@ def test_discovered_fields_equal_a_walk_over_the_documents(spark, data_dir):
 
 
 def test_of_equal_member_names_the_last_counts(spark, data):
+    # Both texts are made up for the test; the second is not valid JSON.
     data.add(speed_tests=[upload(1, '{"end": "a", "end": [1, true]}'), upload(2, '{"end": NaN}')])
     assert tuples(jobs.infer_network_schema(spark, data.path), "field_path", "json_type") == [
         ("end", "array"),
@@ -87,12 +89,11 @@ def test_only_a_drop_that_lasts_to_the_end_is_throttling(spark, data):
     ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_predicted_bandwidth_beats_the_median_on_later_tests(spark, data_root, scale):
-    data_dir = str(data_root / scale)
+def judged_predictions(spark, data_dir: str) -> tuple[float, float]:
+    """The mean log error of the model on the later tests, and that of the training median."""
     rows = records(jobs.bandwidth_model(spark, data_dir))
     predicted = {(row["instance_type"], row["region_code"]): row["predicted_gbps"] for row in rows}
-    assert len(predicted) == len(sql_records(data_dir, "list_offers"))
+    assert len(rows) == len(predicted) == len(sql_records(data_dir, "list_offers"))
     assert all(0 < gbps < math.inf for gbps in predicted.values())
 
     training, held_out = [], []
@@ -102,12 +103,23 @@ def test_predicted_bandwidth_beats_the_median_on_later_tests(spark, data_root, s
         if offer in predicted and first["timesecs"] is not None:
             side = training if first["timesecs"] < at(21).timestamp() else held_out
             side.append((offer, max(row["bps"] for row in [first, *others]) / 1e9))
-    assert sum(row["n_train"] for row in rows) == len(training) >= 50
-    assert sum(row["n_eval"] for row in rows) == len(held_out) >= 20
+    for column, tests in [("n_train", training), ("n_eval", held_out)]:
+        counts = Counter({offer: row[column] for offer, row in zip(predicted, rows)})
+        assert counts == Counter(offer for offer, _ in tests)
 
     median = percentile([peak for _, peak in training], 50)
     error = fmean(abs(math.log(predicted[offer] / peak)) for offer, peak in held_out)
-    assert error < 0.5 * fmean(abs(math.log(median / peak)) for _, peak in held_out)
+    return error, fmean(abs(math.log(median / peak)) for _, peak in held_out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_predicted_bandwidth_beats_the_median_on_later_tests(spark, data_root, scale):
+    error, median_error = judged_predictions(spark, str(data_root / scale))
+    assert error < 0.5 * median_error
+
+
+def test_every_odd_offer_gets_a_prediction_and_right_counts(spark, data_dirs):
+    assert math.isfinite(judged_predictions(spark, data_dirs["awkward"])[0])
 
 
 def test_later_tests_do_not_influence_the_prediction(spark, data):

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlens.operators.assignment import assign_greedily
+from fleetlens.operators.change_points import last_shift
 from fleetlens.operators.components import connected_components
 from fleetlens.operators.correlation import correlated_pairs
 from fleetlens.operators.dominance import find_better
@@ -178,6 +179,28 @@ def test_correlated_pairs_are_found_across_tiles(spark, random):
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
 
 
+def test_the_best_step_equals_a_least_squares_fit_at_every_place(spark, random):
+    times = sorted(random.sample(range(90), 70))
+    slots = [time % 4 for time in times]
+    # A rising series is its own moving median, except at the ends, which are therefore level.
+    values = sorted(30.0 * (time >= 40) + random.random() for time in times)
+    values[:2], values[-2:] = [values[2]] * 2, [values[-3]] * 2
+
+    def fit(start: int) -> tuple[float, int, float]:
+        design = np.column_stack([np.eye(4)[slots], np.arange(70) >= start])
+        coefficients, (error,), *_ = np.linalg.lstsq(design, values)
+        return error, start, coefficients[-1]
+
+    _, start, size = min(map(fit, range(10, 61)))
+    rows = [(times, slots, values), ([0], [3], [1.0]), (times, slots, [7.0] * 70)]
+    series = frame(spark, rows, "time array<bigint>, slot array<int>, value array<double>")
+    shift = last_shift(*map(F.col, series.columns), min_shift=5, min_points=10)
+    assert tuples(series.select(shift.alias("shift")), "shift.*") == [
+        *[(0, 0, None, "none")] * 2,
+        (1, start, pytest.approx(size), "step"),
+    ]
+
+
 @given(st.lists(st.integers(0, 12), max_size=30))
 def test_best_fit_overfills_no_bin_and_leaves_no_two_that_fit_together(sizes):
     sizes.sort(reverse=True)

@@ -16,6 +16,7 @@ RATE_HEADER = ["RateCode", "EffectiveDate", "PricePerUnit"]
 
 @pytest.fixture
 def two_downloads(data) -> str:
+    """Two files with different headers. The malformed records are made up for the test."""
     first = download(
         1,
         ["SKU", "Pre Installed S/W", "PricePerUnit", "Clock Speed"],

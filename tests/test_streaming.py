@@ -73,6 +73,7 @@ def test_unusable_samples_are_set_aside_once(spark, data_dirs, output_dir, stop_
 
 
 def test_unreadable_tests_are_set_aside(spark, data, output_dir):
+    # This output, and the copy of it that is cut off, are made up for the test.
     repeated_name = '{"intervals": 1, "intervals": [{"sum": {"bits_per_second": 2e9}}]}'
     data.add(speed_tests=[upload(1, repeated_name), upload(2, repeated_name[:-1])])
     assert tuples(jobs.stream_network_report(spark, data.path, output_dir), "avg_gbps") == [(2,)]

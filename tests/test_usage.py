@@ -10,7 +10,7 @@ import pytest
 
 from fleetlens.plans.usage import jobs
 from tests.builders import archived_series, at, listing, sample
-from tests.compare import grouped, records, sql_records, tuples
+from tests.compare import grouped, percentile, records, sql_records, tuples
 
 
 def readings_by_machine(data_dir: str) -> dict[str, list[dict]]:
@@ -106,6 +106,21 @@ def test_lasting_shifts_are_told_from_cycles_and_spikes(spark, data):
     assert found["down-twice"]["regime_p95_cpu"] < 50 < found["down-twice"]["overall_p95_cpu"]
 
 
+def test_regime_figures_cover_exactly_the_readings_since_the_shift(spark, data_dir):
+    readings = readings_by_machine(data_dir)
+    rows = records(jobs.load_change_points(spark, data_dir))
+    assert sorted(row["instanceid"] for row in rows) == sorted(readings)
+    for row in rows:
+        own, start = readings[row["instanceid"]], row["regime_start"]
+        earlier = [reading["cpu"] for reading in own if reading["period_time"] < start]
+        present = [reading["cpu"] for reading in own if reading["period_time"] >= start]
+        assert bool(earlier) == (row["n_changes"] > 0) == (row["change_time"] is not None)
+        assert (row["regime_periods"], row["regime_peak_cpu"]) == (len(present), max(present))
+        assert row["regime_p95_cpu"] == percentile(present, 95)
+        assert row["overall_p95_cpu"] == percentile(present + earlier, 95)
+        assert row["earlier_avg_cpu"] == (pytest.approx(fmean(earlier)) if earlier else None)
+
+
 def test_a_listing_is_in_effect_for_48_hours_or_until_the_next(spark, data):
     times = [at(24, 23), at(25), at(26), at(28), at(28, second=1e-6)]
     data.add(
