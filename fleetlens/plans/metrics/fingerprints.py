@@ -1,0 +1,30 @@
+"""Fingerprints of archive rows, by which a job tells which runs or days it must do again."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetlens.functions.clock import parse_date
+
+
+def checksums(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `file_path` and `day`, the `n_rows` and a `checksum` of their keys and these columns."""
+    return (
+        archive.groupBy("file_path", day_text().alias("day"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.hash("instanceid", "period_time", "file_path", *columns)).alias("checksum"),
+        )
+        .withColumn("day", parse_date("day"))
+    )
+
+
+def fingerprint() -> Column:
+    """Aggregate of `checksums`: a text that changes when the rows do, but not with their order."""
+    return F.concat_ws(" ", F.sum("n_rows"), F.sum("checksum")).alias("fingerprint")
+
+
+def day_text() -> Column:
+    """The part of an archive row's period that names its day."""
+    return F.substring("period_time", 1, len("yyyy-MM-dd"))

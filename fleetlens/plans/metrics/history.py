@@ -1,16 +1,20 @@
-"""Stored tables that follow the archive as overlapping runs revise it."""
+"""The archive as typed tables: copied whole, merged without overlaps, or joined by new runs."""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import parse_date, utc_date
-from fleetlens.functions.numbers import nearest_rank
+from fleetlens.functions.clock import time_of_text, utc_date
 from fleetlens.functions.run_paths import run_folder, run_path_parts
 from fleetlens.operators.partitioning import on_all_cores
-from fleetlens.plans.metrics.archive import of_statistic, period_rows, typed_archive, well_formed
+from fleetlens.plans.metrics.archive import typed_archive, well_formed, with_readings
+from fleetlens.plans.metrics.fingerprints import checksums, fingerprint
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import StoredTable, Warehouse
@@ -20,6 +24,17 @@ _LABELS = ["accountid", "az", "instancetype", "instancetags"]
 _VERSION_COLUMNS = ["run_date", *_LABELS, *METRIC_COLUMNS]
 
 
+class _Run(NamedTuple):
+    statistic: str
+    run_date: date
+    fingerprint: str
+    days: list[date]
+
+    @property
+    def folder(self) -> str:
+        return run_folder(self.statistic, self.run_date)
+
+
 def store_typed(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Write the typed archive by statistic and run date; returns it as stored."""
     table = warehouse.table("typed_metrics", Layout(["statistic", "run_date"]))
@@ -32,130 +47,84 @@ def history_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("metrics_history", Layout(["statistic", "period_date"]))
 
 
-def merge_new_runs(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
-    """Merge, oldest first, the runs that are new or have changed; returns the whole history.
-
-    Each merge rewrites only the days that its run touches, and notes the run's fingerprint.
-    """
+def merge_new_runs(warehouse: Warehouse, archive: DataFrame, runs_per_step: int = 1) -> DataFrame:
+    """Merge, oldest first, the runs that are new or have changed; returns the whole history."""
     table = history_table(warehouse)
     merged = table.notes()
-    for run in _runs_in(archive):
-        folder = run_folder(run.statistic, run.run_date)
-        if merged.get(folder) != run.fingerprint:
-            incoming = _versions(on_all_cores(archive.where(F.col("file_path").startswith(folder))))
-            touched = {"statistic": [run.statistic], "period_date": run.days}
-            rows = _keep_latest(table.read(touched, incoming.schema), incoming)
-            table.write(rows, touched, notes={folder: run.fingerprint})
+    pending = [run for run in _runs_in(archive) if merged.get(run.folder) != run.fingerprint]
+    for _, of_one_statistic in groupby(pending, key=lambda run: run.statistic):
+        runs = list(of_one_statistic)
+        for start in range(0, len(runs), runs_per_step):
+            _merge_runs(table, archive, runs[start : start + runs_per_step])
     if table.exists():
         table.register()
     else:
-        table.write(_versions(archive.limit(0)))
+        table.write(_history_of(archive.limit(0)))
     n_versions = F.size("file_paths").alias("n_versions")
     return table.read().select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
 
 
-def _checksums(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per `file_path` and `day`, the `n_rows` and a `checksum` of their keys and these columns."""
-    return (
-        archive.groupBy("file_path", _day_text().alias("day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(F.hash("instanceid", "period_time", "file_path", *columns)).alias("checksum"),
-        )
-        .withColumn("day", parse_date("day"))
-    )
-
-
-def _fingerprint() -> Column:
-    """Aggregate of `_checksums`: a text that changes when the rows do, but not with their order."""
-    return F.concat_ws(" ", F.sum("n_rows"), F.sum("checksum")).alias("fingerprint")
-
+def _merge_runs(table: StoredTable, archive: DataFrame, runs: Sequence[_Run]) -> None:
+    """Rewrite only the days that these runs of one statistic touch, and note the runs as merged."""
+    in_runs = reduce(or_, (F.col("file_path").startswith(run.folder) for run in runs))
+    incoming = _history_of(archive.where(in_runs))
+    days = {day for run in runs for day in run.days}
+    touched = {"statistic": [runs[0].statistic], "period_date": days}
+    rows = _keep_latest(table.read(touched, incoming.schema), incoming)
+    table.write(rows, touched, notes={run.folder: run.fingerprint for run in runs})
 
-def _day_text() -> Column:
-    return F.substring("period_time", 1, len("yyyy-MM-dd"))
 
-
-def _runs_in(archive: DataFrame) -> list[Row]:
-    """Each run's `run_date`, `statistic`, `fingerprint` and `days`, oldest first."""
+def _runs_in(archive: DataFrame) -> list[_Run]:
+    """The runs in the archive, by statistic and then oldest first."""
     path = run_path_parts("file_path")
     runs = (
-        _checksums(archive, [*_LABELS, *METRIC_COLUMNS])
+        checksums(archive, [*_LABELS, *METRIC_COLUMNS])
         .groupBy(path["run_date"].alias("run_date"), path["statistic"].alias("statistic"))
-        .agg(_fingerprint(), F.collect_set("day").alias("days"))
+        .agg(fingerprint(), F.collect_set("day").alias("days"))
     )
-    return sorted(run for run in runs.collect() if run.run_date)
+    return sorted(_Run(**run.asDict()) for run in runs.collect() if run.run_date)
 
 
-def _versions(archive: DataFrame) -> DataFrame:
-    """Archive rows in the form of the history, where their path and period can be read."""
-    return typed_archive(well_formed(archive)).select(
-        *_PERIOD_KEY,
-        utc_date("period_time").alias("period_date"),
-        *_VERSION_COLUMNS,
-        F.array("file_path").alias("file_paths"),
+def _history_of(runs: DataFrame) -> DataFrame:
+    """Per period in runs of one statistic: its files' paths, and the values of the greatest."""
+    periods = (
+        well_formed(runs)
+        .groupBy("instanceid", time_of_text("period_time").alias("period_time"))
+        .agg(
+            F.max_by(F.struct(*_LABELS, *METRIC_COLUMNS), "file_path").alias("latest"),
+            F.collect_set("file_path").alias("file_paths"),
+        )
+    )
+    path = run_path_parts(F.array_max("file_paths"))
+    dates = {"period_date": utc_date("period_time"), "run_date": path["run_date"]}
+    return (
+        with_readings(periods.select("*", "latest.*"))
+        .withColumns({"statistic": path["statistic"], **dates})
+        .select(*_PERIOD_KEY, "period_date", *_VERSION_COLUMNS, "file_paths")
     )
 
 
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per period: the paths of the files that it was seen in, and the values of the greatest.
+    """Unite two histories of one statistic: all paths of a period, and the values of the greatest.
 
     So neither the order of merges nor a repeated merge changes the result. A file that has been
     rewritten under its path replaces its own earlier values.
     """
-    versions = stored.selectExpr("*", "0 AS arrival").union(incoming.selectExpr("*", "1"))
-    precedence = F.struct(F.array_max("file_paths"), "arrival")
-    return (
-        versions.groupBy(*_PERIOD_KEY, "period_date")
-        .agg(
-            F.max_by(F.struct(*_VERSION_COLUMNS), precedence).alias("latest"),
-            F.array_distinct(F.flatten(F.collect_set("file_paths"))).alias("file_paths"),
-        )
-        .select(*_PERIOD_KEY, "period_date", "latest.*", "file_paths")
+    keys = ["instanceid", "period_time"]
+    rest = F.struct(*stored.drop(*keys).columns)
+    both = stored.select(*keys, rest.alias("old")).join(
+        incoming.select(*keys, rest.alias("new")), keys, "full"
     )
-
-
-def daily_usage(periods: DataFrame) -> DataFrame:
-    """CPU, disk and network figures per machine and day."""
-    # Shuffling first is cheaper: before it, each row would become a percentile buffer of its own.
-    by_machine = periods.repartition("instanceid")
-    return by_machine.groupBy("instanceid", utc_date("period_time").alias("usage_date")).agg(
-        F.max_by("instancetype", "period_time").alias("instancetype"),
-        F.count("*").cast("int").alias("n_periods"),
-        F.count("cpu").cast("int").alias("n_cpu"),
-        F.max("cpu").alias("max_cpu"),
-        F.avg("cpu").alias("avg_cpu"),
-        nearest_rank("cpu", 95).alias("p95_cpu"),
-        F.max("iops").alias("max_iops"),
-        F.max("mbps").alias("max_mbps"),
+    old_wins = "new IS NULL OR array_max(old.file_paths) > array_max(new.file_paths)"
+    all_paths = F.coalesce(F.array_union("old.file_paths", "new.file_paths"), "file_paths")
+    return (
+        both.withColumn("winner", F.expr(f"if({old_wins}, old, new)"))
+        .select("*", "winner.*")
+        .withColumn("file_paths", all_paths)
+        .select(*stored.columns)
     )
 
 
-def refresh_daily_usage(
-    warehouse: Warehouse, archive: DataFrame, since: date | None = None
-) -> DataFrame:
-    """Bring the stored daily usage up to date with the archive; returns all of it.
-
-    The table notes a fingerprint of each day's archive rows, and only days on which it has changed
-    are computed again. Days before `since`, and days that have left the archive, stay as they are.
-    """
-    table = warehouse.table("daily_usage", Layout(["usage_date"]))
-    if since is not None:
-        archive = archive.where(F.col("period_time") >= since.isoformat())
-    used = ["accountid", "instancetype", *(m for m in METRIC_COLUMNS if "credit" not in m)]
-    per_day = _checksums(of_statistic(archive, "Maximum"), used).groupBy("day").agg(_fingerprint())
-    states = {day.isoformat(): fingerprint for day, fingerprint in per_day.collect() if day}
-
-    changed = sorted(day for day, _ in states.items() - table.notes().items())
-    if changed or not table.exists():
-        # The lower bound lets the scan skip the files of older runs.
-        touched = (F.col("period_time") >= min(changed, default="")) & _day_text().isin(changed)
-        usage = daily_usage(period_rows(archive.where(touched))).hint("rebalance", "usage_date")
-        table.write(usage, replacing={"usage_date": changed}, notes=states)
-    else:
-        table.register()
-    return table.read()
-
-
 def underuse_changes(history: DataFrame, cpu_threshold: float) -> DataFrame:
     """Per machine, whether the rows marked `is_new` put it on or take it off the underused list."""
     was_low, is_low = F.col("old_peak_cpu") < cpu_threshold, F.col("peak_cpu") < cpu_threshold

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.clock import as_utc
 from fleetlens.functions.run_paths import run_folder
 from fleetlens.plans.inputs import read_samples_and_listings
-from fleetlens.plans.metrics import collector, history, quality, samples, sketches, text_export
+from fleetlens.plans.metrics import (
+    collector,
+    daily,
+    history,
+    quality,
+    samples,
+    sketches,
+    text_export,
+)
 from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME, STANDARD, Collection
 from fleetlens.plans.thresholds import UNDERUSED_CPU
 from fleetlens.sources.schemas import METRIC_COLUMNS
@@ -108,14 +116,17 @@ def retype_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return history.store_typed(warehouse, read_table(spark, data_dir, "metric_archive"))
 
 
-def upsert_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_per_step: int = 1
+) -> DataFrame:
     """Fold overlapping runs into `metrics_history`, which holds each period once.
 
     The latest run's version of a period wins, in whatever order runs arrive. Runs are merged one
-    after another, and a restart skips those that are in the table and have not changed since.
+    after another, and a restart skips those that are in the table and have not changed since. A
+    first load of a long archive is faster with more `runs_per_step`.
     """
-    warehouse = Warehouse.for_job(spark, output_dir)
-    return history.merge_new_runs(warehouse, read_table(spark, data_dir, "metric_archive"))
+    archive = read_table(spark, data_dir, "metric_archive")
+    return history.merge_new_runs(Warehouse.for_job(spark, output_dir), archive, runs_per_step)
 
 
 def append_run_to_history(
@@ -147,7 +158,7 @@ def daily_usage_rollup(
     and only those days are computed and written again. With `since`, earlier days are not read.
     """
     archive = read_table(spark, data_dir, "metric_archive")
-    return history.refresh_daily_usage(Warehouse.for_job(spark, output_dir), archive, since)
+    return daily.refresh_daily_usage(Warehouse.for_job(spark, output_dir), archive, since)
 
 
 def validate_samples(

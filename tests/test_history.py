@@ -22,6 +22,11 @@ def test_the_latest_run_wins_whole_in_any_order_of_arrival(spark, data, output_d
     assert tuples(merged, *COLUMNS) == MERGED
 
 
+def test_several_runs_can_be_merged_in_one_step(spark, data_dirs):
+    merged = jobs.upsert_metrics(spark, data_dirs["awkward"], runs_per_step=3)
+    assert_matches_sql(merged, data_dirs["awkward"], "upsert_metrics")
+
+
 def test_merging_goes_on_after_a_stop(spark, data, warehouse, output_dir, stop_at_write):
     data.add(metric_archive=OLDER_RUN + NEWER_RUN)
     with stop_at_write(2):
