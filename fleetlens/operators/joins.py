@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MICROS
+from fleetlens.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -47,4 +48,6 @@ def join_on_spans(
         moment >= F.col("span_start"),
         moment < F.col("span_end"),
     ]
-    return events.join(copies, matches, how).drop("_key", "_block", "span_start", "span_end")
+    # Spark's own estimate overlooks the copying, so it might broadcast far more than it expects.
+    joined = events.join(broadcast_if_small(materialize(copies)), matches, how)
+    return joined.drop("_key", "_block", "span_start", "span_end")

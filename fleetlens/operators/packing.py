@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.rows import top_per_key
 from fleetlens.operators.sequences import running_total
-from fleetlens.sources.scratch import materialize
+from fleetlens.sources.scratch import materialize, materialize_as_table
 
 ITEMS_PER_SHARD = 2_000
 
@@ -42,7 +42,7 @@ def pack(
             break
         merged = _pack_shards(loose, keys, capacity, items_per_shard, seed)
         moves = merged.select(*keys, F.col("item").alias("bin"), F.col("bin").alias("new_bin"))
-        placed = materialize(
+        placed = materialize_as_table(
             placed.join(moves, [*keys, "bin"], "left").select(
                 *keys, "item", "size", F.coalesce("new_bin", "bin").alias("bin")
             )

@@ -37,6 +37,7 @@ def in_effect(listings: DataFrame, *attributes: str) -> DataFrame:
         listings.select("instance_id", "listed_at", *attributes)
         .distinct()
         .withColumns({"span_start": listed, "span_end": F.least(replaced, too_old)})
+        .drop("listed_at")
     )
 
 

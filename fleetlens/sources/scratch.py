@@ -5,9 +5,12 @@ Nothing is kept on an executor's own disk, so a job survives the loss of any exe
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.sources.folders import escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,3 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, for plans that use them more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a loop that joins its own result again and again.
+
+    A checkpoint keeps Spark's size estimate, which every join multiplies, until after a dozen
+    passes planning alone takes minutes. A written table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, f"rows_{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -64,7 +64,7 @@ def land_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
         if table.exists():
             dates = [row.sample_date for row in batch.select("sample_date").distinct().collect()]
             landed = table.read({"sample_date": dates}).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(landed, SAMPLE_KEY, "anti")
+            fresh = fresh.join(landed.hint("merge"), [*SAMPLE_KEY, "sample_date"], "anti")
         append_batch(table, fresh, batch_id)
 
     judged = samples.withColumns({"sample_date": utc_date("sampled_at"), "verdict": why_unusable()})

@@ -241,6 +241,13 @@ def test_parallel_assignment_equals_the_greedy_walk(spark, random):
     assert tuples(assigned, "item", "place") == sorted(expected.items())
 
 
+def test_assignment_ends_when_every_place_takes_a_pass_of_its_own(spark):
+    options = [(item, place, 100 - place, 1) for item in range(18) for place in range(18)]
+    rows = frame(spark, options, "item int, place int, gain int, capacity int")
+    assigned = assign_greedily(rows, "item", ["place"])
+    assert tuples(assigned, "item", "place") == [(n, n) for n in range(18)]
+
+
 @pytest.mark.parametrize("n_copies, k, sizes", [(40, 3, [1, 1, 40]), (1, 6, [1, 1, 1])])
 def test_kmeans_leaves_no_cluster_empty(spark, n_copies, k, sizes):
     vectors = [[5.0, 5.0]] * n_copies + [[0.0, 10.0], [10.0, 0.0]]
