@@ -21,8 +21,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot account or machine is worth splitting even at the price of one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches are a few kilobytes each, so a task can hold thousands before it has to sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task can hold a sketch for every hour or machine type, and so need not sort its samples.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Telemetry compresses to about five bytes a row, so even a small file holds a lot of work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

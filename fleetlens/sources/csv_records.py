@@ -13,7 +13,7 @@ from fleetlens.functions import with_column_once
 from fleetlens.sources.folders import escape_glob
 from fleetlens.sources.scratch import materialize
 
-LINES_PER_BLOCK = 50_000
+LINES_PER_BLOCK = 5_000
 
 # One field and the comma after it. The group is the field without the quotes around it.
 _FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
