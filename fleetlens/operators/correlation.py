@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.scratch import materialize
 
+# A tile holds about this many series, or fewer if they are long.
 SERIES_PER_TILE = 1_000
+POINTS_PER_TILE = 4_000_000
 _PAIRS_PER_STEP = 2_000
 
 
@@ -34,10 +36,11 @@ def correlated_pairs(
     """
     can_pass = f"size(time) >= {min_common} AND array_min(value) < array_max(value)"
     series = materialize(series.select(*keys, "name", "time", "value").where(can_pass))
-    groups = series.groupBy(*keys).count().where("count > 1")
+    n_series, n_points = F.count("*"), F.sum(F.size("time"))
+    n_tiles = F.ceil(F.greatest(n_series / series_per_tile, n_points / POINTS_PER_TILE))
+    groups = series.groupBy(*keys).agg(n_series.alias("n_series"), n_tiles.alias("n_tiles"))
     tiled = (
-        series.join(groups, list(keys))
-        .withColumn("n_tiles", F.ceil(F.col("count") / series_per_tile))
+        series.join(groups.where("n_series > 1"), list(keys))
         .withColumn("tile", F.pmod(F.xxhash64("name"), "n_tiles"))
         .withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
         .selectExpr(

@@ -57,7 +57,10 @@ def usable_samples(samples: DataFrame, *metrics: str) -> DataFrame:
 
 
 def period_statistics(samples: DataFrame, period_minutes: int = 60) -> DataFrame:
-    """All five statistics per machine, metric and period. A redelivered sample counts once."""
+    """All five statistics per machine, metric and period. A redelivered sample counts once.
+
+    One shuffle serves both steps, unless a period is so hot that its samples must be spread out.
+    """
     keys, period = ["instance_id", "metric_name", "period_time"], _period(period_minutes)
     usable = usable_samples(samples).select("*", period)
     if spreads_evenly(samples, "instance_id", period):

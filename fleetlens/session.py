@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot account or machine is worth splitting even at the price of one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Copies of one row compress so well that their partition would not look large otherwise.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A task can hold a sketch for every hour or machine type, and so need not sort its samples.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Telemetry compresses to about five bytes a row, so even a small file holds a lot of work.
