@@ -34,6 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: each numbered node's least connected node, after adding these links."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node to the least node that its smaller neighbour knows."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
@@ -61,11 +71,6 @@ def _shorten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         names = pc.unique(pa.concat_arrays(batch.columns)).sort()
         left, right = (pc.index_in(side, names).to_numpy() for side in batch.columns)
-        root = np.arange(len(names))
-        while (root[left] != root[right]).any():
-            ends = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, ends[1], ends[0])
-            while (root != root[root]).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(names)), left, right)
         linked = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch([names.take(linked), names.take(root[linked])], schema=batch.schema)
