@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.chunks import tokenizer_file
 from fleetlens.llm.decontamination import find_contamination
+from fleetlens.llm.embedding_dedup import link_embeddings
+from fleetlens.llm.jaccard_join import jaccard_join
 from fleetlens.llm.language_id import identify_languages, train_language_model
+from fleetlens.llm.packing import pack
 from fleetlens.llm.substring_dedup import remove_repeated_passages
 from fleetlens.llm.tables import read_corpus_table
 from fleetlens.llm.token_counts import count_tokens
+from fleetlens.llm.token_ids import cut_into_pieces
 from fleetlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, with_rules
 
 URL_RULES = (
@@ -20,6 +24,13 @@ URL_RULES = (
 )
 
 
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, ngram: int = 5
+) -> DataFrame:
+    """Give each document its class of near duplicates and its number of links."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), threshold, ngram)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the longest rule that fits or else by its path template.
 
@@ -37,18 +48,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     labelled = identify_languages(docs, train_language_model(docs.where("NOT held_out")))
-    return labelled.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+    n_spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", n_spans)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """Count the words of each document that repeat an earlier passage, and hash the others."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return remove_repeated_passages(docs, window).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, threshold: float = 0.93
+) -> DataFrame:
+    """Link the vectors of equal label whose cosine reaches the threshold, and keep one of each."""
+    return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +81,24 @@ def document_token_counts(
     )
 
 
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, and list where each piece lies."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_plan(
+    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2
+) -> DataFrame:
+    """A row per piece of the documents, with a checksum in the place of its ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = cut_into_pieces(docs, tokenizer, capacity, end_id).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    )
+    return pack(pieces, capacity)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """Count the words that each document shares with benchmark items, and hash those items' ids."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

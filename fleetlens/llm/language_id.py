@@ -55,7 +55,8 @@ _DOCS_PER_GROUP = 500
 # Bytes of text times languages that are scored at once.
 _SCORED_AT_ONCE = 16 << 20
 
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_SPANS = "array<struct<start: long, end: long, lang: string>>"
+_RESULT = f"lang_pred string, score double, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,9 @@ def train_language_model(
     They are chosen by a hash of the id. Rows without a label or without a letter teach nothing.
     """
     labelled = docs.select(
-        F.xxhash64(id_column).alias("draw"), F.col(label).alias("lang"), valid_text(text).alias("text")
+        F.xxhash64(id_column).alias("draw"),
+        F.col(label).cast("string").alias("lang"),
+        valid_text(text).alias("text"),
     ).where(F.col("lang") != UNDETERMINED)
     sizes = materialize(labelled.groupBy("lang").count())
     if sizes.count() > MAX_LANGUAGES:

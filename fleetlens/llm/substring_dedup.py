@@ -14,7 +14,6 @@ share costs a shard one entry per block. The three steps share one shuffle of th
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,11 +73,10 @@ def remove_repeated_passages(
         .groupBy("shard")
         .applyInArrow(lambda sketches: _estimated_repeats(sketches, width_bits), _ENTRIES)
     )
-    send = partial(_suspect_windows, window=window, shards=shards)
     repeats = (
         blocks()
         .cogroup(suspects.groupBy("block"))
-        .applyInArrow(lambda block, entries: send(block, entries), _WINDOWS)
+        .applyInArrow(lambda block, found: _suspect_windows(block, found, window, shards), _WINDOWS)
         .groupBy("shard")
         .applyInArrow(_later_occurrences, "block long, word array<int>")
     )
@@ -87,7 +85,7 @@ def remove_repeated_passages(
         .cogroup(repeats.groupBy("block"))
         .applyInArrow(
             lambda block, found: _cut(block, found, window),
-            StructType([*rows.schema.toNullable(), *added]),
+            StructType([*rows.schema, *added]),
         )
     )
     return cut.toDF(*docs.columns, *added.names)
@@ -105,7 +103,8 @@ def count_min_estimates(entries: np.ndarray, width_bits: int) -> np.ndarray:
 def _sketch(block: pa.Table, window: int, shards: int) -> pa.Table:
     """A block's sketch in sparse form: an entry for each increment, with counts capped at two."""
     words = Words(block["text"])
-    addresses = np.sort(_addresses(words.window_hashes(words.window_starts(window), window), shards))
+    hashes = words.window_hashes(words.window_starts(window), window)
+    addresses = np.sort(_addresses(hashes, shards))
     addresses = np.append(addresses[:2], addresses[2:][addresses[2:] != addresses[:-2]])
     sketch = _bundle("shard", addresses >> 32, entries=addresses.astype(np.int32))
     return _from("block", block, sketch)
