@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import for_hot_keys
 from fleetlens.sources.scratch import materialize
 
 
@@ -46,13 +47,13 @@ def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node to the least node that its smaller neighbour knows."""
-    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = for_hot_keys(links.groupBy("node").agg(F.min("root")).toDF("root", "least"))
     return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = for_hot_keys(links.groupBy("node").agg(F.min("root").alias("least")))
     relinked = links.join(least, "node").selectExpr(
         "if(root = least, node, root) AS node", "least AS root"
     )

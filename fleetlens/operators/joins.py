@@ -21,6 +21,15 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return side.hint("broadcast" if size <= max_bytes else "merge")
 
 
+def for_hot_keys(totals: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows of which one key may hold very many.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    An aggregate is already partitioned by its keys, so this makes Spark forget that.
+    """
+    return totals.select(F.inline(F.array(F.struct("*"))))
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
