@@ -4,12 +4,12 @@ It follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity J
 becomes a set of MinHash tokens. A run starts with all sets in one bucket, and splits it on
 1 / threshold sampled tokens on average, so that a similar pair is expected to stay together in one
 of the new buckets. Large buckets are split again and small ones are compared by brute force. Runs
-are repeated until a pair at the threshold is found with the target probability.
+are repeated until a pair at the threshold is found with the target probability. Buckets are split
+by shuffles until they fit a task, and within that task from then on.
 
 The sets that this connects are then compared exactly, on all their n-grams.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -20,17 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import as_lists, in_slices, mix, offsets_of, owners, run_starts
+from fleetlens.llm.chosen_paths import TOKENS, ChosenPaths
 from fleetlens.llm.frames import valid_text, with_text_columns
 from fleetlens.llm.links import LINKS, TILE, classes, collapse_copies, count_links, in_tiles, sides
 from fleetlens.llm.words import Words
-from fleetlens.operators.components import connected_components, merge_roots
+from fleetlens.operators.components import connected_components
+from fleetlens.operators.joins import for_hot_keys
 from fleetlens.sources.scratch import materialize
 
-TOKENS = 128
-
 _SPLITS_PER_SHUFFLE = 3
-# A pair is a candidate unless its tokens agree by this many standard deviations too little.
-_MARGIN = 4.5
 _TILE_SHINGLES = 500_000
 _MATRIX_COLUMNS = 4096
 
@@ -44,6 +42,7 @@ def jaccard_join(
     text: str = "text",
     bucket_limit: int = 64,
     max_depth: int = 9,
+    task_sets: int = 10_000,
     tile_rows: int = 1000,
 ) -> DataFrame:
     """One row per id with `class_id`, `n_links` and `kept`.
@@ -67,9 +66,8 @@ def jaccard_join(
     embedded = embedded.withColumn("fingerprint", F.when(F.col("size") > 0, F.col("fingerprint")))
     fingerprints, sets = collapse_copies(embedded.drop("text"))
 
-    runs = runs_for_recall(recall, threshold, max_depth)
-    small, crowded = _buckets(sets.select("id", "tokens"), threshold, runs, bucket_limit, max_depth)
-    candidates = _brute_force(small, sets, threshold).union(crowded.select("id", "least"))
+    paths = ChosenPaths(threshold, bucket_limit, max_depth)
+    candidates = _candidates(sets.select("id", "tokens"), paths, paths.runs_for(recall), task_sets)
     groups = connected_components(candidates).toDF("id", "group")
     groups = groups.union(groups.select("group", "group").distinct())
     members = materialize(groups.join(sets.drop("tokens"), "id"))
@@ -86,26 +84,6 @@ def jaccard_join(
     )
 
 
-def runs_for_recall(recall: float, threshold: float, depth: int) -> int:
-    """The least number of runs that keeps a pair at the threshold together to `depth` so often.
-
-    The buckets that hold a pair are a branching process. Its chance to die out is averaged over the
-    number of tokens on which the pair happens to agree.
-    """
-    agreeing = np.arange(TOKENS + 1)
-    chances = threshold**agreeing * (1 - threshold) ** (TOKENS - agreeing)
-    chances = chances * [float(math.comb(TOKENS, n)) for n in agreeing]
-    extra, whole = math.modf(1 / threshold)
-    lost = np.zeros(TOKENS + 1)
-    for _ in range(depth):
-        branch_lost = 1 - agreeing / TOKENS * (1 - lost)
-        lost = branch_lost**whole * (1 - extra + extra * branch_lost)
-    for runs in range(1, 10_000):
-        if chances @ lost**runs <= 1 - recall:
-            return runs
-    raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
-
-
 def _shingles(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     return Words(pc.utf8_lower(texts)).shingles(ngram)
 
@@ -123,69 +101,64 @@ def _embed(batches: Iterator[pa.Array], ngram: int) -> Iterator[dict]:
         yield {"size": sizes, "tokens": as_lists(tokens.ravel(), offsets)}
 
 
-def _buckets(
-    sets: DataFrame, threshold: float, runs: int, limit: int, max_depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The (id, path, least id) in all small buckets, and in those that stayed large.
+def _candidates(sets: DataFrame, paths: ChosenPaths, runs: int, task_sets: int) -> DataFrame:
+    """Links (id, least) that connect the sets which may be similar.
 
     All runs descend together, a few levels per shuffle. A set that is alone in a bucket leaves it.
     """
-    paths = sets.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(runs))))
-    small = []
-    for depth in range(0, max_depth, _SPLITS_PER_SHUFFLE):
-        for _ in range(min(_SPLITS_PER_SHUFFLE, max_depth - depth)):
-            paths = _split(paths, threshold)
-        sizes = paths.groupBy("path").agg(F.count("*").alias("sets"), F.min("id").alias("least"))
-        shared = materialize(paths.drop("tokens").join(sizes.where("sets > 1"), "path"))
-        small.append(shared.where(F.col("sets") <= limit))
-        crowded = shared.where(F.col("sets") > limit)
+    pending, fitting = sets.withColumn("paths", F.sequence(F.lit(1).cast("long"), F.lit(runs))), []
+    for depth in range(0, paths.max_depth, _SPLITS_PER_SHUFFLE):
+        levels = min(_SPLITS_PER_SHUFFLE, paths.max_depth - depth)
+        descend = partial(_descend, paths=paths, levels=levels)
+        entries = pending.mapInArrow(descend, "id long, path long")
+        sizes = entries.groupBy("path").agg(F.count("*").alias("sets"), F.min("id").alias("least"))
+        shared = materialize(entries.join(for_hot_keys(sizes.where("sets > 1")), "path"))
+        fits = F.col("sets") <= task_sets
+        fitting.append(shared.where(fits).withColumn("depth", F.lit(depth + levels)))
+        crowded = shared.where(~fits)
         if crowded.isEmpty():
             break
-        paths = crowded.groupBy("id").agg(F.collect_list("path").alias("path")).join(sets, "id")
-        paths = paths.withColumn("path", F.explode("path"))
-    return reduce(DataFrame.union, small), crowded
-
-
-def _split(paths: DataFrame, threshold: float) -> DataFrame:
-    """Extend each path by the set's tokens at the positions that the path's bucket samples."""
-    extra, whole = math.modf(1 / threshold)
-    samples = F.array(*(F.xxhash64("path", F.lit(n)) for n in range(int(whole) + 1)))
-    takes_extra = F.pmod(F.xxhash64("path"), F.lit(1 << 20)) < extra * (1 << 20)
-    sampled = F.explode(F.slice(samples, 1, takes_extra.cast("int") + int(whole)))
-    token = F.get("tokens", F.pmod("path", F.lit(TOKENS)).cast("int"))
-    return paths.withColumn("path", sampled).withColumn("path", F.xxhash64("path", token))
-
-
-def _brute_force(small: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links that connect all the sets of a small bucket whose tokens agree well enough."""
-    needed = TOKENS * threshold - _MARGIN * math.sqrt(TOKENS * threshold * (1 - threshold))
-
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, members = batch["sets"].value_lengths().to_numpy(), batch["sets"].flatten()
-            ids, bucket = members.field("id").to_numpy(), owners(sizes)
-            tokens = members.field("tokens").flatten().to_numpy().reshape(-1, TOKENS)
-            root = np.arange(len(ids))
-            for shift in range(1, sizes.max(initial=0)):
-                left = np.flatnonzero(bucket[:-shift] == bucket[shift:])
-                left = left[root[left] != root[left + shift]]
-                left = left[(tokens[left] == tokens[left + shift]).sum(axis=1) >= needed]
-                root = merge_roots(root, left, left + shift)
-            yield pa.record_batch({"id": ids, "least": ids[root]})
-
-    # Many runs end in the same bucket.
-    buckets = small.groupBy("path").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        pending = crowded.groupBy("id").agg(F.collect_list("path").alias("paths")).join(sets, "id")
+
+    # Many runs end in the same bucket. If brute force is next, one of them is enough.
+    if_split_again = F.when(F.size("ids") > paths.bucket_limit, F.col("path"))
     return (
-        buckets.groupBy("ids")
+        reduce(DataFrame.union, fitting)
+        .groupBy("path", "depth")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .groupBy("ids", "depth", if_split_again)
         .agg(F.min("path").alias("path"))
-        .select("path", F.explode("ids").alias("id"))
+        .select("path", "depth", F.explode("ids").alias("id"))
         .join(sets, "id")
-        .groupBy("path")
+        .groupBy("path", "depth")
         .agg(F.sort_array(F.collect_list(F.struct("id", "tokens"))).alias("sets"))
-        .mapInArrow(connect, "id long, least long")
+        .mapInArrow(partial(_connect, paths=paths), "id long, least long")
+        .union(crowded.select("id", "least"))
     )
 
 
+def _descend(
+    batches: Iterator[pa.RecordBatch], paths: ChosenPaths, levels: int
+) -> Iterator[pa.RecordBatch]:
+    for sets in batches:
+        tokens = sets["tokens"].flatten().to_numpy().reshape(-1, TOKENS)
+        rows = owners(sets["paths"].value_lengths().to_numpy())
+        taken = sets["paths"].flatten().to_numpy().view(np.uint64)
+        for _ in range(levels):
+            rows, taken = paths.split(tokens, rows, taken)
+        yield pa.record_batch({"id": sets["id"].take(rows), "path": taken.view(np.int64)})
+
+
+def _connect(batches: Iterator[pa.RecordBatch], paths: ChosenPaths) -> Iterator[pa.RecordBatch]:
+    for buckets in batches:
+        sizes, members = buckets["sets"].value_lengths().to_numpy(), buckets["sets"].flatten()
+        ids, firsts, rows = np.unique(members.field("id"), return_index=True, return_inverse=True)
+        tokens = members.field("tokens").flatten().to_numpy().reshape(-1, TOKENS)[firsts]
+        taken, depths = (np.repeat(buckets[name].to_numpy(), sizes) for name in ("path", "depth"))
+        root = paths.connect(tokens, rows, taken.view(np.uint64), depths)
+        yield pa.record_batch({"id": ids, "least": ids[root]})
+
+
 def _compare(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     """Find a tile's links from the exact sizes of its sets and of their intersections."""
     tile = tile.take(np.unique(tile["id"].to_numpy(), return_index=True)[1])

@@ -1,8 +1,10 @@
 """The chosen-path join, against the similarity of all pairs."""
 
+import numpy as np
 import pytest
 
-from fleetlens.llm.jaccard_join import jaccard_join, runs_for_recall
+from fleetlens.llm.chosen_paths import TOKENS, ChosenPaths
+from fleetlens.llm.jaccard_join import jaccard_join
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, edited, frame, linked_classes, prose
 
 
@@ -38,10 +40,12 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     assert [links[doc] for doc in range(450)] == [1, 1, 0] * 150
 
 
-def test_a_group_too_large_for_buckets_and_tiles_loses_no_link(spark):
+@pytest.mark.parametrize("task_sets", [8, 1000])
+def test_a_group_too_large_for_buckets_and_tiles_loses_no_link(spark, task_sets):
     original = prose(150, 0)
     texts = [edited(original, 1 + seed % 3, seed) for seed in range(90)] + [original] * 60
-    joined = jaccard_join(documents(spark, texts), bucket_limit=4, max_depth=5, tile_rows=16)
+    limits = {"bucket_limit": 4, "max_depth": 5, "task_sets": task_sets, "tile_rows": 16}
+    joined = jaccard_join(documents(spark, texts), **limits)
     expected = brute_force(texts)
     assert len({links for links, _ in expected.values()}) > 5
     assert by_id(joined, "n_links", "class_id") == expected
@@ -61,6 +65,20 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_more_runs_are_made_for_more_recall_and_depth():
-    assert runs_for_recall(0.9, 0.8, 9) < runs_for_recall(0.999, 0.8, 9)
-    assert runs_for_recall(0.999, 0.8, 3) < runs_for_recall(0.999, 0.8, 9)
-    assert runs_for_recall(0.999, 1.0, 9) == 1
+    deep, shallow = ChosenPaths(0.8, 64, 9), ChosenPaths(0.8, 64, 3)
+    assert max(deep.runs_for(0.9), shallow.runs_for(0.999)) < deep.runs_for(0.999)
+    assert ChosenPaths(1.0, 64, 9).runs_for(0.999) == 1
+
+
+@pytest.mark.parametrize("recall", [0.7, 0.95])
+def test_that_many_runs_keep_the_promised_share_of_pairs_together(recall):
+    random, paths, pairs = np.random.default_rng(0), ChosenPaths(0.8, 64, 9), 3000
+    left, others = random.integers(1 << 15, size=(2, pairs, TOKENS), dtype=np.int16)
+    runs, ends = paths.runs_for(recall), []
+    for tokens in (left, np.where(random.random(left.shape) < 0.8, left, others)):
+        rows, taken = np.arange(pairs).repeat(runs), np.arange(pairs * runs, dtype=np.uint64)
+        for _ in range(paths.max_depth):
+            rows, taken = paths.split(tokens, rows, taken)
+        ends.append(taken)
+    together = len(set(rows[np.isin(ends[1], ends[0])])) / pairs
+    assert recall - 0.01 < together < (recall + 1) / 2
