@@ -52,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     marked = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unwrapped(marked.where("n_hit = 0"), docs)
 
@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each one's output as Parquet in the shared folder."""
+    """Apply all stages to `documents`, storing each output as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))

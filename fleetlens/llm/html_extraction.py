@@ -1,6 +1,7 @@
 """The main text of web pages, chosen block by block by a conditional random field."""
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,10 +68,10 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block of a page, the names of what is true of its ancestors and of its text."""
-    ancestries = {block.ancestry for block in blocks}
-    marked = {role for ancestry in ancestries for role in ancestry.roles}
+    roles = _telling_roles({block.ancestry for block in blocks})
+    marked = {role for own in roles.values() for role in takewhile(_is_content, own)}
     landmark = next((role for role in _CONTENT_ROLES if role in marked), None)
-    described = {ancestry: _ancestry_features(ancestry, landmark) for ancestry in ancestries}
+    described = {ancestry: _describe(ancestry, own, landmark) for ancestry, own in roles.items()}
     features = []
     for block in blocks:
         zone, of_ancestry = described[block.ancestry]
@@ -83,20 +84,35 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return features
 
 
-def _ancestry_features(ancestry: Ancestry, landmark: str | None) -> tuple[str, list[str]]:
+def _is_content(role: str) -> bool:
+    return role in _CONTENT_ROLES
+
+
+def _telling_roles(ancestries: set[Ancestry]) -> dict[Ancestry, list[str]]:
+    """The roles of each, less those that wrap the whole content with its headline, as forms do."""
+    around_content = [
+        set(takewhile(lambda role: not _is_content(role), ancestry.roles))
+        for ancestry in ancestries
+        if ancestry.tag == "h1" and any(map(_is_content, ancestry.roles))
+    ]
+    wrappers = set.intersection(*around_content) if around_content else set()
+    return {each: [role for role in each.roles if role not in wrappers] for each in ancestries}
+
+
+def _describe(ancestry: Ancestry, roles: list[str], landmark: str | None) -> tuple[str, list[str]]:
     """A block's zone, which decides how much its text matters, and the features of its ancestors.
 
     The `landmark` is the role by which the page marks its content, if it does.
     """
-    others = [role for role in ancestry.roles if role not in _CONTENT_ROLES]
-    place = "unmarked" if not landmark else "inside" if landmark in ancestry.roles else "outside"
+    others = [role for role in roles if not _is_content(role)]
+    place = "unmarked" if not landmark else "inside" if landmark in roles else "outside"
     zone = f"{place}+role" if others else place
     return zone, [
         "any",
         zone,
-        f"{zone} tag={ancestry.tag}",
+        " ".join([place, *others[-1:], f"tag={ancestry.tag}"]),
         *(f"in={tag}" for tag in sorted(ancestry.tags)),
         *(f"role={role}" for role in others),
         *(f"{place} role={role}" for role in others),
-        *(f"nearest={role}" for role in ancestry.roles[-1:]),
+        *(f"nearest={role}" for role in roles[-1:]),
     ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import ColumnOrName
 from fleetlens.llm.archive_streams import parse_files, read_archive_files, split_http
 from fleetlens.operators.rows import first_per_key
+from fleetlens.sources.folders import Location
 from fleetlens.sources.scratch import materialize
 
 # The columns of a record, and the header fields that hold them.
@@ -82,12 +83,11 @@ def mark_revisits(
 def write_warc(
     records: DataFrame, folder: str, records_per_file: int = 10_000, level: int = 1
 ) -> None:
-    """Write the records to a new folder, each as a gzip member of its own.
+    """Write the records to `.warc.gz` files in a new folder, each as a gzip member of its own.
 
     They need `record_type`, `record_id`, `date`, `http_headers` and `payload`; null bytes are
     empty. Other `FIELDS` are written where they are present and not null, with blanks for line
-    breaks. Spark's text writer stores the bytes, so it also commits them and retries lost tasks,
-    and names the files `part-*.txt`.
+    breaks. Spark's text writer stores the bytes, so it also commits them and retries lost tasks.
     """
     block = F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("http_headers", "payload")))
     records = records.select(*FIELDS.keys() & records.columns, block.alias("block"))
@@ -107,6 +107,9 @@ def write_warc(
     members = F.arrow_udf(compress, "binary")(F.concat(header, "block", F.lit(b"\r\n\r\n")))
     writer = records.select(members.cast("string").alias("member")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, lineSep="\0")
+    written = Location(records.sparkSession, folder)
+    for name in written.glob("part-*.txt"):
+        (written / name).move_to(written / f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

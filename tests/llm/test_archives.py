@@ -76,7 +76,8 @@ def test_both_versions_become_warc_files_that_read_back_whole(spark, tmp_path):
     name = f"1.arc {len(arc_file(1))} http://a/x y {first.date} {digest(TRICKY)}"
     assert first.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
-    stored = [m for file in (tmp_path / "warc").glob("part-*") for m in members(file.read_bytes()) if m]
+    files = (tmp_path / "warc").glob("*.warc.gz")
+    stored = [member for file in files for member in members(file.read_bytes()) if member]
     assert len(stored) == 7
     assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in stored)
 
@@ -102,14 +103,17 @@ def test_damage_is_reported_and_costs_only_its_own_record(spark):
 def test_ties_small_payloads_and_repeated_files(spark):
     captures = [record("http://a/", OK + payload) for payload in [b"shared"] * 3 + [b"", b""]]
     records = to_warc_records(parse_arc(frame(spark, [("a", arc_file(1, *captures))] * 2, FILES)))
-    marked = mark_revisits(records.selectExpr("*", "7 AS digest", "7 AS record"), min_bytes=1).collect()
-    assert {(row.digest, row.record) for row in marked} == {(7, 7)}
+    records = records.selectExpr("*", "7 AS key", "7 AS record")
+    marked = mark_revisits(records, min_bytes=1).collect()
+    assert {(row.key, row.record) for row in marked} == {(7, 7)}
     shared = [row for row in marked if row.payload_digest == digest(b"shared")]
     first = min(row.record_id for row in shared)
     assert sorted(row.refers_to or "" for row in shared) == [""] * 2 + [first] * 4
-    assert [row.record_type for row in marked if row.payload_digest == digest(b"")] == ["response"] * 4
+    empty = [row.record_type for row in marked if row.payload_digest == digest(b"")]
+    assert empty == ["response"] * 4
 
 
 def test_no_files_make_an_empty_archive(spark, tmp_path):
-    write_warc(mark_revisits(to_warc_records(parse_arc(frame(spark, [], FILES)))), str(tmp_path / "w"))
+    records = to_warc_records(parse_arc(frame(spark, [], FILES)))
+    write_warc(mark_revisits(records), str(tmp_path / "w"))
     assert read_warc(spark, str(tmp_path / "w")).collect() == []

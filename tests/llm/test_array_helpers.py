@@ -52,7 +52,7 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     random, lengths = np.random.default_rng(seed), np.array([3, 0, 6, 1, 6, 2])
     scores, matrix = random.normal(size=(3, lengths.sum())), random.normal(size=(3, 3))
     for moves, as_matrix in [(matrix, matrix), (0.7, 0.7 * (np.eye(3) - 1))]:
-        options = [path_scores(part, as_matrix) for part in np.hsplit(scores, lengths.cumsum()[:-1])]
+        options = [path_scores(part, as_matrix) for part in np.hsplit(scores, lengths.cumsum())]
         best = [label for paths in options for label in max(paths, key=paths.get)]
         assert viterbi(scores, lengths, moves).tolist() == best
 

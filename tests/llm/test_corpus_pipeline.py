@@ -64,4 +64,5 @@ def test_no_documents_make_no_sequences(spark, stage_outputs):
 
 def test_without_any_label_only_documents_without_letters_go(spark):
     docs = frame(spark, [(n, PLANTED[n], None, None, None) for n in (30, 31, 32, 40)], SCHEMA)
-    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "lang") == {32: None, 40: None}
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert by_id(kept, "lang") == {32: None, 40: None}

@@ -39,7 +39,8 @@ def test_exactly_the_words_in_occurring_windows_are_hit(spark, monkeypatch, broa
     items += [(100, " ".join(question))] * 2 + [(20, "Été"), (21, "two blanks"), (22, None)]
     items += [(23, "?!"), (None, "one")]
     texts = [" ".join(draw.choices("abAB", k=draw.randint(0, 40))) for _ in range(60)]
-    texts += [*AWKWARD_TEXTS, "été", "ÉTé", " ".join(question[:9]), "_-".join(question[20:]).upper()]
+    texts += [*AWKWARD_TEXTS, "été", "ÉTé", " ".join(question[:9])]
+    texts += ["_-".join(question[20:]).upper()]
     texts += [f"{prose(20_000, 1)} {' '.join(question[3:17])} {prose(5, 2)}"]
     marked = find_contamination(documents(spark, texts), frame(spark, items, ITEMS))
     found = by_id(marked, "n_words", "n_hit", "hit_spans", "item_ids")

@@ -27,7 +27,8 @@ def compare(spark, vectors: np.ndarray, labels: list[int], **options) -> tuple[d
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(0)
     base = unit(random.normal(size=(400, 64)))
-    vectors = np.vstack([base, 3 * turned(base, 0.9301, random), turned(base, 0.9299, random), base])
+    above, below = (turned(base, cosine, random) for cosine in (0.9301, 0.9299))
+    vectors = np.vstack([base, 3 * above, below, base])
     found, expected = compare(spark, vectors, [0] * 1200 + [1] * 400)
     assert all(found[n][0] <= expected[n][0] for n in expected)
     assert sum(links for links, _ in expected.values()) == 800
@@ -47,7 +48,7 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (None, [1.0, 2.0], 1)]
+    rows += [(30, [1.0, 2.0], 1)] * 2 + [(31, [1e300, 2e300], 1), (None, [1.0, 2.0], 1)]
     vectors = frame(spark, rows, SCHEMA).selectExpr("*", "1 AS id", "2 AS vector", "3 AS n_links")
     found = by_id(link_embeddings(vectors), "n_links", "component_id", "kept")
     alone = {n: (0, n, True) for n in [*range(12), 20, 21, 22]}

@@ -12,6 +12,7 @@ from tests.llm.corpus import by_id, frame, plan_of, prose
 
 LABELLED = "html string, main_blocks array<string>"
 PAGES = "page_id long, html string"
+SCRAPS = "< > </ <p> <li> <a </a> </b> <b> <![ <!-- &# 9 x ' = <svg> <td> <script>".split()
 
 
 def labelled_page(seed: int) -> tuple[str, list[str]]:
@@ -57,11 +58,15 @@ def test_leaf_blocks(html, texts):
 def test_a_block_knows_its_ancestors_although_end_tags_are_missing():
     html = "<article><ul><li class=share><a>one</a><li><b>two</ul><p><b>three</article>four"
     found = [(b.ancestry.tag, b.ancestry.roles, b.link_share) for b in leaf_blocks(html)]
-    inside = ("article",)
-    assert found == [("li", (*inside, "related"), 1), ("li", inside, 0), ("p", inside, 0), ("body", (), 0)]
+    assert found == [
+        ("li", ("article", "related"), 1),
+        ("li", ("article",), 0),
+        ("p", ("article",), 0),
+        ("body", (), 0),
+    ]
 
 
-@given(st.lists(st.sampled_from("< > </ <p> <li> <a </a> </b> <b> <![ <!-- &# 9 x ' <svg> <td>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_string_is_a_page(parts):
     assert all(block.text for block in leaf_blocks("".join(parts)))
 
@@ -71,7 +76,7 @@ def test_held_out_pages_give_their_main_text(spark, model):
     pages = frame(spark, [(seed, html) for seed, (html, _) in held_out.items()], PAGES)
     extracted = extract_main_text(pages, model)
     assert "Exchange" not in plan_of(extracted)
-    assert by_id(extracted, "text") == {seed: " ".join(main) for seed, (_, main) in held_out.items()}
+    assert by_id(extracted, "text") == {n: " ".join(main) for n, (_, main) in held_out.items()}
 
 
 def test_odd_pages_and_empty_tables(spark, model):

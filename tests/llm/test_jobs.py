@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm import jobs
 from fleetlens.llm.chunks import tokenizer_file
+from fleetlens.llm.tables import read_corpus_table
 from fleetlens.plain_sql import sql_for
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, plan_of
 from tests.llm.test_packing import best_fit_decreasing, count_sequences
@@ -19,7 +20,7 @@ from tests.llm.test_packing import best_fit_decreasing, count_sequences
 def tables(spark, corpus_dir, tmp_path_factory) -> str:
     """The sample tables, with odd texts and a benchmark item among the documents."""
     folder = tmp_path_factory.mktemp("corpus")
-    docs, items = (spark.read.parquet(f"{corpus_dir}/{n}.parquet") for n in ("documents", "benchmark"))
+    docs, items = (read_corpus_table(spark, corpus_dir, n) for n in ("documents", "benchmark"))
     texts = [row.text for row in docs.collect()] + AWKWARD_TEXTS + [items.first().text]
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
     items.write.parquet(f"{folder}/benchmark.parquet")

@@ -50,17 +50,16 @@ def test_all_pieces_are_placed_about_as_tightly_as_by_sequential_best_fit(spark,
 def test_each_piece_takes_the_tightest_gap_and_the_larger_wins_a_conflict(spark):
     packed = pack(frame(spark, list(enumerate([55, 70, 80, 28, 27, 15])), SCHEMA), 100).collect()
     sequence = {row.length: row.sequence_id for row in packed}
-    assert [sequence[small] for small in (15, 28, 27)] == [sequence[large] for large in (80, 70, 55)]
+    assert [sequence[n] for n in (15, 28, 27)] == [sequence[n] for n in (80, 70, 55)]
 
 
 def test_odd_rows_and_the_assembled_sequence(spark):
     rows = [(2, b"ab"), (2, b"ab"), (5, b"cdefg"), (None, b""), (0, b""), (11, b"")]
     pieces = frame(spark, rows, "length long, ids binary")
     packed = pack(pieces.selectExpr("*", "7 AS _piece", "7 AS size", "7 AS offset"), 10)
-    assert Counter((row.length, row.offset, row["_piece"], row.size) for row in packed.collect()) == {
-        (length, offset, 7, 7): 1
-        for length, offset in [(5, 0), (2, 5), (2, 7), (None, None), (0, None), (11, None)]
-    }
+    places = [(5, 0), (2, 5), (2, 7), (None, None), (0, None), (11, None)]
+    found = Counter((row.length, row.offset, row["_piece"], row.size) for row in packed.collect())
+    assert found == {(*place, 7, 7): 1 for place in places}
     (sequence,) = assemble_sequences(packed).collect()
     assert (sequence.ids, sequence.offsets) == (b"cdefgabab", [0, 5, 7])
 

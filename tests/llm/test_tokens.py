@@ -40,7 +40,7 @@ def test_counting_keeps_repeated_rows_and_other_columns(spark):
     docs = frame(spark, [(None, "the"), (None, "the")], "doc_id long, text string")
     docs = docs.selectExpr("*", "'kept' AS _result", "'replaced' AS n_tokens")
     model = tokenizer_file("piece_bpe_32k.model")
-    assert [tuple(row) for row in count_tokens(docs, model).collect()] == [(None, "the", "kept", 1)] * 2
+    assert count_tokens(docs, model).collect() == [(None, "the", "kept", 1)] * 2
     assert count_tokens(documents(spark, []), model).collect() == []
 
 
@@ -58,7 +58,8 @@ def pieces_by_document(spark, name: str, max_tokens: int) -> dict[int, list[list
 
 def test_pieces_hold_the_ids_of_the_library_and_only_the_first_is_short(spark):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        library, found = Tokenizer.from_file(tokenizer_file(name)), pieces_by_document(spark, name, 40)
+        library = Tokenizer.from_file(tokenizer_file(name))
+        found = pieces_by_document(spark, name, 40)
         for doc, text in enumerate(TEXTS):
             ids = [number for piece in found[doc] for number in piece]
             assert ids == [*library.encode(text or "", add_special_tokens=False).ids, 2]

@@ -52,13 +52,15 @@ def test_labels_speak_for_their_template(spark):
     rules = [Rule("allow", "a.org", "/casino/777")]
     judged = filter_urls(pages(spark, expected), frame(spark, labels * 2, LABELS), rules)
     found = by_id(judged, "template", "purity", "verdict")
-    assert found == {url: (path, pytest.approx(p), verdict) for url, (path, p, verdict) in expected.items()}
+    assert found == {url: pytest.approx(result) for url, result in expected.items()}
 
 
 def test_odd_urls_all_get_a_verdict(spark):
-    urls = [None, None, "", "junk", "http://", "http://a.org" + "/x" * 20_000] + ["http://a.org"] * 3
+    urls = [None, None, "", "junk", "http://", "http://a.org" + "/x" * 20_000]
+    urls += ["http://a.org"] * 3
     labels = [(None, True), ("junk", True), ("http://a.org", None)] * 9
-    odd = pages(spark, urls).selectExpr("*", "7 AS _leaf", "7 AS shape", "7 AS host", "7 AS verdict")
+    clashing = [f"7 AS {name}" for name in ("_leaf", "shape", "host", "verdict")]
+    odd = pages(spark, urls).selectExpr("*", *clashing)
     judged = filter_urls(odd, frame(spark, labels, LABELS), settings=TreeSettings(max_depth=2))
     found = [(row.verdict, row.purity, row["_leaf"], row.shape) for row in judged.collect()]
     assert found == [("allow", 0.2, 7, 7)] * len(urls)
