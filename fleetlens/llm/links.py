@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.components import connected_components, merge_roots
+from fleetlens.operators.joins import for_hot_keys
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.scratch import materialize
 
@@ -46,10 +47,10 @@ def in_tiles(members: DataFrame, share: Column) -> DataFrame:
     `share` is the fraction of one side of a tile that a member fills. Most groups are a single
     tile. A larger one is dealt into parts by id, and has a tile for every two parts.
     """
-    large = members.groupBy("group").agg(F.ceil(F.sum(share)).alias("parts")).where("parts > 1")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum(share)).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
     return (
-        members.join(large, "group", "left")
+        members.join(for_hot_keys(sizes.where("parts > 1")), "group", "left")
         .withColumn("part", F.pmod(F.xxhash64("id"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("left_part", F.least("part", "other"))

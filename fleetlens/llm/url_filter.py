@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import ColumnOrName
 from fleetlens.llm.frames import unused_name
+from fleetlens.operators.joins import for_hot_keys
 from fleetlens.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -131,7 +132,7 @@ def path_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
         shapes = materialize(_grow(shapes, level, settings))
     imagined = settings.prior_weight
     purity = (F.sum("bad") + settings.prior * imagined) / (F.sum("labels") + imagined)
-    purities = shapes.groupBy("host", "template").agg(purity.alias("purity"))
+    purities = for_hot_keys(shapes.groupBy("host", "template").agg(purity.alias("purity")))
     return shapes.select("host", "shape", "template").join(purities, ["host", "template"])
 
 
@@ -146,7 +147,7 @@ def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     )
     nodes = branches.groupBy(*node).agg(*(F.sum(name).alias(f"node_{name}") for name in counts))
     merges = (F.col("paths") < settings.min_support) | _like_its_siblings(settings)
-    steps = branches.join(nodes, node).select(
+    steps = branches.join(for_hot_keys(nodes), node).select(
         *node, "segment", F.when(merges, "*").otherwise(F.col("segment")).alias("step")
     )
     return (
