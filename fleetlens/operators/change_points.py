@@ -1,9 +1,11 @@
 """Lasting shifts in the level of many short time series, told apart from cycles and spikes.
 
-Spikes are flattened by a moving median. Then, for every possible time, the model 'the usual level
-of the slot, plus a step at that time' is fitted by least squares. The best step counts if it is
-large, lasts, and explains most of what the cycles leave over. The search is repeated on what
-follows it. Each series needs its own number of repeats, so they run inside the task that holds it.
+Spikes are flattened by a moving median. The model 'the usual level of the slot, plus a step at each
+of some times' is then fitted by least squares. Steps are added while they lower the error by more
+than a penalty, and each is moved to its best time given the others. At last those are dropped that
+are small, or do not stand out from the noise in the two segments that they divide.
+
+Each series needs its own number of passes, so they run inside the task that holds it.
 """
 
 import numpy as np
@@ -11,8 +13,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A step must explain this share of the variance that the slots' usual levels leave.
-MIN_EXPLAINED = 0.5
+# A step must be this many standard deviations of the noise on its two sides.
+MIN_CONTRAST = 2.0
+# What a step costs, as parameters of the Bayesian information criterion.
+_PENALTY = 4.0
 _MEDIAN_WIDTH = 5
 
 
@@ -39,39 +43,74 @@ def _last_shift(
 ) -> tuple[int, int, float | None, str]:
     padded = np.pad(values, _MEDIAN_WIDTH // 2, mode="reflect")
     levels = np.median(np.lib.stride_tricks.sliding_window_view(padded, _MEDIAN_WIDTH), axis=1)
-    n_shifts, start, size, kind = 0, 0, None, "none"
-    while step := _best_step(times[start:], slots[start:], levels[start:], min_shift, min_points):
-        offset, size, kind = step
-        n_shifts, start = n_shifts + 1, start + offset
-    return n_shifts, start, size, kind
-
-
-def _best_step(
-    times: np.ndarray, slots: np.ndarray, levels: np.ndarray, min_shift: float, min_points: int
-) -> tuple[int, float, str] | None:
-    """The index, size and kind of the step that fits best, if it counts."""
-    slot_sizes = np.bincount(slots)[slots]
-
-    def less_slot_mean(series: np.ndarray) -> np.ndarray:
-        return series - np.bincount(slots, series)[slots] / slot_sizes
-
-    def sum_from_here(series: np.ndarray) -> np.ndarray:
-        return np.cumsum(series[::-1])[::-1]
-
-    # With k of a slot's n points after the step, the slot lends the fit a weight of k(n - k) / n.
-    rank_by_slot = np.argsort(np.argsort(slots, kind="stable"))
-    earlier_in_slot = rank_by_slot - np.searchsorted(np.sort(slots), slots)
-    weight = sum_from_here((2 * earlier_in_slot + 1 - slot_sizes) / slot_sizes)
-    residual, time = less_slot_mean(levels), less_slot_mean(times - times[0])
-    excess = sum_from_here(residual)
-
-    places = np.arange(min_points, len(levels) - min_points + 1)
-    places = places[weight[places] >= min_points / 4]
-    if not len(places):
-        return None
-    best = places[np.argmax(excess[places] ** 2 / weight[places])]
-    size = excess[best] / weight[best]
-    explained, by_trend = size * excess[best], (residual @ time) ** 2 / (time @ time)
-    if abs(size) < min_shift or explained < MIN_EXPLAINED * (residual @ residual):
-        return None
-    return int(best), float(size), "drift" if by_trend > explained else "step"
+    model, steps = _StepModel(slots, levels, min_points), []
+    while (place := model.best_place(steps, _PENALTY)) is not None:
+        steps = model.settled([*steps, place])
+
+    while steps:
+        sizes, residual = model.fit(model.columns(steps))
+        noise = np.array([np.mean(segment**2) for segment in np.split(residual, steps)])
+        needed = np.maximum(min_shift, MIN_CONTRAST * np.sqrt((noise[:-1] + noise[1:]) / 2))
+        if (np.abs(sizes) >= needed).all():
+            kind = "drift" if model.error_of_trend(times, steps) < residual @ residual else "step"
+            return len(steps), steps[-1], float(sizes[-1]), kind
+        del steps[np.argmin(np.abs(sizes) / needed)]
+        steps = model.settled(steps)
+    return 0, 0, None, "none"
+
+
+class _StepModel:
+    """Least squares for one series, in which each slot has a level of its own."""
+
+    def __init__(self, slots: np.ndarray, levels: np.ndarray, min_points: int):
+        self._slots, self._min_points = slots, min_points
+        self._slot_sizes = np.bincount(slots)[slots]
+        self._levels = self.less_cycle(levels)
+        # With k of a slot's n points after a step, the slot lends it a weight of k(n - k) / n.
+        rank_by_slot = np.argsort(np.argsort(slots, kind="stable"))
+        earlier = rank_by_slot - np.searchsorted(np.sort(slots), slots)
+        self._weights = _sum_from_here((2 * earlier + 1 - self._slot_sizes) / self._slot_sizes)
+
+    def less_cycle(self, series: np.ndarray) -> np.ndarray:
+        return series - np.bincount(self._slots, series)[self._slots] / self._slot_sizes
+
+    def columns(self, steps: list[int]) -> list[np.ndarray]:
+        return [self.less_cycle(np.arange(len(self._levels)) >= step) for step in steps]
+
+    def fit(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The coefficients of these columns, and what they leave unexplained."""
+        design = np.column_stack(columns)
+        coefficients = np.linalg.lstsq(design, self._levels)[0]
+        return coefficients, self._levels - design @ coefficients
+
+    def error_of_trend(self, times: np.ndarray, steps: list[int]) -> float:
+        """The least error if a steady trend takes the place of the last few steps, or of all."""
+        errors = []
+        for kept, start in enumerate([0, *steps[:-1]]):
+            ramp = self.less_cycle(np.maximum(times - times[start], 0) / np.ptp(times))
+            _, residual = self.fit([*self.columns(steps[:kept]), ramp])
+            errors.append(residual @ residual)
+        return min(errors)
+
+    def best_place(self, steps: list[int], penalty: float) -> int | None:
+        """Where one more step lowers the error most, if that is worth the penalty."""
+        size, residual, weights = len(self._levels), self._levels, self._weights
+        for direction in np.linalg.qr(np.column_stack(self.columns(steps)))[0].T if steps else []:
+            residual = residual - direction * (direction @ residual)
+            weights = weights - _sum_from_here(direction) ** 2
+        distance = np.abs(np.arange(size)[:, None] - [0, *steps, size]).min(axis=1)
+        places = np.flatnonzero((distance >= self._min_points) & (weights >= self._min_points / 4))
+        gains = _sum_from_here(residual)[places] ** 2 / weights[places]
+        if gains.max(initial=0) <= (residual @ residual) * (1 - size ** (-penalty / size)) + 1e-9:
+            return None
+        return int(places[gains.argmax()])
+
+    def settled(self, steps: list[int]) -> list[int]:
+        """The steps in order, after each has moved to its best place among the others."""
+        for _ in steps:
+            steps = [*steps[1:], self.best_place(steps[1:], penalty=0) or steps[0]]
+        return sorted(steps)
+
+
+def _sum_from_here(series: np.ndarray) -> np.ndarray:
+    return np.cumsum(series[::-1])[::-1]

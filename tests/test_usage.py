@@ -106,6 +106,18 @@ def test_lasting_shifts_are_told_from_cycles_and_spikes(spark, data):
     assert found["down-twice"]["regime_p95_cpu"] < 50 < found["down-twice"]["overall_p95_cpu"]
 
 
+def test_two_shifts_leave_the_last_third_as_the_regime(spark, data):
+    random, shapes = Random(3), [(10, 70, 10), (10, 70, 25), (70, 10, 70), (10, 25, 70)]
+    for shape in shapes:
+        values = [level + random.uniform(-1, 1) for level in shape for _ in range(224)]
+        data.add(metric_archive=archived_series(str(shape), at(11), values))
+    found = jobs.load_change_points(spark, data.path)
+    columns = ["instanceid", "n_changes", "change_kind", "regime_periods", "regime_p95_cpu"]
+    assert tuples(found, *columns) == [
+        (str(shape), 2, "step", 224, pytest.approx(shape[-1], abs=1)) for shape in sorted(shapes)
+    ]
+
+
 def test_regime_figures_cover_exactly_the_readings_since_the_shift(spark, data_dir):
     readings = readings_by_machine(data_dir)
     rows = records(jobs.load_change_points(spark, data_dir))
