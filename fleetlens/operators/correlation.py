@@ -1,23 +1,29 @@
 """Pairs of time series that move together, found exactly and without joining rows to rows.
 
-Each series is one row. A group is cut into tiles of series, and a task compares two tiles with a
-few matrix products and emits only the pairs that pass. Because series have gaps, a pair is judged
-on its own common times; no summary of single series can rule a pair out, so the arithmetic stays
-quadratic in the size of a group, while the memory of a task does not grow with it.
+Each series is one row. A group is cut into tiles of series, by when they begin, and a task compares
+two tiles with a few matrix products and emits only the pairs that pass. A series is sent to another
+tile only if enough of its times fall into that tile's span, which loses no pair.
+
+A pair is judged on its own common times, which may be any few of them, so no summary of values can
+rule it out. Among series that run at the same time, arithmetic and shuffle are therefore quadratic
+in the size of a group, while the memory of a task does not grow with it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.sequences import running_total
 from fleetlens.sources.scratch import materialize
 
 # A tile holds about this many series, or fewer if they are long.
-SERIES_PER_TILE = 1_000
-POINTS_PER_TILE = 4_000_000
+SERIES_PER_TILE = 20_000
+POINTS_PER_TILE = 8_000_000
+_SERIES_PER_STEP = 1_000
 _PAIRS_PER_STEP = 2_000
 
 
@@ -35,22 +41,13 @@ def correlated_pairs(
     `min_common` common times, over which neither is constant, reaches `min_correlation`.
     """
     can_pass = f"size(time) >= {min_common} AND array_min(value) < array_max(value)"
-    series = materialize(series.select(*keys, "name", "time", "value").where(can_pass))
-    n_series, n_points = F.count("*"), F.sum(F.size("time"))
-    n_tiles = F.ceil(F.greatest(n_series / series_per_tile, n_points / POINTS_PER_TILE))
-    groups = series.groupBy(*keys).agg(n_series.alias("n_series"), n_tiles.alias("n_tiles"))
-    tiled = (
-        series.join(groups.where("n_series > 1"), list(keys))
-        .withColumn("tile", F.pmod(F.xxhash64("name"), "n_tiles"))
-        .withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
-        .selectExpr(
-            *series.columns, "tile", "least(tile, other) AS low", "greatest(tile, other) AS high"
-        )
-    )
+    series = series.select(*keys, "name", "time", "value").where(can_pass)
+    tiled = in_tiles(series, keys, min_common, series_per_tile)
 
     def compare(tiles: pa.Table) -> pa.Table:
         tiles = tiles.sort_by("name")
-        first, second, n_common, correlation = _passing_pairs(tiles, min_common, min_correlation)
+        found = _passing_pairs(tiles, min_common, min_correlation)
+        first, second, n_common, correlation = map(np.concatenate, zip(*found))
         return pa.table(
             {key: tiles[key].take(first) for key in keys}
             | {"name_a": tiles["name"].take(first), "name_b": tiles["name"].take(second)}
@@ -63,24 +60,46 @@ def correlated_pairs(
     )
 
 
-def _passing_pairs(tiles: pa.Table, min_common: int, min_correlation: float):
+def in_tiles(
+    series: DataFrame, keys: Sequence[str], min_common: int, series_per_tile: int
+) -> DataFrame:
+    """A copy of each series for every two tiles, `low` and `high`, in which it may find a pair."""
+    share = F.greatest(F.size("time"), F.lit(POINTS_PER_TILE // series_per_tile))
+    by_start = running_total(materialize(series), keys, [F.array_min("time"), "name"], share)
+    tile = F.expr(f"(running - 1) DIV {POINTS_PER_TILE} AS tile")
+    tiled = materialize(by_start.select(*series.columns, tile))
+    spans = (
+        tiled.groupBy(*keys, "tile")
+        .agg(F.min(F.array_min("time")).alias("first"), F.max(F.array_max("time")).alias("last"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("tile", "first", "last")).alias("spans"))
+    )
+    overlaps = f"size(filter(time, t -> t BETWEEN span.first AND span.last)) >= {min_common}"
+    return (
+        tiled.join(spans, list(keys))
+        .withColumn("other", F.expr(f"explode(filter(spans, span -> {overlaps}).tile)"))
+        .selectExpr(*tiled.columns, "least(tile, other) AS low", "greatest(tile, other) AS high")
+    )
+
+
+def _passing_pairs(tiles: pa.Table, min_common: int, min_correlation: float) -> Iterator[tuple]:
     """Row numbers (the lesser first), common times and correlation of the pairs that pass."""
     values = _as_matrix(tiles)
     tile, low, high = tiles["tile"].to_numpy(), tiles["low"][0].as_py(), tiles["high"][0].as_py()
-    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-
-    n_common, correlation, doubtful = _correlate_all(values[left], values[right])
-    eligible = n_common >= min_common
-    if low == high:
-        eligible = np.triu(eligible, 1)
-    recheck = np.argwhere(eligible & doubtful)
-    for start in range(0, len(recheck), _PAIRS_PER_STEP):
-        i, j = recheck[start : start + _PAIRS_PER_STEP].T
-        correlation[i, j] = _correlate_rows(values[left[i]], values[right[j]])
-
-    i, j = np.nonzero(eligible & (correlation >= min_correlation))
-    first, second = np.sort([left[i], right[j]], axis=0)
-    return first, second, n_common[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0)
+    sides = (np.flatnonzero(tile == side) for side in (low, high))
+    steps = (np.array_split(rows, 1 + len(rows) // _SERIES_PER_STEP) for rows in sides)
+    for left, right in product(*steps):
+        judged = (left[:, None] < right) | (low != high)
+        n_common, correlation, doubtful = _correlate_all(values[left], values[right])
+        eligible = judged & (n_common >= min_common)
+        recheck = np.argwhere(eligible & doubtful)
+        for start in range(0, len(recheck), _PAIRS_PER_STEP):
+            i, j = recheck[start : start + _PAIRS_PER_STEP].T
+            correlation[i, j] = _correlate_rows(values[left[i]], values[right[j]])
+
+        i, j = np.nonzero(eligible & (correlation >= min_correlation))
+        first, second = np.sort([left[i], right[j]], axis=0)
+        yield first, second, n_common[i, j].astype(np.int64), np.minimum(correlation[i, j], 1.0)
 
 
 def _as_matrix(tiles: pa.Table) -> np.ndarray:
