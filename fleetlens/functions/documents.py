@@ -1,19 +1,25 @@
 """Strict JSON reading on Spark's variant type, which keeps the number 5 apart from the text "5"."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import with_column_once
 from fleetlens.functions.numbers import finite
 
 
+def accept_repeated_json_names(spark: SparkSession) -> None:
+    """From now on, let the last of equal member names count when this session parses JSON.
+
+    Otherwise such a text is unreadable. Spark offers the choice only for a whole session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column `name`: the parsed `text`, or null unless it is one whole object.
 
-    Of equal member names the last counts. Spark offers that only as a session setting, which this
-    turns on.
+    Spark's parser also refuses more than 1,000 levels; see `accept_repeated_json_names` as well.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. Parsing '[text, hash of text]' exposes trailing
     # text, because the hash is then not the second element.
     seal = F.xxhash64(text)

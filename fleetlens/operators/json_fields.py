@@ -1,73 +1,49 @@
-"""Count the fields of JSON documents at any depth."""
+"""Count the fields of JSON documents at any depth, descending one level per pass."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-
-def count_fields(rows: DataFrame, text: str) -> DataFrame:
+from fleetlens.sources.scratch import materialize
+
+# Each member of an object or element of an array, with its path. The root's own path is null.
+_CHILDREN = """
+    inline(coalesce(
+        transform(
+            map_entries(members), m -> struct(concat_ws('.', path, m.key) AS path, m.value AS value)
+        ),
+        transform(elements, value -> struct(path || '[]' AS path, value AS value))
+    ))
+"""
+_CONTENTS = [
+    "try_cast(value AS map<string, variant>) AS members",
+    "try_cast(value AS array<variant>) AS elements",
+]
+_JSON_TYPE = """
+    CASE WHEN members IS NOT NULL THEN 'object'
+         WHEN elements IS NOT NULL THEN 'array'
+         WHEN value IS NULL OR is_variant_null(value) THEN 'null'
+         ELSE decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'number')
+    END AS json_type
+"""
+
+
+def count_fields(documents: DataFrame, key: str, document: str) -> DataFrame:
     """Per `field_path` and `json_type`, the `n_values` in all documents and the `n_documents`.
 
-    A path joins member names with '.' and adds '[]' for the elements of an array. Texts that are
-    not one whole JSON object are ignored. No expression of Spark's descends to an unknown depth,
-    so each task walks its own documents and hands on only its counts.
+    `document` is a variant column and `key` a unique one. A path joins member names with '.' and
+    adds '[]' for the elements of an array. Only objects and arrays are kept for the next pass.
     """
-    counts = rows.select(text).mapInArrow(
-        _count_batches, "field_path string, json_type string, n_values bigint, n_documents bigint"
-    )
-    return counts.groupBy("field_path", "json_type").agg(
-        F.sum("n_values").alias("n_values"), F.sum("n_documents").alias("n_documents")
+    containers = documents.selectExpr(key, "string(NULL)", document).toDF("key", "path", "value")
+    levels = []
+    while not levels or not containers.isEmpty():
+        children = containers.selectExpr("*", *_CONTENTS).selectExpr("key", _CHILDREN)
+        typed = children.selectExpr("*", *_CONTENTS).selectExpr("key", "path", "value", _JSON_TYPE)
+        levels.append(typed.drop("value"))
+        containers = materialize(typed.where("json_type IN ('object', 'array')").drop("json_type"))
+    return (
+        reduce(lambda upper, lower: upper.union(lower), levels)
+        .groupBy(F.col("path").alias("field_path"), "json_type")
+        .agg(F.count("*").alias("n_values"), F.count_distinct("key").alias("n_documents"))
     )
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_values, n_documents = Counter(), Counter()
-        for text in batch.column(0).drop_null():
-            fields = Counter(_fields(_parse_object(text.as_py())))
-            n_values.update(fields)
-            n_documents.update(fields.keys())
-        if n_values:
-            yield pa.record_batch(
-                {
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in n_values],
-                    "json_type": [json_type for _, json_type in n_values],
-                    "n_values": list(n_values.values()),
-                    "n_documents": [n_documents[field] for field in n_values],
-                }
-            )
-
-
-def _parse_object(text: str) -> dict:
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        document = json.loads(text, parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return {}
-    return document if isinstance(document, dict) else {}
-
-
-def _fields(document: dict) -> Iterator[tuple[str, str]]:
-    pending = list(document.items())
-    while pending:
-        path, value = pending.pop()
-        yield path, _JSON_TYPES[type(value)]
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]

@@ -1,37 +1,8 @@
-"""Choices of partitioning that depend on what Spark cannot see: skew, and the work behind a row."""
+"""Partitioning for work that Spark cannot see behind a row."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from fleetlens.functions import ColumnOrName
-
-_BUCKETS_PER_TASK = 8
-# So few rows are no burden for a task, whatever share of the table they are.
-_NEVER_HOT_ROWS = 10_000
-
-
-def spreads_evenly(scanned: DataFrame, *keys: ColumnOrName) -> bool:
-    """Whether no key holds more rows than one shuffle task's fair share.
-
-    If so, one shuffle by the keys can serve a chain of steps that would otherwise need a shuffle
-    each to be safe from a hot key. The test reads only the keys and shuffles only bucket counts.
-    """
-    tasks = _shuffle_tasks(scanned)
-    buckets = scanned.groupBy(F.pmod(F.hash(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return total is None or largest <= max(total / tasks, _NEVER_HOT_ROWS)
-
-
-def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle, ahead of costly parsing.
-
-    Text metrics compress twentyfold, so one small file can be a minute's work. A large input
-    already has enough tasks and is not shuffled.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
 
 
 def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,8 +10,4 @@ def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     It is for many small keys that each cause much work, such as a file to be created.
     """
-    return rows.repartition(_shuffle_tasks(rows), *keys)
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -12,7 +12,11 @@ COPIES_PER_CHUNK = 100_000
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, position: str
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    limit: int,
+    position: str,
 ) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `position`.
 
@@ -23,7 +27,7 @@ def top_per_key(
     return rows.withColumn(position, number).where(F.col(position) <= limit)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], *order: ColumnOrName) -> DataFrame:
     """The one row of each key that comes first in the order, whole."""
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 

@@ -31,6 +31,15 @@ def cost_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.cost_by_tag(read_period_rows(spark, data_dir), read_list_offers(spark, data_dir))
 
 
+def daily_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why an account's list cost moved from one day to the next.
+
+    Each machine counts under one `cause`: it started, ended, was resized, ran other hours, or was
+    steady. Over the causes, the two costs add up to those of the two days.
+    """
+    return spend.daily_changes(read_period_rows(spark, data_dir), read_list_offers(spark, data_dir))
+
+
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each account's running machines twice: by the loaded list and by the newest download.
 

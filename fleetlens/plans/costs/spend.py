@@ -6,11 +6,13 @@ Rows are counted per machine, or per type and region, before they are joined to
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clock import utc_date
 from fleetlens.functions.machines import tag_pairs
 from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.metrics.archive import HOURS_PER_PERIOD
 from fleetlens.plans.prices.offers import OFFER_KEY, with_price
 from fleetlens.plans.thresholds import HOURS_PER_MONTH
+from fleetlens.sources.scratch import materialize
 
 _HOURS = f"count(*) * {HOURS_PER_PERIOD}D AS hours"
 _COST = "coalesce(sum(hours * price), 0) AS cost"
@@ -56,6 +58,48 @@ def cost_by_tag(periods: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def daily_changes(periods: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per account, day and `cause`: its machines' hours and cost, beside those of the day before.
+
+    Each machine-day also counts, as the previous one, for the next date; so no join is needed.
+    """
+    machine, day = ["accountid", "instanceid"], utc_date("period_time").alias("day")
+    usage = materialize(
+        periods.groupBy(*machine, day, *OFFER_KEY).agg(
+            F.expr(_HOURS), F.max("period_time").alias("latest")
+        )
+    )
+    first_day, last_day = usage.agg(F.min("day"), F.max("day")).first()
+    figures = {
+        "hours": "sum(hours)",
+        "cost": "sum(hours * price)",
+        "type": "max_by(instancetype, latest)",
+    }
+    both_days = [
+        F.expr(f"{figure} FILTER (WHERE age = {age}) AS {prefix}{name}")
+        for name, figure in figures.items()
+        for age, prefix in [(1, "previous_"), (0, "")]
+    ]
+    cause = """
+        CASE WHEN previous_hours IS NULL THEN 'started'
+             WHEN hours IS NULL THEN 'ended'
+             WHEN type != previous_type THEN 'resized'
+             WHEN hours != previous_hours THEN 'hours_changed'
+             ELSE 'steady' END AS cause
+    """
+    totals = ["previous_hours", "hours", "previous_cost", "cost"]
+    return (
+        with_price(usage, offers, how="left")
+        .select("*", F.posexplode(F.array("day", F.date_add("day", 1))).alias("age", "usage_date"))
+        .where((F.col("usage_date") > first_day) & (F.col("usage_date") <= last_day))
+        .groupBy(*machine, "usage_date")
+        .agg(*both_days)
+        .groupBy("accountid", "usage_date", F.expr(cause))
+        .agg(F.count("*").alias("n_machines"), *(F.sum(name).alias(name) for name in totals))
+        .fillna(0.0, totals)
+    )
+
+
 def price_change_impact(running: DataFrame, offers: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Per account, the hourly cost of its running machines at list and at the newest prices."""
     newest = first_per_key(

@@ -1,10 +1,14 @@
 """Prepared inputs that entry points of several subjects start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.clock import as_utc
 from fleetlens.plans.inventory.listings import running_machines
 from fleetlens.plans.limits.readings import limit_readings
 from fleetlens.plans.metrics.archive import current_rows, machine_usage, period_rows
+from fleetlens.plans.metrics.collector import listed_machines
 from fleetlens.plans.prices.downloads import Downloads
 from fleetlens.plans.prices.offers import list_offers
 from fleetlens.sources.tables import read_table
@@ -16,6 +20,14 @@ def read_samples_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataF
     return samples, read_table(spark, data_dir, "instance_listings")
 
 
+def read_samples_and_machines(
+    spark: SparkSession, data_dir: str, run_time: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The raw samples, and the machines that a collector run at this time is for."""
+    samples, listings = read_samples_and_listings(spark, data_dir)
+    return samples, listed_machines(listings, as_utc(run_time))
+
+
 def read_running_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest listing of each machine that was last seen running."""
     return running_machines(read_table(spark, data_dir, "instance_listings"))

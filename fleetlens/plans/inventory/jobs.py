@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.documents import accept_repeated_json_names
 from fleetlens.plans.inputs import read_samples_and_listings
 from fleetlens.plans.inventory import coverage, lineage, listings, responses
 from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME, STANDARD
@@ -14,15 +15,14 @@ from fleetlens.sources.warehouse import Warehouse
 def flatten_inventory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the raw JSON pages of the inventory call into one flat row per running machine.
+    """Turn the raw JSON pages of the inventory call into the flat table `running_machines`.
 
     A machine on several pages is taken from the one fetched last. Pages that are cut off or hold
     an error go to `quarantined_responses`, so that they can be fetched again.
     """
+    accept_repeated_json_names(spark)
     pages = read_table(spark, data_dir, "inventory_responses")
-    quarantine = Warehouse.for_job(spark, output_dir).table("quarantined_responses")
-    quarantine.write(responses.broken_responses(pages))
-    return responses.running_instances(pages)
+    return responses.store(Warehouse.for_job(spark, output_dir), pages)
 
 
 def instance_history(spark: SparkSession, data_dir: str) -> DataFrame:

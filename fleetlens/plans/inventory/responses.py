@@ -8,6 +8,15 @@ from fleetlens.functions.documents import json_string, with_json_object
 from fleetlens.functions.machines import region_of, tag_text, volume_text
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.schemas import RESERVATIONS
+from fleetlens.sources.warehouse import Warehouse
+
+
+def store(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Write `quarantined_responses` and `running_machines`; returns the latter as stored."""
+    warehouse.table("quarantined_responses").write(broken_responses(responses))
+    machines = warehouse.table("running_machines")
+    machines.write(running_instances(responses))
+    return machines.read()
 
 
 def broken_responses(responses: DataFrame) -> DataFrame:

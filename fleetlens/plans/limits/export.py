@@ -17,7 +17,9 @@ HEADER = ["region", "serviceName", "checkName", "limit", "usage", "status"]
 
 def export_table(warehouse: Warehouse) -> StoredTable:
     """One CSV file per account, in a folder named with the date of its checks."""
-    layout = Layout(["account_id", "created_date"], "csv", {**FAITHFUL_CSV, "quoteAll": "true"})
+    columns = f"{' string, '.join(HEADER)} string, account_id string, created_date date"
+    options = {**FAITHFUL_CSV, "quoteAll": "true"}
+    layout = Layout(["account_id", "created_date"], "csv", options, columns, list_partitions=False)
     return warehouse.table("limits", layout)
 
 

@@ -4,20 +4,25 @@ Runs overlap, so a machine's half hour is in several files, and `period_rows` ke
 version. After it a machine has at most 48 rows a day, however many it had in the files, which is
 what makes windows over one machine safe at any fleet size.
 
-Usually one shuffle by machine serves both that step and all that follow. If a machine is hot, say
-from a file loaded very many times, its copies are dropped before a first shuffle by machine and
-period instead.
+That step drops copies before it shuffles, and shuffles by machine and period. So a hot machine, say
+from a file loaded very many times, never reaches one task whole.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import is_time_text, parse_time_text, time_of_text
+from fleetlens.functions.clock import (
+    HALF_HOUR,
+    MINUTE,
+    is_time_text,
+    parse_time_text,
+    period_number,
+    time_of_text,
+)
 from fleetlens.functions.machines import region_of
 from fleetlens.functions.numbers import decimal_number, finite, nearest_rank
 from fleetlens.functions.rates import COUNTER_SECONDS, iops, mbps
 from fleetlens.functions.run_paths import is_run_path, run_path_parts
-from fleetlens.operators.partitioning import spreads_evenly
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.schemas import METRIC_COLUMNS
 
@@ -75,24 +80,27 @@ def of_statistic(archive: DataFrame, statistic: str) -> DataFrame:
     return archive.where(F.col("file_path").startswith(f"metrics/{statistic}/"))
 
 
-def latest_versions(versions: DataFrame, any_hot_machine: bool = True) -> DataFrame:
-    """Of the rows that name an account, the latest run's for each machine and period."""
-    accounted = versions.where("accountid IS NOT NULL")
-    if any_hot_machine:
-        return first_per_key(accounted, ["instanceid", "period_time"], F.desc("file_path"))
-    in_order = Window.partitionBy("instanceid").orderBy("period_time", "file_path")
-    is_replaced = F.lead("period_time").over(in_order).eqNullSafe(F.col("period_time"))
-    return accounted.withColumn("replaced", is_replaced).where("NOT replaced").drop("replaced")
+def day_text() -> Column:
+    """The part of an archive row's period that names its day."""
+    return F.substring("period_time", 1, len("yyyy-MM-dd"))
+
+
+def latest_versions(versions: DataFrame, *within: Column) -> DataFrame:
+    """Of the rows that name an account, the latest run's for each machine and period.
+
+    Rows of several statistics must be kept apart by `within`.
+    """
+    keys = ["period_time", "instanceid", *within]
+    return first_per_key(versions.where("accountid IS NOT NULL"), keys, F.desc("file_path"))
 
 
 def period_rows(archive: DataFrame) -> DataFrame:
     """One row per machine and half hour: the latest run's maxima, if it names an account."""
     maxima = well_formed(of_statistic(archive, "Maximum"))
-    latest = latest_versions(
-        maxima.withColumn("period_time", time_of_text("period_time")),
-        any_hot_machine=not spreads_evenly(archive, "instanceid"),
-    )
-    return with_load(latest).select(
+    maxima = maxima.withColumn("period_time", time_of_text("period_time"))
+    if "period_minutes" in maxima.columns:
+        maxima = _in_half_hours(maxima)
+    return with_load(latest_versions(maxima)).select(
         "instanceid",
         "period_time",
         "accountid",
@@ -108,6 +116,18 @@ def period_rows(archive: DataFrame) -> DataFrame:
     )
 
 
+def _in_half_hours(maxima: DataFrame) -> DataFrame:
+    """Typed runs of any period: a longer one stands for each half hour, shorter ones combine."""
+    last_second = F.unix_seconds("period_time") + F.col("period_minutes") * MINUTE - 1
+    covered = F.sequence(period_number("period_time", HALF_HOUR), F.floor(last_second / HALF_HOUR))
+    labels = ["instanceid", "file_path", "accountid", "az", "instancetype", "instancetags"]
+    return (
+        maxima.withColumn("half_hour", F.explode(covered))
+        .groupBy(*labels, F.timestamp_seconds(F.col("half_hour") * HALF_HOUR).alias("period_time"))
+        .agg(*(F.max(name).alias(name) for name in METRIC_COLUMNS))
+    )
+
+
 def with_latest_attributes(periods: DataFrame) -> DataFrame:
     """Give each row its machine's latest account, zone and tags, and add `latest_type`."""
     in_order = Window.partitionBy("instanceid").orderBy("period_time")

@@ -1,7 +1,8 @@
 """Collector runs: from samples and listings to the wide metrics table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, as_utc, midnight, utc_date, within
 from fleetlens.functions.machines import region_of, tag_text, volume_text
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.metrics.samples import wide_periods
 from fleetlens.sources.layout import Layout
-from fleetlens.sources.schemas import METRIC_COLUMNS
-from fleetlens.sources.warehouse import Selection, StoredTable, Warehouse
+from fleetlens.sources.schemas import METRIC_COLUMNS, STORED_METRICS
+from fleetlens.sources.scratch import materialize
+from fleetlens.sources.warehouse import Partitions, StoredTable, Warehouse
 
 DEFAULT_RUN_TIME = datetime(2025, 3, 31, tzinfo=UTC)
 
@@ -51,19 +54,42 @@ class Collection:
         run_time, hour = as_utc(run_time), timedelta(hours=1)
         return run_time - self.start_hours * hour, run_time - self.end_hours * hour
 
-    def partitions(self, *run_dates: date) -> Selection:
+    def partitions(self, *run_dates: date) -> Partitions:
         """The partitions of the metrics table that runs on these dates own."""
-        regions = {} if self.region is None else {"region": [self.region]}
-        return {"statistic": [self.statistic], "run_date": run_dates, **regions}
+        region = [] if self.region is None else [self.region]
+        return [(self.statistic, run_date, *region) for run_date in run_dates]
 
 
 STANDARD = Collection()
 
 
 def metrics_table(warehouse: Warehouse) -> StoredTable:
-    """The table that holds all collector runs."""
-    layout = Layout(["statistic", "run_date", "region"], options={"compression": "gzip"})
-    return warehouse.table("metrics", layout)
+    """The table that holds all collector runs. Its folder cannot also hold all-text files."""
+    options = {"compression": "gzip"}
+    layout = Layout(["statistic", "run_date", "region"], "parquet", options, STORED_METRICS)
+    table = warehouse.table("metrics", layout)
+    if table.location.holds("*/{year=,[0-9]}*"):
+        raise FileExistsError(f"{table.location.path} holds all-text files, not typed runs")
+    return table
+
+
+def listed_machines(listings: DataFrame, run_time: datetime | Column) -> DataFrame:
+    """For each `run_time`, the machines last listed as running, with the attributes to collect."""
+    runs = listings.withColumn("run_time", F.lit(run_time))
+    keys = ["instance_id", "run_time"]
+    latest = first_per_key(runs.where("listed_at <= run_time"), keys, F.desc("listed_at"))
+    return latest.where("state_name = 'running'").select(
+        F.col("instance_id").alias("instanceid"),
+        "run_time",
+        F.col("account_id").alias("accountid"),
+        "az",
+        region_of("az").alias("region_code"),
+        F.col("instance_type").alias("instancetype"),
+        tag_text("instance_tags").alias("instancetags"),
+        F.expr("root_device_type <=> 'ebs' AS ebsbacked"),
+        volume_text("block_devices.ebs.volume_id").alias("volumeids"),
+        F.col("launch_time").alias("instancelaunchtime"),
+    )
 
 
 def with_completeness(periods: DataFrame, *run_keys: str) -> DataFrame:
@@ -77,21 +103,27 @@ def with_completeness(periods: DataFrame, *run_keys: str) -> DataFrame:
 
 def collect_run(
     samples: DataFrame,
-    listings: DataFrame,
+    machines: DataFrame,
     run_time: datetime,
     collection: Collection = STANDARD,
     keep_incomplete: bool = False,
 ) -> DataFrame:
-    """One run: a row per running machine and period, labelled with the run's statistic and dates.
+    """One run: a row per machine and period, labelled with the run's statistic and dates.
 
     A period that lacks one of its machine's metrics is left out unless `keep_incomplete` is set.
     """
-    run = F.lit(as_utc(run_time))
+    machines = _chosen(machines, collection)
+    if collection.region is not None or collection.account is not None:
+        # A run for part of the fleet aggregates only that part's samples.
+        machines = materialize(machines)
+        ids = broadcast_if_small(machines.selectExpr("instanceid AS instance_id"))
+        samples = samples.join(ids, "instance_id", "semi")
     periods = _periods(samples, collection, *collection.lookback(run_time))
     if not keep_incomplete:
         periods = with_completeness(periods).where("complete")
+    run = F.lit(as_utc(run_time))
     return _attach_machines(
-        periods.withColumn("run_time", run), listings.withColumn("run_time", run), collection
+        periods.withColumn("run_time", run), machines.withColumn("run_time", run), collection
     )
 
 
@@ -111,7 +143,7 @@ def collect_daily_runs(
     )
     return _attach_machines(
         with_completeness(periods, "run_time").where("complete"),
-        listings.withColumn("run_time", F.explode(F.lit(run_times))),
+        _chosen(listed_machines(listings, F.explode(F.lit(run_times))), collection),
         collection,
     )
 
@@ -125,7 +157,7 @@ def fill_with_zero(collected: DataFrame) -> DataFrame:
 def store_run(
     warehouse: Warehouse,
     samples: DataFrame,
-    listings: DataFrame,
+    machines: DataFrame,
     run_time: datetime,
     collection: Collection = STANDARD,
 ) -> DataFrame:
@@ -135,12 +167,48 @@ def store_run(
     account, and nothing else.
     """
     table, own = metrics_table(warehouse), collection.partitions(as_utc(run_time).date())
-    rows = collect_run(samples, listings, run_time, collection)
+    rows = collect_run(samples, machines, run_time, collection)
     in_account = _in_account(collection)
     if collection.account is not None:
-        rows = rows.unionByName(table.read(own, rows.schema).where(~in_account))
+        rows = rows.unionByName(table.read(own).where(~in_account))
     table.write(rows.hint("rebalance", "region"), replacing=own)
-    return table.read(own).where(in_account).select(*COLLECTED_COLUMNS)
+    return table.read(own).where(in_account)
+
+
+def store_regions(
+    warehouse: Warehouse,
+    samples: DataFrame,
+    machines: DataFrame,
+    run_time: datetime,
+    regions: Sequence[str] | None,
+    at_once: int,
+) -> DataFrame:
+    """Run a collector for each region, several at a time; returns what each account has stored.
+
+    A region that fails stops no other. All failures are raised together at the end.
+    """
+    machines = materialize(machines)
+    if regions is None:
+        regions = [region for (region,) in machines.select("region_code").distinct().collect()]
+
+    def run(region: str) -> None:
+        store_run(warehouse, samples, machines, run_time, replace(STANDARD, region=region))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = {region: pool.submit(run, region) for region in sorted(set(regions))}
+    if failed := {region: done.exception() for region, done in runs.items() if done.exception()}:
+        raise ExceptionGroup(f"not collected: {', '.join(failed)}", list(failed.values()))
+
+    stored = metrics_table(warehouse).read(STANDARD.partitions(as_utc(run_time).date()))
+    place = ["region_code", "accountid"]
+    return (
+        machines.where(F.col("region_code").isin(regions))
+        .groupBy(*place)
+        .agg(F.count("*").alias("n_running"))
+        .join(_summary(stored, *place), place, "left")
+        .withColumnRenamed("n_machines", "n_collected")
+        .fillna(0, ["n_collected", "n_rows"])
+    )
 
 
 def backfill(
@@ -152,29 +220,25 @@ def backfill(
 ) -> DataFrame:
     """Store the daily runs that are not yet finished; returns a summary per run date and region.
 
-    The runs of a step become visible together with the note that they are finished, so a stop
-    loses at most one step's work and never leaves part of a run.
+    Each run appears whole, and is marked as finished after that. So a stop loses at most one step's
+    work and never leaves part of a run.
     """
     table = metrics_table(warehouse)
-
-    def note(run_date: date) -> str:
-        return f"backfilled {run_date}"
-
-    finished = table.notes()
-    pending = [run_date for run_date in run_dates if note(run_date) not in finished]
+    pending = [run_date for run_date in run_dates if not table.has_finished(f"backfill-{run_date}")]
     for start in range(0, len(pending), runs_per_step):
         step = pending[start : start + runs_per_step]
         rows = collect_daily_runs(samples, listings, step, STANDARD)
-        table.write(
-            rows.hint("rebalance", "run_date", "region"),
-            replacing=STANDARD.partitions(*step),
-            notes={note(run_date): True for run_date in step},
-        )
-    if not pending:
-        table.register()
+        table.write(rows.hint("rebalance", "run_date", "region"), STANDARD.partitions(*step))
+        for run_date in step:
+            table.mark_finished(f"backfill-{run_date}")
+    table.register()
+    return _summary(table.read(STANDARD.partitions(*run_dates)), "run_date", "region_code")
+
+
+def _summary(stored: DataFrame, *keys: str) -> DataFrame:
     return (
-        table.read(STANDARD.partitions(*run_dates))
-        .groupBy("run_date", region_of("az").alias("region_code"))
+        stored.withColumn("region_code", region_of("az"))
+        .groupBy(*keys)
         .agg(
             F.count_distinct("instanceid").alias("n_machines"),
             F.count("*").alias("n_rows"),
@@ -193,40 +257,32 @@ def _periods(
 
 
 def _in_account(collection: Collection) -> Column:
-    return F.lit(True) if collection.account is None else F.col("accountid") == collection.account
+    account = collection.account
+    return F.lit(True) if account is None else F.col("accountid").eqNullSafe(account)
 
 
-def _attach_machines(periods: DataFrame, listings: DataFrame, collection: Collection) -> DataFrame:
-    """Keep the periods of machines last listed as running at `run_time`, with their attributes."""
-    keys = ["instance_id", "run_time"]
-    latest = first_per_key(listings.where("listed_at <= run_time"), keys, F.desc("listed_at"))
-    machines = latest.where("state_name = 'running'").select(
-        *keys,
-        F.col("account_id").alias("accountid"),
-        "az",
-        region_of("az").alias("region"),
-        F.col("instance_type").alias("instancetype"),
-        tag_text("instance_tags").alias("instancetags"),
-        F.expr("root_device_type <=> 'ebs' AS ebsbacked"),
-        volume_text("block_devices.ebs.volume_id").alias("volumeids"),
-        F.col("launch_time").alias("instancelaunchtime"),
-    )
-    machines = machines.where(_in_account(collection))
+def _chosen(machines: DataFrame, collection: Collection) -> DataFrame:
     if collection.region is not None:
-        machines = machines.where(F.col("region") == collection.region)
+        machines = machines.where(F.col("region_code") == collection.region)
+    return machines.where(_in_account(collection))
+
+
+def _attach_machines(periods: DataFrame, machines: DataFrame, collection: Collection) -> DataFrame:
+    """Keep the periods of each run's machines, with their attributes and the run's own."""
 
     def date_before_run(hours: int) -> Column:
         return utc_date(F.timestamp_seconds(F.unix_seconds("run_time") - hours * HOUR))
 
     return (
-        periods.join(machines, keys)
-        .withColumnRenamed("instance_id", "instanceid")
+        periods.withColumnRenamed("instance_id", "instanceid")
+        .join(machines, ["instanceid", "run_time"])
         .select(
             *COLLECTED_COLUMNS,
+            F.lit(collection.period_minutes).alias("period_minutes"),
             date_before_run(collection.start_hours).alias("from_date"),
             date_before_run(collection.end_hours).alias("to_date"),
             F.lit(collection.statistic).alias("statistic"),
             utc_date("run_time").alias("run_date"),
-            "region",
+            F.col("region_code").alias("region"),
         )
     )

@@ -1,16 +1,13 @@
 """Usage per machine and day, kept right as overlapping runs revise earlier days."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import utc_date
+from fleetlens.functions.clock import parse_date, utc_date
 from fleetlens.functions.numbers import nearest_rank
-from fleetlens.plans.metrics.archive import of_statistic, period_rows
-from fleetlens.plans.metrics.fingerprints import checksums, day_text, fingerprint
+from fleetlens.plans.metrics.archive import day_text, of_statistic, period_rows
+from fleetlens.sources.deliveries import new_deliveries
 from fleetlens.sources.layout import Layout
-from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import Warehouse
 
 
@@ -30,27 +27,19 @@ def daily_usage(periods: DataFrame) -> DataFrame:
     )
 
 
-def refresh_daily_usage(
-    warehouse: Warehouse, archive: DataFrame, since: date | None = None
-) -> DataFrame:
+def refresh_daily_usage(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Bring the stored daily usage up to date with the archive; returns all of it.
 
-    The table notes a fingerprint of each day's archive rows, and only days on which it has changed
-    are computed again. Days before `since`, and days that have left the archive, stay as they are.
+    Only the days that new or rewritten files have rows for are computed again, however long ago
+    they are. Days that have left the archive stay as they are.
     """
     table = warehouse.table("daily_usage", Layout(["usage_date"]))
-    if since is not None:
-        archive = archive.where(F.col("period_time") >= since.isoformat())
-    used = ["accountid", "instancetype", *(m for m in METRIC_COLUMNS if "credit" not in m)]
-    per_day = checksums(of_statistic(archive, "Maximum"), used).groupBy("day").agg(fingerprint())
-    states = {day.isoformat(): state for day, state in per_day.collect() if day}
-
-    changed = sorted(day for day, _ in states.items() - table.notes().items())
-    if changed or not table.exists():
+    for _, delivered in new_deliveries(table, archive):
+        found = of_statistic(delivered, "Maximum").select(day_text().alias("day")).distinct()
+        days = sorted(str(day) for (day,) in found.select(parse_date("day")).dropna().collect())
         # The lower bound lets the scan skip the files of older runs.
-        touched = (F.col("period_time") >= min(changed, default="")) & day_text().isin(changed)
-        usage = daily_usage(period_rows(archive.where(touched))).hint("rebalance", "usage_date")
-        table.write(usage, replacing={"usage_date": changed}, notes=states)
-    else:
-        table.register()
-    return table.read()
+        touched = (F.col("period_time") >= min(days, default="")) & day_text().isin(days)
+        usage = daily_usage(period_rows(archive.where(touched)))
+        table.write(usage.hint("rebalance", "usage_date"), [(day,) for day in days])
+    table.register()
+    return table.read(schema=daily_usage(period_rows(archive)).schema)

@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import or_
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import time_of_text, utc_date
+from fleetlens.functions.clock import parse_date, time_of_text, utc_date
 from fleetlens.functions.run_paths import run_folder, run_path_parts
-from fleetlens.operators.partitioning import on_all_cores
-from fleetlens.plans.metrics.archive import typed_archive, well_formed, with_readings
-from fleetlens.plans.metrics.fingerprints import checksums, fingerprint
+from fleetlens.plans.metrics.archive import day_text, typed_archive, well_formed, with_readings
+from fleetlens.plans.metrics.collector import STANDARD, metrics_table
+from fleetlens.sources.deliveries import copy_new_partitions, new_deliveries
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
-from fleetlens.sources.warehouse import StoredTable, Warehouse
+from fleetlens.sources.warehouse import Partitions, StoredTable, Warehouse
 
 _PERIOD_KEY = ["statistic", "instanceid", "period_time"]
 _LABELS = ["accountid", "az", "instancetype", "instancetags"]
@@ -27,7 +28,6 @@ _VERSION_COLUMNS = ["run_date", *_LABELS, *METRIC_COLUMNS]
 class _Run(NamedTuple):
     statistic: str
     run_date: date
-    fingerprint: str
     days: list[date]
 
     @property
@@ -38,49 +38,60 @@ class _Run(NamedTuple):
 def store_typed(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """Write the typed archive by statistic and run date; returns it as stored."""
     table = warehouse.table("typed_metrics", Layout(["statistic", "run_date"]))
-    table.write(typed_archive(on_all_cores(archive)).drop("file_path"))
+    table.write(typed_archive(archive).drop("file_path"))
     return table.read()
 
 
+def store_as_runs(warehouse: Warehouse, archive: DataFrame) -> None:
+    """Put the archived runs, typed, into the collector's own table, each in its own partitions."""
+    table = metrics_table(warehouse)
+    of_run = {"region": F.col("file_region"), "period_minutes": F.lit(STANDARD.period_minutes)}
+
+    def as_runs(rows: DataFrame) -> DataFrame:
+        return typed_archive(rows).withColumns(of_run).select(*table.read([]).columns)
+
+    copy_new_partitions(table, archive, as_runs)
+
+
 def history_table(warehouse: Warehouse) -> StoredTable:
     """The latest version of every period, by the day of the period."""
     return warehouse.table("metrics_history", Layout(["statistic", "period_date"]))
 
 
 def merge_new_runs(warehouse: Warehouse, archive: DataFrame, runs_per_step: int = 1) -> DataFrame:
-    """Merge, oldest first, the runs that are new or have changed; returns the whole history."""
+    """Merge, oldest first, the runs in new or rewritten files; returns the whole history."""
     table = history_table(warehouse)
-    merged = table.notes()
-    pending = [run for run in _runs_in(archive) if merged.get(run.folder) != run.fingerprint]
-    for _, of_one_statistic in groupby(pending, key=lambda run: run.statistic):
-        runs = list(of_one_statistic)
-        for start in range(0, len(runs), runs_per_step):
-            _merge_runs(table, archive, runs[start : start + runs_per_step])
-    if table.exists():
-        table.register()
-    else:
-        table.write(_history_of(archive.limit(0)))
+    for delivery, delivered in new_deliveries(table, archive):
+        for _, of_one_statistic in groupby(_runs_in(delivered), key=lambda run: run.statistic):
+            runs = list(of_one_statistic)
+            for start in range(0, len(runs), runs_per_step):
+                step = runs[start : start + runs_per_step]
+                name = quote(f"{delivery}-{step[0].folder}{len(step)}", safe="")
+                table.update(partial(_merged_runs, table, delivered, step), name)
+    table.register()
     n_versions = F.size("file_paths").alias("n_versions")
-    return table.read().select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
+    stored = table.read(schema=_history_of(archive).schema)
+    return stored.select(*_PERIOD_KEY, *_VERSION_COLUMNS, n_versions)
 
 
-def _merge_runs(table: StoredTable, archive: DataFrame, runs: Sequence[_Run]) -> None:
-    """Rewrite only the days that these runs of one statistic touch, and note the runs as merged."""
+def _merged_runs(
+    table: StoredTable, archive: DataFrame, runs: Sequence[_Run]
+) -> tuple[DataFrame, Partitions]:
+    """The days that these runs of one statistic touch, with the runs merged in."""
     in_runs = reduce(or_, (F.col("file_path").startswith(run.folder) for run in runs))
     incoming = _history_of(archive.where(in_runs))
-    days = {day for run in runs for day in run.days}
-    touched = {"statistic": [runs[0].statistic], "period_date": days}
-    rows = _keep_latest(table.read(touched, incoming.schema), incoming)
-    table.write(rows, touched, notes={run.folder: run.fingerprint for run in runs})
+    touched = {(run.statistic, day) for run in runs for day in run.days}
+    return _keep_latest(table.read(touched, incoming.schema), incoming), touched
 
 
 def _runs_in(archive: DataFrame) -> list[_Run]:
     """The runs in the archive, by statistic and then oldest first."""
     path = run_path_parts("file_path")
     runs = (
-        checksums(archive, [*_LABELS, *METRIC_COLUMNS])
+        archive.select("file_path", day_text().alias("day"))
+        .distinct()
         .groupBy(path["run_date"].alias("run_date"), path["statistic"].alias("statistic"))
-        .agg(fingerprint(), F.collect_set("day").alias("days"))
+        .agg(F.collect_set(parse_date("day")).alias("days"))
     )
     return sorted(_Run(**run.asDict()) for run in runs.collect() if run.run_date)
 

@@ -1,12 +1,15 @@
 """Entry points that collect, store and check metrics."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import as_utc
+from fleetlens.functions.documents import accept_repeated_json_names
 from fleetlens.functions.run_paths import run_folder
-from fleetlens.plans.inputs import read_samples_and_listings
+from fleetlens.plans.inputs import read_samples_and_listings, read_samples_and_machines
+from fleetlens.plans.inventory import responses
 from fleetlens.plans.metrics import (
     collector,
     daily,
@@ -16,7 +19,12 @@ from fleetlens.plans.metrics import (
     sketches,
     text_export,
 )
-from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME, STANDARD, Collection
+from fleetlens.plans.metrics.collector import (
+    COLLECTED_COLUMNS,
+    DEFAULT_RUN_TIME,
+    STANDARD,
+    Collection,
+)
 from fleetlens.plans.thresholds import UNDERUSED_CPU
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.tables import read_table
@@ -43,8 +51,70 @@ def collect_metrics(
     only its own rows. Returns the run as stored.
     """
     collection = Collection(statistic, period_minutes, start_hours, end_hours, region, account)
-    inputs = read_samples_and_listings(spark, data_dir)
-    return collector.store_run(Warehouse.for_job(spark, output_dir), *inputs, run_time, collection)
+    warehouse = Warehouse.for_job(spark, output_dir)
+    inputs = read_samples_and_machines(spark, data_dir, run_time)
+    return collector.store_run(warehouse, *inputs, run_time, collection).select(*COLLECTED_COLUMNS)
+
+
+def collect_metrics_average(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    period_minutes: int = 60,
+) -> DataFrame:
+    """Run the collector for hourly averages, which show usual load where maxima show its peaks.
+
+    The run lies beside those of maxima in `metrics`, and records its period there.
+    """
+    labels = {"statistic": "Average", "period_minutes": period_minutes}
+    stored = collect_metrics(spark, data_dir, output_dir, run_time, **labels)
+    return stored.withColumns({name: F.lit(value) for name, value in labels.items()})
+
+
+def collect_regions_at_once(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    regions: str | None = None,
+    at_once: int = 8,
+) -> DataFrame:
+    """Run an independent collector for each region, `at_once` at a time, into one `metrics` table.
+
+    `regions` is a comma list, by default all that have a running machine. If some fail, the others
+    stay stored and the error names them, to be run again alone. Returns, per region and account,
+    how many machines run and how many were collected.
+    """
+    wanted = None if regions is None else [region.strip() for region in regions.split(",")]
+    warehouse = Warehouse.for_job(spark, output_dir)
+    inputs = read_samples_and_machines(spark, data_dir, run_time)
+    return collector.store_regions(warehouse, *inputs, run_time, wanted, at_once)
+
+
+def collect_from_inventory(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = datetime(2025, 3, 31, 7, tzinfo=UTC),
+    region: str | None = None,
+    account: str | None = None,
+    statistic: str = STANDARD.statistic,
+    period_minutes: int = STANDARD.period_minutes,
+    start_hours: int = STANDARD.start_hours,
+    end_hours: int = STANDARD.end_hours,
+) -> DataFrame:
+    """Like `collect_metrics`, for the machines that raw inventory pages show as running.
+
+    It needs no nightly listing. The machines are stored as `running_machines`, and broken pages go
+    to `quarantined_responses`.
+    """
+    accept_repeated_json_names(spark)
+    collection = Collection(statistic, period_minutes, start_hours, end_hours, region, account)
+    warehouse = Warehouse.for_job(spark, output_dir)
+    pages = read_table(spark, data_dir, "inventory_responses")
+    inputs = read_table(spark, data_dir, "metric_samples"), responses.store(warehouse, pages)
+    return collector.store_run(warehouse, *inputs, run_time, collection).select(*COLLECTED_COLUMNS)
 
 
 def collect_metrics_zero_filled(
@@ -54,7 +124,7 @@ def collect_metrics_zero_filled(
 
     It is for readers that cannot take nulls. `n_filled` tells how many of a row's zeros are such.
     """
-    inputs = read_samples_and_listings(spark, data_dir)
+    inputs = read_samples_and_machines(spark, data_dir, run_time)
     collected = collector.collect_run(*inputs, run_time, keep_incomplete=True)
     labels = ["instanceid", "period_time", "accountid", "az", "instancetype"]
     return collector.fill_with_zero(collected.select(*labels, *METRIC_COLUMNS))
@@ -70,8 +140,8 @@ def backfill_metrics(
 ) -> DataFrame:
     """Make up the midnight collector runs of a range of dates, after an outage.
 
-    The runs of a step share one pass over the samples and become visible together. A restart on
-    the same `output_dir` skips finished runs. Returns a summary per run date and region.
+    The runs of a step share one pass over the samples, and each appears whole. A restart on the
+    same `output_dir` skips finished runs. Returns a summary per run date and region.
     """
     if first_date > last_date:
         raise ValueError("first_date lies after last_date")
@@ -90,9 +160,10 @@ def export_metrics_as_text(
     """Publish a collector run for readers that still expect the archive's all-text files.
 
     Files go to 'metrics/<statistic>/<yyyy>/<MM>/<dd>/' below `output_dir`, one name per region,
-    with 'nan' for a missing metric. Returns the rows as they read back.
+    with 'nan' for a missing metric. A rerun replaces them. Returns the rows as they read back.
     """
-    collected = collector.collect_run(*read_samples_and_listings(spark, data_dir), run_time)
+    inputs = read_samples_and_machines(spark, data_dir, run_time)
+    collected = collector.collect_run(*inputs, run_time)
     folder = run_folder(STANDARD.statistic, as_utc(run_time).date())
     return text_export.export_run(Warehouse.for_job(spark, output_dir), collected, folder)
 
@@ -122,7 +193,7 @@ def upsert_metrics(
     """Fold overlapping runs into `metrics_history`, which holds each period once.
 
     The latest run's version of a period wins, in whatever order runs arrive. Runs are merged one
-    after another, and a restart skips those that are in the table and have not changed since. A
+    after another, and only those in files that are new or rewritten since the last call. A
     first load of a long archive is faster with more `runs_per_step`.
     """
     archive = read_table(spark, data_dir, "metric_archive")
@@ -143,22 +214,22 @@ def append_run_to_history(
     """
     warehouse = Warehouse.for_job(spark, output_dir)
     archive = read_table(spark, data_dir, "metric_archive")
-    collector.store_run(warehouse, *read_samples_and_listings(spark, data_dir), run_time)
+    collector.store_run(warehouse, *read_samples_and_machines(spark, data_dir, run_time), run_time)
     stored, run_date = collector.metrics_table(warehouse).read(), as_utc(run_time).date()
     everything = history.whole_history(archive, stored, STANDARD.statistic, run_date)
     return history.underuse_changes(everything, cpu_threshold)
 
 
 def daily_usage_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep `daily_usage`, a row of CPU, disk and network figures per machine and day.
 
     Dashboards read it instead of the archive. A new run revises the days that it looks back on,
-    and only those days are computed and written again. With `since`, earlier days are not read.
+    and only those days are computed and written again.
     """
     archive = read_table(spark, data_dir, "metric_archive")
-    return daily.refresh_daily_usage(Warehouse.for_job(spark, output_dir), archive, since)
+    return daily.refresh_daily_usage(Warehouse.for_job(spark, output_dir), archive)
 
 
 def validate_samples(
@@ -223,16 +294,16 @@ def rolling_p95_approx(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    since: date | None = None,
     days: int = 5,
 ) -> DataFrame:
     """Follow each machine's p95 CPU over the last `days` days, for every day that it reported.
 
     Samples are first reduced to a sketch per machine and day in `daily_cpu_summaries`, and the
-    answer comes from these alone. With `since`, only samples from that date on are read again.
+    answer comes from these alone. A later call on the same `output_dir` reads only the files that
+    are new, and adds their samples to whatever days they belong to. So files must not be rewritten.
     """
     raw = read_table(spark, data_dir, "metric_samples")
-    summaries = sketches.store_daily_cpu_summaries(Warehouse.for_job(spark, output_dir), raw, since)
+    summaries = sketches.store_daily_cpu_summaries(Warehouse.for_job(spark, output_dir), raw)
     return sketches.rolling_p95(summaries, days)
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE, period_start
 from fleetlens.functions.numbers import is_finite
-from fleetlens.operators.partitioning import spreads_evenly
-from fleetlens.sources.schemas import METRIC_NAMESPACE, METRIC_UNITS
+from fleetlens.sources.schemas import MEMORY_SAMPLE, METRIC_NAMESPACE, METRIC_UNITS
 
 CPU = "CPUUtilization"
 PERIOD_MINUTES = (1, 5, 10, 30, 60)
@@ -56,18 +55,30 @@ def usable_samples(samples: DataFrame, *metrics: str) -> DataFrame:
     return samples.where(is_usable(*metrics)).select(*SAMPLE_KEY)
 
 
+def cpu_and_memory_peaks(samples: DataFrame) -> DataFrame:
+    """`peak_cpu` and `peak_memory`, in percent, of the machines that report both."""
+    labels = " AND ".join(f"{name} = '{value}'" for name, value in MEMORY_SAMPLE.items())
+    is_memory, value = F.expr(f"{labels} AND sample_value BETWEEN 0 AND 100"), F.col("sample_value")
+    return (
+        samples.where(is_usable(CPU) | is_memory)
+        .groupBy("instance_id")
+        .agg(
+            F.max(F.when(~is_memory, value)).alias("peak_cpu"),
+            F.max(F.when(is_memory, value)).alias("peak_memory"),
+        )
+        .dropna()
+    )
+
+
 def period_statistics(samples: DataFrame, period_minutes: int = 60) -> DataFrame:
     """All five statistics per machine, metric and period. A redelivered sample counts once.
 
-    One shuffle serves both steps, unless a period is so hot that its samples must be spread out.
+    Repeats are dropped in a shuffle by the whole sample, which spreads even a hot period.
     """
-    keys, period = ["instance_id", "metric_name", "period_time"], _period(period_minutes)
-    usable = usable_samples(samples).select("*", period)
-    if spreads_evenly(samples, "instance_id", period):
-        usable = usable.repartition("instance_id", "period_time")
     return (
-        usable.distinct()
-        .groupBy(*keys)
+        usable_samples(samples)
+        .distinct()
+        .groupBy("instance_id", "metric_name", _period(period_minutes))
         .agg(
             F.min("sample_value").alias("minimum"),
             F.max("sample_value").alias("maximum"),

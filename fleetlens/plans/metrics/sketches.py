@@ -3,14 +3,13 @@
 Each task reduces its samples to sketches of bounded size, so a hot key costs no more than another.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import DAY, HOUR, midnight, period_start, utc_date
+from fleetlens.functions.clock import DAY, HOUR, period_start, utc_date
 from fleetlens.plans.inventory.listings import latest_listings
 from fleetlens.plans.metrics.samples import CPU, usable_samples
+from fleetlens.sources.deliveries import new_deliveries
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import Warehouse
 
@@ -34,20 +33,24 @@ def fleet_percentiles(samples: DataFrame, listings: DataFrame) -> DataFrame:
     return _merge(typed, "instance_type", "metric_name").withColumns(estimates).drop("sketch")
 
 
-def store_daily_cpu_summaries(
-    warehouse: Warehouse, samples: DataFrame, since: date | None = None
-) -> DataFrame:
-    """Store a summary of bounded size per machine and day; returns all stored summaries.
+def store_daily_cpu_summaries(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
+    """Keep a summary of bounded size per machine and day; returns all stored summaries.
 
-    Days before `since`, and days without samples, keep the summaries that they have.
+    The samples of new files are merged into the summaries of their days, once, however late.
     """
-    if since is not None:
-        samples = samples.where(F.col("sampled_at") >= midnight(since))
-    usage_date = utc_date("sampled_at").alias("usage_date")
-    summaries = _summarise(usable_samples(samples, CPU), "instance_id", usage_date)
     table = warehouse.table("daily_cpu_summaries", Layout(["usage_date"]))
-    table.write(summaries.hint("rebalance", "usage_date"), replacing=None)
-    return table.read()
+
+    def summaries(rows: DataFrame) -> DataFrame:
+        usage_date = utc_date("sampled_at").alias("usage_date")
+        return _summarise(usable_samples(rows, CPU), "instance_id", usage_date)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return _merge(rows, "instance_id", "usage_date").hint("rebalance", "usage_date")
+
+    for delivery, delivered in new_deliveries(table, samples):
+        table.merge(summaries(delivered), combine, delivery)
+    table.register()
+    return table.read(schema=summaries(samples).schema)
 
 
 def rolling_p95(summaries: DataFrame, days: int = 5) -> DataFrame:

@@ -1,7 +1,5 @@
 """A collector run in the all-text form and dated layout of the archive, for its present readers."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,36 +8,30 @@ from fleetlens.sources.layout import Layout, partition_values
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
 _BY_FILE_NAME = Layout(["file_name"], options={"compression": "gzip"})
 
 
 def as_text(collected: DataFrame) -> DataFrame:
     """The rows of a run with every column as text, none null, and the path of their file."""
-    return as_metric_archive(collected).withColumns(
-        {name: F.coalesce(F.col(name).cast("string"), F.lit("nan")) for name in METRIC_COLUMNS}
-    )
+    texts = {name: F.coalesce(F.col(name).cast("string"), F.lit("nan")) for name in METRIC_COLUMNS}
+    return as_metric_archive(collected).drop("period_minutes").withColumns(texts)
 
 
 def export_run(warehouse: Warehouse, collected: DataFrame, run_folder: str) -> DataFrame:
     """Write one run into its dated folder, each region under its file name, and read it back.
 
     A name stands for a folder of gzip Parquet parts, because a region may be too large for one
-    task. It appears whole or not at all. Readers may have loaded a name that exists, so that is
-    left as it is, and a rerun only adds the regions that are missing.
+    task. The run appears whole or not at all, in the place of an earlier export of it.
     """
-    target = warehouse.plain_folder("metrics") / run_folder.removeprefix("metrics/")
-    rows = as_text(collected)
+    if warehouse.location.holds("metrics/statistic=*/run_date=*"):
+        raise FileExistsError(f"metrics in {warehouse.location.path} holds typed runs, not text")
+    target, rows = warehouse.location / run_folder, as_text(collected)
     named = rows.withColumn("file_name", F.substring_index("file_path", "/", -1)).drop("file_path")
-    with target.staging() as staging:
-        _BY_FILE_NAME.writer(named.hint("rebalance", "file_name")).save(staging.path)
-        for folder in staging.glob("file_name=*"):
-            published = target / partition_values(folder)["file_name"]
-            if published.exists():
-                _log.warning("%s was exported before and is left as it is", published.path)
-            else:
-                (staging / folder).move_to(published)
-    if not target.exists():
-        return rows.limit(0)
+    with target.staging() as staged:
+        _BY_FILE_NAME.writer(named.hint("rebalance", "file_name")).save(staged.path)
+        for folder in staged.glob("file_name=*"):
+            (staged / folder).move_to(staged / partition_values(folder)["file_name"])
+        if target.exists():
+            target.move_to(warehouse.folder_for_replaced() / run_folder)
+        staged.move_to(target)
     return read_metric_files(warehouse.spark, target.path).select(*rows.columns)

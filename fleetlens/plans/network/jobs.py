@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.documents import accept_repeated_json_names
 from fleetlens.operators.json_fields import count_fields
 from fleetlens.plans.inputs import read_list_offers, read_machine_usage
 from fleetlens.plans.network import bandwidth, throughput, uploads
@@ -19,8 +20,9 @@ def land_network_tests(
     """Store the measuring tool's output in the JSON table `network`, a compact line per test.
 
     Each account, day and machine type keeps its latest readable upload; text that is not one JSON
-    object goes to `quarantined_tests`. Returns all landed documents.
+    object goes to `quarantined_tests`. Returns the landed documents.
     """
+    accept_repeated_json_names(spark)
     warehouse = Warehouse.for_job(spark, output_dir)
     return uploads.land(warehouse, read_table(spark, data_dir, "speed_tests"))
 
@@ -32,6 +34,7 @@ def land_and_report_network(
 
     It is the whole way from an upload to the report, in which a repeated test replaces the first.
     """
+    accept_repeated_json_names(spark)
     warehouse = Warehouse.for_job(spark, output_dir)
     uploads.land(warehouse, read_table(spark, data_dir, "speed_tests"))
     return throughput.report(as_network_docs(uploads.network_table(warehouse).read()))
@@ -42,16 +45,19 @@ def speed_test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An upload is unreadable, failed, incomplete or good; `last_good_at` dates the latest good one.
     """
+    accept_repeated_json_names(spark)
     return uploads.outcomes(read_table(spark, data_dir, "speed_tests"))
 
 
 def infer_network_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every path in the raw test output with its JSON type, to notice a change of format.
 
-    A path reads like 'intervals[].sum.bytes'. Each is counted by values and by tests.
+    A path reads like 'intervals[].sum.bytes'. Each is counted by values and by tests. The tests
+    that `speed_test_outcomes` counts as unreadable have none.
     """
-    fields = count_fields(read_table(spark, data_dir, "speed_tests"), "output_json")
-    return fields.withColumnRenamed("n_documents", "n_tests")
+    accept_repeated_json_names(spark)
+    tests = uploads.parse_tests(read_table(spark, data_dir, "speed_tests"))
+    return count_fields(tests, "test_id", "output").withColumnRenamed("n_documents", "n_tests")
 
 
 def network_report(

@@ -29,6 +29,11 @@ def type_bandwidths(docs: DataFrame) -> DataFrame:
     return exact_percentiles(throughputs(docs), ["instancetype"], "bps", {"bandwidth": 50})
 
 
+def regional_bandwidths(docs: DataFrame) -> DataFrame:
+    """The median bits per second, `regional_bandwidth`, of each type where it was tested."""
+    return exact_percentiles(throughputs(docs), TESTED, "bps", {"regional_bandwidth": 50})
+
+
 def flat_intervals(docs: DataFrame) -> DataFrame:
     """One row per interval, numbered from 1 in `counter`."""
     intervals = docs.select(

@@ -9,10 +9,12 @@ from fleetlens.operators.partitioning import deal_out
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import NETWORK_DOCUMENT
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.warehouse import StoredTable, Warehouse
 
 DOCUMENT_KEY = ["account_id", "upload_date", "instance_type"]
 KEPT_MEMBERS = ["start", "intervals", "end"]
+_LANDED = [*KEPT_MEMBERS, "instanceType", "region"]
 OUTCOMES = ["unreadable", "failed", "incomplete", "good"]
 
 
@@ -62,31 +64,38 @@ def documents(tests: DataFrame) -> DataFrame:
 
 def network_table(warehouse: Warehouse) -> StoredTable:
     """The landed documents: a folder, with one line of JSON, per account, date and type."""
-    layout = Layout(DOCUMENT_KEY, "json", document_schema=NETWORK_DOCUMENT)
+    columns = f"{NETWORK_DOCUMENT}, account_id string, upload_date date, instance_type string"
+    options = {"ignoreNullFields": "false"}
+    layout = Layout(DOCUMENT_KEY, "json", options, columns, list_partitions=False)
     return warehouse.table("network", layout)
 
 
 def land(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
     """Land the latest document of each account, date and type as the JSON table `network`.
 
-    A document does not say when it was uploaded, so `network_uploads` keeps that, and decides
-    whether an upload replaces what is stored. Returns all landed documents.
+    A document does not say when it was uploaded, so `network_uploads` keeps that, and only keys
+    that get a later upload are written. Returns the documents of these tests that stand.
     """
     quarantine = warehouse.table("quarantined_tests", Layout(["upload_date"]))
     quarantine.merge(
         unreadable_tests(tests).withColumn("upload_date", utc_date("uploaded_at")),
         lambda rows: rows.dropDuplicates(["test_id"]),
     )
-    uploads = warehouse.table("network_uploads", Layout(["upload_date"]))
-    uploads.merge(
-        documents(tests),
-        lambda rows: first_per_key(rows, DOCUMENT_KEY, F.desc("uploaded_at"), F.desc("test_id")),
-    )
 
-    landed = uploads.read()
-    winners = landed.join(tests, ["test_id", "uploaded_at"], "semi").select("doc", *DOCUMENT_KEY)
-    network_table(warehouse).write(deal_out(winners, DOCUMENT_KEY), replacing=None)
-    return landed.drop("uploaded_at")
+    def latest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, DOCUMENT_KEY, F.desc("uploaded_at"), F.desc("test_id"))
+
+    offered = materialize(latest(documents(tests)))
+    keys = offered.select(*DOCUMENT_KEY, "uploaded_at", "test_id")
+    uploads = warehouse.table("network_uploads", Layout(["upload_date"]))
+    dates = uploads.partitions_of(keys)
+    stored = uploads.read(dates, keys.schema)
+    winners = offered.join(latest(keys.union(stored)).subtract(stored), keys.columns, "semi")
+    members = [F.variant_get("json", f"$.{name}", "variant").alias(name) for name in _LANDED]
+    rows = deal_out(winners, DOCUMENT_KEY).withColumn("json", F.parse_json("doc"))
+    network_table(warehouse).write(rows.select(*members, *DOCUMENT_KEY), replacing=None)
+    uploads.merge(keys, latest)
+    return offered.join(uploads.read(dates), keys.columns, "semi").drop("uploaded_at")
 
 
 def outcomes(tests: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Downloaded price files: CSV with a preamble, whose columns differ from file to file."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,21 +26,27 @@ STAGED = Layout(file_format="csv", options={**FAITHFUL_CSV, "sep": "|"})
 
 # The columns that have a type other than text.
 _PARSERS = {
+    "file_id": lambda text: F.col(text).cast("bigint"),
+    "record_no": lambda text: F.col(text).cast("int"),
     "effectivedate": parse_date,
     "priceperunit": decimal_number,
     "vcpu": lambda text: whole_number(text, "int"),
 }
 
-# Names that a file's own columns cannot have in the stored tables.
-_RESERVED_NAMES = {"", "fault", "write", *RECORD_KEY}
+# A file's column with one of these names is stored with one more leading '_'.
+_RESERVED_NAME = re.compile(f"_*(?:{'|'.join(['', 'fault', *RECORD_KEY, *PRICE_FILE_NAMES])})")
 
 
 @dataclass(frozen=True)
 class Downloads:
-    """Price files split into `headers` (file_id, names) and the `records` after them."""
+    """Price files split into `headers` (file_id, names) and the `records` after them.
+
+    `headless` holds the lines of files that end before their header does.
+    """
 
     headers: DataFrame
     records: DataFrame
+    headless: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Downloads":
@@ -48,9 +55,9 @@ class Downloads:
         def normalised(field: Column) -> Column:
             return F.translate(F.lower(F.coalesce(field, F.lit(""))), " ", "_")
 
-        headers, records = read_records(lines, PREAMBLE_RECORDS)
+        headers, records, headless = read_records(lines, PREAMBLE_RECORDS)
         named = headers.select("file_id", F.transform("fields", normalised).alias("names"))
-        return cls(materialize(named), records)
+        return cls(materialize(named), records, headless)
 
     def column_names(self) -> list[str]:
         """The names in any header, in the order in which they tend to stand."""
@@ -85,9 +92,14 @@ class Downloads:
         )
 
     def rates(self) -> DataFrame:
-        """The good records that name a rate, a date and a price, with the columns of price_list."""
+        """The good records that name a rate, a date and a price, with all their columns.
+
+        Those of price_list come first, under its names.
+        """
         names = StructType.fromDDL(SCHEMAS["price_list"]).names
-        texts = self.texts({name: PRICE_FILE_NAMES.get(name, name) for name in names})
+        listed = {name: PRICE_FILE_NAMES.get(name, name) for name in names}
+        others = [name for name in self.column_names() if name not in listed.values()]
+        texts = self.texts(listed | {_stored_name(name): name for name in others})
         typed = _with_types(texts.where("fault IS NULL").drop("fault"))
         return typed.dropna(subset=["ratecode", "effectivedate", "priceperunit"])
 
@@ -141,30 +153,80 @@ class Downloads:
 
 
 def ingest(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
-    """Replace the staged, quarantined and typed price tables; returns the typed one as stored.
+    """Replace the staged, quarantined and typed price tables; returns the typed one as stored."""
+    stage(warehouse, downloads)
+    return convert_staged(warehouse)
 
-    Every column of any file is kept, and the files are split into fields once for all three.
-    """
-    records = materialize(downloads.texts(_stored_names(downloads.column_names())))
-    good = records.where("fault IS NULL").drop("fault")
+
+def stage(warehouse: Warehouse, downloads: Downloads) -> None:
+    """Write the good records as text to `temp_prices`, with every column of any file."""
+    records = downloads.texts({_stored_name(name): name for name in downloads.column_names()})
     malformed = records.where("fault IS NOT NULL").select(*RECORD_KEY, "fault.*")
+    headless = downloads.headless.withColumn("reason", F.lit("no_header"))
+    warehouse.table("temp_prices", STAGED).write(records.where("fault IS NULL").drop("fault"))
+    quarantine = warehouse.table("quarantined_price_records")
+    quarantine.write(malformed.unionByName(headless, allowMissingColumns=True))
 
-    warehouse.table("temp_prices", STAGED).write(good)
-    warehouse.table("quarantined_price_records").write(malformed)
+
+def convert_staged(warehouse: Warehouse) -> DataFrame:
+    """Copy `temp_prices` to the typed Parquet table `prices`; returns that as stored."""
     prices = warehouse.table("prices")
-    prices.write(_with_types(good))
+    prices.write(_with_types(warehouse.table("temp_prices", STAGED).read()))
     return prices.read()
 
 
-def _stored_names(names: Iterable[str]) -> dict[str, str]:
-    """Stored name to file column. A name that is reserved or taken gets a leading '_'."""
-    stored = {}
-    for name in names:
-        output = name
-        while output in stored or output in _RESERVED_NAMES:
-            output = f"_{output}"
-        stored[output] = name
-    return stored
+def reconcile_conversion(warehouse: Warehouse) -> DataFrame:
+    """Per column of the downloads, its values in `temp_prices` against those in `prices`."""
+    staged, copy = warehouse.table("temp_prices", STAGED).read(), warehouse.table("prices").read()
+    types = {name: kind for name, kind in copy.dtypes if name not in RECORD_KEY}
+
+    def cells(rows: DataFrame) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, so that equal numbers have equal texts.
+        values = [
+            f"string({quote_name(name)}{' + 0D' if kind == 'double' else ''})"
+            for name, kind in rows.dtypes
+            if name in types
+        ]
+        return rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
+
+    in_staged = cells(staged).groupBy("position").agg(F.count("value").alias("n_staged"))
+    in_copy = (
+        cells(copy)
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_copied"),
+            F.count_distinct("value").alias("n_distinct"),
+            F.sum(F.length("value")).alias("total_length"),
+        )
+    )
+    columns = warehouse.spark.createDataFrame(
+        [(position, _file_name(name), types[name]) for position, name in enumerate(types)],
+        "position int, column_name string, target_type string",
+    )
+    return (
+        columns.join(in_staged, "position", "left")
+        .join(in_copy, "position", "left")
+        .fillna(0)
+        .selectExpr(
+            "column_name",
+            "target_type",
+            "n_rows",
+            "n_staged",
+            "n_copied",
+            "n_staged - n_copied AS n_lost",
+            "n_distinct",
+            "if(target_type = 'string', total_length, NULL) AS total_length",
+        )
+    )
+
+
+def _stored_name(name: str) -> str:
+    return f"_{name}" if _RESERVED_NAME.fullmatch(name) else name
+
+
+def _file_name(stored: str) -> str:
+    return stored[1:] if _RESERVED_NAME.fullmatch(stored) else stored
 
 
 def _with_types(texts: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import finite, is_finite
 from fleetlens.operators.rows import first_per_key
 from fleetlens.operators.sequences import number_streaks
-from fleetlens.sources.warehouse import StoredTable, Warehouse
+from fleetlens.sources.warehouse import WHOLE_TABLE, Partitions, StoredTable, Warehouse
 
 
 def current_prices_table(warehouse: Warehouse) -> StoredTable:
-    """One record per rate: the columns of price_list, and the download that it came from."""
+    """One record per rate: the columns of price_list and of all downloads, and its origin."""
     return warehouse.table("current_prices")
 
 
@@ -22,10 +22,14 @@ def merge_rates(table: StoredTable, price_list: DataFrame, downloaded: DataFrame
     """
     loaded = price_list.withColumn("priceperunit", finite("priceperunit"))
     precedence = [F.desc_nulls_last(name) for name in ("effectivedate", "file_id", "record_no")]
-    table.merge(
-        loaded.unionByName(downloaded, allowMissingColumns=True),
-        lambda rates: first_per_key(rates, ["ratecode"], *precedence),
-    )
+
+    def merged() -> tuple[DataFrame, Partitions]:
+        rates = loaded.unionByName(downloaded, allowMissingColumns=True)
+        if table.exists():
+            rates = table.read().unionByName(rates, allowMissingColumns=True)
+        return first_per_key(rates, ["ratecode"], *precedence), WHOLE_TABLE
+
+    table.update(merged)
 
 
 def changes_since(current: DataFrame, price_list: DataFrame) -> DataFrame:

@@ -26,6 +26,22 @@ def ingest_price_list(
     )
 
 
+def convert_staged_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, already_staged: bool = False
+) -> DataFrame:
+    """Copy the staged text table `temp_prices` to typed `prices`, and show what that loses.
+
+    One row per column, with its values before and after: a price, vCPU count or date that does not
+    parse becomes null. The downloads are staged first, unless `already_staged` is set; then only
+    `temp_prices` in `output_dir` is read.
+    """
+    warehouse = Warehouse.for_job(spark, output_dir)
+    if not already_staged:
+        downloads.stage(warehouse, read_downloads(spark, data_dir))
+    downloads.convert_staged(warehouse)
+    return downloads.reconcile_conversion(warehouse)
+
+
 def infer_price_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the columns of the price downloads, to notice when the publisher changes them.
 

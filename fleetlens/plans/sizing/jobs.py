@@ -1,6 +1,7 @@
 """Entry points for right-sizing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.rates import COUNTER_SECONDS
 from fleetlens.plans.inputs import (
@@ -9,12 +10,14 @@ from fleetlens.plans.inputs import (
     read_machine_usage,
     read_period_rows,
     read_prices_and_regions,
+    read_running_machines,
 )
 from fleetlens.plans.limits.readings import free_capacity
 from fleetlens.plans.metrics.archive import latest_versions, of_statistic
-from fleetlens.plans.network.throughput import type_bandwidths
+from fleetlens.plans.metrics.samples import cpu_and_memory_peaks
+from fleetlens.plans.network.throughput import regional_bandwidths, type_bandwidths
 from fleetlens.plans.prices.offers import OFFER_KEY, list_offers, reserved_prices, standard_offers
-from fleetlens.plans.sizing import migration, recommendations, reports, waste
+from fleetlens.plans.sizing import backtest, migration, recommendations, reports, waste
 from fleetlens.plans.thresholds import PERCENTILE_ACCURACY, UNDERUSED_CPU
 from fleetlens.sources.tables import read_table
 
@@ -47,11 +50,12 @@ def p95_report(
     """The percentile report: every priced machine with its p95 CPU, IOPS and Mbps.
 
     It has the rows and prices of `max_report` without its threshold, and forgives rare spikes. A
-    period that several runs cover weighs once for each, unless `count_overlaps_once` is set.
+    period that several runs cover weighs once for each, unless `count_overlaps_once` is set; then
+    each statistic's latest run counts.
     """
     metrics, offers = _read_runs(spark, data_dir, statistic), _read_standard_offers(spark, data_dir)
     if count_overlaps_once:
-        metrics = latest_versions(metrics)
+        metrics = latest_versions(metrics, F.substring_index("file_path", "/", 2))
     return reports.p95_report(metrics, offers, accuracy, counter_seconds)
 
 
@@ -109,6 +113,34 @@ def cheapest_fitting_type(
     return recommendations.cheapest_fitting(usage, offers, bandwidths, target_cpu)
 
 
+def size_by_measured_memory(
+    spark: SparkSession,
+    data_dir: str,
+    target_cpu: float = UNDERUSED_CPU,
+    target_memory: float = 80.0,
+) -> DataFrame:
+    """Size the running machines whose agent reports memory by what they really use.
+
+    The target is the region's cheapest type, of any family, on which peak CPU and peak memory stay
+    below their targets in percent. It may be dearer than the present one, and is null if none fits.
+    """
+    peaks = cpu_and_memory_peaks(read_table(spark, data_dir, "metric_samples"))
+    running, offers = read_running_machines(spark, data_dir), read_list_offers(spark, data_dir)
+    return recommendations.fit_to_memory(peaks, running, offers, target_cpu, target_memory)
+
+
+def backtest_downsizing(
+    spark: SparkSession, data_dir: str, target_cpu: float = UNDERUSED_CPU
+) -> DataFrame:
+    """Learn whether sizing by peak or by p95 can be trusted, by replaying each past run's advice.
+
+    A row is the target that one run gave one machine on one `basis`. `n_tight` and `n_overloaded`
+    count the later half hours in which that target would have reached `target_cpu` or 100 percent.
+    """
+    archive = read_table(spark, data_dir, "metric_archive")
+    return backtest.backtest(archive, read_list_offers(spark, data_dir), target_cpu)
+
+
 def idle_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List machines that seem forgotten, with what they cost a month.
 
@@ -165,12 +197,18 @@ def fleet_migration_plan(
 ) -> DataFrame:
     """Plan every machine's type, region and reservations together, with cost before and after.
 
-    A target must meet the needs that `cheapest_fitting_type` checks. Moves into a region are held
-    to what the account's limit there leaves free; `machine_limit` names that check.
+    Any other type or region must meet the needs that `cheapest_fitting_type` checks, with the
+    bandwidth measured in that region if there is one. Moves into a region are held to what the
+    account's limit there leaves free; `machine_limit` names that check. Machines that run at
+    different hours are brought together where they can share a reservation.
     """
     tables = read_prices_and_regions(spark, data_dir)
-    bandwidths = type_bandwidths(read_table(spark, data_dir, "network_docs"))
-    offers = recommendations.with_abilities(list_offers(*tables), bandwidths)
+    docs = read_table(spark, data_dir, "network_docs")
+    offers = (
+        recommendations.with_abilities(list_offers(*tables), type_bandwidths(docs))
+        .join(regional_bandwidths(docs), OFFER_KEY, "left")
+        .withColumn("bandwidth", F.coalesce("regional_bandwidth", "bandwidth"))
+    )
     return migration.plan_migration(
         read_period_rows(spark, data_dir),
         offers.join(reserved_prices(*tables), OFFER_KEY, "left"),

@@ -26,25 +26,30 @@ def shelves(offers: DataFrame, keys: Sequence[str], *attributes: str) -> DataFra
     return offers.groupBy(*keys).agg(F.sort_array(F.collect_list(offer)).alias("shelf"))
 
 
-def downsize(usage: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_CPU) -> DataFrame:
-    """For underused machines, the cheapest type of the family that keeps the peak below target."""
+def with_smaller_target(
+    machines: DataFrame, offers: DataFrame, load: str, target_cpu: float
+) -> DataFrame:
+    """The rows for which the family has a cheaper `target` that keeps `load` below the target."""
 
     def suits(offer: Column) -> Column:
         is_cheaper = offer["price"] < F.col("price")
-        return is_cheaper & (offer["vcpu"] > 0) & _has_cpu_for(offer, "peak_cpu", target_cpu)
+        return is_cheaper & (offer["vcpu"] > 0) & _has_cpu_for(offer, load, target_cpu)
 
-    return (
-        _with_family_shelf(usage.where(F.col("peak_cpu") < target_cpu), offers)
-        .withColumn("target", F.explode(F.slice(F.filter("shelf", suits), 1, 1)))
-        .selectExpr(
-            *MACHINE,
-            "peak_cpu",
-            "target.instancetype AS target_type",
-            "peak_cpu * vcpu / target.vcpu AS projected_cpu",
-            "price AS current_price",
-            "target.price AS target_price",
-            f"{HOURS_PER_MONTH} * (price - target.price) AS monthly_saving",
-        )
+    underused = _with_family_shelf(machines.where(F.col(load) < target_cpu), offers)
+    cheapest = F.explode(F.slice(F.filter("shelf", suits), 1, 1))
+    return underused.withColumn("target", cheapest).drop("shelf")
+
+
+def downsize(usage: DataFrame, offers: DataFrame, target_cpu: float = UNDERUSED_CPU) -> DataFrame:
+    """For underused machines, the cheapest type of the family that keeps the peak below target."""
+    return with_smaller_target(usage, offers, "peak_cpu", target_cpu).selectExpr(
+        *MACHINE,
+        "peak_cpu",
+        "target.instancetype AS target_type",
+        "peak_cpu * vcpu / target.vcpu AS projected_cpu",
+        "price AS current_price",
+        "target.price AS target_price",
+        f"{HOURS_PER_MONTH} * (price - target.price) AS monthly_saving",
     )
 
 
@@ -114,6 +119,43 @@ def cheapest_fitting(
     )
 
 
+def fit_to_memory(
+    peaks: DataFrame,
+    running: DataFrame,
+    offers: DataFrame,
+    target_cpu: float,
+    target_memory: float,
+) -> DataFrame:
+    """For machines with both peaks, the region's cheapest type that keeps each below its target."""
+    sized = offers.withColumn("gib", memory_gib("memory")).where("vcpu > 0 AND gib > 0")
+
+    def suits(offer: Column) -> Column:
+        has_memory = F.col("peak_memory") * F.col("gib") < offer["gib"] * float(target_memory)
+        return has_memory & _has_cpu_for(offer, "peak_cpu", target_cpu)
+
+    def ranked(offer: Column) -> Column:
+        name = offer["instancetype"].alias("name")
+        return F.struct(offer["price"].alias("price"), name != F.col("instancetype"), name)
+
+    machines = running.join(peaks, "instance_id").withColumn("instancetype", F.col("instance_type"))
+    return (
+        with_price(machines, sized, "vcpu", "gib")
+        .join(shelves(sized, ["region_code"], "vcpu", "gib"), "region_code")
+        .withColumn("target", F.array_min(F.transform(F.filter("shelf", suits), ranked)))
+        .selectExpr(
+            "instance_id",
+            "account_id",
+            "region_code",
+            "instance_type",
+            "peak_cpu",
+            "peak_memory",
+            "peak_memory * gib / 100 AS used_gib",
+            "target.name AS target_type",
+            f"{HOURS_PER_MONTH} * (price - target.price) AS monthly_saving",
+        )
+    )
+
+
 def _has_cpu_for(offer: Column, load: str, target_cpu: float) -> Column:
     return F.col(load) * F.col("vcpu") < offer["vcpu"] * float(target_cpu)
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetlens.functions.clock import as_utc
-from fleetlens.plans.metrics.collector import STANDARD, metrics_table, store_run
+from fleetlens.plans.metrics.collector import STANDARD, listed_machines, metrics_table, store_run
 from fleetlens.plans.prices.downloads import Downloads
 from fleetlens.plans.prices.editions import current_prices_table, merge_rates
 from fleetlens.plans.prices.offers import standard_offers
@@ -26,18 +26,19 @@ def collect_and_report(
     metrics, prices = metrics_table(warehouse), current_prices_table(warehouse)
 
     def collect() -> None:
-        store_run(warehouse, read("metric_samples"), read("instance_listings"), run_time)
+        machines = listed_machines(read("instance_listings"), run_time)
+        store_run(warehouse, read("metric_samples"), machines, run_time)
 
     def update_prices() -> None:
         merge_rates(prices, read("price_list"), Downloads.from_lines(read("price_lines")).rates())
 
+    marker = f"chain-{run_time:%Y%m%dT%H%M%S}"
     for table, stage in [(metrics, collect), (prices, update_prices)]:
-        marker = warehouse.location / f"_finished/{run_time:%Y%m%dT%H%M%S}/{table.name}"
-        if marker.exists():
+        if table.has_finished(marker):
             table.register()
         else:
             stage()
-            marker.create_text("")
+            table.mark_finished(marker)
 
     collected = metrics.read(STANDARD.partitions(run_time.date()))
     offers = standard_offers(prices.read(), read("region_names"))

@@ -5,25 +5,64 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.documents import accept_repeated_json_names
+from fleetlens.plans.inputs import read_downloads, read_samples_and_machines
+from fleetlens.plans.metrics import collector, history
 from fleetlens.plans.metrics.collector import DEFAULT_RUN_TIME
+from fleetlens.plans.network import uploads
+from fleetlens.plans.prices import downloads
 from fleetlens.plans.thresholds import UNDERUSED_CPU
-from fleetlens.plans.warehouse import chain, landing
+from fleetlens.plans.warehouse import chain, landing, views
 from fleetlens.sources.tables import read_table
 from fleetlens.sources.warehouse import Warehouse
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Make the plain folders `metrics`, `network` and `prices` in `output_dir` queryable by SQL.
+    """Make the folders `metrics`, `network` and `prices` in `output_dir` queryable by SQL.
 
-    A folder that is missing is first filled from the input tables. Other tools may then add and
-    remove files; each rerun takes over their new columns and partitions and drops those that are
-    gone. Returns the rows and filled columns of every registered partition.
+    Those that no collector fills get the new rows of the input tables first. Other tools may add
+    and remove files; each rerun takes over their new columns and partitions and drops those that
+    are gone. Returns the rows and filled columns of every registered partition.
     """
+    return landing.describe_columns(_landed(spark, data_dir, output_dir))
+
+
+def collect_and_refresh_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """The everyday flow: run all three collectors into one folder, and refresh the catalog on it.
+
+    The archive's earlier runs are put into `metrics` first. Returns, from the registered tables,
+    the rows, machine types and highest CPU, throughput or price of each partition.
+    """
+    accept_repeated_json_names(spark)
     warehouse = Warehouse.for_job(spark, output_dir)
-    read = partial(read_table, spark, data_dir)
-    landing.land(warehouse, read("metric_archive"), read("network_docs"), read("price_list"))
+    history.store_as_runs(warehouse, read_table(spark, data_dir, "metric_archive"))
+    collector.store_run(warehouse, *read_samples_and_machines(spark, data_dir, run_time), run_time)
+    uploads.land(warehouse, read_table(spark, data_dir, "speed_tests"))
+    downloads.ingest(warehouse, read_downloads(spark, data_dir))
     landing.refresh(warehouse)
-    return landing.describe(warehouse)
+    return landing.describe_values(warehouse)
+
+
+def save_report_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cpu_threshold: float = UNDERUSED_CPU,
+) -> DataFrame:
+    """Save `max_report`, `p95_report` and `network_report` as views, for anyone with SQL.
+
+    They read the tables of `refresh_catalog` and store no rows, so they show new data after each
+    refresh. Returns the rows of all three, stacked under `report_name`.
+    """
+    warehouse = _landed(spark, data_dir, output_dir)
+    warehouse.table("region_names").write(read_table(spark, data_dir, "region_names"))
+    views.save_reports(warehouse, cpu_threshold)
+    return views.read_reports(warehouse)
 
 
 def collect_and_report(
@@ -41,3 +80,10 @@ def collect_and_report(
     warehouse = Warehouse.for_job(spark, output_dir)
     read = partial(read_table, spark, data_dir)
     return chain.collect_and_report(warehouse, read, run_time, cpu_threshold)
+
+
+def _landed(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    warehouse, read = Warehouse.for_job(spark, output_dir), partial(read_table, spark, data_dir)
+    landing.land(warehouse, read)
+    landing.refresh(warehouse)
+    return warehouse

@@ -4,15 +4,19 @@ Partitions are found by the depth of their folders, so 'metrics/Maximum/2025/03/
 write it is the same partition as 'metrics/statistic=Maximum/year=2025/month=03/day=31'.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import utc_date
+from fleetlens.functions.numbers import is_finite
 from fleetlens.functions.run_paths import run_path_parts
-from fleetlens.operators.partitioning import on_all_cores
+from fleetlens.plans.metrics.collector import metrics_table
+from fleetlens.plans.network.uploads import network_table
 from fleetlens.sources.catalog import quote_name
+from fleetlens.sources.deliveries import copy_new_partitions
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.warehouse import Warehouse
 
@@ -23,31 +27,80 @@ LAYOUTS = {
     "prices": Layout(),
 }
 
+# The folders by which the output of the collecting jobs is known, and the tables that they write.
+_COLLECTED = {
+    "metrics": ("statistic=*/run_date=*", metrics_table),
+    "network": ("account_id=*", network_table),
+}
+
+# The marker of a folder that `land` fills.
+_BEGUN = "landing-begun"
+
+
+def land(warehouse: Warehouse, read: Callable[[str], DataFrame]) -> None:
+    """Copy the three tables into their folders: the partitions that new input files have rows for.
+
+    `read` gives an input table by name. A folder that a collector or another tool began is theirs
+    to fill.
+    """
 
-def land(warehouse: Warehouse, archive: DataFrame, docs: DataFrame, prices: DataFrame) -> None:
-    """Write the three tables into their folders. A folder that exists is left to its owners."""
-    path, started = run_path_parts("file_path"), F.timestamp_seconds("test_start.timesecs")
-    run_folders = {"statistic": path["statistic"], **_date_folders(path["run_date"])}
-    tables = {
-        "metrics": on_all_cores(archive).withColumns(run_folders),
-        "network": docs.withColumns(_date_folders(utc_date(started))),
-        "prices": prices,
-    }
-    for name, rows in tables.items():
-        warehouse.plain_folder(name).write_once(LAYOUTS[name].writer(rows))
+    def in_run_folders(rows: DataFrame) -> DataFrame:
+        path = run_path_parts("file_path")
+        return rows.withColumns({"statistic": path["statistic"], **_date_folders(path["run_date"])})
+
+    def in_test_folders(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(_date_folders(utc_date(F.timestamp_seconds("test_start.timesecs"))))
+
+    for name, input_name, in_folders in [
+        ("metrics", "metric_archive", in_run_folders),
+        ("network", "network_docs", in_test_folders),
+        ("prices", "price_list", lambda rows: rows),
+    ]:
+        table = warehouse.table(name, LAYOUTS[name])
+        if table.exists() and not table.has_finished(_BEGUN):
+            continue
+        table.mark_finished(_BEGUN)
+        copy_new_partitions(table, read(input_name), in_folders)
 
 
 def refresh(warehouse: Warehouse) -> None:
     """Bring the columns and partitions of the three tables in step with their files."""
     for name, layout in LAYOUTS.items():
-        warehouse.catalog_table(name).discover(warehouse.location / name, layout.partition_by)
+        folder = warehouse.location / name
+        pattern, collected_table = _COLLECTED.get(name, (None, None))
+        if pattern and folder.holds(pattern):
+            collected_table(warehouse).register()
+        elif warehouse.table(name).exists() or warehouse.table(name).has_finished(_BEGUN):
+            warehouse.catalog_table(name).discover(folder, layout.partition_by)
 
 
-def describe(warehouse: Warehouse) -> DataFrame:
+def describe_columns(warehouse: Warehouse) -> DataFrame:
     """Per registered table and partition, its rows and the columns that hold a value in it."""
-    tables = {name: warehouse.catalog_table(name) for name in LAYOUTS}
-    parts = [_describe(name, table.read()) for name, table in tables.items() if table.exists()]
-    return reduce(lambda first, second: first.union(second), parts)
+
+    def filled_columns(name: str, rows: DataFrame) -> list[Column]:
+        columns = sorted(set(rows.columns) - set(LAYOUTS[name].partition_by))
+        filled = [F.when(F.count(quote_name(column)) > 0, column) for column in columns]
+        return [F.array_compact(F.array(*filled)).alias("column_names")]
+
+    return _per_partition(warehouse, filled_columns)
+
+
+def describe_values(warehouse: Warehouse) -> DataFrame:
+    """Per table of the collectors and partition: rows, machine types and the highest value."""
+
+    def figures(name: str, rows: DataFrame) -> list[Column]:
+        def if_downloaded(column: str) -> Column:
+            return F.col(column) if column in rows.columns else F.lit(None).cast("double")
+
+        fastest = F.array_max(F.filter("intervals.sum.bits_per_second", is_finite))
+        types, value = {
+            "metrics": ("instancetype", "cpuutilization"),
+            "network": ("instanceType", fastest),
+            "prices": (if_downloaded("instance_type"), if_downloaded("priceperunit")),
+        }[name]
+        return [F.count_distinct(types).alias("n_types"), F.max(value).alias("max_value")]
+
+    return _per_partition(warehouse, figures)
 
 
 def _date_folders(day: Column) -> dict[str, Column]:
@@ -55,15 +108,16 @@ def _date_folders(day: Column) -> dict[str, Column]:
     return {name: pieces[index] for index, name in enumerate(_DATE_PARTS)}
 
 
-def _describe(name: str, rows: DataFrame) -> DataFrame:
-    keys = LAYOUTS[name].partition_by
-    partition = " || '/' || ".join(keys) or "'all'"
-    filled = [
-        F.when(F.count(quote_name(column)) > 0, column)
-        for column in sorted(rows.columns)
-        if column not in keys
-    ]
-    return rows.groupBy(
-        F.lit(name).alias("table_name"),
-        F.expr(f"coalesce({partition}, 'unknown') AS partition_name"),
-    ).agg(F.count("*").alias("n_rows"), F.array_compact(F.array(*filled)).alias("column_names"))
+def _per_partition(
+    warehouse: Warehouse, aggregates: Callable[[str, DataFrame], list[Column]]
+) -> DataFrame:
+    parts = []
+    for name, layout in LAYOUTS.items():
+        rows, levels = warehouse.catalog_table(name).read(), list(layout.partition_by)
+        for day in {"run_date", "upload_date"}.intersection(rows.columns) if levels else []:
+            levels[-len(_DATE_PARTS) :] = [f"translate(string({day}), '-', '/')"]
+        partition = " || '/' || ".join(levels) or "'all'"
+        keys = [f"'{name}' AS table_name", f"coalesce({partition}, 'unknown') AS partition_name"]
+        groups = rows.groupBy(*map(F.expr, keys))
+        parts.append(groups.agg(F.count("*").alias("n_rows"), *aggregates(name, rows)))
+    return reduce(lambda first, second: first.union(second), parts)

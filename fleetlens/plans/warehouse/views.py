@@ -1,10 +1,27 @@
-"""Views for questions that no job answers, to be asked in Spark SQL."""
+"""Views for Spark SQL: the three reports, and the tables for questions that no job answers."""
 
-from pyspark.sql import SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.functions.numbers import DECIMAL_NUMBER
+from fleetlens.functions.rates import BITS_PER_GIGABIT, COUNTER_SECONDS
 from fleetlens.plans.metrics.archive import typed_archive
+from fleetlens.plans.prices.offers import PLAIN_MACHINE
+from fleetlens.plans.thresholds import PERCENTILE_ACCURACY
+from fleetlens.sources.catalog import CatalogTable
+from fleetlens.sources.landed import price_list_expressions
 from fleetlens.sources.schemas import PRICE_FILE_NAMES
 from fleetlens.sources.tables import read_table
+from fleetlens.sources.warehouse import Warehouse
+
+REPORTS = ["max_report", "p95_report", "network_report"]
+
+_MACHINE = "instanceid, instancetags, instancetype, az"
+_OFFER = ["vcpu", "memory", "storage", "network_performance", "processor_architecture"]
+_SHOWN = ["az", "instancetype", *_OFFER, "priceperunit", "instanceid"]
+_FIGURES = ["cpu", "iops", "network"]
 
 
 def create_views(spark: SparkSession, data_dir: str) -> None:
@@ -25,3 +42,101 @@ def create_views(spark: SparkSession, data_dir: str) -> None:
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+
+
+def save_reports(warehouse: Warehouse, cpu_threshold: float) -> None:
+    """Save the `REPORTS` as views of the registered `metrics`, `prices` and `network`.
+
+    These may be landed copies of the input tables, or what the collecting jobs wrote. The database
+    must also hold `region_names`.
+    """
+    metrics, prices, regions, network = map(
+        warehouse.catalog_table, ["metrics", "prices", "region_names", "network"]
+    )
+
+    def priced(prefix: str, aggregate: str, condition: str) -> str:
+        figures = [f"{aggregate.format(name)} AS {prefix}{name}" for name in _FIGURES]
+        return f"""
+            WITH load AS ({_load(metrics)}), offers AS ({_offers(prices, regions)}),
+            machines AS (
+                SELECT {_MACHINE}, {", ".join(figures)}, {condition} AS is_listed
+                FROM load
+                GROUP BY {_MACHINE}
+            )
+            SELECT {", ".join([*_SHOWN, *(prefix + name for name in _FIGURES)])}, instancetags
+            FROM machines JOIN offers
+                ON instancetype = instance_type AND left(az, length(az) - 1) = region_code
+            WHERE is_listed
+        """
+
+    p95 = f"percentile_approx({{}}, 0.95, {PERCENTILE_ACCURACY})"
+    underused = f"max(max(cpu)) OVER (PARTITION BY instanceid) < {float(cpu_threshold)!r}D"
+    queries = [
+        priced("max", "max({})", f"instanceid IS NOT NULL AND {underused}"),
+        priced("p95", p95, "true"),
+        _throughput(network, p95),
+    ]
+    for name, query in zip(REPORTS, queries):
+        warehouse.catalog_table(name).define_view(query)
+
+
+def read_reports(warehouse: Warehouse) -> DataFrame:
+    """The rows of the saved views, stacked by column name under `report_name`."""
+    reports = [
+        warehouse.catalog_table(name).read().withColumn("report_name", F.lit(name))
+        for name in REPORTS
+    ]
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, True), reports)
+    labels = ["report_name", *_SHOWN, "instancetags", "region"]
+    return stacked.select(*labels, *(name for name in stacked.columns if name not in labels))
+
+
+def _load(metrics: CatalogTable) -> str:
+    types = dict(metrics.read().dtypes)
+
+    def reading(name: str) -> str:
+        parsed = f"if({name} RLIKE r'{DECIMAL_NUMBER}', try_cast({name} AS double), NULL)"
+        return _finite(parsed if types[name] == "string" else name)
+
+    def total_rate(first: str, second: str, scale: str = "") -> str:
+        return " + ".join(f"{reading(name)} / {COUNTER_SECONDS}{scale}" for name in (first, second))
+
+    return f"""
+        SELECT {_MACHINE}, {reading("cpuutilization")} AS cpu,
+            {total_rate("diskreadops", "diskwriteops")} AS iops,
+            {total_rate("networkin", "networkout", " / 1024 / 1024 * 8")} AS network
+        FROM {metrics.name}
+        WHERE accountid IS NOT NULL
+    """
+
+
+def _offers(prices: CatalogTable, regions: CatalogTable) -> str:
+    columns = ", ".join(price_list_expressions(prices.read().columns))
+    plain = " AND ".join(f"{name} = '{value}'" for name, value in PLAIN_MACHINE.items())
+    return f"""
+        SELECT DISTINCT instance_type, region_code, vcpu, memory, storage_text AS storage,
+            network_performance, processor_architecture, {_finite("priceperunit")} AS priceperunit
+        FROM (SELECT {columns} FROM {prices.name}) JOIN {regions.name} USING (location_name)
+        WHERE termtype = 'OnDemand' AND {plain}
+    """
+
+
+def _throughput(network: CatalogTable, p95: str) -> str:
+    region = "region_code" if "region_code" in network.read().columns else "region"
+    figures = {"min": "min(bps)", "max": "max(bps)", "avg": "avg(bps)", "p95": p95.format("bps")}
+    in_gbps = (f"{figure} / {BITS_PER_GIGABIT} AS `{name}`" for name, figure in figures.items())
+    return f"""
+        WITH rates AS (
+            SELECT {region} AS region, instancetype AS instancetype, {_finite("rate")} AS bps
+            FROM {network.name} LATERAL VIEW explode(intervals.sum.bits_per_second) AS rate
+        )
+        SELECT {", ".join(in_gbps)}, region, instancetype
+        FROM rates
+        GROUP BY region, instancetype
+        ORDER BY region, instancetype
+    """
+
+
+def _finite(number: str) -> str:
+    """The remainder is the number itself, or NaN if it is not finite."""
+    return f"nanvl({number} % double('infinity'), NULL)"

@@ -1,9 +1,10 @@
 """Keep external tables in Spark's catalog in step with the files they describe."""
 
-import posixpath
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.sources.folders import Location, escape_glob
@@ -11,6 +12,10 @@ from fleetlens.sources.layout import Layout, as_partition, partition_values
 
 _SOURCE_PROPERTY = "fleetlens.source"
 _PARTITIONS_PER_STATEMENT = 500
+# Without this option, Spark takes brackets and stars in a table's location for a pattern.
+_LITERAL_LOCATION = {"__globPaths__": "false"}
+# Collectors that run side by side in one application register the same table.
+_CHANGING_CATALOG = threading.Lock()
 
 
 def quote_name(name: str) -> str:
@@ -39,72 +44,77 @@ class CatalogTable:
         """The rows, as any user of the catalog sees them."""
         return self.spark.table(self.name)
 
-    def get_property(self, key: str) -> str | None:
-        """One of the entry's properties."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
-
-    def set_property(self, key: str, value: str) -> None:
-        """Add or change a property."""
-        self._alter(f"SET TBLPROPERTIES ({_assignments({key: value})})")
-
     def define(self, location: Location, schema: StructType, layout: Layout) -> None:
         """Create the table, or bring it up to date: in place if columns were only added."""
-        source = f"{layout.file_format} by {list(layout.partition_by)} in {location.uri}"
-        if self.exists():
-            if self.get_property(_SOURCE_PROPERTY) == source and self._extend_to(schema):
-                self.spark.catalog.refreshTable(self.name)
-                return
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is not an external table and will not be replaced")
-            self.spark.sql(f"DROP TABLE {self.name}")
-
-        clauses = [f"CREATE TABLE {self.name} ({_ddl(schema)}) USING {layout.file_format}"]
-        if layout.options:
-            clauses.append(f"OPTIONS ({_assignments(layout.options)})")
-        if layout.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, layout.partition_by))})")
+        keys = layout.catalog_partitions
+        source = f"{layout.file_format} by {list(keys)} in {location.uri}"
+        inner = [column for column in schema if column.name not in layout.partition_by]
+        columns = _ddl([*inner, *(schema[name] for name in layout.partition_by)])
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {layout.file_format}"]
+        clauses.append(f"OPTIONS ({_assignments({**layout.options, **_LITERAL_LOCATION})})")
+        if keys:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, keys))})")
         clauses.append(f"LOCATION {_literal(location.uri)}")
         clauses.append(f"TBLPROPERTIES ({_assignments({_SOURCE_PROPERTY: source})})")
-        self.spark.sql(" ".join(clauses))
-
-    def partitions(self) -> set[str]:
-        """The registered partitions, such as 'statistic=Maximum/run_date=2025-03-31'."""
-        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-
-    def set_partitions(self, folders: Mapping[str, str], moved: Iterable[str] = ()) -> None:
-        """Leave the table with exactly these partitions; `moved` ones have changed folder."""
-        known = self.partitions()
-
-        def spec(partition: str) -> str:
-            return f"PARTITION ({_assignments(partition_values(partition))})"
 
-        for group in _in_groups(folders.keys() - known):
-            specs = " ".join(f"{spec(new)} LOCATION {_literal(folders[new])}" for new in group)
-            self._alter(f"ADD IF NOT EXISTS {specs}")
-        for partition in sorted(known.intersection(moved)):
-            self._alter(f"{spec(partition)} SET LOCATION {_literal(folders[partition])}")
-        for group in _in_groups(known - folders.keys()):
-            self._alter(f"DROP IF EXISTS {', '.join(map(spec, group))}")
+        with _CHANGING_CATALOG:
+            if self.exists():
+                if self._source() == source and self._extend_to(schema):
+                    self.spark.catalog.refreshTable(self.name)
+                    return
+                if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                    raise ValueError(f"{self.name} is not an external table, and is left alone")
+                self.spark.sql(f"DROP TABLE {self.name}")
+            self.spark.sql(" ".join(clauses))
+
+    def define_view(self, query: str) -> None:
+        """Save the query under this name, in the place of any earlier view of it."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+    def sync_partitions(self) -> None:
+        """Add and drop partitions as folders named 'column=value' have come and gone."""
+        with _CHANGING_CATALOG:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def discover(self, location: Location, partition_by: Sequence[str]) -> None:
         """Make the table describe a plain folder of Parquet or JSON files as it is now.
 
         The columns are the union over all files, so those that older files lack read as null.
-        Partitions, whose values are texts, are added and dropped as their files come and go.
+        Partitions, whose values are texts, are added and dropped as their files come and go. Their
+        folders need not name their columns.
         """
-        files = location.data_files()
-        if files:
-            layout = Layout(partition_by, "json" if files[0].endswith(".json") else "parquet")
+        folder = F.regexp_extract("path", "(?s)(.*)/", 1).alias("folder")
+        kinds = location.data_files().select(folder, F.col("path").endswith(".json").alias("json"))
+        found = kinds.distinct().collect()
+        if found:
+            layout = Layout(partition_by, "json" if any(row.json for row in found) else "parquet")
             reader = layout.reader(self.spark).options(mergeSchema=True, recursiveFileLookup=True)
             columns = reader.load(escape_glob(location.path)).schema
             keys = [StructField(name, StringType()) for name in partition_by]
             self.define(location, StructType([*columns, *keys]), layout)
         if partition_by and self.exists():
-            root, folders = location.uri, {posixpath.dirname(file) for file in files}
+            root, folders = location.uri, {row.folder for row in found}
             partitions = {as_partition(f, partition_by): f"{root}/{f}" for f in folders}
             if len(partitions) < len(folders):
                 raise ValueError(f"{location.path} has two folders for one partition")
-            self.set_partitions(partitions)
+            self._set_partitions(partitions)
+
+    def _set_partitions(self, folders: Mapping[str, str]) -> None:
+        """Leave the table with exactly these partitions, each in its folder."""
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+        def spec(partition: str) -> str:
+            return f"PARTITION ({_assignments(partition_values(partition))})"
+
+        for group in _in_groups(folders.keys() - known):
+            specs = " ".join(f"{spec(new)} LOCATION {_literal(folders[new])}" for new in group)
+            self._alter(f"ADD IF NOT EXISTS {specs}")
+        for group in _in_groups(known - folders.keys()):
+            self._alter(f"DROP IF EXISTS {', '.join(map(spec, group))}")
+
+    def _source(self) -> str | None:
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return dict(properties).get(_SOURCE_PROPERTY)
 
     def _extend_to(self, schema: StructType) -> bool:
         """Add the columns that are new; False if others would have to change or go."""

@@ -2,21 +2,24 @@
 
 Spark's own reader must give such a file to one task, cannot skip records before the header, and
 expects one header for all files. Here files are rows of (file_id, line_no, line_text), and a file
-of any size is spread over tasks in blocks of lines. Quotes must be used as in RFC 4180: only around
-a field, and doubled inside it.
+of any size is spread over tasks in blocks of lines. A quote opens a field only at the field's
+start, and is doubled inside it. Anywhere else it is an ordinary character, as in 2.5" SSD.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions import with_column_once
+from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.sequences import running_total
 from fleetlens.sources.folders import escape_glob
 from fleetlens.sources.scratch import materialize
 
 LINES_PER_BLOCK = 5_000
 
-# One field and the comma after it. The group is the field without the quotes around it.
-_FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+# A field is a quoted part, or else begins with no quote, and then plain text up to a comma.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,31 +28,23 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Line numbers rise within a file, but jump where Spark split it.
     """
     lines = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
-    files = spark.createDataFrame(
-        list(enumerate(sorted(lines.inputFiles()), 1)), "file_id bigint, path string"
-    )
-
-    def without_scheme(path: str) -> Column:
-        return F.regexp_replace(path, "^[^/]*/+", "").alias("path")
-
     located = lines.select(
-        without_scheme("_metadata.file_path"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    files = running_total(located.select("path").distinct(), [], ["path"], F.lit(1))
     in_split = F.row_number().over(Window.partitionBy("path", "split_start").orderBy("position"))
     # A split of n bytes holds at most n + 1 lines, so these numbers never reach the next split's.
     numbered = located.withColumn("line_no", F.col("split_start") * 2 + in_split)
-    return numbered.join(files.select("file_id", without_scheme("path")), "path").select(
-        "file_id", "line_no", "line_text"
-    )
+    return numbered.join(files, "path").selectExpr("running AS file_id", "line_no", "line_text")
 
 
 def read_records(
     lines: DataFrame, preamble: int, lines_per_block: int = LINES_PER_BLOCK
-) -> tuple[DataFrame, DataFrame]:
-    """Split files into their headers and the records after them.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split files into their headers, the records after them, and the lines of files without one.
 
     Headers are (file_id, fields). Records are (file_id, record_no, line_no, text, fields), numbered
     from 1. An empty field is null. A record that the end of its file cuts off may be of any length,
@@ -58,20 +53,23 @@ def read_records(
     numbered = _number_records(lines, lines_per_block).withColumn(
         "record_no", (F.col("record_no") - (preamble + 1)).cast("int")
     )
-    records = _join_lines(materialize(numbered.where("record_no >= 0")))
+    has_header = F.col("whole_records") > preamble
+    records = _join_lines(numbered.where(has_header).drop("whole_records"))
 
     split = with_column_once(records, "fields", F.when(~F.col("cut_off"), _fields(F.col("text"))))
-    headers = split.where("record_no = 0 AND NOT cut_off").select("file_id", "fields")
-    return headers, split.where("record_no > 0").drop("cut_off")
+    headers = split.where("record_no = 0").select("file_id", "fields")
+    headless = numbered.where(~has_header).select("file_id", "line_no", "text")
+    return headers, split.where("record_no > 0").drop("cut_off"), headless
 
 
 def _fields(text: Column) -> Column:
-    def unescaped(field: Column) -> Column:
-        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    def joined(quoted: Column, plain: Column) -> Column:
+        field = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+        return F.when((quoted != "") | (plain != ""), field)
 
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    terminated = F.concat(without_return, F.lit(","))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD)), unescaped)
+    terminated, field = F.concat(without_return, F.lit(",")), F.lit(rf"\G{_FIELD},")
+    return F.zip_with(*(F.regexp_extract_all(terminated, field, part) for part in (1, 2)), joined)
 
 
 def _join_lines(numbered: DataFrame) -> DataFrame:
@@ -88,77 +86,100 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
 def _number_records(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """Give each line the number of its record, and drop empty lines between records.
 
-    A line continues a record if an odd number of quotes precede it. A block cannot know whether it
-    begins inside quotes, so it counts its records both ways; a pass over one summary row per block
-    then settles which count holds.
+    A line continues a record if the one before it ends inside quotes. A block cannot know whether
+    it begins inside quotes, so it counts its records both ways; a pass over one summary row per
+    block then settles which count holds.
     """
-    counted = _count_within_blocks(lines, lines_per_block)
-    continues = F.col("parity") != F.col("entry_parity")
+    counted = materialize(_count_within_blocks(lines, lines_per_block))
+    blocks = broadcast_if_small(materialize(_settle_blocks(counted)))
+    continues, is_open = (_state(name, F.col("entry")) == 1 for name in ("before", "after"))
     record_no = F.col("records_before") + _records_begun()
     return (
-        counted.join(_settle_blocks(counted), ["file_id", "block"])
+        counted.join(blocks, ["file_id", "block"])
         .where(F.col("filled") | continues)
         .select(
             "file_id",
             record_no.alias("record_no"),
             "line_no",
             "text",
-            (continues | (F.col("flips") == 1)).alias("spans_lines"),
-            record_no.eqNullSafe(F.col("cut_record")).alias("cut_off"),
+            (continues | is_open).alias("spans_lines"),
+            (record_no > F.col("whole_records")).alias("cut_off"),
+            "whole_records",
         )
     )
 
 
 def _count_within_blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Per line, the records begun so far in its block `if_outside` or `if_inside` quotes at entry.
-
-    `flips` is 1 for a line with an odd number of quotes; `parity` sums the block's earlier flips.
-    """
-    in_block = _up_to_here(["file_id", "block"], "line_no")
-    return (
-        lines.selectExpr(
-            "file_id",
-            f"line_no DIV {lines_per_block} AS block",
-            "line_no",
-            "line_text AS text",
-            "(octet_length(line_text) - octet_length(replace(line_text, '\"'))) % 2 AS flips",
-            r"line_text NOT IN ('', '\r') AS filled",
-        )
-        .withColumn("parity", (F.sum("flips").over(in_block) - F.col("flips")) % 2)
-        .withColumns(
-            {
-                "if_outside": F.count_if(F.expr("filled AND parity = 0")).over(in_block),
-                "if_inside": F.count_if(F.expr("filled AND parity = 1")).over(in_block),
-            }
-        )
+    """Per line, the records begun so far in its block `if_outside` or `if_inside` quotes."""
+
+    def ends_inside(text: Column) -> Column:
+        return (~text.rlike(_WHOLE_RECORD)).cast("int")
+
+    def begun(entry: int) -> Column:
+        begins = F.col("filled") & (_state("before", F.lit(entry)) == 0)
+        return F.count_if(begins).over(_up_to_here(["file_id", "block"], "line_no"))
+
+    text = F.col("line_text")
+    effects = lines.select(
+        "file_id",
+        F.expr(f"line_no DIV {lines_per_block} AS block"),
+        "line_no",
+        text.alias("text"),
+        (~text.isin("", "\r")).alias("filled"),
+        ends_inside(text).alias("from_outside"),
+        ends_inside(F.concat(F.lit('"'), text)).alias("from_inside"),
     )
+    followed = _follow_quotes(effects, ["file_id", "block"], "line_no")
+    return followed.withColumns({"if_outside": begun(0), "if_inside": begun(1)})
 
 
 def _settle_blocks(counted: DataFrame) -> DataFrame:
-    """Per block: its `entry_parity`, the `records_before` it, and its file's `cut_record`."""
+    """Per block: its state at `entry`, the `records_before` it, and its file's `whole_records`."""
+    blocks = counted.groupBy("file_id", "block").agg(
+        F.max_by(_state("after", F.lit(0)), "line_no").alias("from_outside"),
+        F.max_by(_state("after", F.lit(1)), "line_no").alias("from_inside"),
+        F.max("if_outside").alias("if_outside"),
+        F.max("if_inside").alias("if_inside"),
+    )
     in_file, whole_file = _up_to_here(["file_id"], "block"), Window.partitionBy("file_id")
-    ends_inside_quotes = F.sum("flips").over(whole_file) % 2 == 1
-    begun = _records_begun()
+    begun, cut_off = _records_begun(), F.max_by(_state("after", F.lit(0)), "block").over(whole_file)
     return (
-        counted.groupBy("file_id", "block")
-        .agg(
-            F.sum("flips").alias("flips"),
-            F.max("if_outside").alias("if_outside"),
-            F.max("if_inside").alias("if_inside"),
-        )
-        .withColumn("entry_parity", (F.sum("flips").over(in_file) - F.col("flips")) % 2)
+        _follow_quotes(blocks, ["file_id"], "block")
+        .withColumn("entry", _state("before", F.lit(0)))
         .select(
             "file_id",
             "block",
-            "entry_parity",
+            "entry",
             (F.sum(begun).over(in_file) - begun).alias("records_before"),
-            F.when(ends_inside_quotes, F.sum(begun).over(whole_file)).alias("cut_record"),
+            (F.sum(begun).over(whole_file) - cut_off).alias("whole_records"),
         )
     )
 
 
+def _follow_quotes(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add what `_state` needs to tell whether quotes are open `before` and `after` each piece.
+
+    A piece of text ends inside quotes (1) or not (0): `from_outside` if it began outside them, and
+    else `from_inside`. So it either sets the state, or passes it on, flipped or not.
+    """
+    so_far, flips = _up_to_here(keys, order), F.col("flips")
+    sets_state = F.col("from_outside") == F.col("from_inside")
+    base = F.last(F.when(sets_state, flips - F.col("from_outside")), ignorenulls=True).over(so_far)
+    return (
+        pieces.withColumn("flips", F.sum("from_outside").over(so_far))
+        .withColumn("after", F.struct(flips, base.alias("base")))
+        .withColumn("before", F.lag("after").over(Window.partitionBy(*keys).orderBy(order)))
+        .drop("flips", "from_outside", "from_inside")
+    )
+
+
+def _state(place: str, entry: Column) -> Column:
+    """1 if quotes are open at the place, given the state before the first piece."""
+    return (F.coalesce(f"{place}.base", entry) + F.coalesce(f"{place}.flips", F.lit(0))) % 2
+
+
 def _records_begun() -> Column:
-    return F.expr("if(entry_parity = 0, if_outside, if_inside)")
+    return F.expr("if(entry = 0, if_outside, if_inside)")
 
 
 def _up_to_here(keys: list[str], order: str) -> WindowSpec:

@@ -1,15 +1,14 @@
 """Folders on whatever file system Spark can reach."""
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
-from urllib.parse import unquote, urlparse
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -17,6 +16,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+@cache
+def _path_class(jvm):
+    """Looking the class up takes several calls into the JVM, more than most uses of a path."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, reached through Hadoop's file system interface."""
@@ -25,11 +30,11 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}") if name else self
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return _path_class(self.spark._jvm)(self.path)
 
     @cached_property
     def _file_system(self):
@@ -50,37 +55,19 @@ class Location:
         paths = (entry.getPath().toString() for entry in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches the pattern, if any does."""
-        found = self._matches(pattern)
-        return found[-1].getPath().getName() if found else None
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below this folder matches the pattern."""
+        return len(self._matches(pattern)) > 0
 
-    def data_files(self) -> list[str]:
-        """The files at any depth below this folder that Spark would read, relative to it."""
-        if not self.exists():
-            return []
+    def data_files(self) -> DataFrame:
+        """The `path` from here of every file at any depth that Spark would read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        uris = reader.load(escape_glob(self.path)).inputFiles()
-        root = self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
-        return sorted(posixpath.relpath(unquote(urlparse(uri).path), root) for uri in uris)
+        relative = F.substr("path", F.lit(len(self.uri) + 2)).alias("path")
+        return reader.load(escape_glob(self.uri)).select(relative)
 
-    def read_text(self) -> str:
-        """The whole text of a small file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create this file, which must be new. It appears whole or not at all."""
-        draft = self._draft()
-        stream = self._file_system.create(draft._hadoop_path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self)
+    def create_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        self._file_system.mkdirs(self._hadoop_path)
 
     def write_once(self, writer: DataFrameWriter) -> None:
         """Save a DataFrame as this folder, unless it exists. It appears whole or not at all."""

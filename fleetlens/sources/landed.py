@@ -9,13 +9,14 @@ from pyspark.sql.types import StructField, StructType
 from fleetlens.functions.clock import time_text
 from fleetlens.functions.run_paths import run_path
 from fleetlens.sources.catalog import quote_name
-from fleetlens.sources.folders import escape_glob
+from fleetlens.sources.folders import Location, escape_glob
 from fleetlens.sources.schemas import (
     METRIC_COLUMNS,
     NETWORK_DOCUMENT,
     PRICE_FILE_NAMES,
     REGION_CODES,
     SCHEMAS,
+    STORED_METRICS,
 )
 
 
@@ -40,7 +41,7 @@ def read_metric_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_metric_archive(collected: DataFrame) -> DataFrame:
-    """Typed collector runs as metric_archive rows. Only the metric columns stay numbers."""
+    """Typed collector runs as metric_archive rows, with numbers and with `period_minutes`."""
     period, launch = time_text("period_time"), time_text("instancelaunchtime")
     return collected.select(
         "instanceid",
@@ -56,9 +57,17 @@ def as_metric_archive(collected: DataFrame) -> DataFrame:
         launch.alias("instancelaunchtime"),
         launch.alias("humanreadableinstancelaunchtime"),
         *METRIC_COLUMNS,
+        "period_minutes",
     )
 
 
+def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of typed collector runs, or of all-text collector files, as metric_archive rows."""
+    if Location(spark, folder).holds("statistic=*/run_date=*"):
+        return as_metric_archive(spark.read.schema(STORED_METRICS).parquet(escape_glob(folder)))
+    return read_metric_files(spark, folder)
+
+
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parquet copies of price downloads, with whatever columns they have, as price_list rows."""
     files = spark.read.parquet(escape_glob(folder), mergeSchema=True, recursiveFileLookup=True)
@@ -67,14 +76,19 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_price_list(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Price records under the column names and types of price_list; null if a column is absent."""
-    present = {name.lower() for name in records.columns}
+    return records.selectExpr(*keep, *price_list_expressions(records.columns))
+
+
+def price_list_expressions(columns: Sequence[str]) -> list[str]:
+    """The SQL for each column of price_list, over price records with these columns."""
+    present = {name.lower() for name in columns}
 
     def convert(column: StructField) -> str:
         names = [PRICE_FILE_NAMES.get(column.name), column.name]
         source = next((quote_name(name) for name in names if name in present), "NULL")
         return f"try_cast({source} AS {column.dataType.simpleString()}) AS {column.name}"
 
-    return records.selectExpr(*keep, *map(convert, StructType.fromDDL(SCHEMAS["price_list"])))
+    return list(map(convert, StructType.fromDDL(SCHEMAS["price_list"])))
 
 
 def read_network_files(spark: SparkSession, folder: str) -> DataFrame:

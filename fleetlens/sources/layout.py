@@ -1,14 +1,15 @@
 """How the files of a table are arranged and encoded."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
+# How Spark spells a null, and which signs it escapes, in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 # CSV with a header that reads back as written: quotes doubled, line breaks and blanks kept.
 FAITHFUL_CSV = {
@@ -25,31 +26,40 @@ FAITHFUL_CSV = {
 class Layout:
     """Partition columns, file format and the format's options.
 
-    With a `document_schema`, each row holds a ready-made line of JSON beside its partition columns.
-    The line is written as it is, and read with that schema.
+    `columns` declares the schema where the files would not give it, or not cheaply. The catalog
+    lists every partition only if `list_partitions` is set; otherwise it knows just the table's
+    root, and readers find the partitions from the names of the folders.
     """
 
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    document_schema: str | None = None
+    columns: str | None = None
+    list_partitions: bool = True
+
+    @property
+    def catalog_partitions(self) -> Sequence[str]:
+        """The partition columns that the catalog knows as such."""
+        return self.partition_by if self.list_partitions else ()
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that does not shuffle: each task makes a file per partition that it holds."""
-        file_format = "text" if self.document_schema else self.file_format
-        writer = rows.write.format(file_format).options(**self.options)
+        writer = rows.write.format(self.file_format).options(**self.options)
         return writer.partitionBy(*self.partition_by)
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         """A reader for what `writer` wrote."""
         return spark.read.format(self.file_format).options(**self.options)
 
-    def schema_on_read(self, written: StructType) -> StructType:
-        """The columns that readers see of rows written with this schema."""
-        if not self.document_schema:
-            return written
-        partition_columns = [written[name] for name in self.partition_by]
-        return StructType([*StructType.fromDDL(self.document_schema), *partition_columns])
+    def folder(self, values: Sequence) -> str:
+        """The folder in which `writer` puts these texts, numbers or dates of the first columns."""
+
+        def text(value) -> str:
+            if value is None or value == "":
+                return _NULL_PARTITION
+            return _ESCAPED_IN_FOLDERS.sub(lambda sign: f"%{ord(sign[0]):02X}", str(value))
+
+        return "/".join(f"{name}={text(value)}" for name, value in zip(self.partition_by, values))
 
 
 def as_partition(folder: str, names: Sequence[str]) -> str:
@@ -64,8 +74,3 @@ def partition_values(partition: str) -> dict[str, str | None]:
     """'day=2025-03-31/region=eu' gives {'day': '2025-03-31', 'region': 'eu'}."""
     pairs = (folder.split("=", 1) for folder in partition.split("/") if folder)
     return {name: None if text == _NULL_PARTITION else unquote(text) for name, text in pairs}
-
-
-def partition_text(value: Any) -> str | None:
-    """A text, number or date as `partition_values` would give it."""
-    return None if value is None or value == "" else str(value)

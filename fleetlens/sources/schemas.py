@@ -13,6 +13,13 @@ METRIC_UNITS = {
 }
 METRIC_COLUMNS = [metric.lower() for metric in METRIC_UNITS]
 
+# What marks a sample of memory use, which only machines with an agent send.
+MEMORY_SAMPLE = {
+    "metric_namespace": "Custom/Agent",
+    "metric_name": "mem_used_percent",
+    "unit": "Percent",
+}
+
 # Price list locations and their region codes, used where a folder has no region_names table.
 REGION_CODES = {
     "Asia Pacific (Mumbai)": "ap-south-1",
@@ -84,6 +91,14 @@ SCHEMAS = {
     """,
 }
 
+# The table of collector runs.
+STORED_METRICS = f"""
+    instanceid string, period_time timestamp, accountid string, az string, instancetype string,
+    instancetags string, ebsbacked boolean, volumeids string, instancelaunchtime timestamp,
+    {", ".join(f"{name} double" for name in METRIC_COLUMNS)},
+    period_minutes int, from_date date, to_date date, statistic string, run_date date, region string
+"""
+
 # Columns of price_list that downloaded price files call by another name.
 PRICE_FILE_NAMES = {
     "location_name": "location",

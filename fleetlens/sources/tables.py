@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.sources import csv_records, landed
-from fleetlens.sources.folders import escape_glob
+from fleetlens.sources.folders import Location, escape_glob
 from fleetlens.sources.schemas import SCHEMAS
-from fleetlens.sources.warehouse import Warehouse
 
 FILES_PER_BATCH_SETTING = "spark.fleetlens.stream.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = "1000"
 
-# Output tables of other jobs that can stand in for an input table, the preferred first.
-_STORED = {
-    "metric_archive": {"metrics": landed.as_metric_archive},
-    "price_list": {"current_prices": landed.as_price_list, "prices": landed.as_price_list},
-    "network_docs": {"network": landed.as_network_docs},
-}
-
-# Subfolders of raw files that can stand in for an input table.
-_RAW = {
-    "metric_archive": {"metrics": landed.read_metric_files},
-    "price_list": {"prices": landed.read_price_files},
+# Subfolders, written by collectors, that can stand in for an input table; the preferred first.
+_STAND_INS = {
+    "metric_archive": {"metrics": landed.read_metrics},
+    "price_list": {"current_prices": landed.read_price_files, "prices": landed.read_price_files},
     "price_lines": {"price_downloads": csv_records.read_lines},
     "network_docs": {"network": landed.read_network_files},
 }
@@ -29,18 +21,15 @@ _RAW = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, a file or a folder.
 
-    Without it, the same rows come from a table that another job stored in the folder, or else from
-    raw files there. So the reports also run on an output folder, and on existing collector files.
+    Without it, the same rows come from what collectors stored in the folder. So the reports also
+    run on an output folder, and on existing collector files.
     """
-    warehouse = Warehouse(spark, data_dir)
-    table = warehouse.location / f"{name}.parquet"
+    folder = Location(spark, data_dir)
+    table = folder / f"{name}.parquet"
     if not table.exists():
-        for stored, convert in _STORED.get(name, {}).items():
-            if warehouse.table(stored).exists():
-                return convert(warehouse.table(stored).read())
-        for subfolder, read in _RAW.get(name, {}).items():
-            if (warehouse.location / subfolder).exists():
-                return read(spark, (warehouse.location / subfolder).path)
+        for subfolder, read in _STAND_INS.get(name, {}).items():
+            if (folder / subfolder).exists():
+                return read(spark, (folder / subfolder).path)
         if name == "region_names":
             return landed.known_regions(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(table.path))
@@ -49,6 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<name>.parquet`, a file or a folder that gains files, as a stream."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, DEFAULT_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would pass over a file whose time is a week before that of the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

@@ -1,191 +1,169 @@
-"""Output tables whose partitions are replaced all at once or not at all.
+"""Output tables: plain partitioned folders that Spark writes and any reader can read.
 
-Overwriting a folder in place loses data if the job stops half-way, and cannot merge a table with
-itself. So Spark writes to a new folder each time, and the table's partitions in the catalog are
-then pointed at it. A small index file, created in between, marks the write as finished and names
-the folder of every partition, so the table is also found by a session with an empty catalog:
+A write goes to a staging folder first, and its partitions are then renamed into the table. So no
+reader sees a half-written partition, a table can be merged with itself, and writers of different
+partitions do not disturb each other.
 
-    metrics/write=000000001-9f2c41d0/statistic=Maximum/run_date=2025-03-31/region=us-east-1/
-    metrics/_index/000000001.json
-
-Replaced files leave the table but stay on disk, so running readers are not disturbed;
-`StoredTable.retired_folders` lists them for a retention job. A table has one writer at a time.
+The library deletes no stored data. What a write replaces is moved to `_replaced/` beside the
+tables, where the owner can restore or expire it. `_progress/` tells restarted jobs what is done.
 """
 
-import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from datetime import date
-from typing import Any
+from collections.abc import Callable, Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens.sources.catalog import CatalogTable, create_database, quote_name
 from fleetlens.sources.folders import Location, escape_glob
-from fleetlens.sources.layout import Layout, partition_text, partition_values
-from fleetlens.sources.scratch import scratch_folder
+from fleetlens.sources.layout import Layout
+from fleetlens.sources.scratch import materialize, scratch_folder
 
 _log = logging.getLogger(__name__)
 
 DATABASE_SETTING = "spark.fleetlens.database"
 DEFAULT_DATABASE = "fleet"
-_VERSION_PROPERTY = "fleetlens.version"
-
-# Partitions, given as the values allowed in some of the partition columns.
-Selection = Mapping[str, Collection[Any]]
-EVERYTHING: Selection = {}
-
-
-@dataclass
-class _Index:
-    """What an index file says. `writes` maps each partition to the folder that holds it."""
-
-    version: int = 0
-    layout: dict[str, Any] = field(default_factory=dict)
-    columns: list[dict] = field(default_factory=list)
-    writes: dict[str, str] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson({"fields": self.columns})
 
-    def select(self, selection: Selection) -> list[str]:
-        allowed = {name: set(map(partition_text, values)) for name, values in selection.items()}
-        return [
-            partition
-            for partition in self.writes
-            if all(partition_values(partition)[name] in allowed[name] for name in allowed)
-        ]
+# Folders of a table, each given by the values of equally many of its first partition columns.
+Partitions = Collection[tuple]
+WHOLE_TABLE: Partitions = [()]
 
 
 class StoredTable:
-    """One output table of a warehouse. Only writing needs to be told the layout."""
+    """One output table of a warehouse."""
 
     def __init__(self, warehouse: "Warehouse", name: str, layout: Layout):
         self.warehouse = warehouse
         self.name = name
         self.layout = layout
         self.location = warehouse.location / name
+        self.progress = warehouse.location / f"_progress/{name}"
+        self._schema = StructType.fromDDL(layout.columns) if layout.columns else None
 
     def exists(self) -> bool:
-        """Whether a write has ever finished."""
-        return self._latest_version() > 0
+        """Whether the folder holds any file or partition."""
+        return self.location.holds("[^_.]*")
 
-    def notes(self) -> dict[str, Any]:
-        """What writers recorded along with their rows, such as the last batch merged."""
-        return self._index().notes
-
-    def read(self, where: Selection = EVERYTHING, schema: StructType | None = None) -> DataFrame:
-        """The current rows. Files that lack a column give null for it.
+    def read(
+        self, partitions: Partitions = WHOLE_TABLE, schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows. Files that lack a column give null for it.
 
         `schema` gives the columns of a table that may not have been written yet.
         """
-        spark, index = self.warehouse.spark, self._index()
-        if schema is None and not index.version:
-            raise FileNotFoundError(f"no table has been written to {self.location.path}")
-        schema = schema or index.schema
-        folders = [f"{index.writes[partition]}/{partition}" for partition in index.select(where)]
-        if not folders:
+        spark, schema = self.warehouse.spark, schema or self._columns()
+        folders = [self.location / self.layout.folder(values) for values in partitions]
+        paths = [escape_glob(folder.path) for folder in folders if folder.exists()]
+        if not paths:
             return spark.createDataFrame([], schema).limit(0)
-        paths = [escape_glob((self.location / folder).path) for folder in folders]
-        reader = Layout(**index.layout).reader(spark).schema(schema)
-        rows = reader.load(paths, basePath=self.location.path)
+        rows = self.layout.reader(spark).schema(schema).load(paths, basePath=self.location.path)
         return rows.select(*map(quote_name, schema.names))
 
-    def write(
-        self,
-        rows: DataFrame,
-        replacing: Selection | None = EVERYTHING,
-        notes: Mapping[str, Any] | None = None,
+    def write(self, rows: DataFrame, replacing: Partitions | None = WHOLE_TABLE) -> None:
+        """Put the rows in the place of these partitions, and register the table.
+
+        With `replacing=None`, only the innermost folders that the rows fall into are replaced.
+        """
+        with self.progress.staging() as staged:
+            self._stage(rows, replacing, staged)
+            self._publish(staged)
+        self.register()
+
+    def update(
+        self, change: Callable[[], tuple[DataFrame, Partitions]], step: str | None = None
     ) -> None:
-        """Put the rows in the place of the partitions in `replacing`, and register the table.
+        """Write what `change` makes of the table. A step with a name takes effect exactly once.
 
-        Partitions that the rows fall into are always replaced; with `replacing=None` only those.
-        The notes become visible together with the rows.
+        The staged rows outlive a stop. So a step that was stopped among its renames is completed,
+        before any other reads the table, and is not computed again from a half-changed table.
         """
-        index = self._index()
-        if not index.version:
-            self._refuse_foreign_files()
-        index.version += 1
-        folder = f"write={index.version:09d}-{uuid.uuid4().hex[:8]}"
-        self.layout.writer(rows).save((self.location / folder).path)
-
-        pattern = "/".join(f"{name}=*" for name in self.layout.partition_by)
-        written = (self.location / folder).glob(pattern) if pattern else [""]
-        for partition in [] if replacing is None else index.select(replacing):
-            del index.writes[partition]
-        schema = self.layout.schema_on_read(rows.schema)
-        older = [c for c in index.columns if index.writes and c["name"] not in schema.names]
-        index.layout, index.columns = asdict(self.layout), schema.jsonValue()["fields"] + older
-        index.writes.update(dict.fromkeys(written, folder))
-        index.notes.update(notes or {})
-        self._index_file(index.version).create_text(json.dumps(asdict(index)))
-        _log.info("wrote %d partitions of %s to %s", len(written), self.location.path, folder)
+        step = step or f"update-{uuid.uuid4().hex}"
+        self._finish_staged_steps()
+        if not self.has_finished(step):
+            with self.progress.staging() as staged:
+                self._stage(*change(), staged)
+                staged.move_to(self.progress / f"staged/{step}")
+            self._finish_staged_steps()
         self.register()
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: str | None = None
     ) -> None:
         """Rewrite the partitions that `changes` touch as `combine` of their old and new rows."""
-        touched = self.partitions_of(changes) if self.exists() else EVERYTHING
-        self.write(combine(self.read(touched, changes.schema).unionByName(changes)), touched, notes)
 
-    def partitions_of(self, rows: DataFrame) -> Selection:
-        """The partitions that the rows would touch."""
-        names = self.layout.partition_by
-        found = rows.select(*names).distinct().collect() if names else []
-        return {name: {row[name] for row in found} for name in names}
+        def change() -> tuple[DataFrame, Partitions]:
+            new = materialize(changes)
+            touched = self.partitions_of(new)
+            return combine(self.read(touched, new.schema).unionByName(new)), touched
+
+        self.update(change, step)
+
+    def has_finished(self, step: str) -> bool:
+        """Whether the step's marker is set."""
+        return (self.progress / f"finished/{step}").exists()
+
+    def mark_finished(self, step: str) -> None:
+        """Set a step's marker."""
+        (self.progress / f"finished/{step}").create_folder()
 
-    def partitions_since(self, name: str, first: date) -> Selection:
-        """The stored partitions whose date in the column `name` is `first` or later."""
-        days = {partition_values(partition)[name] for partition in self._index().writes}
-        return {name: [day for day in days if day and day >= first.isoformat()]}
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that the rows fall into, for a layout that the calendar bounds."""
+        names = self.layout.partition_by
+        return list(map(tuple, rows.select(*names).distinct().collect())) if names else WHOLE_TABLE
 
     def register(self) -> None:
-        """Point the catalog at the current files. A job that had nothing to write calls this."""
-        index, entry = self._index(), self.warehouse.catalog_table(self.name)
-        layout = Layout(**index.layout)
-        if not layout.partition_by:
-            entry.define(self.location / index.writes[""], index.schema, layout)
-            return
-        entry.define(self.location, index.schema, layout)
-        registered = self._index(int(entry.get_property(_VERSION_PROPERTY) or 0))
-        root = self.location.uri
-        entry.set_partitions(
-            {partition: f"{root}/{write}/{partition}" for partition, write in index.writes.items()},
-            moved=[partition for partition, _ in index.writes.items() - registered.writes.items()],
-        )
-        entry.set_property(_VERSION_PROPERTY, str(index.version))
-
-    def retired_folders(self) -> list[str]:
-        """The folders of earlier writes, finished or not, that hold no current partition."""
-        index = self._index()
-        in_use, next_write = set(index.writes.values()), f"write={index.version + 1:09d}"
-        folders = self.location.glob("write=*")
-        return [(self.location / f).path for f in folders if f < next_write and f not in in_use]
-
-    def _refuse_foreign_files(self) -> None:
-        """Readers would take a new table for the whole folder, and miss the files already there."""
-        if not all(name.startswith(("_", ".", "write=")) for name in self.location.glob("*")):
-            raise FileExistsError(f"{self.location.path} already holds plain files")
-
-    def _latest_version(self) -> int:
-        name = (self.location / "_index").last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _index(self, version: int | None = None) -> _Index:
-        file = self._index_file(self._latest_version() if version is None else version)
-        return _Index(**json.loads(file.read_text())) if file.exists() else _Index()
-
-    def _index_file(self, version: int) -> Location:
-        return self.location / f"_index/{version:09d}.json"
+        """Bring the catalog in step with the folder. Without any columns there is no entry."""
+        if self._schema or self.exists():
+            entry = self.warehouse.catalog_table(self.name)
+            entry.define(self.location, self._columns(), self.layout)
+            if self.layout.catalog_partitions:
+                entry.sync_partitions()
+
+    def _columns(self) -> StructType:
+        if not (self._schema or self.exists()):
+            raise FileNotFoundError(f"no table has been written to {self.location.path}")
+        reader = self.layout.reader(self.warehouse.spark).option("mergeSchema", True)
+        return self._schema or reader.load(escape_glob(self.location.path)).schema
+
+    def _stage(self, rows: DataFrame, replacing: Partitions | None, staged: Location) -> None:
+        """Write the rows to a folder that is named for the depth at which they replace others.
+
+        A partition that is to lose all its rows is an empty folder in it.
+        """
+        if not self.layout.columns:
+            self._schema = rows.schema
+        depth = max(map(len, replacing or [self.layout.partition_by]))
+        self.layout.writer(rows).save((staged / str(depth)).path)
+        for folder in map(self.layout.folder, replacing or []):
+            if (self.location / folder).exists():
+                (staged / f"{depth}/{folder}").create_folder()
+
+    def _publish(self, staged: Location) -> None:
+        aside = self.warehouse.folder_for_replaced() / self.name
+        for depth in staged.glob("[0-9]*"):
+            _move_in(staged / depth, self.location, aside, int(depth))
+        _log.info("wrote %s", self.location.path)
+
+    def _finish_staged_steps(self) -> None:
+        for step in (self.progress / "staged").glob("*"):
+            staged = self.progress / f"staged/{step}"
+            self._publish(staged)
+            staged.move_to(self.progress / f"finished/{step}")
+
+
+def _move_in(staged: Location, target: Location, aside: Location, depth: int) -> None:
+    """Put the folders `depth` levels below `staged` in the place of those below `target`."""
+    if depth == 0:
+        if target.exists():
+            target.move_to(aside)
+        if staged.holds("*"):
+            staged.move_to(target)
+    else:
+        target.create_folder()
+        for name in staged.glob("*=*"):
+            _move_in(staged / name, target / name, aside / name, depth - 1)
 
 
 class Warehouse:
@@ -212,11 +190,10 @@ class Warehouse:
         """The output table of this name, written or not."""
         return StoredTable(self, name, layout or Layout())
 
-    def plain_folder(self, name: str) -> Location:
-        """A folder for files that other tools read directly. It must not be an output table's."""
-        if self.table(name).exists():
-            raise FileExistsError(f"{name} in {self.location.path} is already an output table")
-        return self.location / name
+    def folder_for_replaced(self) -> Location:
+        """A new place, named for the time, for the files that one write replaces."""
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return self.location / f"_replaced/{stamp}"
 
     def catalog_table(self, name: str) -> CatalogTable:
         """The catalog entry of this name in the warehouse's database."""

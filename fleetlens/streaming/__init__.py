@@ -2,6 +2,6 @@
 
 Samples arrive days late and none may be dropped, so no job uses a watermark. State that the size of
 the fleet bounds, one row per machine, lives in Spark's state store. State that grows with time
-lives in the stored table itself, partitioned by date, and a batch reads only the dates it touches.
+lives in the stored table itself, and a batch rewrites only the partitions in which a row changes.
 Every sink gives the same table if a batch is replayed after a stop.
 """

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import MICROS, MINUTE, micros_between, period_number, utc_date
 from fleetlens.plans.metrics.samples import CPU, usable_samples
 from fleetlens.plans.thresholds import SATURATED_CPU
-from fleetlens.sources.layout import Layout
 from fleetlens.sources.scratch import materialize
-from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import batch_note, is_stored, run_stream
+from fleetlens.sources.warehouse import Partitions, Warehouse
+from fleetlens.streaming import runner
 
 # Hot times this close belong to one spell, and a spell this long raises an alert.
 MAX_GAP_SECONDS = 20 * MINUTE
@@ -21,27 +20,33 @@ ALERT_SECONDS = 60 * MINUTE
 def keep_cpu_alerts(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     """Keep `cpu_spells`; returns its alerts, the spells that lasted long enough.
 
-    Short spells are stored too, since they may grow. `hot_times` lists the times already counted.
+    Short spells are stored too, since they may grow. `hot_times` lists the times already counted,
+    and only grows. A batch rewrites only the folders in which a spell changes.
     """
-    spells = warehouse.table("cpu_spells", Layout(["end_date"]))
-    counted = warehouse.table("hot_times", Layout(["sample_date"]))
+    spells = runner.live_table(warehouse, "cpu_spells", "end_date", "bucket")
+    counted = runner.live_table(warehouse, "hot_times", "sample_date", "batch_id")
+    bucket = runner.machine_bucket(spells)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         times = batch.drop("sample_value")
-        if not is_stored(spells, batch_id):
-            touched = counted.partitions_of(times)
-            pieces = _pieces(batch, counted.read(touched, times.schema))
-            day_before = min(touched["sample_date"], default=date.max) - timedelta(days=1)
-            in_reach = spells.partitions_since("end_date", day_before)
-            united = _unite(spells.read(in_reach, pieces.schema).unionByName(pieces))
-            spells.write(united, in_reach, batch_note(batch_id))
-        counted.merge(times, lambda rows: rows.distinct())
+        dates = times.select("sample_date").distinct().collect()
+        known = counted.read(dates, times.schema)
+
+        def united() -> tuple[DataFrame, Partitions]:
+            pieces = _unite(_pieces(batch, known)).withColumn("bucket", bucket)
+            day_before = min(dates, default=[date.max])[0] - timedelta(days=1)
+            stored = spells.read(runner.dates_since(spells, day_before), pieces.schema)
+            merged = _unite(stored.unionByName(pieces)).withColumn("bucket", bucket)
+            return runner.changed_folders(spells, stored, merged)
+
+        spells.update(united, runner.batch_step(batch_id))
+        runner.append_batch(counted, times.subtract(known), batch_id)
 
     hot = usable_samples(samples, CPU).where(F.col("sample_value") >= SATURATED_CPU)
     dated = hot.drop("metric_name").withColumn("sample_date", utc_date("sampled_at"))
-    run_stream(dated, spells, store)
-    return spells.read().where("is_alert").drop("is_alert", "end_date")
+    runner.run_stream(dated, spells, store)
+    return spells.read().where("is_alert").drop("is_alert", "end_date", "bucket")
 
 
 def _pieces(hot: DataFrame, counted: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.machines import tag_text, volume_text
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import run_stream
+from fleetlens.streaming import runner
 
 
 def keep_current_inventory(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def keep_current_inventory(warehouse: Warehouse, listings: DataFrame) -> DataFra
 
     The state store still remembers a deleted machine, so an older listing cannot revive it.
     """
-    table = warehouse.table("current_inventory")
+    table = runner.live_table(warehouse, "current_inventory", "bucket")
     attributes = ["account_id", "az", "instance_type", "state_name"]
     listing = F.struct(*attributes, "instance_tags", "block_devices")
     machines = listings.groupBy("instance_id").agg(
@@ -29,11 +29,15 @@ def keep_current_inventory(warehouse: Warehouse, listings: DataFrame) -> DataFra
         *(f"latest.{name}" for name in attributes),
         tag_text("latest.instance_tags").alias("instancetags"),
         volume_text("latest.block_devices.ebs.volume_id").alias("volumeids"),
+        runner.machine_bucket(table).alias("bucket"),
     )
 
     def still_there(rows: DataFrame) -> DataFrame:
         newest = first_per_key(rows, ["instance_id"], F.desc("listed_at"), "first_listed_at")
         return newest.where("state_name != 'terminated'")
 
-    run_stream(flat, table, lambda changed, _batch_id: table.merge(changed, still_there), "update")
-    return table.read()
+    def store(changed: DataFrame, batch_id: int) -> None:
+        runner.upsert_batch(table, changed, still_there, batch_id)
+
+    runner.run_stream(flat, table, store, "update")
+    return table.read().drop("bucket")

@@ -6,6 +6,7 @@ the table as it then stands. See `runner.INTERVAL_SETTING` for keeping one runni
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.documents import accept_repeated_json_names
 from fleetlens.plans.inputs import read_list_offers, read_running_machines
 from fleetlens.plans.thresholds import UNDERUSED_CPU
 from fleetlens.sources.tables import stream_table
@@ -94,6 +95,7 @@ def stream_network_report(
 
     Every readable upload counts once; the others go to `unreadable_tests`.
     """
+    accept_repeated_json_names(spark)
     warehouse = Warehouse.for_job(spark, output_dir)
     return network.keep_network_statistics(warehouse, stream_table(spark, data_dir, "speed_tests"))
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import utc_date
 from fleetlens.operators.rows import first_per_key
 from fleetlens.plans.limits.readings import LIMIT_KEY, level_changes, limit_readings, worst_per_run
-from fleetlens.sources.layout import Layout
-from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import run_stream
+from fleetlens.sources.warehouse import Partitions, Warehouse
+from fleetlens.streaming import runner
 
 
 def keep_limit_alerts(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
@@ -19,22 +18,25 @@ def keep_limit_alerts(warehouse: Warehouse, checks: DataFrame) -> DataFrame:
     A late run can create or undo alerts after it, so these are worked out again from the batch's
     earliest date on. The level before that date is the one of each limit's last earlier alert.
     """
-    readings, alerts = (
-        warehouse.table(name, Layout(["check_date"])) for name in ("limit_readings", "limit_alerts")
-    )
+    readings = runner.live_table(warehouse, "limit_readings", "check_date")
+    alerts = runner.live_table(warehouse, "limit_alerts", "check_date")
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("check_date", utc_date("checked_at"))
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        readings.merge(dated(limit_readings(batch)), worst_per_run)
-        earliest = dated(batch).agg(F.min("check_date")).first()[0] or date.max
+    def alerts_since(earliest: date) -> tuple[DataFrame, Partitions]:
         is_affected = F.col("check_date") >= earliest
-        known = readings.read().where(is_affected)
+        known = readings.read(runner.dates_since(readings, earliest))
         earlier_alerts = alerts.read(schema=known.schema).where(~is_affected)
         last_alerts = first_per_key(earlier_alerts, LIMIT_KEY, F.desc("checked_at"))
         changes = dated(level_changes(known.union(last_alerts)))
-        alerts.write(changes.where(is_affected), alerts.partitions_since("check_date", earliest))
+        return changes.where(is_affected), runner.dates_since(alerts, earliest)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        step = runner.batch_step(batch_id)
+        readings.merge(dated(limit_readings(batch)), worst_per_run, step)
+        earliest = dated(batch).agg(F.min("check_date")).first()[0] or date.max
+        alerts.update(lambda: alerts_since(earliest), step)
 
-    run_stream(checks, alerts, store)
+    runner.run_stream(checks, alerts, store)
     return alerts.read().drop("check_date")

@@ -12,13 +12,12 @@ from fleetlens.streaming import runner
 def keep_network_statistics(warehouse: Warehouse, tests: DataFrame) -> DataFrame:
     """Keep `network_statistics` per region and type, and put unreadable output aside."""
     table = warehouse.table("network_statistics")
-    quarantine = runner.batched_table(warehouse, "unreadable_tests")
+    quarantine = runner.live_table(warehouse, "unreadable_tests", "batch_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if not runner.is_stored(table, batch_id):
-            unreadable = batch.where("NOT readable").select(*tests.columns)
-            runner.append_batch(quarantine, unreadable, batch_id)
-            table.merge(_per_test(batch), _add_up, runner.batch_note(batch_id))
+        unreadable = batch.where("NOT readable").select(*tests.columns)
+        runner.append_batch(quarantine, unreadable, batch_id)
+        table.merge(_add_up(_per_test(batch)), _add_up, runner.batch_step(batch_id))
 
     parsed = parse_tests(tests).selectExpr(*tests.columns, "bps", "output IS NOT NULL AS readable")
     runner.run_stream(parsed, table, store)

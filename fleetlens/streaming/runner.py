@@ -1,19 +1,29 @@
 """Run a stream into a stored table."""
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clock import slot_of_day, utc_date
+from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.partitioning import deal_out
 from fleetlens.sources.layout import Layout
-from fleetlens.sources.warehouse import StoredTable, Warehouse
+from fleetlens.sources.scratch import materialize
+from fleetlens.sources.warehouse import Partitions, StoredTable, Warehouse
 
 # Set to a time such as '5 minutes', a job keeps running and looks for new files that often.
 INTERVAL_SETTING = "spark.fleetlens.stream.interval"
 
-BATCHES_PER_BLOCK = 100
+# Into how many folders a new table splits the fleet. One task writes a folder, and a change to one
+# machine rewrites its folder, so the number should grow with the fleet.
+BUCKETS_SETTING = "spark.fleetlens.stream.buckets"
+DEFAULT_BUCKETS = "2"
+
+# The folders of a table that is rewritten by the hour.
+HOURLY = ["day", "hour", "bucket"]
 
-_LAST_BATCH = "last_batch"
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -25,7 +35,7 @@ def run_stream(
 ) -> None:
     """Hand all input that has arrived to `store_batch`, a batch at a time, which writes `table`.
 
-    Progress is kept in the table's own folder, so the next call goes on where this one ended. A
+    Progress is kept beside the table, so the next call goes on where this one ended. A
     batch that was under way at a stop is handed over again.
     """
     spark = stream.sparkSession
@@ -33,7 +43,7 @@ def run_stream(
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(store_batch)
-        .option("checkpointLocation", (table.location / "_stream").path)
+        .option("checkpointLocation", (table.progress / "stream").path)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
@@ -48,32 +58,69 @@ def run_stream(
         store_batch(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
 
-def is_stored(table: StoredTable, batch_id: int) -> bool:
-    """Whether a table whose merges add up already holds this batch; see `batch_note`."""
-    return table.notes().get(_LAST_BATCH) == batch_id
+def live_table(warehouse: Warehouse, name: str, *partition_by: str) -> StoredTable:
+    """A table that changes with every batch, and so is known to the catalog by its root alone."""
+    return warehouse.table(name, Layout(partition_by, list_partitions=False))
 
 
-def batch_note(batch_id: int) -> dict[str, int]:
-    """The note to write together with a batch's rows."""
-    return {_LAST_BATCH: batch_id}
+def batch_step(batch_id: int) -> str | None:
+    """The name under which a table takes a batch in exactly once."""
+    return None if batch_id == _BEFORE_FIRST_BATCH else f"batch-{batch_id}"
 
 
-def batched_table(warehouse: Warehouse, name: str, *partition_by: str) -> StoredTable:
-    """A table that only grows, with a folder for each batch; see `append_batch`."""
-    return warehouse.table(name, Layout([*partition_by, "batch_id"]))
+def machine_bucket(table: StoredTable) -> Column:
+    """A row's bucket, of as many as were set when the table was begun."""
+    if not table.progress.holds("buckets=*"):
+        wanted = table.warehouse.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)
+        (table.progress / f"buckets={int(wanted)}").create_folder()
+    (recorded,) = table.progress.glob("buckets=*")
+    return F.pmod(F.hash("instance_id"), F.lit(int(recorded.removeprefix("buckets="))))
 
 
-def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a batched table. A replay takes the place of the first attempt.
+def hourly_folders(table: StoredTable, time: str) -> dict[str, Column]:
+    """The `HOURLY` columns of rows with this time."""
+    return dict(zip(HOURLY, [utc_date(time), slot_of_day(time), machine_bucket(table)]))
+
+
+def upsert_batch(
+    table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Replace stored rows by `combine` of them and the changes, in the folders where that differs.
+
+    So a redelivery, or a late sample that sets no new maximum, rewrites nothing.
+    """
+    # Also a replayed batch must be read, or a stream with state would not save it.
+    new = materialize(changes)
 
-    To keep files few, each full block of earlier batches is rewritten once under its first id.
+    def change() -> tuple[DataFrame, Partitions]:
+        stored = table.read(table.partitions_of(new), new.schema)
+        return changed_folders(table, stored, combine(stored.unionByName(new)))
+
+    table.update(change, batch_step(batch_id))
+
+
+def changed_folders(
+    table: StoredTable, stored: DataFrame, merged: DataFrame
+) -> tuple[DataFrame, Partitions]:
+    """The merged rows of the folders in which they differ from the stored, and those folders.
+
+    Neither side may hold a row twice.
     """
+    columns, folder = stored.columns, list(table.layout.partition_by)
+    merged = materialize(merged.select(*columns))
+    differing = merged.union(stored).groupBy(*columns).count().where("count = 1")
+    folders = materialize(differing.select(*folder).distinct())
+    rows = merged.join(broadcast_if_small(folders), folder, "semi").select(*columns)
+    return deal_out(rows, folder), table.partitions_of(folders)
 
-    def write(rows: DataFrame, batch_ids: range) -> None:
-        numbered = rows.withColumn("batch_id", F.lit(batch_ids.start).cast("bigint"))
-        table.write(numbered, replacing={"batch_id": batch_ids})
 
-    write(rows, range(batch_id, batch_id + 1))
-    if batch_id > 0 and batch_id % BATCHES_PER_BLOCK == 0:
-        block = range(batch_id - BATCHES_PER_BLOCK, batch_id)
-        write(table.read({"batch_id": block}), block)
+def dates_since(table: StoredTable, first: date) -> Partitions:
+    """The folders from this date on, of a table whose first partition column is a date."""
+    dates = (folder.partition("=")[2] for folder in table.location.glob("*=*"))
+    return [(day,) for day in dates if day >= first.isoformat()]
+
+
+def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a table whose last partition column is `batch_id`."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id))
+    table.update(lambda: (numbered, []), batch_step(batch_id))

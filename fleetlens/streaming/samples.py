@@ -9,23 +9,24 @@ from fleetlens.functions.clock import utc_date
 from fleetlens.functions.rates import mbps
 from fleetlens.plans.metrics.samples import CPU, SAMPLE_KEY, is_usable, why_unusable, wide_periods
 from fleetlens.plans.prices.offers import with_price
-from fleetlens.sources.layout import Layout
 from fleetlens.sources.schemas import METRIC_COLUMNS
 from fleetlens.sources.scratch import materialize
-from fleetlens.sources.warehouse import Warehouse
-from fleetlens.streaming.runner import append_batch, batched_table, run_stream
+from fleetlens.sources.warehouse import WHOLE_TABLE, Partitions, Warehouse
+from fleetlens.streaming import runner
+from fleetlens.streaming.runner import HOURLY
 
 
 def keep_period_maxima(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     """Keep `period_maxima`, the wide half-hourly table; a late sample revises its period."""
-    table = warehouse.table("period_maxima", Layout(["period_date"]))
-    highest = _highest(["instance_id", "period_time", "period_date"], METRIC_COLUMNS)
+    table = runner.live_table(warehouse, "period_maxima", *HOURLY)
+    folders = runner.hourly_folders(table, "period_time")
+    highest = _highest(["instance_id", "period_time", *HOURLY], METRIC_COLUMNS)
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(wide_periods(batch).withColumn("period_date", utc_date("period_time")), highest)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        runner.upsert_batch(table, wide_periods(batch).withColumns(folders), highest, batch_id)
 
-    run_stream(samples.where(is_usable()).drop("received_at"), table, store)
-    return table.read().drop("period_date")
+    runner.run_stream(samples.where(is_usable()).drop("received_at"), table, store)
+    return table.read().drop(*HOURLY)
 
 
 def keep_network_rates(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
@@ -33,21 +34,24 @@ def keep_network_rates(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
 
     A count whose partner has not arrived waits in the table, for however long that takes.
     """
-    table = warehouse.table("network_rates", Layout(["sample_date"]))
-    highest = _highest(["instance_id", "sampled_at", "sample_date"], ["networkin", "networkout"])
-    counts = samples.where(is_usable("NetworkIn", "NetworkOut")).select(
+    table = runner.live_table(warehouse, "network_rates", *HOURLY)
+    folders = runner.hourly_folders(table, "sampled_at")
+    highest = _highest(["instance_id", "sampled_at"], ["networkin", "networkout"])
+    counts = samples.where(is_usable("NetworkIn", "NetworkOut")).selectExpr(
         "instance_id",
         "sampled_at",
-        utc_date("sampled_at").alias("sample_date"),
-        F.expr("if(metric_name = 'NetworkIn', sample_value, NULL) AS networkin"),
-        F.expr("if(metric_name = 'NetworkOut', sample_value, NULL) AS networkout"),
+        "if(metric_name = 'NetworkIn', sample_value, NULL) AS networkin",
+        "if(metric_name = 'NetworkOut', sample_value, NULL) AS networkout",
     )
 
     def pair(rows: DataFrame) -> DataFrame:
-        return highest(rows).withColumn("mbps", mbps("networkin", "networkout"))
+        return highest(rows).withColumns({"mbps": mbps("networkin", "networkout"), **folders})
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        runner.upsert_batch(table, pair(batch), pair, batch_id)
 
-    run_stream(counts, table, lambda batch, _batch_id: table.merge(batch, pair))
-    return table.read().where("mbps IS NOT NULL").drop("sample_date")
+    runner.run_stream(counts, table, store)
+    return table.read().where("mbps IS NOT NULL").drop(*HOURLY)
 
 
 def land_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
@@ -55,20 +59,18 @@ def land_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
 
     A batch adds only the samples that its dates do not hold yet, so nothing is ever rewritten.
     """
-    table = batched_table(warehouse, "landed_samples", "sample_date")
-    quarantine = batched_table(warehouse, "unusable_samples")
+    table = runner.live_table(warehouse, "landed_samples", "sample_date", "batch_id")
+    quarantine = runner.live_table(warehouse, "unusable_samples", "batch_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(quarantine, batch.where("verdict IS NOT NULL"), batch_id)
-        fresh = batch.where("verdict IS NULL").select(*SAMPLE_KEY, "sample_date").distinct()
-        if table.exists():
-            dates = [row.sample_date for row in batch.select("sample_date").distinct().collect()]
-            landed = table.read({"sample_date": dates}).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(landed.hint("merge"), [*SAMPLE_KEY, "sample_date"], "anti")
-        append_batch(table, fresh, batch_id)
+        runner.append_batch(quarantine, batch.where("verdict IS NOT NULL"), batch_id)
+        usable = batch.where("verdict IS NULL").select(*SAMPLE_KEY, "sample_date")
+        dates = usable.select("sample_date").distinct().collect()
+        landed = table.read(dates, usable.schema).hint("merge")
+        runner.append_batch(table, usable.distinct().join(landed, usable.columns, "anti"), batch_id)
 
     judged = samples.withColumns({"sample_date": utc_date("sampled_at"), "verdict": why_unusable()})
-    run_stream(judged, table, store)
+    runner.run_stream(judged, table, store)
     return table.read().drop("batch_id")
 
 
@@ -81,25 +83,35 @@ def keep_low_cpu_watchlist(
 ) -> DataFrame:
     """Keep `low_cpu_watchlist`: the priced running machines that never reached the threshold.
 
-    The state store remembers every machine's peak, so one that has left the list stays off it.
-    Each batch draws the list anew from these peaks, so it also follows the inventory and prices.
+    `cpu_peaks` remembers every machine's peak, so one that has left the list stays off it. A batch
+    draws only the buckets of its own machines anew. Each start draws the whole list, so that it
+    follows the inventory and the prices.
     """
-    table = warehouse.table("low_cpu_watchlist")
+    table = runner.live_table(warehouse, "low_cpu_watchlist", "bucket")
+    peaks = runner.live_table(warehouse, "cpu_peaks", "bucket")
     priced = with_price(running.withColumn("instancetype", F.col("instance_type")), offers)
     machines = priced.select("instance_id", "account_id", "az", "instance_type", "price")
-    peaks = (
-        samples.where(is_usable(CPU))
-        .groupBy("instance_id")
-        .agg(F.max("sample_value").alias("peak_cpu"), F.max("sampled_at").alias("last_sample"))
+    machines = materialize(machines)
+    highest = _highest(["instance_id", "bucket"], ["peak_cpu", "last_sample"])
+    readings = samples.where(is_usable(CPU)).select(
+        "instance_id",
+        F.col("sample_value").alias("peak_cpu"),
+        F.col("sampled_at").alias("last_sample"),
+        runner.machine_bucket(peaks).alias("bucket"),
     )
 
-    def store(all_peaks: DataFrame, _batch_id: int) -> None:
-        # The state is saved only as the batch is read, which a join with no machines would skip.
-        low = materialize(all_peaks.where(F.col("peak_cpu") < cpu_threshold))
-        table.write(machines.join(low, "instance_id"))
+    def draw(buckets: Partitions) -> None:
+        low = peaks.read(buckets, readings.schema).where(F.col("peak_cpu") < cpu_threshold)
+        table.write(machines.join(low, "instance_id"), buckets)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(highest(batch))
+        runner.upsert_batch(peaks, changed, highest, batch_id)
+        draw(peaks.partitions_of(changed))
 
-    run_stream(peaks, table, store, "complete")
-    return table.read()
+    draw(WHOLE_TABLE)
+    runner.run_stream(readings, table, store)
+    return table.read().drop("bucket")
 
 
 def _highest(keys: Sequence[str], values: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -84,6 +84,9 @@ def _samples(random: Random) -> list[dict]:
                 row = make.sample(machine, time, random.choice(values), metric)
                 fault = random.choice(faults) if random.random() < 0.1 else {}
                 rows.append(row | {"received_at": time + delay} | fault)
+    agent = {"metric": "mem_used_percent", "metric_namespace": "Custom/Agent", "unit": "Percent"}
+    for number, machine in enumerate(MACHINES):
+        rows += [make.sample(machine, at(27), v, **agent) for v in (number * 37 % 120, NAN, -1.0)]
     return rows
 
 

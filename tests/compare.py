@@ -33,6 +33,12 @@ def files_of(frame: DataFrame) -> list[Path]:
     return sorted(Path(unquote(urlparse(uri).path)) for uri in frame.inputFiles())
 
 
+def files_read(frame: DataFrame) -> int:
+    """How many files the first scan of a collected result opened, without adaptive execution."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

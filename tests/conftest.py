@@ -8,9 +8,8 @@ from pathlib import Path
 import pytest
 
 from fleetlens.session import build_session
-from fleetlens.sources.folders import Location
 from fleetlens.sources.schemas import SCHEMAS
-from fleetlens.sources.warehouse import Warehouse
+from fleetlens.sources.warehouse import StoredTable, Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import DataFolder
 
@@ -37,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -96,17 +97,17 @@ def stop_at_write(monkeypatch):
 
     @contextmanager
     def stopping(n: int, committed: bool = False):
-        create_text, calls = Location.create_text, count(1)
+        publish, calls = StoredTable._publish, count(1)
 
-        def create_or_fail(file: Location, text: str) -> None:
-            is_due = "/_index/" in file.path and next(calls) == n
+        def publish_or_fail(table: StoredTable, staged) -> None:
+            is_due = next(calls) == n
             if committed or not is_due:
-                create_text(file, text)
+                publish(table, staged)
             if is_due:
                 raise InterruptedError("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Location, "create_text", create_or_fail)
+            patch.setattr(StoredTable, "_publish", publish_or_fail)
             yield
 
     return stopping

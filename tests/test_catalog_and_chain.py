@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fleetlens.plans.warehouse import jobs
+from fleetlens.sources.schemas import PRICE_FILE_NAMES
 from tests import builders as make
 from tests.builders import at
 from tests.compare import files_of, tuples
@@ -58,6 +59,51 @@ def test_two_folders_for_one_partition_are_refused(spark, data, landed):
         jobs.refresh_catalog(spark, data.path, str(landed))
 
 
+def test_saved_views_show_later_data_to_another_session(spark, data, landed):
+    jobs.save_report_views(spark, data.path, str(landed), cpu_threshold=1)
+    jobs.save_report_views(spark, data.path, str(landed))
+    assert tuples(spark.table("fleet.max_report"), "instanceid", "maxcpu") == [("a", 2)]
+    later = [make.archived("a", at(24), 60, 28), make.archived("b", at(21), 59, 25)]
+    jobs.refresh_catalog(spark, data.add(metric_archive=later), str(landed))
+    other = spark.newSession()
+    assert tuples(other.table("fleet.max_report"), "instanceid", "maxcpu") == [("b", 59)]
+    assert tuples(other.table("fleet.p95_report"), "p95cpu") == [(59,), (60,)]
+    assert tuples(other.table("fleet.network_report")) == [(1, 1, 1, 1, "us-east-1", "m5.large")]
+    assert other.table("fleet.metrics").count() == 4
+
+
+def test_the_catalog_and_the_views_work_on_the_collectors_own_folder(spark, data, output_dir):
+    offer = make.rate("r", "m5.large", 0.5)
+    header = [PRICE_FILE_NAMES.get(name, name) for name in offer]
+    data.add(
+        metric_archive=[make.archived("old", at(21), 70), make.archived("gone", at(29), 1, 31)],
+        metric_samples=[make.sample("a", at(30), 10)],
+        instance_listings=[make.listing("a", at(30))],
+        speed_tests=[make.upload(1, make.tool_output(2, 3))],
+        price_lines=make.download(1, header, offer.values()),
+    )
+    for _ in range(2):
+        stored = tuples(jobs.collect_and_refresh_catalog(spark, data.path, output_dir))
+        assert stored == [
+            ("metrics", "Maximum/2025/03/25", 1, 1, 70),
+            ("metrics", "Maximum/2025/03/31", 1, 1, 10),
+            ("network", "2025/03/26", 1, 1, 3e9),
+            ("prices", "all", 1, 1, 0.5),
+        ]
+    for name, kind in [("metrics", "parquet"), ("network", "json"), ("prices", "parquet")]:
+        plain = spark.read.load(f"{output_dir}/{name}", kind)
+        assert plain.count() == spark.table(f"fleet.{name}").count()
+    refreshed = tuples(jobs.refresh_catalog(spark, data.path, output_dir))
+    assert [row[:3] for row in refreshed] == [row[:3] for row in stored]
+    reports = jobs.save_report_views(spark, data.path, output_dir)
+    assert tuples(reports, "report_name", "instanceid", "priceperunit", "max") == [
+        ("max_report", "a", 0.5, None),
+        ("network_report", None, None, 3),
+        ("p95_report", "a", 0.5, None),
+        ("p95_report", "old", 0.5, None),
+    ]
+
+
 def test_a_restarted_chain_keeps_its_finished_stages(spark, data, warehouse, output_dir):
     data.add(
         metric_samples=[make.sample("a", at(30), 10)],

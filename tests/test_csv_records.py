@@ -36,7 +36,8 @@ def test_records_survive_a_cut_into_blocks_anywhere(spark, data, lines_per_block
         lines = lines_of(file_id, spaced)
         data.add(price_lines=random.sample(lines, len(lines)))
 
-    headers, records = read_records(read_table(spark, data.path, "price_lines"), 2, lines_per_block)
+    lines = read_table(spark, data.path, "price_lines")
+    headers, records, _ = read_records(lines, 2, lines_per_block)
     assert texts(headers, "file_id") == [(file_id, files[file_id][2]) for file_id in range(3)]
     assert texts(records, "file_id", "record_no") == [
         (file_id, number, record)
@@ -45,11 +46,26 @@ def test_records_survive_a_cut_into_blocks_anywhere(spark, data, lines_per_block
     ]
 
 
+@pytest.mark.parametrize("lines_per_block", [1, 3, 50_000])
+def test_bare_quotes_are_read_as_pythons_reader_reads_them(spark, data, lines_per_block):
+    # The files are made-up noise. Their last line closes any quotes that are open.
+    expected = []
+    for file_id in range(30):
+        noise = "".join(Random(file_id).choices('""",,\n\naab ', k=300))
+        text = f'Notice,2.5" SSD\n{noise}x"\n'
+        data.add(price_lines=lines_of(file_id, text))
+        whole = filter(None, csv.reader(text.splitlines(keepends=True)))
+        expected += [(file_id, n, record) for n, record in enumerate(whole, -1) if n > 0]
+    _, records, _ = read_records(read_table(spark, data.path, "price_lines"), 1, lines_per_block)
+    assert texts(records, "file_id", "record_no") == expected
+
+
 def test_a_record_that_is_cut_off_stays_in_lines(spark, data):
     # Both files are made up for the test, and end inside quotes.
     data.add(price_lines=lines_of(1, 'a,b\n1,2\n3,"never\n\nclosed') + lines_of(2, 'a,"b'))
-    headers, records = read_records(read_table(spark, data.path, "price_lines"), 0, 2)
+    headers, records, headless = read_records(read_table(spark, data.path, "price_lines"), 0, 2)
     assert tuples(headers) == [(1, ["a", "b"])]
+    assert tuples(headless) == [(2, 1, 'a,"b')]
     assert tuples(records, "line_no", "record_no", "text", "fields") == [
         (2, 1, "1,2", ["1", "2"]),
         (3, 2, '3,"never', None),
@@ -63,7 +79,7 @@ def test_real_files_are_read_in_splits(spark, tmp_path, settings):
     large = random_records(Random(3), 200)
     (tmp_path / "a [1] é.csv").write_bytes(csv_text(large).encode())
     (tmp_path / "b.csv").write_bytes(b'x,y\r\n\r\n1,"two\r\nlines"\r\n3,4')
-    _, records = read_records(read_lines(spark, str(tmp_path)), 0, lines_per_block=500)
+    _, records, _ = read_records(read_lines(spark, str(tmp_path)), 0, lines_per_block=500)
     assert texts(records, "file_id", "record_no") == [
         *((1, number, record) for number, record in enumerate(large[1:], 1)),
         (2, 1, ["1", "two\r\nlines"]),

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from fleetlens.plans.metrics import history, jobs
+from fleetlens.sources.deliveries import new_deliveries
 from fleetlens.sources.tables import read_table
 from tests.builders import DataFolder, archived, at, sample
-from tests.compare import assert_matches_sql, files_of, tuples
+from tests.compare import assert_matches_sql, files_of, files_read, tuples
 
 OLDER_RUN = [archived("a", at(18), 1, run_day=22), archived("a", at(21), 2, run_day=22)]
 NEWER_RUN = [archived("a", at(21), "nan", accountid=None), archived("a", at(24), 4)]
@@ -59,10 +60,20 @@ def test_a_run_that_was_collected_again_is_taken_in_again(spark, tmp_path, outpu
         assert tuples(job(spark, archive, output_dir), column) == [(cpu,)]
 
 
-def test_the_rollup_can_leave_early_days_unread(spark, data, output_dir):
+def test_a_delivery_is_the_new_files_and_returns_after_a_stop(spark, data, warehouse, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+
+    def deliveries():
+        archive = read_table(spark, data.path, "metric_archive")
+        return new_deliveries(warehouse.table("any"), archive)
+
     data.add(metric_archive=OLDER_RUN)
-    usage = jobs.daily_usage_rollup(spark, data.path, output_dir, since=date(2025, 3, 21))
-    assert tuples(usage, "usage_date") == [(date(2025, 3, 21),)]
+    stopped, _ = next(deliveries())
+    data.add(metric_archive=NEWER_RUN[:1])
+    (again, first), (_, second) = deliveries()
+    assert (again, first.count(), len(second.collect())) == (stopped, 2, 1)
+    assert files_read(second) == 1
+    assert list(deliveries()) == []
 
 
 def test_the_typed_archive_is_stored_by_statistic_and_run_date(spark, data, output_dir):

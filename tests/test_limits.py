@@ -9,13 +9,13 @@ from tests.builders import at, check, limit
 from tests.compare import files_of, tuples
 
 
-def test_the_export_is_one_fully_quoted_file_per_account(spark, data, warehouse, output_dir):
+def test_the_export_is_one_fully_quoted_file_per_account(spark, data, output_dir):
     odd = ["-", "Store", 'Tier "fast", GiB', "20", "3", "Green"]
     data.add(limit_checks=[check(at(20), odd, ["eu-west-1", "Mail"])] * 2)
     data.add(limit_checks=[check(at(21), limit(1), account_id="2")])
     jobs.export_service_limits(spark, data.path, output_dir)
 
-    first, _ = files_of(warehouse.table("limits").read())
+    first, _ = files_of(spark.table("fleet.limits"))
     assert first.parts[-3:-1] == ("account_id=1", "created_date=2025-03-20")
     assert first.read_text().splitlines() == [
         '"region","serviceName","checkName","limit","usage","status"',
@@ -43,8 +43,8 @@ def test_an_export_replaces_the_previous_one(spark, data, output_dir):
     for day in (20, 22):
         data.add(limit_checks=[check(at(day), limit(day))])
         jobs.export_service_limits(spark, data.path, output_dir)
-    exported = spark.table("fleet.limits")
-    assert tuples(exported, "usage", "created_date") == [("22", date(2025, 3, 22))]
+    for rows in (spark.table("fleet.limits"), spark.read.csv(f"{output_dir}/limits", header=True)):
+        assert tuples(rows, "usage", "created_date") == [("22", date(2025, 3, 22))]
 
 
 def test_headroom_counts_from_the_last_ample_reading(spark, data):

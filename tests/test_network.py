@@ -3,13 +3,24 @@
 import json
 import math
 from collections import Counter
+from pathlib import Path
 from statistics import fmean
 
 import pytest
 
 from fleetlens.plans.network import jobs
+from fleetlens.plans.network.uploads import KEPT_MEMBERS
 from tests.builders import at, network_doc, rate, tool_output, upload
-from tests.compare import files_of, grouped, input_records, percentile, records, sql_records, tuples
+from tests.compare import (
+    files_of,
+    grouped,
+    input_records,
+    percentile,
+    plan_of,
+    records,
+    sql_records,
+    tuples,
+)
 from tests.plain_python import json_object, member, typed_paths
 
 
@@ -38,7 +49,7 @@ def test_landed_documents_hold_the_tools_values_unchanged(spark, data_dir, outpu
         ]
 
 
-def test_only_a_later_upload_replaces_the_stored_document(spark, data, warehouse, output_dir):
+def test_only_a_later_upload_replaces_the_stored_document(spark, data, output_dir):
     # The unreadable uploads are made up for the test.
     deliveries = [
         [upload(1, tool_output(1), at(26, 8)), upload(2, tool_output(2), at(27)), upload(3, "{")],
@@ -51,7 +62,9 @@ def test_only_a_later_upload_replaces_the_stored_document(spark, data, warehouse
     assert tuples(spark.sql(nested)) == [(26, 4e9), (27, 2e9)]
     assert spark.table("fleet.quarantined_tests").count() == 2
 
-    file = files_of(warehouse.table("network").read({"upload_date": ["2025-03-26"]}))[0]
+    file, _ = files_of(spark.read.json(f"{output_dir}/network"))
+    assert list(json.loads(file.read_text())) == [*KEPT_MEMBERS, "instanceType", "region"]
+    assert len(list(Path(output_dir).rglob("part-*.json"))) == 3, "only new winners are written"
     assert file.parts[-4:-1] == ("account_id=1", "upload_date=2025-03-26", "instance_type=m5.large")
     assert file.read_text().count("\n") == 1 and " " not in file.read_text()
 
@@ -63,7 +76,8 @@ def test_discovered_fields_equal_a_walk_over_the_documents(spark, data_dir):
         n_values.update(fields)
         n_tests.update(set(fields))
     expected = sorted((*field, n_values[field], n_tests[field]) for field in n_values)
-    assert tuples(jobs.infer_network_schema(spark, data_dir)) == expected
+    fields = jobs.infer_network_schema(spark, data_dir)
+    assert tuples(fields) == expected and "Arrow" not in plan_of(fields)
 
 
 def test_of_equal_member_names_the_last_counts(spark, data):

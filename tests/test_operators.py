@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from fleetlens.operators.assignment import assign_greedily
 from fleetlens.operators.change_points import last_shift
 from fleetlens.operators.components import connected_components
-from fleetlens.operators.correlation import correlated_pairs
+from fleetlens.operators.correlation import correlated_pairs, in_tiles
 from fleetlens.operators.dominance import find_better
 from fleetlens.operators.joins import broadcast_if_small, join_on_spans
 from fleetlens.operators.kmeans import kmeans
 from fleetlens.operators.packing import best_fit, pack
-from fleetlens.operators.partitioning import on_all_cores
 from fleetlens.operators.percentiles import exact_percentiles
 from fleetlens.operators.regression import with_fitted_values
 from fleetlens.operators.rows import repeat_rows, top_per_key
@@ -109,11 +108,6 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, max_bytes, join):
     assert joined.count() == 100
 
 
-def test_a_scan_with_enough_tasks_is_not_shuffled(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert on_all_cores(wide) is wide
-
-
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, random, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     chain, leaves = random.sample(range(120), 120), range(200, 300)
@@ -179,6 +173,14 @@ def test_correlated_pairs_are_found_across_tiles(spark, random):
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
 
 
+def test_series_are_copied_only_to_tiles_that_they_overlap(spark):
+    times = [list(range(10 * n, 10 * n + 30)) for n in range(200)]
+    rows = [("g", f"m{n}", time, [float(t % 7) for t in time]) for n, time in enumerate(times)]
+    series = frame(spark, rows, "key string, name string, time array<bigint>, value array<double>")
+    assert in_tiles(series, ["key"], 15, series_per_tile=4).count() == 200 + 2 * 49
+    assert correlated_pairs(series, ["key"], 15, 0.8, series_per_tile=4).count() == 199
+
+
 def test_the_best_step_equals_a_least_squares_fit_at_every_place(spark, random):
     times = sorted(random.sample(range(90), 70))
     slots = [time % 4 for time in times]

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from fleetlens.plans.inputs import read_current_rows, read_period_rows
+from fleetlens.plans.inputs import read_current_rows, read_period_rows, read_samples_and_machines
 from fleetlens.plans.metrics import jobs as metrics
+from fleetlens.plans.metrics.collector import Collection, collect_run
 from fleetlens.plans.network import jobs as network
 from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
@@ -64,22 +65,35 @@ def test_the_collector_filters_in_the_scan_and_pivots_in_one_aggregate(plan):
         usage.forecast_cpu,
     ],
 )
-def test_all_windows_and_aggregates_of_a_machine_share_one_shuffle(plan, job):
-    assert shuffles(plan(job)) == ["instanceid"]
+def test_after_the_copies_are_dropped_a_machine_is_shuffled_once(plan, job):
+    assert shuffles(plan(job)) == ["period_time, instanceid", "instanceid"]
+
+
+@pytest.mark.parametrize("job", [read_period_rows, metrics.period_statistics])
+def test_building_the_plan_starts_no_job(spark, data_dirs, job):
+    spark.sparkContext.setJobGroup(job.__name__, "planning")
+    job(spark, data_dirs["realistic"])
+    spark.sparkContext.setJobGroup("", "")
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__) == []
+
+
+def test_a_regional_run_aggregates_only_its_own_machines(spark, data_dirs):
+    inputs = read_samples_and_machines(spark, data_dirs["realistic"], at(31))
+    text = plan_of(collect_run(*inputs, at(31), Collection(region="eu-west-1")))
+    assert re.search(r"partial_max\(sample_value[^\n]*\n(.*Project.*\n)?.*LeftSemi", text)
 
 
 def test_the_copies_of_a_hot_machine_are_dropped_before_any_shuffle(spark, data):
     archive = awkward_tables()["metric_archive"]
     data.add(metric_archive=archive + [archived("i-1", at(10), 5)] * (len(archive) // 2 + 10_000))
     text = plan_of(read_period_rows(spark, data.path), "formatted")
-    assert "row_number(), 1, Partial" in text and shuffles(text) == ["instanceid, period_time"]
+    assert "row_number(), 1, Partial" in text and shuffles(text) == ["period_time, instanceid"]
     assert "StringStartsWith(file_path,metrics/Maximum/)" in text
     daily = metrics.daily_usage_rollup(spark, data.path)
     assert_matches_sql(daily, data.path, "daily_usage_rollup")
 
 
-def test_period_statistics_take_a_second_shuffle_only_for_a_hot_period(spark, data, plan):
-    assert shuffles(plan(metrics.period_statistics)) == ["instance_id, period_time"]
+def test_period_statistics_spread_a_hot_period(spark, data):
     data.add(metric_samples=[sample("clone", at(26), n % 1_000) for n in range(20_000)])
     statistics = metrics.period_statistics(spark, data.path)
     assert "sample_value" in shuffles(plan_of(statistics, "formatted"))[0]

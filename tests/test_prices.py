@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from fleetlens.plans.prices import jobs
-from tests.builders import DataFolder, download, rate
+from tests.builders import DataFolder, download, lines_of, rate
 from tests.compare import files_of, grouped, input_records, records, sql_records, tuples
 
 RATE_HEADER = ["RateCode", "EffectiveDate", "PricePerUnit"]
@@ -16,7 +16,7 @@ RATE_HEADER = ["RateCode", "EffectiveDate", "PricePerUnit"]
 
 @pytest.fixture
 def two_downloads(data) -> str:
-    """Two files with different headers. The malformed records are made up for the test."""
+    """Two files with different headers, and one without. All faults are made up for the test."""
     first = download(
         1,
         ["SKU", "Pre Installed S/W", "PricePerUnit", "Clock Speed"],
@@ -28,7 +28,7 @@ def two_downloads(data) -> str:
         tail='c,"cut',
     )
     second = download(2, ["PricePerUnit", "sku", "SKU"], ["1e-2", "first", "second"])
-    return data.add(price_lines=first + second)
+    return data.add(price_lines=first + second + lines_of(3, "Access denied"))
 
 
 def test_columns_are_matched_by_header_and_all_are_kept(spark, two_downloads, output_dir):
@@ -40,8 +40,10 @@ def test_columns_are_matched_by_header_and_all_are_kept(spark, two_downloads, ou
         (1, 3, "b", None, None, "2 GHz"),
         (2, 1, "first", None, 0.01, None),
     ]
+    assert spark.read.parquet(f"{output_dir}/prices").count() == 3
     quarantined = spark.table("fleet.quarantined_price_records")
     assert tuples(quarantined, "record_no", "reason", "text") == [
+        (None, "no_header", "Access denied"),
         (2, "too_short", "short"),
         (4, "too_long", "l,o,n,g,"),
         (5, "cut_off", 'c,"cut'),
@@ -57,6 +59,33 @@ def test_the_staged_copy_has_pipes_a_header_and_few_quotes(spark, two_downloads,
     assert tuples(staged, "clock_speed") == [(None,), ("2 GHz",), ('fast|"er"\nstill',)]
 
 
+def test_the_copy_needs_only_the_staged_table(spark, two_downloads, output_dir, tmp_path):
+    jobs.ingest_price_list(spark, two_downloads, output_dir)
+    nowhere = str(tmp_path / "nowhere")
+    assert tuples(jobs.convert_staged_prices(spark, nowhere, output_dir, already_staged=True)) == [
+        ("clock_speed", "string", 3, 2, 2, 0, 2, 20),
+        ("pre_installed_s/w", "string", 3, 1, 1, 0, 1, 2),
+        ("priceperunit", "double", 3, 3, 2, 1, 2, None),
+        ("sku", "string", 3, 3, 3, 0, 3, 7),
+    ]
+
+
+def test_columns_named_like_the_bookkeeping_are_kept_apart(spark, data):
+    names = ["", "_", "_file_id", "file_id", "location_name"]
+    data.add(price_lines=download(1, names, [" ", "\\", '""', "#|", "\n"]))
+    found = tuples(jobs.convert_staged_prices(spark, data.path), "column_name", "total_length")
+    assert found == list(zip(names, [1, 1, 2, 2, 1]))
+
+
+def test_merged_rates_keep_every_downloaded_column(spark, tmp_path, output_dir):
+    for code, column in [("a", "Clock Speed"), ("b", "GPU")]:
+        lines = download(1, [*RATE_HEADER, column], [code, "2025-01-01", "1", "2"])
+        folder = DataFolder(tmp_path / code).add(price_list=[], price_lines=lines)
+        jobs.upsert_prices(spark, folder, output_dir)
+    stored = tuples(spark.table("fleet.current_prices"), "ratecode", "clock_speed", "gpu")
+    assert stored == [("a", "2", None), ("b", None, "2")]
+
+
 def test_prices_are_registered_only_once_written(
     spark, two_downloads, output_dir, settings, stop_at_write
 ):

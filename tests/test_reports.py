@@ -117,7 +117,9 @@ def test_overlapping_runs_and_other_statistics_can_be_left_out(spark, data):
         price_list=[rate("r1", "m5.large", 0.096)],
     )
     once = sizing.p95_report(spark, data.path, count_overlaps_once=True)
-    assert tuples(once, "p95cpu") == [(10,)]
+    assert tuples(once, "p95cpu") == [(30,)]
+    maxima_once = sizing.p95_report(spark, data.path, "Maximum", count_overlaps_once=True)
+    assert tuples(maxima_once, "p95cpu") == [(10,)]
     assert tuples(sizing.p95_report(spark, data.path), "p95cpu") == [(50,)]
     assert tuples(sizing.max_report(spark, data.path, statistic="Average"), "maxcpu") == [(30,)]
 
@@ -149,6 +151,14 @@ def test_network_p95_stays_within_a_percent_of_rank_in_a_large_group(spark, data
     assert percentile(values, 94) <= row["p95"] <= percentile(values, 96)
 
 
+def test_overlaps_are_counted_once_within_each_statistic(spark, data):
+    rows = [archived("i-1", at(21), cpu, day) for day, cpu in [(22, 99), (25, 90)]]
+    rows.append(archived("i-1", at(21), 2, file_path=make.run_path(25, "Minimum")))
+    data.add(metric_archive=rows, price_list=[rate("a", "m5.large", 1.0)])
+    report = sizing.p95_report(spark, data.path, count_overlaps_once=True)
+    assert tuples(report, "p95cpu") == [(90,)]
+
+
 def test_reports_run_on_the_tables_that_the_collecting_jobs_wrote(spark, data, output_dir):
     data.add(
         metric_samples=[make.sample("i-1", at(30), 12.5), make.sample("i-2", at(30), 80)],

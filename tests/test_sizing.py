@@ -1,8 +1,9 @@
 """Recommendations and fleet-wide plans."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from operator import itemgetter
+from random import Random
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests import builders as make
 from tests.builders import archived, archived_series, at, rate, reserved_rate
 from tests.compare import grouped, records, sql_records, tuples
 
+EAST, WEST, IRELAND = "us-east-1", "eu-west-1", {"location_name": "EU (Ireland)"}
 SIZES = [rate(f"r{vcpu}", f"m5.{vcpu}", vcpu / 8, vcpu=vcpu) for vcpu in (2, 4, 8)]
 
 
@@ -76,8 +78,7 @@ def test_consolidation_overloads_no_host_and_wastes_none(spark, data_dir):
 
 
 def test_the_one_free_place_in_a_cheaper_region_goes_to_the_greatest_saving(spark, data):
-    ireland = {"location_name": "EU (Ireland)"}
-    cheaper = [rate(f"e{n}", f"m5.{n}", n / 16, vcpu=n, **ireland) for n in (2, 8)]
+    cheaper = [rate(f"e{n}", f"m5.{n}", n / 16, vcpu=n, **IRELAND) for n in (2, 8)]
     data.add(
         metric_archive=[
             *archived_series("busy", at(21), [50] * 4, instancetype="m5.8"),
@@ -96,23 +97,102 @@ def test_the_one_free_place_in_a_cheaper_region_goes_to_the_greatest_saving(spar
     ]
 
 
+def test_no_machine_moves_to_where_its_own_type_would_not_do(spark, data):
+    data.add(
+        metric_archive=[
+            archived("fast", at(21), 10, networkin=4.2e9 * 60 / 8),
+            archived("saturated", at(21), 95),
+            archived("modest", at(21), 10),
+        ],
+        price_list=[rate("a", "m5.large", 2.0), rate("b", "m5.large", 1.0, **IRELAND)],
+        network_docs=[make.network_doc(1, [10, 10]), make.network_doc(2, [1], region_code=WEST)],
+        limit_checks=[make.check(at(20), make.limit(0, 10, WEST))],
+    )
+    plan = tuples(jobs.fleet_migration_plan(spark, data.path), "instanceid", "action")
+    assert plan == [("fast", "keep"), ("modest", "move"), ("saturated", "keep")]
+
+
+def test_a_day_and_a_night_machine_share_a_reservation(spark, data):
+    data.add(
+        metric_archive=[
+            *archived_series("night", at(21), [10] * 24),
+            *archived_series("day", at(21, 12), [10] * 24),
+        ],
+        price_list=[rate("a", "m5.large", 1.0), rate("b", "y", 1.1), reserved_rate("c", "y", 0.6)],
+        network_docs=[make.network_doc(1, [5], instancetype="y")],
+        limit_checks=[],
+    )
+    plan = jobs.fleet_migration_plan(spark, data.path)
+    assert tuples(plan, "target_type", "pool_reservations") == [("y", 1)] * 2
+    assert sum(cost for (cost,) in tuples(plan, "planned_cost")) == pytest.approx(14.4)
+
+
+def test_small_fleets_cost_about_what_the_best_of_all_plans_does(spark, data):
+    random, span = Random(4), 12
+    # Per region and vCPU, the hourly prices on demand and reserved.
+    pools = {(EAST, 2): (1.0, 0.9), (EAST, 4): (1.6, 0.7), (EAST, 8): (2.5, 1.2)}
+    pools |= {(WEST, 4): (1.2, 0.8), (WEST, 8): (2.6, 0.9)}
+    for n, ((region, vcpu), (price, reserved)) in enumerate(pools.items()):
+        size, columns = f"m5.{vcpu}", {"vcpu": vcpu, **(IRELAND if region == WEST else {})}
+        offers = [rate(f"d{n}", size, price), reserved_rate(f"r{n}", size, reserved)]
+        data.add(
+            price_list=[offer | columns for offer in offers],
+            network_docs=[make.network_doc(n, [5], instancetype=size)],
+        )
+
+    def cost(plan: tuple, fleet: list) -> float:
+        total = 0.0
+        for pool in set(plan):
+            running = Counter(t for to, (_, times) in zip(plan, fleet) if to == pool for t in times)
+            price, reserved = pools[pool]
+            total += min(
+                count * span * reserved + price * sum(max(n - count, 0) for n in running.values())
+                for count in range(len(fleet) + 1)
+            )
+        return total / 2
+
+    best = {}
+    for account in map(str, range(30)):
+        starts = [random.randrange(span) for _ in range(4)]
+        hours = [[(start + n) % span for n in range(random.randint(3, 8))] for start in starts]
+        fleet, room = [(random.choice([2, 4, 8]), times) for times in hours], random.randint(0, 2)
+        plans = product(*([pool for pool in pools if pool[1] >= vcpu] for vcpu, _ in fleet))
+        allowed = (plan for plan in plans if sum(region == WEST for region, _ in plan) <= room)
+        best[account] = min(cost(plan, fleet) for plan in allowed)
+        own = {"accountid": account, "instancetype": "m5.8"}
+        data.add(
+            metric_archive=[
+                archived(f"{account}-{n}", at(21, minute=30 * time), 7 * vcpu, **own)
+                for n, (vcpu, times) in enumerate(fleet)
+                for time in times
+            ],
+            limit_checks=[make.check(at(20), make.limit(10 - room, 10, WEST), account_id=account)],
+        )
+    planned = jobs.fleet_migration_plan(spark, data.path).groupBy("accountid").sum("planned_cost")
+    excess = [total / best[account] - 1 for account, total in tuples(planned)]
+    assert -1e-9 < min(excess) and max(excess) < 0.1 and sum(excess) / 30 < 0.01
+
+
 def test_the_migration_plan_keeps_needs_and_limits_and_saves_money(spark, data_dir):
     def by(name: str, *keys: str) -> dict:
         return {itemgetter(*keys)(row): row for row in sql_records(data_dir, name)}
 
     machines = by("priced_machines", "instanceid")
     bandwidths = by("type_bandwidths", "instancetype")
+    regional = by("regional_bandwidths", "region_code", "instancetype")
     offers = by("list_offers", "region_code", "instancetype")
     plan = records(jobs.fleet_migration_plan(spark, data_dir))
     assert sorted(row["instanceid"] for row in plan) == sorted(machines)
 
     for row in plan:
-        if row["target_type"] != row["instancetype"]:
-            own = machines[row["instanceid"]]
-            target = offers[row["target_region"], row["target_type"]]
+        place = row["target_region"], row["target_type"]
+        if place != (row["region_code"], row["instancetype"]):
+            own, target = machines[row["instanceid"]], offers[place]
+            measured = bandwidths[row["target_type"]] | regional.get(place, {})
+            bandwidth = measured.get("regional_bandwidth", measured["bandwidth"])
             assert own["p95_cpu"] * own["vcpu"] < 60 * target["vcpu"]
             assert own["memory_gib"] <= target["memory_gib"]
-            assert (own["peak_mbps"] or 0) * 2**20 <= bandwidths[row["target_type"]]["bandwidth"]
+            assert (own["peak_mbps"] or 0) * 2**20 <= bandwidth
             assert (own["peak_iops"] or 0) <= 0 or target["has_disk"]
 
     free = {

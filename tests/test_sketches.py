@@ -1,7 +1,7 @@
 """Estimates against the exact figures, worked out in plain Python."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 from operator import itemgetter
 from random import Random
 
@@ -63,15 +63,21 @@ def test_rolling_p95_is_within_two_percent_of_rank(spark, data_dir):
         assert percentile(values, 93) <= p95 <= percentile(values, 97)
 
 
-def test_rolling_p95_needs_only_the_new_samples(spark, tmp_path, output_dir):
-    old = DataFolder(tmp_path / "old").add(metric_samples=[sample("a", at(25), 70)])
+@pytest.mark.parametrize("committed", [False, True])
+def test_late_samples_join_their_day_once(spark, tmp_path, output_dir, stop_at_write, committed):
+    old = DataFolder(tmp_path / "old").add(
+        metric_samples=[sample("a", at(24), 1), sample("a", at(25), 70), sample("b", at(25), 5)]
+    )
     new = DataFolder(tmp_path / "new").add(
         metric_samples=[sample("a", at(25), 99), sample("a", at(29), 10), sample("a", at(30), 20)]
     )
-    (first_day,) = files_of(jobs.rolling_p95_approx(spark, old, output_dir))
-    rolling = jobs.rolling_p95_approx(spark, new, output_dir, since=date(2025, 3, 26))
-    assert first_day in files_of(rolling)
-    assert [row[2:4] for row in tuples(rolling)] == [(1, 70), (2, 70), (2, 20)]
+    untouched, _ = files_of(jobs.rolling_p95_approx(spark, old, output_dir))
+    with stop_at_write(1, committed):
+        jobs.rolling_p95_approx(spark, new, output_dir)
+    for folder in (new, old, new):
+        rolling = jobs.rolling_p95_approx(spark, folder, output_dir)
+    assert untouched in files_of(rolling)
+    assert [row[2:4] for row in tuples(rolling)] == [(1, 1), (3, 99), (3, 99), (2, 20), (1, 5)]
 
 
 def test_active_machines_are_counted_within_five_percent(spark, data_dir):

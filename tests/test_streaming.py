@@ -4,19 +4,20 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.streaming import jobs
-from fleetlens.streaming.runner import append_batch, batched_table
+from fleetlens.streaming.runner import append_batch, live_table
 from tests.awkward import awkward_tables
 from tests.builders import at, listing, rate, sample, upload
-from tests.compare import assert_matches_sql, sql_records, tuples
+from tests.compare import assert_matches_sql, files_of, sql_records, tuples
 
 # Job: (the table that it streams, the number of tables that it writes in a batch).
 STREAMS = {
     jobs.stream_period_maxima: ("metric_samples", 1),
     jobs.stream_land_samples: ("metric_samples", 2),
-    jobs.stream_low_cpu_watchlist: ("metric_samples", 1),
+    jobs.stream_low_cpu_watchlist: ("metric_samples", 3),
     jobs.stream_cpu_alerts: ("metric_samples", 2),
     jobs.stream_network_rates: ("metric_samples", 1),
     jobs.stream_current_inventory: ("instance_listings", 1),
@@ -50,17 +51,38 @@ def test_a_stream_survives_a_stop_after_each_of_its_writes(
     assert_matches_sql(result, data.path, job.__name__)
 
 
-def test_old_batches_are_folded_together_even_on_a_replay(spark, warehouse):
-    table = batched_table(warehouse, "events", "parity")
-    for batch_id in (0, 1, 2, 99, 100, 100, 101):
+def test_a_replayed_batch_is_appended_once(spark, warehouse):
+    table = live_table(warehouse, "events", "parity", "batch_id")
+    for batch_id in (0, 1, 1, 2):
         rows = spark.range(batch_id, batch_id + 1).selectExpr("id", "id % 2 AS parity")
         append_batch(table, rows, batch_id)
-    assert dict(tuples(spark.table("fleet.events"), "id", "batch_id")) == {
-        **dict.fromkeys([0, 1, 2, 99], 0),
-        100: 100,
-        101: 101,
-    }
-    assert table.read().count() == 6
+    assert tuples(spark.table("fleet.events"), "id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_period_maxima, jobs.stream_network_rates])
+def test_many_batches_write_little_more_than_the_table(spark, data, output_dir, settings, job):
+    def samples(machines: str, hour: int, value: int) -> list[dict]:
+        ways = ["NetworkIn", "NetworkOut"]
+        return [sample(name, at(26, hour), value, way) for name in machines for way in ways]
+
+    settings({"spark.fleetlens.stream.filesPerBatch": "1"})
+    for hour in range(8):
+        late = samples("a", 0, 9) if hour == 7 else []
+        redelivered = samples("abcdefgh", hour // 2, 5)
+        data.add(metric_samples=samples("abcdefgh", hour, 5) + redelivered + late)
+    assert_matches_sql(job(spark, data.path, output_dir), data.path, job.__name__)
+    written = sum(pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("part-*"))
+    assert 64 < written < 64 + 8
+
+
+def test_a_listing_rewrites_only_its_machines_bucket(spark, data, output_dir, settings):
+    settings({"spark.fleetlens.stream.buckets": "4"})
+    data.add(instance_listings=[listing(f"i-{n}", at(12)) for n in range(40)])
+    before = files_of(jobs.stream_current_inventory(spark, data.path, output_dir))
+    settings({"spark.fleetlens.stream.buckets": "3"})
+    data.add(instance_listings=[listing("i-7", at(13))])
+    after = jobs.stream_current_inventory(spark, data.path, output_dir)
+    assert (after.count(), len(before), len(set(files_of(after)) - set(before))) == (40, 4, 1)
 
 
 def test_unusable_samples_are_set_aside_once(spark, data_dirs, output_dir, stop_at_write):
@@ -115,9 +137,9 @@ def test_with_an_interval_a_stream_keeps_running(spark, data, warehouse, output_
     settings({"spark.fleetlens.stream.interval": "200 milliseconds"})
     table = warehouse.table("period_maxima")
 
-    def wait_for(n_rows: int) -> None:
+    def wait_for(n_batches: int) -> None:
         deadline = time.monotonic() + 120
-        while not (table.exists() and table.read().count() == n_rows):
+        while not table.has_finished(f"batch-{n_batches - 1}"):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
