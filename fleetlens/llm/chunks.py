@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class ChunkCache:
     """Remembers what a costly function gives for a bounded number of short chunks."""
 
-    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType):
+    def __init__(self, compute: Callable[[str], object], value_type: pa.DataType):
         self._compute, self._type = compute, value_type
         self._known: dict[bytes, object] = {}
 
@@ -52,9 +52,9 @@ class ChunkCache:
             # Frequent chunks tend to be met first.
             self._known = dict(islice(self._known.items(), _CACHED_CHUNKS // 2))
         values = list(map(self._known.get, chunks))
-        new = [index for index, value in enumerate(values) if value is None]
-        for index, value in zip(new, self._compute([chunks[index].decode() for index in new])):
-            values[index] = value
-            if len(chunks[index]) <= _CACHED_CHUNK_BYTES:
-                self._known[chunks[index]] = value
+        for index in [index for index, value in enumerate(values) if value is None]:
+            chunk = chunks[index]
+            values[index] = self._compute(chunk.decode())
+            if len(chunk) <= _CACHED_CHUNK_BYTES:
+                self._known[chunk] = values[index]
         return values

@@ -78,7 +78,7 @@ class _Counter:
         }
         self._letters = frozenset(piece for piece in self._ranks if len(piece) == 1)
         self._never_joined = _pairs_in_no_piece(pa.array(list(self._ranks)))
-        self._cache = ChunkCache(lambda chunks: list(map(self._count_chunk, chunks)), pa.int64())
+        self._cache = ChunkCache(self._count_chunk, pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""

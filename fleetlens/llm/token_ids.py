@@ -1,6 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +23,12 @@ _PUNCTUATION = ".,;:!?"
 # Kinds of bytes, as bits: an ASCII letter, another visible ASCII sign, and what may follow them.
 _LETTER, _VISIBLE = 1, 2
 
+# Latin letters after an optional blank, which a byte-level tokenizer takes as one word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Such a tokenizer writes a byte as its Latin-1 character, or from U+0100 on if that is invisible.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = "".join(chr(256 + _INVISIBLE.index(n) if n in _INVISIBLE else n) for n in range(256))
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_json: str, max_tokens: int, end_id: int, text: str = "text"
@@ -38,7 +47,7 @@ def cut_into_pieces(
     def encode(batches: Iterator[pa.Array]) -> Iterator[dict]:
         cache = None
         for texts in in_slices(batches, 4 << 20):
-            cache = cache or _id_cache(shared.value)
+            cache = cache or _id_cache(shared.value, splits_at_words)
             data, offsets = bytes_of(texts)
             ids, firsts = cache.apply(data, offsets, _word_ends(data) & splits_at_words)
             id_bytes, chunk_offsets = bytes_of(ids)
@@ -58,14 +67,18 @@ def cut_into_pieces(
     )
 
 
-def _id_cache(definition: str) -> ChunkCache:
+def _id_cache(definition: str, splits_at_words: bool) -> ChunkCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        encodings = (tokenizer.encode(chunk, add_special_tokens=False) for chunk in chunks)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+    def encode(chunk: str) -> bytes:
+        # A plain word needs only the tokenizer's merges, which take a third of its time.
+        if splits_at_words and _PLAIN_WORD.fullmatch(chunk):
+            signs, _ = codecs.charmap_decode(chunk.encode(), "strict", _BYTE_SIGNS)
+            return array("I", [token.id for token in merge(signs)]).tobytes()
+        return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     return ChunkCache(encode, pa.large_binary())
 
@@ -78,15 +91,18 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["rstrip"] or token["lstrip"] or set(token["content"]) & set(f" \n{_PUNCTUATION}")
+        and all(
+            re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] | token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a blank or line feed follows a visible character, or punctuation an ASCII letter."""
+    """Where a blank or line feed follows a visible character, or punctuation an ASCII letter.
+
+    A line feed at such a place also ends there if a visible character follows.
+    """
     kind, cuts_after = np.zeros((2, 256), np.uint8)
     kind[0x21:0x7F] = _VISIBLE
     kind[0x41:0x5B] = kind[0x61:0x7B] = _VISIBLE | _LETTER
@@ -95,4 +111,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     before = kind.take(data[:-1])
     # No two-byte character from U+00C0 on is white space.
     before[1:][(data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)] = _VISIBLE
-    return (before & cuts_after.take(data[1:])) > 0
+    cuts = (before & cuts_after.take(data[1:])) > 0
+    feeds = np.flatnonzero(cuts[:-1] & (data[1:-1] == 0x0A)) + 1
+    cuts[feeds] = (kind[data[feeds + 1]] > 0) | (data[feeds + 1] == 0xC3)
+    return cuts
