@@ -62,11 +62,11 @@ def marginals(
 ) -> tuple[np.ndarray, np.ndarray]:
     """By forward-backward: each element's probability of True, and each move's expected count."""
     forward, factors = chains.arrange(np.exp(scores - scores.max(axis=0))), np.exp(moves)
-    for here, ahead in chains.steps:
+    for here, ahead in chains.steps():
         forward[:, ahead] *= factors.T @ (forward[:, here] / forward[:, here].sum(axis=0))
     forward /= forward.sum(axis=0)
     chances, expected_moves = forward.copy(), np.zeros((2, 2))
-    for here, ahead in reversed(chains.steps):
+    for here, ahead in chains.steps(-1):
         ratio = chances[:, ahead] / (factors.T @ forward[:, here])
         chances[:, here] *= factors @ ratio
         expected_moves += factors * (forward[:, here] @ ratio.T)

@@ -1,6 +1,6 @@
 """The best labelling of many sequences at once."""
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -10,8 +10,7 @@ from fleetlens.llm.arrays import offsets_of, places
 class Chains:
     """Sequences laid out position by position, so that one array operation advances them all.
 
-    Element i of the input stands at `slots[i]`. Each of `steps` is a slice of elements and the
-    slice of their successors.
+    Element i of the input stands at `slots[i]`.
     """
 
     def __init__(self, lengths: np.ndarray):
@@ -20,10 +19,13 @@ class Chains:
         position = places(lengths)
         bounds = offsets_of(np.bincount(position))
         self.slots = bounds[position] + np.repeat(rank, lengths)
-        self.steps = [
-            (slice(first, first + end - start), slice(start, end))
-            for (first, _), (start, end) in pairwise(pairwise(bounds.tolist()))
-        ]
+        self._bounds = memoryview(bounds)
+
+    def steps(self, direction: int = 1) -> Iterator[tuple[slice, slice]]:
+        """For each position, forwards or backwards: the elements with a successor, and those."""
+        for position in range(len(self._bounds) - 2)[::direction]:
+            first, start, end = self._bounds[position : position + 3]
+            yield slice(first, first + end - start), slice(start, end)
 
     def arrange(self, scores: np.ndarray) -> np.ndarray:
         """A copy of a labels-by-elements matrix in this layout."""
@@ -43,14 +45,14 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray | float)
     chains = Chains(lengths)
     best = chains.arrange(scores)
     if np.ndim(moves):
-        for here, ahead in chains.steps:
+        for here, ahead in chains.steps():
             best[:, ahead] += (best[:, None, here] + moves[:, :, None]).max(axis=0)
     else:
-        for here, ahead in chains.steps:
+        for here, ahead in chains.steps():
             reached = best[:, here]
             best[:, ahead] += np.maximum(reached - reached.max(axis=0), -moves)
         moves = (np.eye(len(scores), dtype=scores.dtype) - 1) * moves
     labels = best.argmax(axis=0)
-    for here, ahead in reversed(chains.steps):
+    for here, ahead in chains.steps(-1):
         labels[here] = (best[:, here] + moves.take(labels[ahead], axis=1)).argmax(axis=0)
     return labels[chains.slots]
