@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,21 +38,21 @@ JOB_MODULES = [
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every entry point, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.getmodule(job) is module and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand for each job, described by its docstring and its parameters."""
-    parser = argparse.ArgumentParser("fleetlens", description="Run a fleet analytics job.")
+    parser = argparse.ArgumentParser("fleetlens", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -73,14 +74,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, type=parse, default=default, help="default: %(default)s")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = all_jobs()[name](spark, **arguments)
+    result = all_jobs(modules)[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:
