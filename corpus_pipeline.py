@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.decontamination import find_contamination
 from fleetlens.llm.jaccard_join import jaccard_join
-from fleetlens.llm.jobs import packing_plan
 from fleetlens.llm.language_id import identify_languages, train_language_model
+from fleetlens.llm.sequences import packing_plan
 from fleetlens.llm.substring_dedup import remove_repeated_passages
 from fleetlens.llm.tables import read_corpus_table
 from fleetlens.operators.rows import first_per_key

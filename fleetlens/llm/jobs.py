@@ -1,19 +1,25 @@
 """Entry points that run one operator over a whole table of a data folder, and digest its result."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm import sequences
+from fleetlens.llm.arc import parse_arc, to_warc_records
+from fleetlens.llm.archive_streams import read_archive_files
 from fleetlens.llm.chunks import tokenizer_file
 from fleetlens.llm.decontamination import find_contamination
 from fleetlens.llm.embedding_dedup import link_embeddings
+from fleetlens.llm.html_extraction import extract_main_text, train_extractor
 from fleetlens.llm.jaccard_join import jaccard_join
 from fleetlens.llm.language_id import identify_languages, train_language_model
-from fleetlens.llm.packing import pack
 from fleetlens.llm.substring_dedup import remove_repeated_passages
 from fleetlens.llm.tables import read_corpus_table
 from fleetlens.llm.token_counts import count_tokens
-from fleetlens.llm.token_ids import cut_into_pieces
 from fleetlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, with_rules
+from fleetlens.llm.warc import mark_revisits, write_warc
+from fleetlens.sources.scratch import scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -85,18 +91,14 @@ def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list where each piece lies."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return sequences.packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_plan(
-    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """A row per piece of the documents, with a checksum in the place of its ids."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    pieces = cut_into_pieces(docs, tokenizer, capacity, end_id).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-    )
-    return pack(pieces, capacity)
+    """Pack like `packed_documents`, and return the sequences themselves, with their token ids."""
+    return sequences.filled(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
@@ -110,3 +112,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def convert_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert the ARC files below `data_dir` to WARC files in `output_dir`, which must be new.
+
+    Returns the damaged places that were skipped. Without `output_dir` it is a trial in the shared
+    checkpoint folder.
+    """
+    records = parse_arc(read_archive_files(spark, data_dir))
+    folder = output_dir or scratch_folder(spark, f"warc_{uuid.uuid4().hex}")
+    write_warc(mark_revisits(to_warc_records(records)), folder)
+    return records.where("error IS NOT NULL").select("path", "offset", "error")
+
+
+def main_texts(spark: SparkSession, data_dir: str, max_pages: int = 2000) -> DataFrame:
+    """Extract the main text of every page, as learnt from `max_pages` of `labelled_pages`."""
+    model = train_extractor(read_corpus_table(spark, data_dir, "labelled_pages"), max_pages)
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), model)
+    return pages.drop("html", "main_blocks")

@@ -9,6 +9,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read `<name>.parquet`, a file or a folder, with all the columns that it has.
 
     The tables are `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
-    `embeddings` (vec_id, embedding, label) and `benchmark` (item_id, text).
+    `embeddings` (vec_id, embedding, label), `benchmark` (item_id, text) and `labelled_pages`
+    (html, main_blocks).
     """
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))

@@ -7,7 +7,7 @@ import uuid
 import zlib
 
 from fleetlens.llm.arc import parse_arc, to_warc_records
-from fleetlens.llm.archive_streams import read_archive_files
+from fleetlens.llm.jobs import convert_archives
 from fleetlens.llm.warc import mark_revisits, read_warc, write_warc
 from tests.llm.corpus import frame
 
@@ -52,8 +52,7 @@ def test_both_versions_become_warc_files_that_read_back_whole(spark, tmp_path):
     ]
     (tmp_path / "arc/1.arc").write_bytes(old)
     (tmp_path / "arc/2.arc.gz").write_bytes(b"".join(map(gzip.compress, newer)))
-    records = to_warc_records(parse_arc(read_archive_files(spark, str(tmp_path / "arc"))))
-    write_warc(mark_revisits(records), str(tmp_path / "warc"), records_per_file=2)
+    assert convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).isEmpty()
 
     read = read_warc(spark, str(tmp_path / "warc")).collect()
     by_url = {row.url: row for row in read}

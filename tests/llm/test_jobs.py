@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fleetlens.cli import main
 from fleetlens.llm import jobs
 from fleetlens.llm.chunks import tokenizer_file
 from fleetlens.llm.tables import read_corpus_table
 from fleetlens.plain_sql import sql_for
-from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, plan_of
+from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, frame, plan_of
+from tests.llm.test_html_extraction import LABELLED, PAGES, labelled_page
 from tests.llm.test_packing import best_fit_decreasing, count_sequences
 
 
@@ -60,3 +62,20 @@ def test_packed_documents_are_whole_and_tight(spark, tables):
     rows = packed.collect()
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_sequences(rows, 1024) <= 1 + best_fit_decreasing([r.length for r in rows], 1024)
+
+
+def test_the_command_line_saves_sequences_that_decode_to_the_documents(spark, tmp_path):
+    texts = ["A longer first text.", "The second."]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["training_sequences", str(tmp_path), "--save", f"{tmp_path}/saved"], [jobs])
+    (sequence,) = spark.read.parquet(f"{tmp_path}/saved").collect()
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+    assert [library.decode(ids[:-1]) for ids in pieces] == texts
+
+
+def test_main_texts_are_learnt_from_the_labelled_pages_in_the_folder(spark, tmp_path):
+    *training, (html, blocks) = map(labelled_page, range(30))
+    frame(spark, training, LABELLED).write.parquet(f"{tmp_path}/labelled_pages.parquet")
+    frame(spark, [(7, html)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert jobs.main_texts(spark, str(tmp_path)).collect() == [(7, " ".join(blocks))]
