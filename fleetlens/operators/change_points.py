@@ -48,10 +48,11 @@ def _last_shift(
         steps = model.settled([*steps, place])
 
     while steps:
-        sizes, residual = model.fit(model.columns(steps))
-        noise = np.array([np.mean(segment**2) for segment in np.split(residual, steps)])
-        needed = np.maximum(min_shift, MIN_CONTRAST * np.sqrt((noise[:-1] + noise[1:]) / 2))
+        bounds = [0, *steps, len(levels)]
+        sizes, noise = np.transpose(list(map(model.judge, bounds, steps, bounds[2:])))
+        needed = np.maximum(min_shift, MIN_CONTRAST * noise)
         if (np.abs(sizes) >= needed).all():
+            _, residual = model.fit(model.columns(steps))
             kind = "drift" if model.error_of_trend(times, steps) < residual @ residual else "step"
             return len(steps), steps[-1], float(sizes[-1]), kind
         del steps[np.argmin(np.abs(sizes) / needed)]
@@ -83,6 +84,13 @@ class _StepModel:
         coefficients = np.linalg.lstsq(design, self._levels)[0]
         return coefficients, self._levels - design @ coefficients
 
+    def judge(self, start: int, step: int, end: int) -> tuple[float, float]:
+        """A step's size and the noise around it, from only the two segments that it divides."""
+        local = _StepModel(self._slots[start:end], self._levels[start:end], self._min_points)
+        (size,), residual = local.fit(local.columns([step - start]))
+        variances = [np.mean(side**2) for side in np.split(residual, [step - start])]
+        return size, np.sqrt(np.mean(variances))
+
     def error_of_trend(self, times: np.ndarray, steps: list[int]) -> float:
         """The least error if a steady trend takes the place of the last few steps, or of all."""
         errors = []
