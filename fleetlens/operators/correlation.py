@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import for_hot_keys
+from fleetlens.operators.partitioning import deal_out
 from fleetlens.operators.sequences import running_total
 from fleetlens.sources.scratch import materialize
 
@@ -55,9 +57,8 @@ def correlated_pairs(
         )
 
     text_columns = ", ".join(f"{name} string" for name in [*keys, "name_a", "name_b"])
-    return tiled.groupBy(*keys, "low", "high").applyInArrow(
-        compare, f"{text_columns}, n_common bigint, correlation double"
-    )
+    tasks = deal_out(tiled, [*keys, "low", "high"]).groupBy(*keys, "low", "high")
+    return tasks.applyInArrow(compare, f"{text_columns}, n_common bigint, correlation double")
 
 
 def in_tiles(
@@ -76,7 +77,7 @@ def in_tiles(
     )
     overlaps = f"size(filter(time, t -> t BETWEEN span.first AND span.last)) >= {min_common}"
     return (
-        tiled.join(spans, list(keys))
+        tiled.join(for_hot_keys(spans), list(keys))
         .withColumn("other", F.expr(f"explode(filter(spans, span -> {overlaps}).tile)"))
         .selectExpr(*tiled.columns, "least(tile, other) AS low", "greatest(tile, other) AS high")
     )
