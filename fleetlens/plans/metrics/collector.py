@@ -65,8 +65,8 @@ STANDARD = Collection()
 
 def metrics_table(warehouse: Warehouse) -> StoredTable:
     """The table that holds all collector runs. Its folder cannot also hold all-text files."""
-    options = {"compression": "gzip"}
-    layout = Layout(["statistic", "run_date", "region"], "parquet", options, STORED_METRICS)
+    folders, options = ["statistic", "run_date", "region"], {"compression": "gzip"}
+    layout = Layout(folders, "parquet", options, STORED_METRICS, shared=True)
     table = warehouse.table("metrics", layout)
     if table.location.holds("*/{year=,[0-9]}*"):
         raise FileExistsError(f"{table.location.path} holds all-text files, not typed runs")

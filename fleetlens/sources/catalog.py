@@ -14,8 +14,8 @@ _SOURCE_PROPERTY = "fleetlens.source"
 _PARTITIONS_PER_STATEMENT = 500
 # Without this option, Spark takes brackets and stars in a table's location for a pattern.
 _LITERAL_LOCATION = {"__globPaths__": "false"}
-# Collectors that run side by side in one application register the same table.
-_CHANGING_CATALOG = threading.Lock()
+# Jobs that run side by side in one application take turns to change a table and its entry.
+TABLE_CHANGES = threading.Lock()
 
 
 def quote_name(name: str) -> str:
@@ -57,10 +57,10 @@ class CatalogTable:
         clauses.append(f"LOCATION {_literal(location.uri)}")
         clauses.append(f"TBLPROPERTIES ({_assignments({_SOURCE_PROPERTY: source})})")
 
-        with _CHANGING_CATALOG:
+        with TABLE_CHANGES:
             if self.exists():
                 if self._source() == source and self._extend_to(schema):
-                    self.spark.catalog.refreshTable(self.name)
+                    self._forget_files()
                     return
                 if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
                     raise ValueError(f"{self.name} is not an external table, and is left alone")
@@ -73,7 +73,7 @@ class CatalogTable:
 
     def sync_partitions(self) -> None:
         """Add and drop partitions as folders named 'column=value' have come and gone."""
-        with _CHANGING_CATALOG:
+        with TABLE_CHANGES:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def discover(self, location: Location, partition_by: Sequence[str]) -> None:
@@ -112,13 +112,18 @@ class CatalogTable:
         for group in _in_groups(known - folders.keys()):
             self._alter(f"DROP IF EXISTS {', '.join(map(spec, group))}")
 
+    def _forget_files(self) -> None:
+        """Drop the session's list of the files. REFRESH TABLE would also list them all again."""
+        state = self.spark._jsparkSession.sessionState()
+        state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(self.name))
+
     def _source(self) -> str | None:
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
         return dict(properties).get(_SOURCE_PROPERTY)
 
     def _extend_to(self, schema: StructType) -> bool:
         """Add the columns that are new; False if others would have to change or go."""
-        known = dict(self.read().dtypes)
+        known = {c.name: c.dataType for c in self.spark.catalog.listColumns(self.name)}
         if not known.items() <= {(c.name, c.dataType.simpleString()) for c in schema}:
             return False
         if added := [column for column in schema if column.name not in known]:

@@ -28,7 +28,8 @@ class Layout:
 
     `columns` declares the schema where the files would not give it, or not cheaply. The catalog
     lists every partition only if `list_partitions` is set; otherwise it knows just the table's
-    root, and readers find the partitions from the names of the folders.
+    root, and readers find the partitions from the names of the folders. Several jobs may write to a
+    `shared` table at once, each to partitions of its own.
     """
 
     partition_by: Sequence[str] = ()
@@ -36,6 +37,7 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
     columns: str | None = None
     list_partitions: bool = True
+    shared: bool = False
 
     @property
     def catalog_partitions(self) -> Sequence[str]:

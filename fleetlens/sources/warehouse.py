@@ -11,12 +11,13 @@ tables, where the owner can restore or expire it. `_progress/` tells restarted j
 import logging
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.catalog import CatalogTable, create_database, quote_name
+from fleetlens.sources.catalog import TABLE_CHANGES, CatalogTable, create_database, quote_name
 from fleetlens.sources.folders import Location, escape_glob
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.scratch import materialize, scratch_folder
@@ -55,7 +56,8 @@ class StoredTable:
         """
         spark, schema = self.warehouse.spark, schema or self._columns()
         folders = [self.location / self.layout.folder(values) for values in partitions]
-        paths = [escape_glob(folder.path) for folder in folders if folder.exists()]
+        present = filter(Location.exists, folders) if self.location.exists() else []
+        paths = [escape_glob(folder.path) for folder in present]
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         rows = self.layout.reader(spark).schema(schema).load(paths, basePath=self.location.path)
@@ -136,14 +138,15 @@ class StoredTable:
             self._schema = rows.schema
         depth = max(map(len, replacing or [self.layout.partition_by]))
         self.layout.writer(rows).save((staged / str(depth)).path)
-        for folder in map(self.layout.folder, replacing or []):
+        for folder in map(self.layout.folder, replacing or []) if self.location.exists() else []:
             if (self.location / folder).exists():
                 (staged / f"{depth}/{folder}").create_folder()
 
     def _publish(self, staged: Location) -> None:
         aside = self.warehouse.folder_for_replaced() / self.name
-        for depth in staged.glob("[0-9]*"):
-            _move_in(staged / depth, self.location, aside, int(depth))
+        with TABLE_CHANGES if self.layout.shared else nullcontext():
+            for depth in staged.glob("[0-9]*"):
+                self._move_in(staged / depth, self.location, aside, int(depth))
         _log.info("wrote %s", self.location.path)
 
     def _finish_staged_steps(self) -> None:
@@ -152,18 +155,21 @@ class StoredTable:
             self._publish(staged)
             staged.move_to(self.progress / f"finished/{step}")
 
+    def _move_in(self, staged: Location, target: Location, aside: Location, depth: int) -> None:
+        """Put the folders `depth` levels below `staged` in the place of those below `target`.
 
-def _move_in(staged: Location, target: Location, aside: Location, depth: int) -> None:
-    """Put the folders `depth` levels below `staged` in the place of those below `target`."""
-    if depth == 0:
+        A folder that is new moves whole, unless another writer may be creating it too.
+        """
+        if depth and self.layout.shared:
+            target.create_folder()
+        if depth and target.exists():
+            for name in staged.glob("*=*"):
+                self._move_in(staged / name, target / name, aside / name, depth - 1)
+            return
         if target.exists():
             target.move_to(aside)
         if staged.holds("*"):
             staged.move_to(target)
-    else:
-        target.create_folder()
-        for name in staged.glob("*=*"):
-            _move_in(staged / name, target / name, aside / name, depth - 1)
 
 
 class Warehouse:
