@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlens.llm.arrays import as_binary, as_lists, offsets_of, run_starts, sums
@@ -53,7 +54,7 @@ def remove_repeated_passages(
 
     Every row stays. Null and empty texts and those shorter than a window are unchanged. Rows of
     one id count as documents in the order of their texts, so a repeated row is cut like any copy.
-    Null ids come last.
+    Ids are whole numbers, and nulls come last.
     """
     spark, added = docs.sparkSession, StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
@@ -80,13 +81,12 @@ def remove_repeated_passages(
         .groupBy("shard")
         .applyInArrow(_later_occurrences, "block long, word array<int>")
     )
+    schema = StructType([*rows.schema, *added])
+    arrow_schema = to_arrow_schema(schema)
     cut = (
         blocks()
         .cogroup(repeats.groupBy("block"))
-        .applyInArrow(
-            lambda block, found: _cut(block, found, window),
-            StructType([*rows.schema, *added]),
-        )
+        .applyInArrow(lambda block, found: _cut(block, found, window).cast(arrow_schema), schema)
     )
     return cut.toDF(*docs.columns, *added.names)
 

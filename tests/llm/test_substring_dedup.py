@@ -48,7 +48,9 @@ def test_layout_other_columns_and_the_order_of_ids(spark):
     rows = [(None, "p q r"), (9, "x\n\ny a  b c\tz "), (-1, "a b c"), (5, "p q r"), (5, "p q r")]
     docs = frame(spark, rows, "doc_id long, text string")
     docs = docs.selectExpr("*", "array(1) AS block", "'i' AS `id`", "0 AS n_words", "2 AS `a.b`")
+    docs = docs.selectExpr("*", "struct(timestamp_seconds(5) AS at, map(1, NULL) AS more) AS fetch")
     cut = remove_repeated_passages(docs, 3).collect()
+    assert cut[0].fetch == docs.first().fetch
     assert Counter((row.doc_id, row.text) for row in cut) == Counter(
         [(-1, "a b c"), (5, "p q r"), (5, ""), (9, "x\n\ny z "), (None, "")]
     )
