@@ -49,7 +49,7 @@ def _last_shift(
 
     while steps:
         bounds = [0, *steps, len(levels)]
-        sizes, noise = np.transpose(list(map(model.judge, bounds, steps, bounds[2:])))
+        sizes, noise = np.transpose(list(map(model.measure, bounds, steps, bounds[2:])))
         needed = np.maximum(min_shift, MIN_CONTRAST * noise)
         if (np.abs(sizes) >= needed).all():
             _, residual = model.fit(model.columns(steps))
@@ -84,7 +84,7 @@ class _StepModel:
         coefficients = np.linalg.lstsq(design, self._levels)[0]
         return coefficients, self._levels - design @ coefficients
 
-    def judge(self, start: int, step: int, end: int) -> tuple[float, float]:
+    def measure(self, start: int, step: int, end: int) -> tuple[float, float]:
         """A step's size and the noise around it, from only the two segments that it divides."""
         local = _StepModel(self._slots[start:end], self._levels[start:end], self._min_points)
         (size,), residual = local.fit(local.columns([step - start]))
