@@ -7,7 +7,9 @@ of the new buckets. Large buckets are split again and small ones are compared by
 are repeated until a pair at the threshold is found with the target probability. Buckets are split
 by shuffles until they fit a task, and within that task from then on.
 
-The sets that this connects are then compared exactly, on all their n-grams.
+The sets that this connects are then compared exactly, on all their n-grams. Those close enough to
+their group's centre are linked to each other for certain, so a flood of near copies of one text is
+counted in linear time.
 """
 
 from collections.abc import Iterator
@@ -22,13 +24,24 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import as_lists, in_slices, mix, offsets_of, owners, run_starts
 from fleetlens.llm.chosen_paths import TOKENS, ChosenPaths
 from fleetlens.llm.frames import valid_text, with_text_columns
-from fleetlens.llm.links import LINKS, TILE, classes, collapse_copies, count_links, in_tiles, sides
+from fleetlens.llm.links import (
+    LINKS,
+    TILE,
+    classes,
+    collapse_copies,
+    core_links,
+    count_links,
+    in_tiles,
+    sides,
+)
 from fleetlens.llm.words import Words
 from fleetlens.operators.components import connected_components
 from fleetlens.operators.joins import for_hot_keys
+from fleetlens.operators.rows import top_per_key
 from fleetlens.sources.scratch import materialize
 
 _SPLITS_PER_SHUFFLE = 3
+_CENTRE_TEXTS = 9
 _TILE_SHINGLES = 500_000
 _MATRIX_COLUMNS = 4096
 
@@ -70,14 +83,15 @@ def jaccard_join(
     candidates = _candidates(sets.select("id", "tokens"), paths, paths.runs_for(recall), task_sets)
     groups = connected_components(candidates).toDF("id", "group")
     groups = groups.union(groups.select("group", "group").distinct())
-    members = materialize(groups.join(sets.drop("tokens"), "id"))
+    members = groups.join(sets.drop("tokens"), "id").join(texts, ["id", "fingerprint"])
+    members = _with_cores(members.dropDuplicates(["id", "fingerprint"]), ngram, threshold)
 
     share = F.greatest(F.lit(1 / tile_rows), F.least(F.col("size") / _TILE_SHINGLES, F.lit(1)))
     found = (
-        in_tiles(members, share)
-        .join(texts, ["id", "fingerprint"])
+        in_tiles(members, share, F.col("in_core"))
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _compare(tile, ngram, threshold), LINKS)
+        .union(core_links(members.where("in_core")))
     )
     return classes(fingerprints, sets, found).select(
         F.col("id").alias(id_column), "class_id", "n_links", F.expr("id = class_id AS kept")
@@ -159,9 +173,51 @@ def _connect(batches: Iterator[pa.RecordBatch], paths: ChosenPaths) -> Iterator[
         yield pa.record_batch({"id": ids, "least": ids[root]})
 
 
+def _with_cores(members: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """Add `in_core`: true only for members of a `group` that are all linked to each other.
+
+    The centre is the c n-grams that most of a few members have. If two sets lack a1 and a2 of them
+    and add b1 and b2, their similarity is at least (c - a1 - a2) / (c + b1 + b2). That reaches the
+    threshold t if a + t b is at most (1 - t) c / 2 for both.
+    """
+
+    def distinct_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in in_slices([texts]):
+            hashes, counts = _shingles(part, ngram)
+            yield from map(np.unique, np.split(hashes, offsets_of(counts)[1:-1]))
+
+    def majority(texts: pa.Array) -> np.ndarray:
+        hashes, votes = np.unique_counts(np.concatenate(list(distinct_shingles(texts))))
+        return hashes[2 * votes > len(texts)]
+
+    @F.arrow_udf("binary")
+    def centre_of(samples: pa.Array) -> pa.Array:
+        return pa.array([majority(texts.values).tobytes() for texts in samples], pa.binary())
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        close, rows = np.zeros(len(texts), bool), pc.indices_nonzero(centres.is_valid())
+        for row, own in zip(rows.to_pylist(), distinct_shingles(texts.take(rows))):
+            centre = np.frombuffer(centres[row].as_py(), np.uint64)
+            common = len(np.intersect1d(own, centre, assume_unique=True))
+            distance = len(centre) - common + threshold * (len(own) - common)
+            close[row] = 2 * distance + 1e-6 <= (1 - threshold) * len(centre)
+        return pa.array(close)
+
+    members = materialize(members.drop("fingerprint"))
+    centres = (
+        top_per_key(members, ["group"], [F.xxhash64("id")], _CENTRE_TEXTS, "position")
+        .groupBy("group")
+        .agg(F.collect_list("text").alias("texts"))
+        .where(F.size("texts") == _CENTRE_TEXTS)
+        .select("group", centre_of("texts").alias("centre"))
+    )
+    centred = members.join(for_hot_keys(centres), "group", "left")
+    return materialize(centred.withColumn("in_core", is_close("text", "centre")).drop("centre"))
+
+
 def _compare(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     """Find a tile's links from the exact sizes of its sets and of their intersections."""
-    tile = tile.take(np.unique(tile["id"].to_numpy(), return_index=True)[1])
     left, right, judged = sides(tile)
     hashes, counts = _shingles(tile["text"], ngram)
     order = np.argsort(hashes, kind="stable")

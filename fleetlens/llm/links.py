@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.components import connected_components, merge_roots
 from fleetlens.operators.joins import for_hot_keys
+from fleetlens.operators.partitioning import deal_out
 from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.scratch import materialize
 
@@ -41,26 +42,43 @@ def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique.select("id", "fingerprint"), materialize(originals)
 
 
-def in_tiles(members: DataFrame, share: Column) -> DataFrame:
+def in_tiles(members: DataFrame, share: Column, in_core: Column | bool = False) -> DataFrame:
     """Copy the members of each `group` so that any two meet in exactly one `TILE`.
 
     `share` is the fraction of one side of a tile that a member fills. Most groups are a single
-    tile. A larger one is dealt into parts by id, and has a tile for every two parts.
+    tile. A larger one is dealt into parts by id, and has a tile for every two parts. Members that
+    are `in_core` get parts of their own, with negative numbers, which never meet each other.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.sum(share)).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    return (
-        members.join(for_hot_keys(sizes.where("parts > 1")), "group", "left")
-        .withColumn("part", F.pmod(F.xxhash64("id"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    in_core = F.lit(in_core)
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(in_core, 0).otherwise(share))).alias("parts"),
+        F.ceil(F.sum(F.when(in_core, share).otherwise(0))).alias("core_parts"),
+    )
+    draw, parts, core_parts = F.xxhash64("id"), F.col("parts"), F.col("core_parts")
+    part = F.when(in_core, F.pmod(draw, core_parts) - core_parts).otherwise(F.pmod(draw, parts))
+    others = F.sequence(F.when(in_core, 0).otherwise(-core_parts), parts - 1)
+    copies = (
+        members.join(for_hot_keys(sizes.where("parts > 1 OR core_parts > 0")), "group", "left")
+        .fillna({"parts": 1, "core_parts": 0})
+        .where(parts > 0)
+        .withColumn("part", part)
+        .withColumn("other", F.explode(others))
         .withColumn("left_part", F.least("part", "other"))
         .withColumn("right_part", F.greatest("part", "other"))
-        .drop("parts", "other")
+        .drop("parts", "core_parts", "other")
     )
+    # Spark would otherwise keep the join's partitioning, with all tiles of a group in one task.
+    return deal_out(copies, TILE)
+
+
+def core_links(core: DataFrame) -> DataFrame:
+    """The `LINKS` among members of which any two of a `group` are known to be linked."""
+    totals = core.groupBy("group").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    return core.join(for_hot_keys(totals), "group").selectExpr("id", "total - copies", "root")
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two sides, and which left-by-right pairs are the tile's to judge."""
+    """The rows of a tile's two sides, and which left-by-right pairs are the tile's to compare."""
     part, left_part, right_part = (tile[name].to_numpy() for name in ("part", *TILE[1:]))
     left, right = np.flatnonzero(part == left_part), np.flatnonzero(part == right_part)
     return left, right, (left[:, None] < right) | (left_part[0] != right_part[0])

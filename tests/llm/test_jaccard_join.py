@@ -5,6 +5,7 @@ import pytest
 
 from fleetlens.llm.chosen_paths import TOKENS, ChosenPaths
 from fleetlens.llm.jaccard_join import jaccard_join
+from fleetlens.llm.links import in_tiles
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, edited, frame, linked_classes, prose
 
 
@@ -51,6 +52,22 @@ def test_a_group_too_large_for_buckets_and_tiles_loses_no_link(spark, task_sets)
     assert by_id(joined, "n_links", "class_id") == expected
 
 
+def test_a_flood_of_close_copies_is_counted_without_pairing_them(spark, monkeypatch):
+    tiled = []
+
+    def recording(*arguments):
+        tiled.append(in_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr("fleetlens.llm.jaccard_join.in_tiles", recording)
+    original = prose(200, 0)
+    texts = [edited(original, 1, seed) for seed in range(400)] + [edited(original, 4, 400)]
+    joined = jaccard_join(documents(spark, texts), tile_rows=16)
+    assert by_id(joined, "n_links", "class_id") == brute_force(texts)
+    assert tiled[0].count() == 400 + 26, "only the one outsider meets the 25 parts of the others"
+    assert tiled[0].selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     text = prose(30, 0)
     rows = [(-5, text), (-5, text), (2**62, text), (None, text), (7, None), (7, None)]
