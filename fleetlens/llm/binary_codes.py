@@ -12,21 +12,22 @@ import numpy as np
 _ITERATIONS = 20
 _PROBES = 2000
 _MAX_KEY_BITS = 31
+_HEAD_BITS = 128
 
 
 @dataclass(frozen=True)
 class CodeIndex:
     """A code is cut into `tables` keys of `key_bits` bits.
 
-    Two vectors are candidates if they share a key and their codes differ in `radius` bits at most.
-    `recall` is the share of similar test pairs of which that was true.
+    Two vectors are candidates if they share a key, and the heads of their codes differ in `radius`
+    bits at most. `recall` is the share of similar test pairs of which that was true.
     """
 
     centre: np.ndarray
     projection: np.ndarray
     tables: int
     key_bits: int
-    radius: int = 0
+    radius: int = _HEAD_BITS
     recall: float = 1.0
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
@@ -35,6 +36,16 @@ class CodeIndex:
         place_values = 1 << np.arange(self.key_bits, dtype=np.int32)
         return bits.reshape(len(vectors), self.tables, self.key_bits) @ place_values
 
+    def heads(self, vectors: np.ndarray) -> np.ndarray:
+        """For each unit vector, the first bits of its code as 64-bit numbers."""
+        bits = (vectors - self.centre) @ self.projection[:, :_HEAD_BITS] > 0
+        return np.packbits(bits, axis=1).view(np.int64)
+
+
+def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits each row of heads differs from its counterpart."""
+    return np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1)
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, without overflow; rows of zeros stay."""
@@ -73,19 +84,17 @@ def fit_index(
 
     for key_bits in range(longest, 0, -1):
         for tables in sorted({math.ceil(max_tables / 2**halvings) for halvings in range(5)}):
-            while projection.shape[1] < tables * key_bits:
+            while projection.shape[1] < max(tables * key_bits, _HEAD_BITS):
                 projection = np.hstack([projection, learn_rotation(training - centre, random)])
-            keys = CodeIndex(centre, projection, tables, key_bits).keys
-            differences = [keys(left) ^ keys(right) for left, right in tests]
-            found = [np.logical_or.accumulate(bits == 0, axis=1).mean(0) for bits in differences]
-            found = np.min(found, axis=0)
+            index = CodeIndex(centre, projection, tables, key_bits)
+            meets = [index.keys(left) == index.keys(right) for left, right in tests]
+            found = np.min([np.logical_or.accumulate(met, axis=1).mean(0) for met in meets], axis=0)
             if found[-1] >= recall:
                 tables = int(np.argmax(found >= recall)) + 1
-                distances = np.bitwise_count(np.vstack(differences)[:, :tables]).sum(axis=1)
+                distances = hamming_distances(*(index.heads(np.vstack(s)) for s in zip(*tests)))
                 radius = math.ceil(distances.max() + distances.std())
-                used = projection[:, : tables * key_bits]
-                return CodeIndex(centre, used, tables, key_bits, radius, found[tables - 1])
-    return CodeIndex(centre, projection[:, :0], tables=1, key_bits=0)
+                return CodeIndex(centre, projection, tables, key_bits, radius, found[tables - 1])
+    return CodeIndex(centre, np.zeros((len(centre), _HEAD_BITS)), tables=1, key_bits=0)
 
 
 def _test_pairs(

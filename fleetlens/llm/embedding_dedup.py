@@ -10,15 +10,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import as_lists
-from fleetlens.llm.binary_codes import CodeIndex, fit_index, unit
+from fleetlens.llm.arrays import as_lists, run_starts
+from fleetlens.llm.binary_codes import CodeIndex, fit_index, hamming_distances, unit
 from fleetlens.llm.links import LINKS, TILE, classes, collapse_copies, count_links, in_tiles, sides
+from fleetlens.operators.rows import first_per_key
 from fleetlens.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 _PAIRS_AT_ONCE = 50_000
 _CODED_AT_ONCE = 2000
+_RETRIEVED = """
+    group long, left_part long, right_part long, bucket long, table int,
+    members array<struct<id: long, part: long>>
+"""
 
 
 def link_embeddings(
@@ -63,17 +68,22 @@ def link_embeddings(
     index = fit_index(_matrix(sample, width), threshold, recall, largest_group, max_tables)
     _log.info("%d tables of %d bits find %.4f", index.tables, index.key_bits, index.recall)
 
-    radius, entries = index.radius, _table_entries(originals, index)
+    coded, radius = materialize(_with_codes(originals, index)), index.radius
     # Most buckets are tiny, so a few hundred entries of many buckets are searched together.
     cells = math.ceil(count * index.tables / (0.4 * tile_rows))
-    entries = entries.withColumn("group", F.pmod("bucket", F.lit(cells)))
-    tiles = in_tiles(entries, F.lit(1 / tile_rows))
+    entries = _table_entries(coded).withColumn("group", F.pmod("bucket", F.lit(cells)))
+    retrieved = (
+        in_tiles(entries, F.lit(1 / tile_rows))
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: _retrieve(tile, radius), _RETRIEVED)
+    )
+    # Close vectors meet in many tables, but fetch their originals only for the first.
     found = (
-        tiles.groupBy(*TILE)
-        .applyInArrow(lambda tile: tile.take(np.union1d(*_candidates(tile, radius))), tiles.schema)
-        .join(originals.select("id", "copies", "vector"), "id")
+        first_per_key(retrieved, ["members", "left_part", "right_part"], "table")
+        .select(*TILE, "bucket", "table", F.inline("members"))
+        .join(coded.select("id", "copies", "vector", "keys"), "id")
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _rerank(tile, radius, width, threshold), LINKS)
+        .applyInArrow(lambda tile: _rerank(tile, width, threshold), LINKS)
     )
     return classes(fingerprints, originals, found).select(
         F.col("id").alias(id_column),
@@ -91,47 +101,59 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return unit(matrix)
 
 
-def _table_entries(originals: DataFrame, index: CodeIndex) -> DataFrame:
-    """Each vector's `bucket` in each `table`, with all its `keys` but without the vector."""
+def _with_codes(originals: DataFrame, index: CodeIndex) -> DataFrame:
+    """Add each vector's `keys` and the `head` of its code."""
     shared = originals.sparkSession.sparkContext.broadcast(vars(index))
 
+    def as_column(matrix: np.ndarray) -> pa.Array:
+        return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+    @F.arrow_udf("keys array<int>, head array<long>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes = CodeIndex(**shared.value)
         for batch in batches:
             for first in range(0, len(batch), _CODED_AT_ONCE):
-                keys = codes.keys(_matrix(batch.slice(first, _CODED_AT_ONCE), len(codes.centre)))
-                yield as_lists(keys.ravel(), np.arange(len(keys) + 1) * codes.tables)
-
-    scope = F.xxhash64("label", F.size("vector")).alias("scope")
-    coded = originals.select("id", scope, F.arrow_udf(encode, "array<int>")("vector").alias("keys"))
-    return (
-        materialize(coded)
-        .select("*", F.posexplode("keys").alias("table", "key"))
-        .select("id", "keys", "table", F.xxhash64("scope", "table", "key").alias("bucket"))
-    )
+                vectors = _matrix(batch.slice(first, _CODED_AT_ONCE), len(codes.centre))
+                columns = [as_column(codes.keys(vectors)), as_column(codes.heads(vectors))]
+                yield pa.StructArray.from_arrays(columns, ["keys", "head"])
 
+    return originals.select("id", "copies", "label", "vector", F.inline(F.array(encode("vector"))))
 
-def _candidates(tile: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that share a bucket and have close codes.
 
-    A pair belongs to the first table in which its keys are equal, so no link is counted twice.
-    """
+def _table_entries(coded: DataFrame) -> DataFrame:
+    """Each vector's `bucket` in each `table`, with only the head of its code."""
+    bucket = F.xxhash64("label", F.size("vector"), "table", "key").alias("bucket")
+    keyed = coded.select("*", F.posexplode("keys").alias("table", "key"))
+    return keyed.select("id", "head", "table", bucket)
+
+
+def _bucket_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     left, right, judged = sides(tile)
-    bucket, table = tile["bucket"].to_numpy(), tile["table"].to_numpy()
-    keys = pc.list_flatten(tile["keys"]).to_numpy().reshape(len(tile), -1)
+    bucket = tile["bucket"].to_numpy()
     pairs = np.nonzero(judged & (bucket[left, None] == bucket[right]))
-    left, right = left[pairs[0]], right[pairs[1]]
-    kept = np.empty(len(left), bool)
+    return left[pairs[0]], right[pairs[1]]
+
+
+def _retrieve(tile: pa.Table, radius: int) -> pa.Table:
+    """For each bucket of the tile, the `members` that lie within the radius of another."""
+    tile = tile.sort_by([("bucket", "ascending"), ("id", "ascending")])
+    left, right = _bucket_pairs(tile)
+    heads = pc.list_flatten(tile["head"]).to_numpy().reshape(len(tile), -1)
+    close = hamming_distances(heads[left], heads[right]) <= radius
+    tile = tile.take(np.union1d(left[close], right[close]))
+    firsts = np.flatnonzero(run_starts(tile["bucket"].to_numpy()))
+    members = pa.record_batch({name: tile[name].to_numpy() for name in ("id", "part")})
+    lists = as_lists(members.to_struct_array(), np.append(firsts, len(tile)))
+    return tile.select([*TILE, "bucket", "table"]).take(firsts).append_column("members", lists)
+
+
+def _rerank(tile: pa.Table, width: int, threshold: float) -> pa.Table:
+    """A pair belongs to the first table in which its keys are equal, so no link counts twice."""
+    left, right = _bucket_pairs(tile)
+    vectors, table = _matrix(tile["vector"], width), tile["table"].to_numpy()
+    keys = pc.list_flatten(tile["keys"]).to_numpy().reshape(len(tile), -1)
+    linked = (vectors @ vectors.T)[left, right] >= threshold
     for first in range(0, len(left), _PAIRS_AT_ONCE):
         part = slice(first, first + _PAIRS_AT_ONCE)
-        differences = keys[left[part]] ^ keys[right[part]]
-        is_own = (differences == 0).argmax(axis=1) == table[left[part]]
-        kept[part] = is_own & (np.bitwise_count(differences).sum(axis=1) <= radius)
-    return left[kept], right[kept]
-
-
-def _rerank(tile: pa.Table, radius: int, width: int, threshold: float) -> pa.Table:
-    left, right = _candidates(tile, radius)
-    vectors = _matrix(tile["vector"], width)
-    linked = (vectors @ vectors.T)[left, right] >= threshold
+        linked[part] &= (keys[left[part]] == keys[right[part]]).argmax(axis=1) == table[left[part]]
     return count_links(tile, left[linked], right[linked])
