@@ -53,7 +53,7 @@ _MAX_EVIDENCE = 6.0
 _RULED_OUT = 1000.0
 _DOCS_PER_GROUP = 500
 # Bytes of text times languages that are scored at once.
-_SCORED_AT_ONCE = 16 << 20
+_SCORED_AT_ONCE = 12 << 20
 
 _SPANS = "array<struct<start: long, end: long, lang: string>>"
 _RESULT = f"lang_pred string, score double, spans {_SPANS}"

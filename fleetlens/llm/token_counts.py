@@ -13,8 +13,6 @@ from fleetlens.llm.arrays import bytes_of, in_slices, sums
 from fleetlens.llm.chunks import ChunkCache
 from fleetlens.llm.frames import with_text_columns
 
-_SLICE_BYTES = 4 << 20
-
 
 def count_tokens(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add `n_tokens`: how many tokens the model makes of the whole text, without begin or end.
@@ -30,7 +28,7 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
 
     def count(batches: Iterator[pa.Array]) -> Iterator[dict]:
         counter = None
-        for texts in in_slices(batches, _SLICE_BYTES):
+        for texts in in_slices(batches):
             counter = counter or _Counter(shared.value)
             yield {"n_tokens": counter.count(texts)}
 
@@ -88,7 +86,7 @@ class _Counter:
         return sums(counts.to_numpy(), firsts)
 
     def verify(self) -> None:
-        """Fail unless merging by rank is what the model does, to judge by its own pieces."""
+        """Fail unless merging by rank is what the model does to a text of its own pieces."""
         probe = "".join(list(self._ranks)[::7]) + "\U0010fffd\U0010fffd"
         if self.count(pa.array([probe]))[0] != len(self._model.encode(probe)):
             raise ValueError("the model is not a byte-pair model with byte fallback")

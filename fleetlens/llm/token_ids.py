@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from fleetlens.llm.arrays import as_binary, bytes_of, in_slices
 from fleetlens.llm.chunks import ChunkCache
@@ -46,7 +47,7 @@ def cut_into_pieces(
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[dict]:
         cache = None
-        for texts in in_slices(batches, 4 << 20):
+        for texts in in_slices(batches):
             cache = cache or _id_cache(shared.value, splits_at_words)
             data, offsets = bytes_of(texts)
             ids, firsts = cache.apply(data, offsets, _word_ends(data) & splits_at_words)
@@ -71,6 +72,9 @@ def _id_cache(definition: str, splits_at_words: bool) -> ChunkCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # The library's own cache of words outlives its tokenizer, so it would grow with each task.
+        tokenizer.model._resize_cache(0)
     merge = tokenizer.model.tokenize
 
     def encode(chunk: str) -> bytes:
