@@ -7,9 +7,9 @@ of the new buckets. Large buckets are split again and small ones are compared by
 are repeated until a pair at the threshold is found with the target probability. Buckets are split
 by shuffles until they fit a task, and within that task from then on.
 
-The sets that this connects are then compared exactly, on all their n-grams. Those close enough to
-their group's centre are linked to each other for certain, so a flood of near copies of one text is
-counted in linear time.
+The sets that this connects are then compared exactly, on all their n-grams, with those that shared
+a bucket with them. Those close enough to their group's centre are linked to each other for certain.
+So both a long chain of revisions and a flood of near copies of one text take linear time.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,7 @@ from fleetlens.llm.links import (
     collapse_copies,
     core_links,
     count_links,
-    in_tiles,
+    in_tiles_with_mates,
     sides,
 )
 from fleetlens.llm.words import Words
@@ -80,15 +80,18 @@ def jaccard_join(
     fingerprints, sets = collapse_copies(embedded.drop("text"))
 
     paths = ChosenPaths(threshold, bucket_limit, max_depth)
-    candidates = _candidates(sets.select("id", "tokens"), paths, paths.runs_for(recall), task_sets)
+    tokens = sets.select("id", "tokens")
+    fitting, crowded = _buckets(tokens, paths, paths.runs_for(recall), task_sets)
+    candidates = _candidates(fitting, tokens, paths).union(crowded.select("id", "least"))
     groups = connected_components(candidates).toDF("id", "group")
     groups = groups.union(groups.select("group", "group").distinct())
     members = groups.join(sets.drop("tokens"), "id").join(texts, ["id", "fingerprint"])
     members = _with_cores(members.dropDuplicates(["id", "fingerprint"]), ngram, threshold)
 
     share = F.greatest(F.lit(1 / tile_rows), F.least(F.col("size") / _TILE_SHINGLES, F.lit(1)))
+    buckets = fitting.select("id", "path").union(crowded.select("id", "path")).toDF("id", "bucket")
     found = (
-        in_tiles(members, share, F.col("in_core"))
+        in_tiles_with_mates(members, share, buckets)
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _compare(tile, ngram, threshold), LINKS)
         .union(core_links(members.where("in_core")))
@@ -115,8 +118,10 @@ def _embed(batches: Iterator[pa.Array], ngram: int) -> Iterator[dict]:
         yield {"size": sizes, "tokens": as_lists(tokens.ravel(), offsets)}
 
 
-def _candidates(sets: DataFrame, paths: ChosenPaths, runs: int, task_sets: int) -> DataFrame:
-    """Links (id, least) that connect the sets which may be similar.
+def _buckets(
+    sets: DataFrame, paths: ChosenPaths, runs: int, task_sets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that fit a task, and of those that no split makes small enough.
 
     All runs descend together, a few levels per shuffle. A set that is alone in a bucket leaves it.
     """
@@ -133,12 +138,15 @@ def _candidates(sets: DataFrame, paths: ChosenPaths, runs: int, task_sets: int)
         if crowded.isEmpty():
             break
         pending = crowded.groupBy("id").agg(F.collect_list("path").alias("paths")).join(sets, "id")
+    return reduce(DataFrame.union, fitting), crowded
 
+
+def _candidates(buckets: DataFrame, sets: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Finish each bucket in a task; links (id, least) connect the sets which may be similar."""
     # Many runs end in the same bucket. If brute force is next, one of them is enough.
     if_split_again = F.when(F.size("ids") > paths.bucket_limit, F.col("path"))
     return (
-        reduce(DataFrame.union, fitting)
-        .groupBy("path", "depth")
+        buckets.groupBy("path", "depth")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .groupBy("ids", "depth", if_split_again)
         .agg(F.min("path").alias("path"))
@@ -147,7 +155,6 @@ def _candidates(sets: DataFrame, paths: ChosenPaths, runs: int, task_sets: int)
         .groupBy("path", "depth")
         .agg(F.sort_array(F.collect_list(F.struct("id", "tokens"))).alias("sets"))
         .mapInArrow(partial(_connect, paths=paths), "id long, least long")
-        .union(crowded.select("id", "least"))
     )
 
 

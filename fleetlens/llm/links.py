@@ -42,33 +42,39 @@ def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique.select("id", "fingerprint"), materialize(originals)
 
 
-def in_tiles(members: DataFrame, share: Column, in_core: Column | bool = False) -> DataFrame:
+def in_tiles(members: DataFrame, share: Column) -> DataFrame:
     """Copy the members of each `group` so that any two meet in exactly one `TILE`.
 
     `share` is the fraction of one side of a tile that a member fills. Most groups are a single
-    tile. A larger one is dealt into parts by id, and has a tile for every two parts. Members that
-    are `in_core` get parts of their own, with negative numbers, which never meet each other.
+    tile. A larger one is dealt into parts by id, and has a tile for every two parts.
     """
-    in_core = F.lit(in_core)
-    sizes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(in_core, 0).otherwise(share))).alias("parts"),
-        F.ceil(F.sum(F.when(in_core, share).otherwise(0))).alias("core_parts"),
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    copies = _with_parts(members, share, F.lit(False)).withColumn("other", every_part)
+    return _as_tiles(copies.drop("parts", "core_parts"))
+
+
+def in_tiles_with_mates(members: DataFrame, share: Column, buckets: DataFrame) -> DataFrame:
+    """Like `in_tiles`, but only members that share one of `buckets` (id, bucket) have to meet.
+
+    A member goes only to the parts that hold such a mate, so a long chain costs its length and not
+    the square of it. Members that are `in_core` get parts of their own, which never meet each
+    other. The tiles are chosen by id alone, before the other columns move.
+    """
+    dealt = materialize(
+        _with_parts(members, share, F.col("in_core"))
+        .where("parts > 0")
+        .select("id", "group", "in_core", "part", F.expr("parts + core_parts > 1 AS is_split"))
     )
-    draw, parts, core_parts = F.xxhash64("id"), F.col("parts"), F.col("core_parts")
-    part = F.when(in_core, F.pmod(draw, core_parts) - core_parts).otherwise(F.pmod(draw, parts))
-    others = F.sequence(F.when(in_core, 0).otherwise(-core_parts), parts - 1)
-    copies = (
-        members.join(for_hot_keys(sizes.where("parts > 1 OR core_parts > 0")), "group", "left")
-        .fillna({"parts": 1, "core_parts": 0})
-        .where(parts > 0)
-        .withColumn("part", part)
-        .withColumn("other", F.explode(others))
-        .withColumn("left_part", F.least("part", "other"))
-        .withColumn("right_part", F.greatest("part", "other"))
-        .drop("parts", "core_parts", "other")
+    placed = buckets.join(dealt.where("is_split"), "id")
+    met_by = F.expr("explode(if(in_core, array(false), array(false, true))) AS in_core")
+    present = placed.select("group", "bucket", F.col("part").alias("other"), met_by).distinct()
+    meetings = (
+        placed.join(for_hot_keys(present), ["group", "bucket", "in_core"])
+        .select("id", "part", "other")
+        .distinct()
+        .union(dealt.where("NOT is_split").select("id", "part", "part"))
     )
-    # Spark would otherwise keep the join's partitioning, with all tiles of a group in one task.
-    return deal_out(copies, TILE)
+    return _as_tiles(members.join(meetings, "id"))
 
 
 def core_links(core: DataFrame) -> DataFrame:
@@ -111,3 +117,25 @@ def classes(fingerprints: DataFrame, originals: DataFrame, found: DataFrame) ->
     return fingerprints.join(per_original, "fingerprint", "left").selectExpr(
         "id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS class_id"
     )
+
+
+def _with_parts(members: DataFrame, share: Column, in_core: Column) -> DataFrame:
+    """Add the group's number of `parts` and `core_parts`, and `part`: negative in the core."""
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(in_core, 0).otherwise(share))).alias("parts"),
+        F.ceil(F.sum(F.when(in_core, share).otherwise(0))).alias("core_parts"),
+    )
+    draw, parts, core_parts = F.xxhash64("id"), F.col("parts"), F.col("core_parts")
+    part = F.when(in_core, F.pmod(draw, core_parts) - core_parts).otherwise(F.pmod(draw, parts))
+    return (
+        members.join(for_hot_keys(sizes.where("parts > 1 OR core_parts > 0")), "group", "left")
+        .fillna({"parts": 1, "core_parts": 0})
+        .withColumn("part", part)
+    )
+
+
+def _as_tiles(copies: DataFrame) -> DataFrame:
+    """Send each row to the tile of its own `part` and the `other`."""
+    ends = {"left_part": F.least("part", "other"), "right_part": F.greatest("part", "other")}
+    # Spark would otherwise keep a join's partitioning, with all tiles of a group in one task.
+    return deal_out(copies.withColumns(ends).drop("other"), TILE)

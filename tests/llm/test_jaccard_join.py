@@ -5,7 +5,7 @@ import pytest
 
 from fleetlens.llm.chosen_paths import TOKENS, ChosenPaths
 from fleetlens.llm.jaccard_join import jaccard_join
-from fleetlens.llm.links import in_tiles
+from fleetlens.llm.links import in_tiles_with_mates
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, edited, frame, linked_classes, prose
 
 
@@ -19,6 +19,19 @@ def brute_force(texts: list[str | None], threshold: float = 0.8) -> dict:
     return linked_classes(list(range(len(texts))), is_linked)
 
 
+@pytest.fixture
+def tiled(monkeypatch) -> list:
+    """For each join in the test, the rows that it sends to the exact comparison."""
+    sent = []
+
+    def recording(*arguments):
+        sent.append(in_tiles_with_mates(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr("fleetlens.llm.jaccard_join.in_tiles_with_mates", recording)
+    return sent
+
+
 def test_links_and_classes_equal_those_of_all_pairs(spark, corpus_dir):
     texts = [row.text for row in spark.read.parquet(f"{corpus_dir}/documents.parquet").collect()]
     chain = [prose(200, 1)]
@@ -52,14 +65,7 @@ def test_a_group_too_large_for_buckets_and_tiles_loses_no_link(spark, task_sets)
     assert by_id(joined, "n_links", "class_id") == expected
 
 
-def test_a_flood_of_close_copies_is_counted_without_pairing_them(spark, monkeypatch):
-    tiled = []
-
-    def recording(*arguments):
-        tiled.append(in_tiles(*arguments))
-        return tiled[-1]
-
-    monkeypatch.setattr("fleetlens.llm.jaccard_join.in_tiles", recording)
+def test_a_flood_of_close_copies_is_counted_without_pairing_them(spark, tiled):
     original = prose(200, 0)
     texts = [edited(original, 1, seed) for seed in range(400)] + [edited(original, 4, 400)]
     joined = jaccard_join(documents(spark, texts), tile_rows=16)
@@ -68,6 +74,14 @@ def test_a_flood_of_close_copies_is_counted_without_pairing_them(spark, monkeypa
     assert tiled[0].selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+def test_a_long_chain_sends_each_text_only_to_its_neighbours(spark, tiled):
+    words = prose(8 * 600 + 100, 0).split()
+    texts = [" ".join(words[8 * step : 8 * step + 100]) for step in range(600)]
+    joined = jaccard_join(documents(spark, texts), tile_rows=4)
+    assert by_id(joined, "n_links", "class_id") == brute_force(texts)
+    assert tiled[0].count() < 600 * 15, "meeting each of the 150 parts would be ten times as much"
+
+
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     text = prose(30, 0)
     rows = [(-5, text), (-5, text), (2**62, text), (None, text), (7, None), (7, None)]
