@@ -52,9 +52,9 @@ def remove_repeated_passages(
     layout around the cuts. `n_words` and `n_removed` are added, and `removed_spans` as (start, end)
     in words of the input. Other columns stay, but for those of these names.
 
-    Every row stays. Null and empty texts and those shorter than a window are unchanged. Rows of
-    one id count as documents in the order of their texts, so a repeated row is cut like any copy.
-    Ids are whole numbers, and nulls come last.
+    Every row stays. Null and empty texts and those shorter than a window are unchanged. Ids are
+    whole numbers, and nulls come last. Rows of one id count as documents in the order of a hash of
+    their texts, which also spreads them over blocks. So a repeated row is cut like any copy.
     """
     spark, added = docs.sparkSession, StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
@@ -66,7 +66,9 @@ def remove_repeated_passages(
     width_bits = min(max(math.ceil(math.log2(1 + 0.6 * size / shards)), 1), 32)
 
     def blocks():
-        return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("block")
+        # Blocks rise with the draw, so their number does not change the order within an id.
+        drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", "text"), 32))
+        return drawn.withColumn("block", F.shiftright(F.col("draw") * shards, 32)).groupBy("block")
 
     suspects = (
         blocks()
@@ -149,18 +151,17 @@ def _suspect_windows(block: pa.Table, suspects: pa.Table, window: int, shards: i
 
 
 def _later_occurrences(windows: pa.Table) -> pa.Table:
-    """Of one shard's windows, those that a document of smaller id also has."""
+    """Of one shard's windows, those that an earlier document also has."""
     if windows["shard"][0].as_py() < 0:
         return windows.select(["block", "word"])
-    by_id = np.argsort(_flat(windows, "id"))
-    later = by_id[~_firsts(_flat(windows, "high")[by_id], _flat(windows, "low")[by_id])]
-    later.sort()
     senders = _per_element(windows, "block", "word")
+    order = np.lexsort([senders, _flat(windows, "id")])
+    later = np.sort(order[~_firsts(_flat(windows, "high")[order], _flat(windows, "low")[order])])
     return _bundle("block", senders[later], word=_flat(windows, "word")[later])
 
 
 def _cut(block: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
-    block = _in_order(block).drop_columns("block")
+    block = _in_order(block).drop_columns(["draw", "block"])
     words = Words(block["text"])
     starts = np.sort(_flat(repeats, "word")).astype(np.int64)
     docs = np.searchsorted(words.offsets, starts, side="right") - 1
@@ -188,7 +189,7 @@ def _cut(block: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
 
 def _in_order(block: pa.Table) -> pa.Table:
     """The order in which a block's words are numbered, the same in every step and retry."""
-    return block.sort_by([("id", "ascending"), ("text", "ascending")])
+    return block.sort_by([(name, "ascending") for name in ("id", "draw", "text")])
 
 
 def _addresses(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -57,6 +57,19 @@ def test_layout_other_columns_and_the_order_of_ids(spark):
     assert {(*row.block, row.id, row["a.b"], row.n_words > 0) for row in cut} == {(1, "i", 2, True)}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_of_one_id_spread_over_tasks_and_keep_their_order(spark, settings, doc_id):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(doc_id, f"{prose(30, seed)} {prose(25, 0)}") for seed in range(1, 201)]
+    docs, uncut = frame(spark, rows, "doc_id long, text string"), []
+    for block_bytes in (1000, 7000):
+        cut = remove_repeated_passages(docs, block_bytes=block_bytes)
+        found = cut.selectExpr("text", "n_removed", "spark_partition_id() AS task").collect()
+        assert max(Counter(row.task for row in found).values()) < 100
+        uncut += [row.text for row in found if row.n_removed == 0]
+    assert len(uncut) == 2 and uncut[0] == uncut[1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
