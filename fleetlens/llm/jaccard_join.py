@@ -37,7 +37,6 @@ from fleetlens.llm.links import (
 from fleetlens.llm.words import Words
 from fleetlens.operators.components import connected_components
 from fleetlens.operators.joins import for_hot_keys
-from fleetlens.operators.rows import top_per_key
 from fleetlens.sources.scratch import materialize
 
 _SPLITS_PER_SHUFFLE = 3
@@ -212,11 +211,15 @@ def _with_cores(members: DataFrame, ngram: int, threshold: float) -> DataFrame:
         return pa.array(close)
 
     members = materialize(members.drop("fingerprint"))
+    draws = F.array(*(F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(_CENTRE_TEXTS)))
     centres = (
-        top_per_key(members, ["group"], [F.xxhash64("id")], _CENTRE_TEXTS, "position")
+        members.groupBy("group")
+        .agg(F.count("*").alias("members"), F.array_distinct(draws).alias("drawn"))
+        .where(F.col("members") >= _CENTRE_TEXTS)
+        .select(F.explode("drawn").alias("id"))
+        .join(members, "id")
         .groupBy("group")
         .agg(F.collect_list("text").alias("texts"))
-        .where(F.size("texts") == _CENTRE_TEXTS)
         .select("group", centre_of("texts").alias("centre"))
     )
     centred = members.join(for_hot_keys(centres), "group", "left")
