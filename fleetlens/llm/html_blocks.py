@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import count
 
 # The elements of HTML by what they do to the text around them and in them.
 _BLOCK_LEVEL = frozenset(
@@ -49,7 +50,8 @@ ROLES = {
 _ROLE_OF = {word: role for role, words in ROLES.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A name such as `has-sidebar` or `tag-social` tells of something else than its element.
-_ABOUT_OTHERS = ("has-", "with-", "no-", "tag-", "category-")
+_ABOUT_OTHERS = ("has-", "with-", "no-", "tag-", "category-", "margin-", "padding-", "border-")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "itemtype")
 
 # A tag with its name and attributes, a comment, or a declaration. Nothing backtracks, and markup
 # that is never closed runs to the end, so a page of any content is read in linear time.
@@ -65,11 +67,26 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(frozen=True, slots=True, eq=False)
 class Ancestry:
-    """The innermost block-level tag around a text, all of them, and the roles from outside in."""
+    """The innermost block-level tag around a text, all of them, and the roles from outside in.
+
+    `marks` pairs each role with the number of the innermost element that has it, and `article` is
+    the number of the innermost article element, or 0.
+    """
 
     tag: str = "body"
     tags: frozenset[str] = frozenset()
-    roles: tuple[str, ...] = ()
+    marks: tuple[tuple[str, int], ...] = ()
+    article: int = 0
+
+    @property
+    def roles(self) -> tuple[str, ...]:
+        return tuple(role for role, _ in self.marks)
+
+    def within(self, tag: str, roles: list[str], number: int) -> "Ancestry":
+        """The ancestry of the text in a child element."""
+        outer = (mark for mark in self.marks if mark[0] not in roles)
+        marks = (*outer, *((role, number) for role in roles)) if roles else self.marks
+        return Ancestry(tag, self.tags | {tag}, marks, number if tag == "article" else self.article)
 
 
 @dataclass(slots=True)
@@ -110,11 +127,11 @@ class _Page:
         self.blocks: list[Block] = []
         # Each open element with the ancestry of its text and whether that is hidden.
         self._open = [("", Ancestry(), False)]
-        self._open_tags = Counter()
+        self._open_tags, self._numbers = Counter(), count(1)
         self._parts, self._linked, self._ancestry = [], 0, None
 
     def open(self, tag: str, markup: str) -> None:
-        if tag in _BLOCK_LEVEL:
+        if is_block := _is_block(tag):
             self.end_block()
             while self._open[-1][1].tag in ("p", *_ENDS.get(tag, ())):
                 self.close(self._open[-1][1].tag)
@@ -126,21 +143,19 @@ class _Page:
             return
         _, ancestry, hidden = self._open[-1]
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(markup)}
-        if tag in _BLOCK_LEVEL:
-            roles = ancestry.roles
-            if role := _role(tag, attributes):
-                roles = (*(outer for outer in roles if outer != role), role)
-            ancestry = Ancestry(tag, ancestry.tags | {tag}, roles)
+        if is_block:
+            known_tag = tag if tag in _BLOCK_LEVEL else "div"
+            ancestry = ancestry.within(known_tag, _roles(tag, attributes), next(self._numbers))
         self._open.append((tag, ancestry, hidden or tag in _NO_PROSE or _is_hidden(attributes)))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
-        if tag in _BLOCK_LEVEL:
+        if is_block := _is_block(tag):
             self.end_block()
         elif tag == "br":
             self.add_text(" ")
-        closes_blocks = tag in _BLOCK_LEVEL or tag in _NO_PROSE or tag == "a" or self._open[-1][2]
-        while self._open_tags[tag] and (closes_blocks or self._open[-1][0] not in _BLOCK_LEVEL):
+        closes_blocks = is_block or tag in _NO_PROSE or tag == "a" or self._open[-1][2]
+        while self._open_tags[tag] and (closes_blocks or not _is_block(self._open[-1][0])):
             closed = self._open.pop()[0]
             self._open_tags[closed] -= 1
             if closed == tag:
@@ -163,14 +178,25 @@ class _Page:
             self._parts, self._linked, self._ancestry = [], 0, None
 
 
-def _role(tag: str, attributes: dict) -> str | None:
-    """The first of `ROLES` that an element suggests; its names cannot overrule a main element."""
-    if not attributes or tag == "main":
-        return _ROLE_OF.get(tag)
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    words = _NAME_WORDS.findall(" ".join(n for n in names if not n.startswith(_ABOUT_OTHERS)))
-    suggested = {_ROLE_OF.get(word.lower()) for word in [tag, *words]}
-    return next((role for role in ROLES if role in suggested), None)
+def _is_block(tag: str) -> bool:
+    """A custom element is a block if it is named for a role, as `cookie-notice` is."""
+    return tag in _BLOCK_LEVEL or ("-" in tag and not _ROLE_OF.keys().isdisjoint(tag.split("-")))
+
+
+def _roles(tag: str, attributes: dict) -> list[str]:
+    """The first of `ROLES` that an element suggests; an article element is an article besides.
+
+    Names cannot overrule a main element. A label counts as a name only if it is a single word.
+    """
+    words = tag.split("-")
+    if attributes and tag != "main":
+        names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES).split()
+        label = attributes.get("aria-label", "").split()
+        names += label if len(label) == 1 else []
+        words += _NAME_WORDS.findall(" ".join(n for n in names if not n.startswith(_ABOUT_OTHERS)))
+    suggested = {_ROLE_OF.get(word.lower()) for word in words}
+    roles = [role for role in ROLES if role in suggested][:1]
+    return [*roles, tag] if tag == "article" and tag not in roles else roles
 
 
 def _is_hidden(attributes: dict) -> bool:

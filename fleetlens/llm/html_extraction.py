@@ -1,7 +1,8 @@
 """The main text of web pages, chosen block by block by a conditional random field."""
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from fleetlens.llm.frames import with_text_columns
 from fleetlens.llm.html_blocks import Ancestry, Block, leaf_blocks
 
 _CONTENT_ROLES = ("article", "main")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _DESCRIBED = "texts array<string>, features array<array<string>>"
 _SENTENCE_ENDS = ".!?…。！？؟।\"”"
 
@@ -68,7 +70,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block of a page, the names of what is true of its ancestors and of its text."""
-    roles = _telling_roles({block.ancestry for block in blocks})
+    roles = _telling_roles(blocks)
     marked = {role for own in roles.values() for role in takewhile(_is_content, own)}
     landmark = next((role for role in _CONTENT_ROLES if role in marked), None)
     described = {ancestry: _describe(ancestry, own, landmark) for ancestry, own in roles.items()}
@@ -81,6 +83,10 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         names = [*of_ancestry, f"{zone} {length}", f"{zone} {links}", f"{zone} {ending}"]
         names += [f"{zone} sign={sign}" for sign in "©|" if sign in text]
         features.append(names)
+    for names, (block, following) in zip(features, pairwise(blocks)):
+        if block.ancestry.tag in _SUBHEADINGS:
+            begun = set(roles[following.ancestry]).difference(roles[block.ancestry])
+            names += [f"heads={role}" for role in sorted(begun)]
     return features
 
 
@@ -88,15 +94,50 @@ def _is_content(role: str) -> bool:
     return role in _CONTENT_ROLES
 
 
-def _telling_roles(ancestries: set[Ancestry]) -> dict[Ancestry, list[str]]:
-    """The roles of each, less those that wrap the whole content with its headline, as forms do."""
+def _telling_roles(blocks: list[Block]) -> dict[Ancestry, list[str]]:
+    """The roles of each ancestry, less those of wrappers; further articles count as related."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.ancestry] += len(block.text) * (1 - block.link_share)
+    wrappers = _wrappers(prose)
+    roles = {each: [mark[0] for mark in each.marks if mark not in wrappers] for each in prose}
+    content = [each for each, own in roles.items() if own and all(map(_is_content, own))]
+    further = _further_articles({each: prose[each] for each in content})
+    return {each: ["related"] * (each.article in further) + own for each, own in roles.items()}
+
+
+def _wrappers(prose: dict[Ancestry, float]) -> set[tuple[str, int]]:
+    """The marks of elements that hold the content with its headline, as a page-wide form does.
+
+    On a page that does not mark its content, that is more than half of its prose.
+    """
+    headlines = [ancestry for ancestry in prose if ancestry.tag == "h1"]
     around_content = [
-        set(takewhile(lambda role: not _is_content(role), ancestry.roles))
-        for ancestry in ancestries
-        if ancestry.tag == "h1" and any(map(_is_content, ancestry.roles))
+        set(takewhile(lambda mark: not _is_content(mark[0]), headline.marks))
+        for headline in headlines
+        if any(map(_is_content, headline.roles))
     ]
-    wrappers = set.intersection(*around_content) if around_content else set()
-    return {each: [role for role in each.roles if role not in wrappers] for each in ancestries}
+    if around_content:
+        return set.intersection(*around_content)
+    if any(ancestry.marks and _is_content(ancestry.roles[0]) for ancestry in prose):
+        return set()
+    held, half = Counter(), sum(prose.values()) / 2
+    for ancestry, length in prose.items():
+        held.update(dict.fromkeys(ancestry.marks, length))
+    return {mark for headline in headlines for mark in headline.marks if held[mark] > half}
+
+
+def _further_articles(content: dict[Ancestry, float]) -> set[int]:
+    """The article elements without the headline, such as teasers and comments.
+
+    If the headline stands in no article element, those with more prose than it may be its body.
+    """
+    held = Counter()
+    for ancestry, length in content.items():
+        held[ancestry.article] += length
+    headed = {ancestry.article for ancestry in content if ancestry.tag == "h1"}
+    others = held.keys() - headed - {0} if headed else set()
+    return {article for article in others if 0 not in headed or held[article] < held[0]}
 
 
 def _describe(ancestry: Ancestry, roles: list[str], landmark: str | None) -> tuple[str, list[str]]:

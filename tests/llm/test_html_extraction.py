@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetlens.llm.html_blocks import leaf_blocks
-from fleetlens.llm.html_extraction import extract_main_text, train_extractor
+from fleetlens.llm.html_extraction import block_features, extract_main_text, train_extractor
 from tests.llm.corpus import by_id, frame, plan_of, prose
 
 LABELLED = "html string, main_blocks array<string>"
@@ -66,6 +66,26 @@ def test_a_block_knows_its_ancestors_although_end_tags_are_missing():
     ]
 
 
+@pytest.mark.parametrize(
+    ("html", "role_of_last"),
+    [
+        ("<div class=right-sidebar><h1>a</h1><p>long text<div class=sidebar>b</div>", "sidebar"),
+        ("<article class=comments-open><h1>a</h1><p>text</article><p id=comments>b", "comments"),
+        ("<article><h1>a</h1><p>text</p><article>a longer text</article></article>", "related"),
+        ("<main><h1>a</h1><p>long text</main><article>b</article>", "related"),
+        ("<main><h1>a</h1><p>lead</p><article>the longer body</article></main>", None),
+        ("<div class=margin-top><h2>a</h2><p>text</div><cookie-notice>b</cookie-notice>", "notice"),
+        ("<h1>a</h1><p aria-label='How to share'>text<p aria-label=Comments>b", "comments"),
+        ("<h1>a</h1><p itemprop=articleBody>text<p itemprop=comment>b", "comments"),
+    ],
+    ids=["wrapper", "state", "nested", "teaser", "body", "custom", "label", "microdata"],
+)
+def test_roles_count_against_side_parts_but_not_against_the_content(html, role_of_last):
+    features = block_features(leaf_blocks(html))
+    roles = [[name for name in names if name.startswith("role=")] for names in features]
+    assert roles == [[], [], [f"role={role_of_last}"] if role_of_last else []]
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_string_is_a_page(parts):
     assert all(block.text for block in leaf_blocks("".join(parts)))
