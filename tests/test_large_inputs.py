@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fleetlens.operators import partitioning
+from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.sources.layout import Layout
 from fleetlens.streaming import jobs as streaming
 from tests.builders import at, frame, sample
@@ -54,3 +55,15 @@ def test_landing_sizes_its_tasks_by_the_rows_that_may_meet(
     landed = streaming.stream_land_samples(spark, data.path, output_dir)
     assert tasks_by("instance_id", plans[-1]) == [max(22, spark.sparkContext.defaultParallelism)]
     assert_matches_sql(landed, data.path, "stream_land_samples")
+
+
+def test_repeats_are_found_in_the_shuffle_that_accepts_samples(spark, data, warehouse, plans):
+    rows = [row for day in (28, 27, 27) for row in fleet_samples(received_at=at(day))]
+    counts = metrics.validate_samples(spark, data.add(metric_samples=rows), warehouse.location.path)
+    assert len(tasks_by("instance_id", plans[0])) == 1 and "Join" not in plans[-1]
+    assert_matches_sql(counts, data.path, "validate_samples")
+    accepted = tuples(warehouse.table("accepted_samples").read(), "received_at", "n_deliveries")
+    assert accepted == [(at(27), 3)] * 300 + [(at(27), 12)] * 50
+    repeats = tuples(warehouse.table("quarantined_samples").read(), "received_at")
+    assert repeats == [(at(27),)] * 650 + [(at(28),)] * 500
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
