@@ -6,9 +6,11 @@ import pytest
 
 from fleetlens.operators import partitioning
 from fleetlens.plans.metrics import jobs as metrics
+from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.sources.layout import Layout
+from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
-from tests.builders import at, frame, sample
+from tests.builders import archived_series, at, frame, rate, sample
 from tests.compare import assert_matches_sql, plan_of, tuples
 
 
@@ -67,3 +69,36 @@ def test_repeats_are_found_in_the_shuffle_that_accepts_samples(spark, data, ware
     repeats = tuples(warehouse.table("quarantined_samples").read(), "received_at")
     assert repeats == [(at(27),)] * 650 + [(at(28),)] * 500
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.fixture
+def fleet(spark, data, monkeypatch) -> str:
+    """Overlapping runs of 60 machines, of which one is hot, in an archive that needs 20 tasks."""
+    labels = {"instancetags": "app:shop", "cpucreditbalance": 0.5}
+    rows = [
+        row
+        for n in range(60)
+        for day, values in [(22, [70] * 10), (25, [n] * 50 + [2 * n])]
+        for row in archived_series(f"i-{n}", at(21), values, run_day=day, **labels)
+    ]
+    offers = [rate("r1", "m5.large", 1.0), rate("r2", "m5.small", 0.5, vcpu=1)]
+    data.add(metric_archive=rows + rows[:61] * 30, price_list=offers, network_docs=[])
+    region = {"location_name": offers[0]["location_name"], "region_code": "us-east-1"}
+    data.add(region_names=[region])
+    n_rows = partitioning.estimate_rows(read_table(spark, data.path, "metric_archive"), 5)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", n_rows * 3 // 20)
+    return data.path
+
+
+PER_MACHINE = [
+    sizing.savings_by_account,
+]
+
+
+@pytest.mark.parametrize("job", PER_MACHINE)
+def test_the_archive_is_shuffled_once_into_the_tasks_that_it_needs(spark, fleet, plans, job):
+    result = job(spark, fleet)
+    reading = next(plan for plan in [*plans, plan_of(result)] if "file_path" in plan)
+    (n_tasks,) = tasks_by("instanceid", reading)
+    assert n_tasks >= 20
+    assert_matches_sql(result, fleet, job.__name__)
