@@ -92,6 +92,7 @@ def fleet(spark, data, monkeypatch) -> str:
 
 PER_MACHINE = [
     sizing.savings_by_account,
+    sizing.idle_machines,
 ]
 
 
