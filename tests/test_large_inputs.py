@@ -103,3 +103,24 @@ def test_the_archive_is_shuffled_once_into_the_tasks_that_it_needs(spark, fleet,
     (n_tasks,) = tasks_by("instanceid", reading)
     assert n_tasks >= 20
     assert_matches_sql(result, fleet, job.__name__)
+
+
+UPSERTS = [streaming.stream_network_rates]
+
+
+@pytest.mark.parametrize("job", UPSERTS)
+def test_a_batch_merges_only_its_own_machines(spark, data, output_dir, plans, monkeypatch, job):
+    def deliver(machines: str, value: int, *hours: int):
+        ways = [(hour, way) for hour in hours for way in ("NetworkIn", "NetworkOut")]
+        rows = [sample(name, at(26, hour), value, way) for name in machines for hour, way in ways]
+        plans.clear()
+        return job(spark, data.add(metric_samples=rows), output_dir)
+
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 4)
+    deliver("abcdef", 5, 0, 1)
+    assert len(plans) == 2
+    deliver("uvwxyz", 5, 0, 1)
+    assert "LeftAnti" in plans[-1] and plans[-1].count("Exchange hashpartitioning") == 1
+    deliver("abu", 9, 1, 2)
+    assert_matches_sql(deliver("abcq", 7, 0, 1), data.path, job.__name__)
+    assert_matches_sql(deliver("abcq", 1, 0, 1), data.path, job.__name__)
