@@ -7,6 +7,7 @@ import pytest
 from fleetlens.operators import partitioning
 from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
+from fleetlens.plans.usage import jobs as usage
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
@@ -93,6 +94,7 @@ def fleet(spark, data, monkeypatch) -> str:
 PER_MACHINE = [
     sizing.savings_by_account,
     sizing.idle_machines,
+    usage.correlated_machines,
 ]
 
 
