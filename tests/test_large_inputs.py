@@ -126,3 +126,9 @@ def test_a_batch_merges_only_its_own_machines(spark, data, output_dir, plans, mo
     deliver("abu", 9, 1, 2)
     assert_matches_sql(deliver("abcq", 7, 0, 1), data.path, job.__name__)
     assert_matches_sql(deliver("abcq", 1, 0, 1), data.path, job.__name__)
+
+
+def test_stored_and_new_runs_meet_in_one_shuffle(spark, fleet, plans):
+    merged = metrics.upsert_metrics(spark, fleet)
+    assert len(tasks_by("instanceid", plans[-1])) == 1 and "FullOuter" not in plans[-1]
+    assert_matches_sql(merged, fleet, "upsert_metrics")
