@@ -95,6 +95,7 @@ PER_MACHINE = [
     sizing.savings_by_account,
     sizing.idle_machines,
     usage.correlated_machines,
+    usage.app_coincident_peak,
 ]
 
 
