@@ -5,14 +5,15 @@ import re
 import pytest
 
 from fleetlens.operators import partitioning
+from fleetlens.plans.metrics import history
 from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
-from tests.builders import archived_series, at, frame, rate, sample
-from tests.compare import assert_matches_sql, plan_of, tuples
+from tests.builders import archived, archived_series, at, frame, rate, sample
+from tests.compare import assert_matches_sql, files_of, plan_of, tuples
 
 
 @pytest.fixture
@@ -133,3 +134,16 @@ def test_stored_and_new_runs_meet_in_one_shuffle(spark, fleet, plans):
     merged = metrics.upsert_metrics(spark, fleet)
     assert len(tasks_by("instanceid", plans[-1])) == 1 and "FullOuter" not in plans[-1]
     assert_matches_sql(merged, fleet, "upsert_metrics")
+
+
+def test_earlier_runs_are_copied_in_one_pass(spark, data, warehouse, plans):
+    def copy(row: dict):
+        archive = read_table(spark, data.add(metric_archive=[row]), "metric_archive")
+        history.store_as_runs(warehouse, archive)
+        return spark.table("fleet.metrics")
+
+    (first,) = files_of(copy(archived("a", at(21), 1, run_day=22)))
+    assert re.findall(r"\w*Exchange", plans[-1]) == ["BroadcastExchange"]
+    copy(archived("a", at(21), 2))
+    stored = copy(archived("b", at(21), 3))
+    assert first in files_of(stored) and tuples(stored, "cpuutilization") == [(1,), (2,), (3,)]
