@@ -5,14 +5,14 @@ import re
 import pytest
 
 from fleetlens.operators import partitioning
-from fleetlens.plans.metrics import history
+from fleetlens.plans.metrics import collector, history
 from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
-from tests.builders import archived, archived_series, at, frame, rate, sample
+from tests.builders import archived, archived_series, at, frame, listing, rate, sample
 from tests.compare import assert_matches_sql, files_of, plan_of, tuples
 
 
@@ -147,3 +147,21 @@ def test_earlier_runs_are_copied_in_one_pass(spark, data, warehouse, plans):
     copy(archived("a", at(21), 2))
     stored = copy(archived("b", at(21), 3))
     assert first in files_of(stored) and tuples(stored, "cpuutilization") == [(1,), (2,), (3,)]
+
+
+def test_each_regional_run_is_given_only_its_own_samples(spark, data, monkeypatch):
+    zones = {"a": "us-east-1a", "b": "us-east-1b", "c": "eu-west-1a"}
+    data.add(
+        instance_listings=[listing(name, at(20), az=zone) for name, zone in zones.items()],
+        metric_samples=[sample(name, at(27), 10) for name in "abcd"],
+    )
+    collect_run, given = collector.collect_run, {}
+
+    def noting(samples, machines, run_time, collection):
+        given[collection.region] = tuples(samples, "instance_id")
+        return collect_run(samples, machines, run_time, collection)
+
+    monkeypatch.setattr(collector, "collect_run", noting)
+    stored = metrics.collect_regions_at_once(spark, data.path)
+    assert given == {"eu-west-1": [("c",)], "us-east-1": [("a",), ("b",)]}
+    assert tuples(stored, "region_code", "n_rows") == [("eu-west-1", 1), ("us-east-1", 2)]
