@@ -9,6 +9,7 @@ from fleetlens.plans.metrics import collector, history
 from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
+from fleetlens.plans.warehouse.jobs import save_report_views
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
@@ -165,3 +166,10 @@ def test_each_regional_run_is_given_only_its_own_samples(spark, data, monkeypatc
     stored = metrics.collect_regions_at_once(spark, data.path)
     assert given == {"eu-west-1": [("c",)], "us-east-1": [("a",), ("b",)]}
     assert tuples(stored, "region_code", "n_rows") == [("eu-west-1", 1), ("us-east-1", 2)]
+
+
+def test_the_tables_behind_the_views_are_landed_without_a_shuffle(spark, fleet, plans):
+    reports = save_report_views(spark, fleet)
+    (landing,) = (plan for plan in plans if "humanreadabletimestamp" in plan)
+    assert "Exchange" not in landing
+    assert reports.where("report_name = 'p95_report'").count() == 60
