@@ -173,3 +173,9 @@ def test_the_tables_behind_the_views_are_landed_without_a_shuffle(spark, fleet,
     (landing,) = (plan for plan in plans if "humanreadabletimestamp" in plan)
     assert "Exchange" not in landing
     assert reports.where("report_name = 'p95_report'").count() == 60
+
+
+def test_period_statistics_shuffle_an_ordinary_machine_once(spark, data):
+    statistics = metrics.period_statistics(spark, data.add(metric_samples=fleet_samples() * 2))
+    assert len(tasks_by("instance_id", plan_of(statistics))) == 1
+    assert_matches_sql(statistics, data.path, "period_statistics")
