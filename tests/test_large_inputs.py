@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fleetlens.operators import partitioning
+from fleetlens.plans.costs import jobs as costs
 from fleetlens.plans.metrics import collector, history
 from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
@@ -98,6 +99,7 @@ PER_MACHINE = [
     sizing.idle_machines,
     usage.correlated_machines,
     usage.app_coincident_peak,
+    costs.cost_by_tag,
 ]
 
 
