@@ -181,3 +181,9 @@ def test_period_statistics_shuffle_an_ordinary_machine_once(spark, data):
     statistics = metrics.period_statistics(spark, data.add(metric_samples=fleet_samples() * 2))
     assert len(tasks_by("instance_id", plan_of(statistics))) == 1
     assert_matches_sql(statistics, data.path, "period_statistics")
+
+
+def test_a_migration_plan_observes_the_fleet_in_one_shuffle(spark, data, fleet, plans):
+    planned = sizing.fleet_migration_plan(spark, data.add(limit_checks=[]))
+    (n_tasks,) = tasks_by("instanceid", next(plan for plan in plans if "file_path" in plan))
+    assert n_tasks >= 20 and tuples(planned, "hours") == [(25.5,)] * 60
