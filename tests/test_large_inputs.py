@@ -187,3 +187,9 @@ def test_a_migration_plan_observes_the_fleet_in_one_shuffle(spark, data, fleet,
     planned = sizing.fleet_migration_plan(spark, data.add(limit_checks=[]))
     (n_tasks,) = tasks_by("instanceid", next(plan for plan in plans if "file_path" in plan))
     assert n_tasks >= 20 and tuples(planned, "hours") == [(25.5,)] * 60
+
+
+def test_a_backtest_sizes_the_tasks_of_both_its_readings(spark, fleet):
+    replayed = sizing.backtest_downsizing(spark, fleet)
+    assert sum(n_tasks >= 20 for n_tasks in tasks_by("instanceid", plan_of(replayed))) == 2
+    assert_matches_sql(replayed, fleet, "backtest_downsizing")
