@@ -101,6 +101,7 @@ PER_MACHINE = [
     usage.app_coincident_peak,
     costs.cost_by_tag,
     usage.credit_exhaustion,
+    costs.daily_cost_changes,
 ]
 
 
