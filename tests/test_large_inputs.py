@@ -115,7 +115,7 @@ def test_the_archive_is_shuffled_once_into_the_tasks_that_it_needs(spark, fleet,
     assert_matches_sql(result, fleet, job.__name__)
 
 
-UPSERTS = [streaming.stream_network_rates]
+UPSERTS = [streaming.stream_network_rates, streaming.stream_period_maxima]
 
 
 @pytest.mark.parametrize("job", UPSERTS)
