@@ -1,5 +1,6 @@
 """Large tables are shuffled once, into as many tasks as they need, and lose no row on the way."""
 
+import random
 import re
 
 import pytest
@@ -197,3 +198,44 @@ def test_a_backtest_sizes_the_tasks_of_both_its_readings(spark, fleet):
     replayed = sizing.backtest_downsizing(spark, fleet)
     assert sum(n_tasks >= 20 for n_tasks in tasks_by("instanceid", plan_of(replayed))) == 2
     assert_matches_sql(replayed, fleet, "backtest_downsizing")
+
+
+def shuffled_bytes(spark) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+NOTE_BYTES = 80_000
+
+
+@pytest.fixture
+def long_tags(data) -> str:
+    """A machine with a long note among its tags in 400 half hours, and two without tags."""
+    # The note is made up for the test: random, so that it does not compress.
+    note = random.Random(0).randbytes(NOTE_BYTES // 2).hex()
+    runs = [
+        ("a", 22, at(10), f"note:{note} | app:old"),
+        ("a", 25, at(12), f"note:{note} | app:shop"),
+        ("b", 25, at(12), ""),
+        ("c", 25, at(12), None),
+    ]
+    rows = [
+        row
+        for name, day, start, tags in runs
+        for row in archived_series(name, start, [1] * 200, run_day=day, instancetags=tags)
+    ]
+    offer = rate("r1", "m5.large", 1.0)
+    region = {"location_name": offer["location_name"], "region_code": "us-east-1"}
+    return data.add(metric_archive=rows, price_list=[offer], region_names=[region], network_docs=[])
+
+
+WITH_TAGS = [sizing.idle_machines]
+
+
+@pytest.mark.parametrize("job", WITH_TAGS)
+def test_long_tags_are_not_shuffled_with_every_half_hour(spark, long_tags, job):
+    before = shuffled_bytes(spark)
+    assert_matches_sql(job(spark, long_tags), long_tags, job.__name__)
+    assert shuffled_bytes(spark) - before < 40 * NOTE_BYTES
