@@ -231,7 +231,11 @@ def long_tags(data) -> str:
     return data.add(metric_archive=rows, price_list=[offer], region_names=[region], network_docs=[])
 
 
-WITH_TAGS = [sizing.idle_machines]
+WITH_TAGS = [
+    sizing.idle_machines,
+    usage.app_coincident_peak,
+    usage.correlated_machines,
+]
 
 
 @pytest.mark.parametrize("job", WITH_TAGS)
@@ -239,3 +243,9 @@ def test_long_tags_are_not_shuffled_with_every_half_hour(spark, long_tags, job):
     before = shuffled_bytes(spark)
     assert_matches_sql(job(spark, long_tags), long_tags, job.__name__)
     assert shuffled_bytes(spark) - before < 40 * NOTE_BYTES
+
+
+def test_the_loads_of_applications_are_summed_in_the_tasks_that_they_need(spark, fleet):
+    plan = plan_of(usage.app_coincident_peak(spark, fleet))
+    (n_tasks,) = tasks_by(r"accountid#\d+, app#\d+, block", plan.replace("L, ", ", "))
+    assert n_tasks >= 20
