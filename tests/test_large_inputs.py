@@ -249,3 +249,19 @@ def test_the_loads_of_applications_are_summed_in_the_tasks_that_they_need(spark,
     plan = plan_of(usage.app_coincident_peak(spark, fleet))
     (n_tasks,) = tasks_by(r"accountid#\d+, app#\d+, block", plan.replace("L, ", ", "))
     assert n_tasks >= 20
+
+
+def test_the_percentile_view_shuffles_no_long_tags_with_every_half_hour(spark, long_tags):
+    direct, before = sizing.p95_report(spark, long_tags), shuffled_bytes(spark)
+    reports = save_report_views(spark, long_tags)
+    saved = tuples(reports.where("report_name = 'p95_report'"), *direct.columns)
+    assert shuffled_bytes(spark) - before < 40 * NOTE_BYTES
+    assert len(saved) == 4 and saved == tuples(direct)
+
+
+def test_the_percentile_view_has_the_tasks_that_its_table_needs(spark, fleet, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 800)
+    saved = save_report_views(spark, fleet).where("report_name = 'p95_report'")
+    direct = sizing.p95_report(spark, fleet)
+    (n_tasks,) = tasks_by("instanceid", plan_of(saved))
+    assert n_tasks >= 20 and tuples(saved, *direct.columns) == tuples(direct)
