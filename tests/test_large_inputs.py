@@ -235,6 +235,7 @@ WITH_TAGS = [
     sizing.idle_machines,
     usage.app_coincident_peak,
     usage.correlated_machines,
+    costs.cost_by_tag,
 ]
 
 
