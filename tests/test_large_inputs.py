@@ -266,3 +266,12 @@ def test_the_percentile_view_has_the_tasks_that_its_table_needs(spark, fleet, mo
     direct = sizing.p95_report(spark, fleet)
     (n_tasks,) = tasks_by("instanceid", plan_of(saved))
     assert n_tasks >= 20 and tuples(saved, *direct.columns) == tuples(direct)
+
+
+def test_a_migration_plan_sizes_its_pools_without_all_options(spark, data, fleet, plans, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    planned = sizing.fleet_migration_plan(spark, data.add(limit_checks=[]))
+    (improving,) = (plan for plan in plans if "FlatMapCoGroups" in plan)
+    assert not re.search(r"Exchange hashpartitioning\(name#\d+, pool#", improving)
+    assert len(tasks_by("accountid", plan_of(planned))) == 1
+    assert tuples(planned, "instanceid") == sorted((f"i-{n}",) for n in range(60))
