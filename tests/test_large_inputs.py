@@ -7,6 +7,7 @@ import pytest
 
 from fleetlens.operators import partitioning
 from fleetlens.plans.costs import jobs as costs
+from fleetlens.plans.metrics import archive as metric_archive
 from fleetlens.plans.metrics import collector, history
 from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
@@ -275,3 +276,29 @@ def test_a_migration_plan_sizes_its_pools_without_all_options(spark, data, fleet
     assert not re.search(r"Exchange hashpartitioning\(name#\d+, pool#", improving)
     assert len(tasks_by("accountid", plan_of(planned))) == 1
     assert tuples(planned, "instanceid") == sorted((f"i-{n}",) for n in range(60))
+
+
+def scan_tasks(spark, data_dir: str) -> int:
+    return read_table(spark, data_dir, "metric_archive").rdd.getNumPartitions()
+
+
+WITHIN_MACHINES = [
+    usage.credit_exhaustion,
+]
+
+
+@pytest.mark.parametrize("job", WITHIN_MACHINES)
+def test_a_very_large_archive_is_read_in_small_parts(spark, fleet, monkeypatch, job):
+    session = spark.newSession()
+    job(session, fleet)
+    assert scan_tasks(session, fleet) == 1
+    monkeypatch.setattr(metric_archive, "tasks_for_rows", lambda *_: 201)
+    result = job(session, fleet)
+    assert scan_tasks(session, fleet) >= 6
+    assert_matches_sql(result, fleet, job.__name__)
+
+
+def test_the_size_of_scans_that_the_user_chose_stands(spark, settings):
+    settings({partitioning.SCAN_BYTES_SETTING: "64m"})
+    partitioning.fit_scans_to_shuffle(spark, 1_000, 5)
+    assert spark.conf.get(partitioning.SCAN_BYTES_SETTING) == "64m"
