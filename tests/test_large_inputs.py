@@ -13,6 +13,7 @@ from fleetlens.plans.metrics import jobs as metrics
 from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
 from fleetlens.plans.warehouse.jobs import save_report_views
+from fleetlens.sources import tables
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
@@ -304,3 +305,22 @@ def test_the_size_of_scans_that_the_user_chose_stands(spark, settings):
     settings({partitioning.SCAN_BYTES_SETTING: "64m"})
     partitioning.fit_scans_to_shuffle(spark, 1_000, 5)
     assert spark.conf.get(partitioning.SCAN_BYTES_SETTING) == "64m"
+
+
+@pytest.mark.parametrize("job", UPSERTS)
+def test_a_backlog_writes_each_folder_once(spark, data, warehouse, monkeypatch, job):
+    monkeypatch.setattr(tables, "DEFAULT_FILES_PER_BATCH", "1")
+    for name in "abc":
+        ways = ("NetworkIn", "NetworkOut")
+        data.add(metric_samples=[sample(name, at(26), 5, way) for way in ways])
+    assert_matches_sql(job(spark, data.path, warehouse.location.path), data.path, job.__name__)
+    table = warehouse.table(job.__name__.removeprefix("stream_"))
+    assert table.has_finished("batch-0") and not table.has_finished("batch-1")
+
+
+def test_wide_rows_are_merged_in_more_tasks(spark, data, plans, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 25)
+    maxima = streaming.stream_period_maxima(spark, data.add(metric_samples=fleet_samples()))
+    (n_tasks,) = tasks_by(r"day#\d+, hour#\d+, bucket", plans[-1])
+    assert n_tasks >= 48
+    assert_matches_sql(maxima, data.path, "stream_period_maxima")
