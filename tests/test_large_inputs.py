@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.operators import partitioning
@@ -308,6 +310,34 @@ def test_the_size_of_scans_that_the_user_chose_stands(spark, settings):
     assert spark.conf.get(partitioning.SCAN_BYTES_SETTING) == "64m"
 
 
+def test_large_scans_that_the_user_chose_feed_a_shuffle_without_buffers(
+    spark, fleet, plans, settings, monkeypatch
+):
+    settings({partitioning.SCAN_BYTES_SETTING: "128m"})
+    monkeypatch.setattr(metric_archive, "tasks_for_rows", lambda *_: 230)
+    changes = costs.daily_cost_changes(spark, fleet)
+    assert tasks_by("instanceid", plans[0]) == [200]
+    assert_matches_sql(changes, fleet, "daily_cost_changes")
+
+
+def stored_numbers(spark, path, rows_per_group: int):
+    """4,000 rows in one file."""
+    pq.write_table(pa.table({"n": range(4_000)}), path, row_group_size=rows_per_group)
+    return spark.read.schema("n long").parquet(str(path))
+
+
+@pytest.mark.parametrize(
+    ("scan_bytes", "wanted", "given"),
+    [("100", 800, 800), ("100b", 800, 800), ("1k", 800, 200), ("1GB", 800, 200), ("1g", 50, 50)],
+)
+def test_a_shuffle_gets_fewer_tasks_only_if_that_saves_memory(
+    spark, tmp_path, settings, scan_bytes, wanted, given
+):
+    settings({partitioning.SCAN_BYTES_SETTING: scan_bytes})
+    rows = stored_numbers(spark, tmp_path / "numbers.parquet", rows_per_group=10)
+    assert partitioning.fit_shuffle_to_scans(rows, wanted) == given
+
+
 @pytest.mark.parametrize("job", UPSERTS)
 def test_a_backlog_writes_each_folder_once(spark, data, warehouse, monkeypatch, job):
     monkeypatch.setattr(tables, "DEFAULT_FILES_PER_BATCH", "1")
