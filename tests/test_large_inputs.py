@@ -16,6 +16,7 @@ from fleetlens.plans.sizing import jobs as sizing
 from fleetlens.plans.usage import jobs as usage
 from fleetlens.plans.warehouse.jobs import save_report_views
 from fleetlens.sources import tables
+from fleetlens.sources.folders import Location
 from fleetlens.sources.layout import Layout
 from fleetlens.sources.tables import read_table
 from fleetlens.streaming import jobs as streaming
@@ -338,6 +339,24 @@ def test_a_shuffle_gets_fewer_tasks_only_if_that_saves_memory(
     assert partitioning.fit_shuffle_to_scans(rows, wanted) == given
 
 
+def test_a_large_row_group_feeds_a_shuffle_without_buffers(spark, fleet, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 2)
+    spiky = usage.spiky_machines(session, fleet)
+    assert session.conf.get(partitioning.SCAN_BYTES_SETTING) == "10"
+    assert tasks_by("instanceid", plan_of(spiky)) == [200]
+    session.conf.unset(partitioning.SCAN_BYTES_SETTING)
+    assert_matches_sql(spiky, fleet, "spiky_machines")
+
+
+def test_row_groups_are_read_from_parquet_files_only(spark, tmp_path):
+    stored_numbers(spark, tmp_path / "numbers.parquet", rows_per_group=1_500)
+    (tmp_path / "numbers.csv").write_text("n\n1\n")
+    folder = Location(spark, str(tmp_path))
+    assert (folder / "numbers.parquet").row_groups() == [1_500, 1_500, 1_000]
+    assert (folder / "numbers.csv").row_groups() == []
+
+
 @pytest.mark.parametrize("job", UPSERTS)
 def test_a_backlog_writes_each_folder_once(spark, data, warehouse, monkeypatch, job):
     monkeypatch.setattr(tables, "DEFAULT_FILES_PER_BATCH", "1")
