@@ -357,6 +357,16 @@ def test_row_groups_are_read_from_parquet_files_only(spark, tmp_path):
     assert (folder / "numbers.csv").row_groups() == []
 
 
+def test_an_archive_that_compresses_well_gets_the_tasks_that_its_rows_need(
+    spark, data, monkeypatch
+):
+    steady = [row for n in range(400) for row in archived_series(f"i-{n}", at(21), [3] * 50)]
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1_000)
+    held = usage.sustained_cpu_peak(spark, data.add(metric_archive=steady))
+    assert tasks_by("instanceid", plan_of(held)) == [max(60, spark.sparkContext.defaultParallelism)]
+    assert_matches_sql(held, data.path, "sustained_cpu_peak")
+
+
 @pytest.mark.parametrize("job", UPSERTS)
 def test_a_backlog_writes_each_folder_once(spark, data, warehouse, monkeypatch, job):
     monkeypatch.setattr(tables, "DEFAULT_FILES_PER_BATCH", "1")
